@@ -1,0 +1,34 @@
+"""Materialises reports for readers that should not scan the history or the log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pastward.operators.reports import period_snapshots
+from pastward.operators.sketches import daily_activity
+from pastward.sources.batches import measure_batch
+from pastward.sources.tables import Table
+from pastward.spec import TableSpec
+
+
+def snapshot_periods(spark: SparkSession, *, rows: DataFrame, periods: DataFrame, spec: TableSpec, target: str) -> Table:
+    """Recreates `target` with each key's opening version for each period."""
+    table = Table(spark, target, ("period_id", *spec.history_key))
+    table.replace(period_snapshots(rows, spec, periods))
+    return table
+
+
+def summarize_activity(spark: SparkSession, *, events: DataFrame, key: str, target: str, feed: str = "events") -> Table:
+    """Adds new events to a table with one summary per day, from which any range of days can be estimated."""
+    table = Table(spark, target, ("day",))
+
+    def select(rows: DataFrame) -> DataFrame:
+        summaries = daily_activity(rows, key)
+        if not table.exists():
+            return summaries
+        days = summaries.unionByName(table.read()).groupBy("day")
+        return days.agg(F.sum("events").alias("events"), F.hll_union_agg("sketch").alias("sketch"))
+
+    measure_batch(events, feed, table.progress()).write_to(table, select)
+    return table
