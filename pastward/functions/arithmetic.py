@@ -20,10 +20,6 @@ def shift_right(value: Column | str, bits: Column | str) -> Column:
     return F.call_function("shiftright", as_column(value), as_column(bits))
 
 
-def shift_left(value: Column | str, bits: Column | str) -> Column:
-    return F.call_function("shiftleft", as_column(value), as_column(bits))
-
-
 def bit_positions(value: Column | str) -> Column:
     """The array 0, 1, ... up to the position of the highest set bit of a positive integer."""
     return F.sequence(F.lit(0), F.length(F.bin(value)) - 1)
@@ -33,7 +29,7 @@ def count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """How many of the `size` elements of a sorted array are at or below `value`, by binary search."""
     if size == 0:
         return F.lit(0)
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+    steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(size.bit_length())))})")
 
     def advance(found: Column, step: Column) -> Column:
         return F.when(F.try_element_at(ascending, found + step) <= value, found + step).otherwise(found)

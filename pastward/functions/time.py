@@ -17,6 +17,9 @@ DAY_MS = 24 * HOUR_MS
 
 _EPOCH = datetime(1970, 1, 1)
 
+# The epoch milliseconds of the years 1 to 9999, which every database and client can represent.
+FIRST_MS, LAST_MS = ((moment - _EPOCH) // timedelta(milliseconds=1) for moment in (datetime.min, datetime.max))
+
 
 def _as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -35,9 +38,8 @@ def millis(span: timedelta) -> int:
     return span // timedelta(milliseconds=1)
 
 
-def is_calendar_time(ms: str) -> Column:
-    """Whether epoch milliseconds fall within the years 1 to 9999."""
-    return F.col(ms).between(epoch_millis(datetime.min), epoch_millis(datetime.max))
+def micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
 
 
 def from_millis(ms: Column | str) -> Column:

@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastward.functions.time import from_millis, is_calendar_time
-from pastward.operators.envelopes import REJECTED, UNKNOWN, accepted, read_envelopes, route
+from pastward.functions.time import FIRST_MS, LAST_MS, from_millis
+from pastward.operators.constraints import unusable
+from pastward.operators.envelopes import ACCEPTED, REJECTED, UNKNOWN, accepted, read_envelopes, rejected, route
 from pastward.operators.events import compact_log, snapshot_events
-from pastward.operators.history import unusable
 from pastward.operators.source_rows import deciding_events
 from pastward.operators.wire import decode, encode
-from pastward.sources.batches import cached, measure_batch, open_batch
+from pastward.session import cached
+from pastward.sources.batches import measure_batch, open_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.tables import DELETED, Table
 from pastward.spec import DELETE, TableSpec
@@ -33,28 +34,50 @@ def record_table(spark: SparkSession, path: str) -> Table:
 
 
 def _event_rows(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
-    event_ts = F.when(is_calendar_time("ts_ms"), from_millis("ts_ms"))
+    event_ts = F.when(F.col("ts_ms").between(FIRST_MS, LAST_MS), from_millis("ts_ms"))
     return accepted(envelopes).select(*_POSITION, *spec.content, event_ts.alias("event_ts"))
 
 
+def _text_only_if_rejected(records: DataFrame) -> DataFrame:
+    """Drops the text of records that were read, which is most of what a batch would otherwise cache."""
+    return records.withColumn("value", F.when(F.col("outcome") == REJECTED, F.col("value")))
+
+
+def _letter_rows(rejected: DataFrame) -> DataFrame:
+    return rejected.select(*_POSITION, "value", "reject_reason")
+
+
 def normalize_envelopes(
-    spark: SparkSession, *, envelopes: DataFrame, spec: TableSpec, events: str, dead_letters: str, feed: str = "envelopes"
+    spark: SparkSession,
+    *,
+    envelopes: DataFrame,
+    spec: TableSpec,
+    events: str,
+    dead_letters: str,
+    feed: str = "envelopes",
 ) -> tuple[Table, Table]:
     """Adds new envelopes to the event table, or to the dead-letter table if they are rejected. Returns both.
 
     The numbers of accepted, skipped and rejected envelopes are logged and kept in the event table's progress.
     """
     event_table, letter_table = record_table(spark, events), record_table(spark, dead_letters)
-    read = read_envelopes(envelopes, spec).withColumn("value", F.when(F.col("outcome") == REJECTED, F.col("value")))
-    with open_batch(read, feed, event_table.progress()) as batch:
-        batch.write_to(
-            letter_table, lambda rows: rows.where(F.col("outcome") == REJECTED).select(*_POSITION, "value", "reject_reason")
-        )
+    with open_batch(_text_only_if_rejected(read_envelopes(envelopes, spec)), feed, event_table.progress()) as batch:
+        batch.set_aside(REJECTED, letter_table, _letter_rows)
         batch.write_to(event_table, lambda rows: _event_rows(rows, spec))
     _log.info("%s: %s", feed, dict(batch.counts))
     return event_table, letter_table
 
 
+def collect_dead_letters(
+    spark: SparkSession, *, envelopes: DataFrame, spec: TableSpec, dead_letters: str, feed: str = "envelopes"
+) -> Table:
+    """Adds new envelopes that are rejected to the dead-letter table, for a feed whose events go elsewhere."""
+    table = record_table(spark, dead_letters)
+    batch = measure_batch(envelopes, feed, table.progress())
+    batch.write_to(table, lambda rows: _letter_rows(rejected(read_envelopes(rows, spec))))
+    return table
+
+
 def redrive_dead_letters(spark: SparkSession, *, spec: TableSpec, dead_letters: str, events: str) -> Table:
     """Moves the dead letters that were only wrapped, or used former column names, to an event table.
 
@@ -94,14 +117,17 @@ def decode_messages(
 ) -> tuple[Table, Table]:
     """Adds new topic messages to the event table if they decode strictly, else to the rejects. Returns both."""
     event_table, reject_table = record_table(spark, events), record_table(spark, rejects)
-    bad = F.col("reject_reason").isNotNull()
-    with open_batch(decode(messages, spec).withColumn("value", F.when(bad, F.col("value"))), feed, event_table.progress()) as batch:
-        batch.write_to(reject_table, lambda rows: rows.where(bad).select(*_POSITION, "value", "reject_reason"))
-        batch.write_to(event_table, lambda rows: rows.where(~bad).select(*_POSITION, *spec.content))
+    outcome = F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(REJECTED)
+    decoded = _text_only_if_rejected(decode(messages, spec).withColumn("outcome", outcome))
+    with open_batch(decoded, feed, event_table.progress()) as batch:
+        batch.set_aside(REJECTED, reject_table, _letter_rows)
+        batch.write_to(event_table, lambda rows: accepted(rows).select(*_POSITION, *spec.content))
     return event_table, reject_table
 
 
-def publish_events(spark: SparkSession, *, events: DataFrame, spec: TableSpec, topic: Feed, feed: str = "events") -> None:
+def publish_events(
+    spark: SparkSession, *, events: DataFrame, spec: TableSpec, topic: Feed, feed: str = "events"
+) -> None:
     """Publishes stored events that the topic does not have yet as wire messages, each key's in order."""
     batch = measure_batch(events, feed, topic.progress(spark))
     batch.publish_to(topic, spec.key, lambda rows: rows.select(*_POSITION, *spec.key, encode(spec).alias("value")))

@@ -7,13 +7,17 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pastward.operators.constraints import SKIPPED_OP, in_declared_types, unusable_reason, usable
 from pastward.operators.envelopes import SKIPPED, read_envelopes
-from pastward.operators.history import SKIPPED_OP, changed_rows, empty_history, unusable_reason
+from pastward.operators.history import changed_rows, empty_history
 from pastward.operators.wire import decode
+from pastward.session import cached
 from pastward.sources.batches import Batch
+from pastward.sources.databases import JdbcTable
 from pastward.sources.tables import Table
 from pastward.spec import TableSpec
 
+# What a feed holds: typed change events, wire messages, or raw change envelopes.
 Layout = Literal["events", "messages", "envelopes"]
 
 APPLIED = "applied"
@@ -21,63 +25,81 @@ IGNORED = "ignored"
 QUARANTINED = "quarantined"
 
 
-def classify(records: DataFrame, spec: TableSpec, layout: Layout) -> DataFrame:
-    """Each record of a feed as an event with its `outcome`; a quarantined one also has `reason` and `record`.
+def _read(records: DataFrame, spec: TableSpec, layout: Layout) -> DataFrame:
+    """The records with their event columns, `reject_reason`, and their text in `value`.
 
-    Records of other tables, and operations that the history does not act on, are ignored. Those that cannot be
-    read or would break a constraint are quarantined.
+    `op` is null where a record gives no event of the spec's table.
     """
     if layout == "events":
         text = F.to_json(F.struct(*spec.content), {"ignoreNullFields": "false"})
-        read, foreign = records.withColumn("reject_reason", F.lit(None).cast("string")), F.lit(False)
-    elif layout == "messages":
-        read, text, foreign = decode(records, spec), F.col("value"), F.lit(False)
-    elif layout == "envelopes":
-        read, text, foreign = read_envelopes(records, spec), F.col("value"), F.col("outcome") == SKIPPED
-    else:
-        raise ValueError(f"unknown record layout: {layout}")
+        return records.withColumns({"value": text, "reject_reason": F.lit(None).cast("string")})
+    if layout == "messages":
+        return decode(records, spec)
+    if layout == "envelopes":
+        gives_event = (F.col("outcome") != SKIPPED) & F.col("reject_reason").isNull()
+        return read_envelopes(records, spec).withColumn("op", F.when(gives_event, F.col("op")))
+    raise ValueError(f"unknown record layout: {layout}")
 
-    reason = F.coalesce("reject_reason", unusable_reason(spec))
-    outcome = F.when(foreign | (reason == SKIPPED_OP), IGNORED).when(reason.isNull(), APPLIED).otherwise(QUARANTINED)
-    position = [name for name in ("partition", "seq", "appended_at") if name in records.columns]
-    judged = read.select(*position, *spec.content, outcome.alias("outcome"), reason.alias("reason"), text.alias("record"))
-    return judged.withColumns({name: F.when(F.col("outcome") == QUARANTINED, F.col(name)) for name in ("reason", "record")})
 
+def classify(records: DataFrame, spec: TableSpec, layout: Layout) -> DataFrame:
+    """Each record of a feed as an event with its `outcome`; a quarantined one also has `reason` and `record`.
 
-def applicable(records: DataFrame) -> DataFrame:
-    """The classified records that change the history."""
-    return records.where(F.col("outcome") == APPLIED)
+    Records of other tables, and operations that the history does not act on, are ignored. Those that cannot be
+    read or would break a constraint are quarantined. The others, which are the usable events, are applied.
+    """
+    judged = _read(records, spec, layout).withColumn("reason", F.coalesce("reject_reason", unusable_reason(spec)))
+    reason = F.col("reason")
+    is_bad = reason != SKIPPED_OP
+    return judged.select(
+        *(name for name in ("partition", "seq", "appended_at") if name in records.columns),
+        *spec.content,
+        F.when(reason.isNull(), APPLIED).when(is_bad, QUARANTINED).otherwise(IGNORED).alias("outcome"),
+        F.when(is_bad, reason).alias("reason"),
+        F.when(is_bad, F.col("value")).alias("record"),
+    )
 
 
-def quarantined(records: DataFrame, feed: str) -> DataFrame:
-    """The classified records that are bad, as rows of a quarantine table."""
-    bad = records.where(F.col("outcome") == QUARANTINED)
-    return bad.select(F.lit(feed).alias("feed"), "partition", "seq", "reason", "record")
+def quarantine_rows(records: DataFrame, feed: str) -> DataFrame:
+    """Bad classified records as rows of a quarantine table."""
+    return records.select(F.lit(feed).alias("feed"), "partition", "seq", "reason", "record")
 
 
 def quarantine_records(batch: Batch, quarantine: Table) -> None:
-    batch.write_to(quarantine, lambda records: quarantined(records, batch.feed))
+    """Adds a batch's bad records to the quarantine table."""
+    batch.set_aside(QUARANTINED, quarantine, lambda records: quarantine_rows(records, batch.feed))
 
 
 def _spec_in_effect(events: DataFrame, stored_columns: list[str], spec: TableSpec) -> TableSpec:
     """The spec with only those optional fields that the table has already or that an event now brings."""
     pending = [field.name for field in spec.fields if field.optional and field.name not in stored_columns]
-    counts = events.agg(*(F.count(name) for name in pending)).first() if pending else ()
+    counts = usable(events, spec).agg(*(F.count(name) for name in pending)).first() if pending else ()
     return spec.with_optional([*stored_columns, *(name for name, count in zip(pending, counts) if count)])
 
 
-def merge_into_history(batch: Batch, history: Table, spec: TableSpec) -> None:
-    """Commits the versions that a batch of classified records closes and opens, together."""
-
-    def select(records: DataFrame) -> DataFrame:
-        events = applicable(records)
-        stored = history.read() if history.exists() else empty_history(events, spec.with_optional(()))
-        return changed_rows(stored, events, _spec_in_effect(events, stored.columns, spec))
-
-    batch.write_to(history, select)
+def merge_into_history(batch: Batch, history: Table, spec: TableSpec, warehouse: JdbcTable | None = None) -> None:
+    """Commits the versions that a batch of classified records closes and opens, together.
 
-
-def apply_batch(batch: Batch, history: Table, quarantine: Table, spec: TableSpec) -> None:
+    A `warehouse` gets the same rows first. Should the job stop in between, the retry upserts them there again.
+    """
+    events = batch.unseen_by(history)
+    if events is None:
+        return
+    stored = history.read() if history.exists() else empty_history(events, spec.with_optional(()))
+    spec = _spec_in_effect(events, stored.columns, spec)
+    if unknown := set(stored.columns) - set(spec.history_types):
+        raise ValueError(f"{history.path} has columns that the spec lacks: {sorted(unknown)}")
+    changed = in_declared_types(changed_rows(stored, events, spec), spec)
+    if warehouse is None:
+        history.write(changed, batch.progress)
+        return
+    with cached(changed):
+        warehouse.upsert(changed, spec.primary_key)
+        history.write(changed, batch.progress)
+
+
+def apply_batch(
+    batch: Batch, history: Table, quarantine: Table, spec: TableSpec, warehouse: JdbcTable | None = None
+) -> None:
     """Quarantines a batch's bad records and merges the rest. The history is written last."""
     quarantine_records(batch, quarantine)
-    merge_into_history(batch, history, spec)
+    merge_into_history(batch, history, spec, warehouse)

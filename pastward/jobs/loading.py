@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastward.jobs.ingest import Layout, apply_batch, classify, quarantined
-from pastward.operators.history import build_history, changed_rows, differences, enforce
+from pastward.jobs.ingest import QUARANTINED, Layout, apply_batch, classify, quarantine_rows
+from pastward.operators.constraints import enforce, in_declared_types
+from pastward.operators.history import build_history, changed_rows, differences, stored_columns
 from pastward.operators.variants import event_time_history
 from pastward.session import materialize
 from pastward.sources.batches import measure_batch, open_batch
@@ -32,7 +33,7 @@ def seed_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, histo
     """Starts a history table as a copy of existing rows, flaws included. A table that exists is left alone."""
     table = history_table(spark, history, spec)
     if not table.exists():
-        table.replace(rows)
+        table.replace(in_declared_types(rows, spec.with_optional(rows.columns)))
     return table
 
 
@@ -44,9 +45,11 @@ def backfill_history(
     The table records how far the log reached, so that merges and streams of the same `feed` continue from there.
     """
     batch = measure_batch(classify(events, spec, "events"), feed, Progress())
-    Table(spark, quarantine).replace(quarantined(batch.records, feed), batch.progress)
+    bad = batch.records.where(F.col("outcome") == QUARANTINED)
+    Table(spark, quarantine).replace(quarantine_rows(bad, feed), batch.progress)
     table = history_table(spark, history, spec)
-    table.replace(enforce(build_history(events, spec), spec), batch.progress)
+    keys = events.select(*stored_columns(spec, spec.key))
+    table.replace(enforce(build_history(events, spec), spec), batch.progress, sized_by=keys)
     return table
 
 
@@ -61,16 +64,20 @@ def merge_changes(
     layout: Layout = "events",
 ) -> Table:
     """Merges the next records of a feed into the history in one commit. Those already merged are skipped."""
-    table, classified = history_table(spark, history, spec), classify(records, spec, layout)
+    table, quarantine_table = history_table(spark, history, spec), Table(spark, quarantine)
+    classified = classify(records, spec, layout)
     if layout == "events":
-        apply_batch(measure_batch(classified, feed, table.progress()), table, Table(spark, quarantine), spec)
+        # Typed columns are cheaper to read again than to cache; parsed JSON is not.
+        apply_batch(measure_batch(classified, feed, table.progress()), table, quarantine_table, spec)
     else:
         with open_batch(classified, feed, table.progress()) as batch:
-            apply_batch(batch, table, Table(spark, quarantine), spec)
+            apply_batch(batch, table, quarantine_table, spec)
     return table
 
 
-def catch_up(spark: SparkSession, *, backlogs: Sequence[Backlog], spec: TableSpec, history: str, quarantine: str) -> Table:
+def catch_up(
+    spark: SparkSession, *, backlogs: Sequence[Backlog], spec: TableSpec, history: str, quarantine: str
+) -> Table:
     """Merges several feeds, one after the other. A rerun goes on with the first that is not yet merged."""
     for backlog in backlogs:
         merge_changes(
@@ -85,22 +92,24 @@ def catch_up(spark: SparkSession, *, backlogs: Sequence[Backlog], spec: TableSpe
     return history_table(spark, history, spec)
 
 
-def upsert_warehouse(spark: SparkSession, *, events: DataFrame, spec: TableSpec, warehouse: JdbcTable | str) -> DataFrame:
+def upsert_warehouse(
+    spark: SparkSession, *, events: DataFrame, spec: TableSpec, warehouse: JdbcTable | str
+) -> DataFrame:
     """Sends a warehouse table only the rows that the events add or alter, and returns them with their `action`.
 
     The warehouse is a database table or the path of a history table. All rows land together. Sending the same
     events again finds nothing to alter.
     """
     target = history_table(spark, warehouse, spec) if isinstance(warehouse, str) else warehouse
-    stored = target.read() if isinstance(target, Table) else target.read(spark)
-    changes = differences(stored, changed_rows(stored, events, spec), spec)
+    stored = in_declared_types(target.read() if isinstance(target, Table) else target.read(spark), spec)
+    changes = differences(stored, in_declared_types(changed_rows(stored, events, spec), spec), spec)
     action = F.when(F.col("stored").isNull(), "insert").otherwise("update")
     # Fixed before the warehouse changes, as it is computed from the warehouse's own rows.
     sent = materialize(changes.select(*spec.history_types, action.alias("action")))
     if isinstance(target, Table):
         target.write(sent.drop("action"))
     else:
-        target.upsert(sent.drop("action"), spec)
+        target.upsert(sent.drop("action"), spec.primary_key)
     return sent
 
 
@@ -110,7 +119,7 @@ def correct_late_events(spark: SparkSession, *, events: DataFrame, spec: TableSp
     Only wrong rows are written. They are returned with `old_end_ts`, their end before the patch.
     """
     table = history_table(spark, history, spec)
-    wrong = differences(table.read(), event_time_history(events, spec), spec)
+    wrong = differences(table.read(), in_declared_types(event_time_history(events, spec), spec), spec)
     corrections = materialize(wrong.select(*spec.history_types, F.col("stored")[END].alias("old_end_ts")))
     if not corrections.isEmpty():
         table.write(corrections.drop("old_end_ts"))

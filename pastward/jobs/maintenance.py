@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ _log = logging.getLogger(__name__)
 
 def _rewrite(spark: SparkSession, rows: DataFrame, spec: TableSpec, history: str) -> None:
     table = history_table(spark, history, spec)
-    table.replace(rows.select(*spec.history_types), table.progress())
+    table.replace(rows.select(*spec.with_optional(rows.columns).history_types), table.progress())
 
 
 def repair_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, history: str) -> DataFrame:
@@ -42,7 +41,9 @@ def coalesce_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, h
     return merged
 
 
-def roll_back_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, moment: datetime, history: str) -> Table:
+def roll_back_history(
+    spark: SparkSession, *, rows: DataFrame, spec: TableSpec, moment: datetime, history: str
+) -> Table:
     """Commits the history as it stood at `moment`. Its progress is forgotten, so that changes can be replayed."""
     table = history_table(spark, history, spec)
     table.replace(rewrites.roll_back(rows, moment))
@@ -64,26 +65,27 @@ def archive_history(
     """
     old = rewrites.closed_by(cutoff)
     archived = archive_table(spark, archive, spec)
-    archived.write(rows.where(old).withColumn("archive_month", month_of(END)))
+    archived.write(rows.where(old).withColumn("archive_month", month_of(END)).hint("rebalance", "archive_month"))
     _rewrite(spark, rows.where(~old), spec, history)
     live = history_table(spark, history, spec).read().withColumn("tier", F.lit("live"))
     return live.unionByName(archived.read().withColumn("tier", F.lit("archive")), allowMissingColumns=True)
 
 
-def renamed_spec(spec: TableSpec, renames: Mapping[str, str]) -> TableSpec:
-    fields = tuple(replace(field, name=renames.get(field.name, field.name)) for field in spec.fields)
-    return replace(spec, fields=fields, key=tuple(renames.get(name, name) for name in spec.key))
-
-
 def migrate_history(
-    spark: SparkSession, *, rows: DataFrame, spec: TableSpec, renames: Mapping[str, str], target: str, strict: bool = False
+    spark: SparkSession,
+    *,
+    rows: DataFrame,
+    spec: TableSpec,
+    renames: Mapping[str, str],
+    target: str,
+    strict: bool = False,
 ) -> Table:
     """Recreates `target` in a layout with other column names and whole-second times, and checks its constraints.
 
     Stored rows may be older than the constraints. By default those that break one are carried over and logged;
     with `strict` they fail the job before the target changes.
     """
-    target_spec = renamed_spec(spec, renames)
+    target_spec = spec.renamed(renames)
     migrated = materialize(rewrites.to_whole_seconds(rows, spec, renames))
     if broken := dict(constraint_violations(migrated, target_spec).groupBy("violation").count().collect()):
         if strict:

@@ -1,10 +1,14 @@
-"""Materialises reports for readers that should not scan the history or the log."""
+"""Answers lookups, and materialises reports for readers that should not scan the history or the log."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pastward.operators.lookups import lookup
 from pastward.operators.reports import period_snapshots
 from pastward.operators.sketches import daily_activity
 from pastward.sources.batches import measure_batch
@@ -12,7 +16,16 @@ from pastward.sources.tables import Table
 from pastward.spec import TableSpec
 
 
-def snapshot_periods(spark: SparkSession, *, rows: DataFrame, periods: DataFrame, spec: TableSpec, target: str) -> Table:
+def look_up(
+    spark: SparkSession, *, history: str, spec: TableSpec, key: Mapping[str, object], moment: datetime
+) -> DataFrame:
+    """What one key held at one instant, according to the latest commit of a history table."""
+    return lookup(Table(spark, history).read(), spec, key, moment)
+
+
+def snapshot_periods(
+    spark: SparkSession, *, rows: DataFrame, periods: DataFrame, spec: TableSpec, target: str
+) -> Table:
     """Recreates `target` with each key's opening version for each period."""
     table = Table(spark, target, ("period_id", *spec.history_key))
     table.replace(period_snapshots(rows, spec, periods))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pastward.functions.comparison import ever_valid, first_match
+from pastward.operators.constraints import constraint_break
 from pastward.operators.grouping import without_keys_of
-from pastward.operators.history import constraint_break, stored_columns
+from pastward.operators.history import stored_columns
 from pastward.operators.lookups import current
 from pastward.operators.timeline import following, max_before, running_max, scan, total
 from pastward.spec import CURRENT, END, SOURCE_ID, START, TableSpec
@@ -51,7 +52,9 @@ def integrity_violations(history: DataFrame, spec: TableSpec) -> DataFrame:
 
 def constraint_violations(history: DataFrame, spec: TableSpec) -> DataFrame:
     """The primary key and `violation` of rows that repeat a primary key or break a not-null or length constraint."""
-    by_key = history.groupBy(*spec.primary_key).agg(F.count("*").alias("rows"), F.min(constraint_break(spec)).alias("broken"))
+    by_key = history.groupBy(*spec.primary_key).agg(
+        F.count("*").alias("rows"), F.min(constraint_break(spec)).alias("broken")
+    )
     violation = F.when(F.col("rows") > 1, "duplicate_key").otherwise(F.col("broken"))
     return by_key.where(violation.isNotNull()).select(*spec.primary_key, violation.alias("violation"))
 
@@ -59,12 +62,16 @@ def constraint_violations(history: DataFrame, spec: TableSpec) -> DataFrame:
 def gaps(history: DataFrame, spec: TableSpec) -> DataFrame:
     """The spans after a key's first version in which none was valid. `gap_end` is null if none follows."""
     versions = history.where(ever_valid()).select(*spec.primary_key, END)
-    scanned = scan(versions, spec.history_key, spec.version_order, _reach=running_max(_reach()), gap_end=following(START))
+    scanned = scan(
+        versions, spec.history_key, spec.version_order, _reach=running_max(_reach()), gap_end=following(START)
+    )
     uncovered = ~F.col("_reach.open") & (F.col("gap_end").isNull() | (F.col("_reach.end") < F.col("gap_end")))
     return scanned.where(uncovered).select(*spec.history_key, F.col("_reach.end").alias("gap_start"), "gap_end")
 
 
-def source_mismatches(history: DataFrame, source: DataFrame, spec: TableSpec, problems: Mapping[str, str]) -> DataFrame:
+def source_mismatches(
+    history: DataFrame, source: DataFrame, spec: TableSpec, problems: Mapping[str, str]
+) -> DataFrame:
     """Where the current rows and the source table disagree: the key, `source_id` and `problem`.
 
     `problems` maps columns, in order of precedence, to the problem reported when they differ. The entry for the
@@ -72,8 +79,10 @@ def source_mismatches(history: DataFrame, source: DataFrame, spec: TableSpec, pr
     """
     held = current(history)
     rows = source.select(F.col(spec.source_id).alias(SOURCE_ID), F.struct(*spec.names).alias("_source"))
-    differing = ((~F.col(spec.stored_name(name)).eqNullSafe(F.col("_source")[name]), problem) for name, problem in problems.items())
-    wrong = held.join(rows, SOURCE_ID, "left").select(*spec.history_key, SOURCE_ID, first_match(differing).alias("problem"))
+    problem = first_match(
+        (~F.col(spec.stored_name(name)).eqNullSafe(F.col("_source")[name]), label) for name, label in problems.items()
+    )
+    wrong = held.join(rows, SOURCE_ID, "left").select(*spec.history_key, SOURCE_ID, problem.alias("problem"))
     missing = without_keys_of(source.select(*stored_columns(spec, spec.identity)), held, spec.history_key)
     return (
         wrong.where(F.col("problem").isNotNull())

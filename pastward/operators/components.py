@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +11,20 @@ from pastward.session import materialize
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the lowest hash among itself and its neighbours."""
-    leader = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+    offers = edges.selectExpr(
+        "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader"
+    )
+    return offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    labels = leaders.select(F.col("node").alias(column), F.col("leader").alias("_label"))
+    """Replaces each node in `column` by its leader, if it has one."""
+    labels = leaders.selectExpr(f"node AS {column}", "leader AS _label")
     return join_lookup(rows, labels, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
@@ -37,11 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simple(edges))
     merges = []
-    for seed in count():
-        merges.append(materialize(_leaders(edges, seed)))
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
-        if edges.isEmpty():
-            break
+    while not merges or not edges.isEmpty():
+        leaders = _leaders(edges, seed=len(merges))
+        merges.append(leaders)
+        edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
 
     labels = merges.pop()
     while merges:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from pastward.functions.arithmetic import count_up_to
 from pastward.functions.time import day_of, midnight_millis
+from pastward.operators.constraints import usable
 from pastward.operators.grouping import last_per_key
-from pastward.operators.history import usable
-from pastward.operators.variants import CAPTURE_ORDER
-from pastward.spec import CREATE, CURRENT, DELETE, SOURCE_ID, UPDATE, TableSpec
+from pastward.spec import CAPTURE_ORDER, CREATE, CURRENT, DELETE, SOURCE_ID, UPDATE, TableSpec
 
 
 @dataclass(frozen=True)
@@ -33,6 +32,7 @@ class _Calendar:
         return cls(F.expr(f"cast(array({listed}) AS array<date>)"), len(days))
 
     def exports_by(self, day: Column) -> Column:
+        """How many exports were taken up to and including `day`."""
         return count_up_to(self.dates, self.size, day)
 
     def date_of(self, number: Column) -> Column:
@@ -41,14 +41,14 @@ class _Calendar:
 
 
 def _with_neighbours(dumps: DataFrame, row_id: str, values: Sequence[str]) -> DataFrame:
-    """Each row with whether the exports before and after hold it, and with which values."""
+    """Each row with its values in the exports `_before` and `_after` its own, or null where they lack it."""
     calendar = _Calendar.of(dumps)
-    rows = dumps.select(row_id, "dump_date", *values).distinct().withColumn("_number", calendar.exports_by(F.col("dump_date")))
-    in_order, number = Window.partitionBy(row_id).orderBy("_number"), F.col("_number")
-    return rows.withColumns(
+    distinct = dumps.select(row_id, "dump_date", *values).distinct()
+    in_order, number, held = Window.partitionBy(row_id).orderBy("_number"), F.col("_number"), F.struct(*values)
+    return distinct.withColumn("_number", calendar.exports_by(F.col("dump_date"))).withColumns(
         {
-            "_before": F.when(F.lag(number).over(in_order) == number - 1, F.lag(F.struct(*values)).over(in_order)),
-            "_after": F.when(F.lead(number).over(in_order) == number + 1, F.lead(F.struct(*values)).over(in_order)),
+            "_before": F.when(F.lag(number).over(in_order) == number - 1, F.lag(held).over(in_order)),
+            "_after": F.when(F.lead(number).over(in_order) == number + 1, F.lead(held).over(in_order)),
             "_next_date": calendar.date_of(number + 1),
         }
     )
@@ -59,14 +59,17 @@ def dump_events(dumps: DataFrame, spec: TableSpec) -> DataFrame:
     values = [name for name in spec.names if name != spec.source_id]
     rows = _with_neighbours(dumps, spec.source_id, values)
 
-    def event(day: str, op: Column, with_attributes: bool) -> Column:
-        kept = (F.when(F.lit(with_attributes or name in spec.key), F.col(name)).alias(name) for name in values)
+    def event(day: str, op: Column, carried: Sequence[str]) -> Column:
+        kept = (F.when(F.lit(name in carried), F.col(name)).alias(name) for name in values)
         return F.struct(midnight_millis(day).alias("ts_ms"), op.alias("op"), *kept)
 
-    op = F.when(F.col("_before").isNull(), CREATE).otherwise(UPDATE)
-    written = F.when(~F.struct(*values).eqNullSafe(F.col("_before")), event("dump_date", op, True))
-    removed = F.when(F.col("_after").isNull() & F.col("_next_date").isNotNull(), event("_next_date", F.lit(DELETE), False))
-    return rows.select(spec.source_id, F.inline(F.array_compact(F.array(written, removed))))
+    is_written = ~F.struct(*values).eqNullSafe(F.col("_before"))
+    is_removed = F.col("_after").isNull() & F.col("_next_date").isNotNull()
+    events = F.array(
+        F.when(is_written, event("dump_date", F.when(F.col("_before").isNull(), CREATE).otherwise(UPDATE), values)),
+        F.when(is_removed, event("_next_date", F.lit(DELETE), spec.key)),
+    )
+    return rows.select(spec.source_id, F.inline(F.array_compact(events)))
 
 
 def dump_history(dumps: DataFrame, row_id: str, values: Sequence[str]) -> DataFrame:
@@ -84,31 +87,35 @@ def dump_history(dumps: DataFrame, row_id: str, values: Sequence[str]) -> DataFr
     )
 
 
+def _replay(source: DataFrame, events: DataFrame, spec: TableSpec, calendar: _Calendar) -> DataFrame:
+    """For each `dump_date`, the rows that the log has left in the source table by then, in the struct `_log`."""
+    row_id, state, day = spec.source_id, F.struct(*spec.attributes), day_of("ts_ms")
+    timely = usable(events, spec).where(day < F.array_max(calendar.dates))
+    after = F.when(F.col("op") != DELETE, state)
+    changes = timely.select(row_id, calendar.exports_by(day).alias("_missed"), *CAPTURE_ORDER, after.alias("_log"))
+    initial = source.select(row_id, F.lit(0).alias("_missed"), state.alias("_log"))
+    states = last_per_key(changes.unionByName(initial, allowMissingColumns=True), [row_id, "_missed"], CAPTURE_ORDER)
+    # A source row now has one state per export at most. It shows in the exports up to the next state's first.
+    stop = F.lead("_missed", 1, calendar.size).over(Window.partitionBy(row_id).orderBy("_missed"))
+    lasting = states.withColumn("_stop", stop).where(F.col("_log").isNotNull())
+    dates = F.slice(calendar.dates, F.col("_missed") + 1, F.col("_stop") - F.col("_missed"))
+    return lasting.select(F.explode(dates).alias("dump_date"), row_id, "_log")
+
+
 def replay_mismatches(
     source: DataFrame, events: DataFrame, dumps: DataFrame, spec: TableSpec, dumped_as: Mapping[str, str]
 ) -> DataFrame:
-    """Where replaying the log onto `source` up to each export disagrees with that export, with `problem` and both rows.
+    """Where replaying the log onto `source` up to each export disagrees with that export: `problem` and both rows.
 
     `spec` is keyed by the source id. `dumped_as` gives the exports' name for each of its attributes.
     """
-    calendar, row_id = _Calendar.of(dumps), spec.source_id
-    first_export = (calendar.exports_by(day_of("ts_ms")) + 1).alias("_first")
-    state = F.struct(*spec.attributes)
-    changes = usable(events, spec).select(row_id, first_export, *CAPTURE_ORDER, F.when(F.col("op") != DELETE, state).alias("_log"))
-    initial = source.select(row_id, F.lit(1).alias("_first"), state.alias("_log"))
-    relevant = changes.unionByName(initial, allowMissingColumns=True).where(F.col("_first") <= calendar.size)
-    states = last_per_key(relevant, [row_id, "_first"], CAPTURE_ORDER)
-    stop = F.lead("_first", 1, calendar.size + 1).over(Window.partitionBy(row_id).orderBy("_first"))
-    lasting = states.withColumn("_stop", stop).where(F.col("_log").isNotNull())
-    dates = F.slice(calendar.dates, F.col("_first"), F.col("_stop") - F.col("_first"))
-    replayed = lasting.select(F.explode(dates).alias("dump_date"), row_id, "_log")
-
-    dumped = F.struct(*(F.col(dumped_as[name]).alias(name) for name in spec.attributes))
-    both = replayed.join(dumps.select("dump_date", row_id, dumped.alias("_dump")).distinct(), ["dump_date", row_id], "full")
+    values = F.struct(*(F.col(dumped_as[name]).alias(name) for name in spec.attributes))
+    dumped = dumps.select("dump_date", spec.source_id, values.alias("_dump")).distinct()
+    both = _replay(source, events, spec, _Calendar.of(dumps)).join(dumped, ["dump_date", spec.source_id], "full")
     log, dump = F.col("_log"), F.col("_dump")
     return both.where(~log.eqNullSafe(dump)).select(
         "dump_date",
-        row_id,
+        spec.source_id,
         F.when(dump.isNull(), "only_in_log").when(log.isNull(), "only_in_dump").otherwise("differs").alias("problem"),
         *(log[name].alias(name) for name in spec.attributes),
         *(dump[name].alias(dumped_as[name]) for name in spec.attributes),

@@ -97,16 +97,16 @@ def accepted(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(F.col("outcome") == ACCEPTED).drop("outcome", "reject_reason")
 
 
+def rejected(envelopes: DataFrame) -> DataFrame:
+    """The records of `read_envelopes` that belong to the table but gave no event."""
+    return envelopes.where(F.col("outcome") == REJECTED).drop("outcome")
+
+
 def normalize(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """The change events in a feed of envelopes."""
     return accepted(read_envelopes(feed, spec)).select("seq", *spec.content)
 
 
-def dead_letters(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """The records that belong to the table but give no event, with their `reject_reason`."""
-    return read_envelopes(feed, spec).where(F.col("outcome") == REJECTED).select(*feed.columns, "reject_reason")
-
-
 def flatten_images(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The change events in typed envelopes, whose key is at the top and whose `after` is a struct.
 

@@ -29,14 +29,16 @@ def _key_profiles(events: DataFrame, key: str, moment: int, horizon: int) -> Dat
     ts = F.col("ts_ms")
     past = ts < moment
     last = F.max(F.when(past, ts))
+    recent = {days: past & (ts >= moment - days * DAY_MS) for days in _LOOKBACK_DAYS}
     profiles = events.where(ts < moment + horizon).groupBy(key).agg(
-        *(F.log1p(F.count_if(past & (ts >= moment - days * DAY_MS))).alias(f"events_{days}d") for days in _LOOKBACK_DAYS),
+        *(F.log1p(F.count_if(within)).alias(f"events_{days}d") for days, within in recent.items()),
         F.log1p(F.count_if(past)).alias("events"),
         F.log1p(F.least((moment - last) / DAY_MS, F.lit(365))).alias("idle_days"),
         last.eqNullSafe(F.max(F.when(past & (F.col("op") == DELETE), ts))).cast("double").alias("ended_on_delete"),
         F.bool_or(~past).alias("changed"),
     )
-    return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(profiles.where(F.col("events") > 0))
+    known = profiles.where(F.col("events") > 0)
+    return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(known)
 
 
 def change_probabilities(events: DataFrame, key: str, moment: datetime, horizon: timedelta) -> DataFrame:
@@ -46,8 +48,8 @@ def change_probabilities(events: DataFrame, key: str, moment: datetime, horizon:
     `moment`. Without both outcomes to learn from, every key gets the smoothed base rate.
     """
     changes, now, span = changes_only(events), epoch_millis(moment), millis(horizon)
-    examples = _key_profiles(changes, key, now - span, span).select("features", F.col("changed").cast("double").alias("label"))
-    examples = materialize(examples)
+    earlier = _key_profiles(changes, key, now - span, span)
+    examples = materialize(earlier.select("features", F.col("changed").cast("double").alias("label")))
     count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     profiles = _key_profiles(changes, key, now, span)
     if positives in (0, count):
@@ -57,7 +59,9 @@ def change_probabilities(events: DataFrame, key: str, moment: datetime, horizon:
     return model.transform(profiles).select(key, "changed", probability.alias("probability"))
 
 
-def hourly_baseline(events: DataFrame, learn_from: datetime, forecast_from: datetime, forecast_to: datetime) -> DataFrame:
+def hourly_baseline(
+    events: DataFrame, learn_from: datetime, forecast_from: datetime, forecast_to: datetime
+) -> DataFrame:
     """For each hour from `forecast_from` to before `forecast_to`: `actual` and `expected` events, and `unusual`.
 
     The forecast uses only the hours from `learn_from` to before `forecast_from`. A few weeks give a noisy mean for
@@ -77,8 +81,8 @@ def hourly_baseline(events: DataFrame, learn_from: datetime, forecast_from: date
     # Every weekday holds each hour of the day, so the mean hour level within it is the overall level.
     day_factor = F.try_divide(F.avg(learned).over(same_day), F.avg("_hour_level").over(same_day))
     prior = F.coalesce(F.col("_hour_level") * F.coalesce(day_factor, F.lit(1.0)), F.lit(0.0))
-    observed = F.coalesce(F.sum(learned).over(slot), F.lit(0))
-    forecast = levels.withColumn("expected", (observed + _PRIOR_WEEKS * prior) / (F.count(learned).over(slot) + _PRIOR_WEEKS))
+    observed, weeks = F.coalesce(F.sum(learned).over(slot), F.lit(0)), F.count(learned).over(slot)
+    forecast = levels.withColumn("expected", (observed + _PRIOR_WEEKS * prior) / (weeks + _PRIOR_WEEKS))
 
     actual, expected = F.col("actual"), F.col("expected")
     unusual = (actual > expected * _UNUSUAL_FACTOR) | (actual < expected / _UNUSUAL_FACTOR)

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _struct(names: Sequence[str]) -> str:
+    return "struct(" + ", ".join(f"`{name}`" for name in names) + ")"
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row with the highest `order`. Tasks reduce their own rows before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), position).alias("_last"))
-    return picked.select(*(name if name in keys else f"_last.{name}" for name in rows.columns))
+    """Each key's row with the highest `order`, in which null is lowest. Tasks reduce their rows before the shuffle."""
+    columns = rows.columns
+    others = [name for name in columns if name not in keys]
+    picked = rows.groupBy(*keys).agg(F.expr(f"max_by({_struct(others)}, {_struct(order)}) AS _last"))
+    return picked.selectExpr(*(f"`{name}`" if name in keys else f"_last.`{name}`" for name in columns))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,9 +26,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution splits a skewed join only where both sides come straight from a shuffle. A lookup that was
     just aggregated by the key would reuse its partitioning and rule that out, so the join is on a packed key.
     """
-    packed = F.struct(*keys).alias("_packed")
-    values = [name for name in lookup.columns if name not in keys]
-    return rows.select("*", packed).join(lookup.select(packed, *values), "_packed", how).drop("_packed")
+    packed = f"{_struct(keys)} AS _packed"
+    values = lookup.selectExpr("*", packed).drop(*keys)
+    return rows.selectExpr("*", packed).join(values, "_packed", how).drop("_packed")
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,73 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pastward.functions.comparison import all_of, first_match
-from pastward.functions.time import from_millis, is_calendar_time
-from pastward.operators.grouping import join_lookup, last_per_key, without_keys_of
+from pastward.functions.time import from_millis
+from pastward.operators.constraints import usable
+from pastward.operators.grouping import join_lookup, last_per_key
 from pastward.operators.timeline import following, scan
 from pastward.spec import CURRENT, DELETE, END, OP_TYPE, START, TableSpec
 
-SKIPPED_OP = "skipped_op"
-
-Rules = list[tuple[Column, str]]
-
-
-def _attribute_rules(spec: TableSpec) -> Rules:
-    fields = [field for field in spec.fields if field.name in spec.attributes]
-    nulls = [(F.col(f.name).isNull(), f"null_{f.name}") for f in fields if f.not_null]
-    lengths = [
-        (F.col(f.name).isNotNull() & (F.length(f.name) > f.max_length), f"{f.name}_too_long")
-        for f in fields
-        if f.max_length is not None
-    ]
-    return nulls + lengths
-
-
-def _event_rules(spec: TableSpec) -> Rules:
-    """What makes an event unusable, with a name for each rule. No condition is ever null."""
-    op = F.col("op")
-    opening = [(F.col(name).isNull(), f"null_{name}") for name in spec.identity if name not in spec.key]
-    return [
-        (op.isNull() | ~op.isin(*spec.open_ops, DELETE), SKIPPED_OP),
-        *((F.col(name).isNull(), f"null_{name}") for name in spec.key),
-        *((op.isin(*spec.open_ops) & broken, name) for broken, name in opening + _attribute_rules(spec)),
-        (F.col("ts_ms").isNull() | ~is_calendar_time("ts_ms"), "bad_ts_ms"),
-    ]
-
-
-def unusable_reason(spec: TableSpec) -> Column:
-    """Why the history skips an event or cannot store it; null for a usable event."""
-    return first_match(_event_rules(spec))
-
-
-def usable(events: DataFrame, spec: TableSpec) -> DataFrame:
-    """The events that the history acts on. A delete needs only its key and time."""
-    return events.where(all_of(~broken for broken, _ in _event_rules(spec)))
-
-
-def unusable(events: DataFrame, spec: TableSpec) -> DataFrame:
-    """The other events, each with its `reason`."""
-    return events.withColumn("reason", unusable_reason(spec)).where(F.col("reason").isNotNull())
-
-
-def constraint_break(spec: TableSpec) -> Column:
-    """The first not-null or length constraint that a history row breaks, or null."""
-    nulls = [(F.col(name).isNull(), f"null_{name}") for name in (*spec.primary_key, CURRENT, OP_TYPE)]
-    return first_match([*nulls, *_attribute_rules(spec), (F.length(OP_TYPE) > 1, f"{OP_TYPE}_too_long")])
-
-
-def enforce(history: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows in the declared types. Evaluating a row that breaks a constraint fails the job."""
-    broken = constraint_break(spec)
-    passes = F.assert_true(broken.isNull(), F.concat(F.lit("history constraint broken: "), broken))
-    typed = (F.col(name).cast(data_type).alias(name) for name, data_type in spec.history_types.items())
-    return history.where(passes.isNull()).select(*typed)
-
 
 def empty_history(like: DataFrame, spec: TableSpec) -> DataFrame:
     """A history without rows, in the session of `like`."""
-    columns = (F.lit(None).cast(data_type).alias(name) for name, data_type in spec.history_types.items())
-    return like.sparkSession.range(0).select(*columns)
+    columns = (f"cast(null AS {data_type}) AS `{name}`" for name, data_type in spec.history_types.items())
+    return like.sparkSession.range(0).selectExpr(*columns)
 
 
 def stored_columns(spec: TableSpec, names: Sequence[str]) -> list[Column]:
@@ -85,6 +29,28 @@ def stored_columns(spec: TableSpec, names: Sequence[str]) -> list[Column]:
     return [F.col(name).alias(spec.stored_name(name)) for name in names]
 
 
+def acted_on(events: DataFrame, spec: TableSpec) -> DataFrame:
+    """The events with an operation that the history knows: nearly the usable ones, and far cheaper to sample."""
+    return events.where(F.col("op").isin(*spec.open_ops, DELETE))
+
+
+def _opened_versions(
+    events: DataFrame, spec: TableSpec, order: Sequence[str], start: Column, sized_by: DataFrame | None
+) -> DataFrame:
+    """A history row for each usable event that opens a version, with the event's `order` columns."""
+    timed = events.select(*spec.names, "op", *order, start.alias(START))
+    bounded = scan(timed, spec.key, order, sized_by, **{END: following(START)})
+    return bounded.where(F.col("op") != DELETE).select(
+        *stored_columns(spec, spec.identity),
+        START,
+        *spec.attributes,
+        END,
+        F.col(END).isNull().alias(CURRENT),
+        F.col("op").alias(OP_TYPE),
+        *order,
+    )
+
+
 def fold(
     events: DataFrame,
     spec: TableSpec,
@@ -92,31 +58,23 @@ def fold(
     effective: Column | None = None,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """The history of usable events, applied to each key in `order`.
+    """The history of a log, applied to an empty table key by key in `order`. Unusable events are left out.
 
     An event takes effect at `effective`, by default its `ts_ms`. Where versions share their primary key, the
     last replaces the others.
     """
     start = from_millis("ts_ms") if effective is None else effective
-    timed = events.select(*spec.names, "op", *order, start.alias(START))
-    bounded = scan(timed, spec.key, order, sized_by, **{END: following(START)})
-    versions = last_per_key(bounded.where(F.col("op") != DELETE), (*spec.identity, START), order)
-    return versions.select(
-        *stored_columns(spec, spec.identity),
-        START,
-        *spec.attributes,
-        END,
-        F.col(END).isNull().alias(CURRENT),
-        F.col("op").alias(OP_TYPE),
-    )
+    sized_by = acted_on(events, spec) if sized_by is None else sized_by
+    versions = _opened_versions(usable(events, spec), spec, order, start, sized_by)
+    return last_per_key(versions, spec.primary_key, order).drop(*order)
 
 
 def build_history(events: DataFrame, spec: TableSpec) -> DataFrame:
-    """The history of a whole change log, applied in arrival order to an empty table.
+    """The history of a whole change log in order of arrival.
 
     A late event therefore ends the open version before that version began, and a redelivered one applies again.
     """
-    return fold(usable(events, spec), spec)
+    return fold(events, spec)
 
 
 def changed_rows(history: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:
@@ -125,16 +83,16 @@ def changed_rows(history: DataFrame, events: DataFrame, spec: TableSpec) -> Data
     These are the new versions, and the stored current rows that each key's first event closes. Only current
     rows of the history are read.
     """
-    events = usable(events, spec)
-    keyed = events.select(*stored_columns(spec, spec.identity), from_millis("ts_ms").alias(START), "op", "seq")
-    first = keyed.groupBy(*spec.history_key).agg(F.min_by(START, "seq").alias("_closed_at"))
+    applied, start = usable(events, spec), from_millis("ts_ms")
+    first_events = applied.groupBy(*stored_columns(spec, spec.key)).agg(F.min_by(start, "seq").alias("_closed_at"))
     closed = (
-        join_lookup(history.where(F.col(CURRENT)), first, spec.history_key)
+        join_lookup(history.where(F.col(CURRENT)), first_events, spec.history_key)
         .withColumns({END: F.col("_closed_at"), CURRENT: F.lit(False)})
         .drop("_closed_at")
     )
-    not_replaced = without_keys_of(closed, keyed.where(F.col("op") != DELETE), spec.primary_key)
-    return enforce(fold(events, spec), spec).unionByName(not_replaced, allowMissingColumns=True)
+    opened = _opened_versions(applied, spec, ["seq"], start, acted_on(events, spec))
+    # A stored row has no `seq`, so any new version with its primary key replaces it.
+    return last_per_key(opened.unionByName(closed, allowMissingColumns=True), spec.primary_key, ["seq"]).drop("seq")
 
 
 def apply_changes(history: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:

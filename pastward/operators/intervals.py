@@ -108,8 +108,9 @@ def join_covering(facts: DataFrame, at: str, intervals: Intervals, keys: Sequenc
     blocks = instants.select(*keys, at, floor_div("_rank", _INSTANTS_PER_BLOCK).alias("_block"))
     reached = F.sequence(floor_div("_low", _INSTANTS_PER_BLOCK), floor_div(F.col("_high") - 1, _INSTANTS_PER_BLOCK))
     values = [name for name in intervals.rows.columns if name not in keys]
-    pieces = covering.withColumn("_block", F.explode(reached)).select(F.struct(*keys, "_block").alias("_piece"), *values)
-    matches = (F.struct(*keys, "_block") == F.col("_piece")) & valid_at(F.col(at), intervals.start, intervals.end)
+    piece = F.struct(*keys, "_block")
+    pieces = covering.withColumn("_block", F.explode(reached)).select(piece.alias("_piece"), *values)
+    matches = (piece == F.col("_piece")) & valid_at(F.col(at), intervals.start, intervals.end)
     located = join_lookup(facts, blocks, [*keys, at], how)
     return located.join(pieces, matches, how).select(*facts.columns, *values)
 

@@ -34,8 +34,8 @@ def owner_groups(holdings: DataFrame, row_id: str, owner: str) -> DataFrame:
     All owners of a row are tied to its lowest, which connects them as well as all their pairs would.
     """
     ties = holdings.select(row_id, owner).dropna().distinct()
-    lowest = ties.groupBy(row_id).agg(F.min(owner).alias("b"), F.count("*").alias("_owners")).where(F.col("_owners") > 1)
-    edges = join_lookup(ties, lowest, [row_id]).select(F.col(owner).alias("a"), "b")
+    by_row = ties.groupBy(row_id).agg(F.min(owner).alias("b"), F.count("*").alias("_owners"))
+    edges = join_lookup(ties, by_row.where(F.col("_owners") > 1), [row_id]).select(F.col(owner).alias("a"), "b")
     groups = connected_components(edges).withColumnRenamed("node", owner)
     return holdings.select(owner).distinct().join(groups, owner, "left").select(
         owner, F.coalesce("component", owner).alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from pastward.functions.arithmetic import floor_div
 from pastward.functions.comparison import all_of, valid_at
-from pastward.functions.time import from_millis, instant, millis, to_micros
+from pastward.functions.time import from_millis, instant, micros, to_micros
+from pastward.operators.constraints import usable
 from pastward.operators.grouping import with_keys_of
-from pastward.operators.history import usable
 from pastward.operators.intervals import Intervals, attach_latest, join_best_covering, join_covering, scan_at
-from pastward.operators.timeline import latest, running_max, running_sum, scan, total
+from pastward.operators.timeline import Scan, latest, running_max, running_sum, scan, total
 from pastward.operators.variants import business_time
 from pastward.spec import CURRENT, DELETE, END, START, TableSpec
 
@@ -69,39 +69,42 @@ def join_last_known(facts: DataFrame, at: str, history: DataFrame, spec: TableSp
     return flat.withColumn("still_valid", valid_at(F.col(at)).eqNullSafe(True))
 
 
-def _states(events: DataFrame, spec: TableSpec, since: Column) -> DataFrame:
-    """What each usable event leaves its key holding from `since` on: nulls after a delete."""
-    held = (F.when(F.col("op") != DELETE, F.col(name)).alias(name) for name in spec.names if name not in spec.key)
-    return usable(events, spec).select(*spec.key, since.alias("since"), "seq", *held)
-
-
 def join_last_event(facts: DataFrame, at: str, events: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each distinct fact with the struct `event`: its key's last usable event by capture time, or null."""
-    return attach_latest(facts, at, _states(events, spec, from_millis("ts_ms")), "since", "seq", spec.key, "event")
+    """Each distinct fact with the struct `event`: its key's last usable event by capture time, or null.
+
+    After a delete, the struct's values are null.
+    """
+    held = (F.when(F.col("op") != DELETE, F.col(name)).alias(name) for name in spec.non_key)
+    states = usable(events, spec).select(*spec.key, from_millis("ts_ms").alias("since"), "seq", *held)
+    return attach_latest(facts, at, states, "since", "seq", spec.key, "event")
 
 
 def restated_facts(facts: DataFrame, at: str, events: DataFrame, spec: TableSpec, column: str) -> DataFrame:
     """The distinct facts whose answer by capture time differs from that by the business time in `column`.
 
-    The structs `captured` and `registered` hold the attributes under each clock.
+    The structs `captured` and `registered` hold the attributes under each clock. Every event enters its key's
+    timeline once per clock, so that one pass gives both answers.
     """
-    clocks = F.explode(F.array(F.lit(False), F.lit(True))).alias("_registered")
-    since = F.when(F.col("_registered"), business_time(column)).otherwise(from_millis("ts_ms"))
-    attributes = F.when(F.col("op") != DELETE, F.struct(*spec.attributes)).alias("held")
-    timelines = usable(events, spec).select("*", clocks).select(*spec.key, "_registered", since.alias("since"), "seq", attributes)
-    asked = facts.dropna(subset=[*spec.key, at]).select("*", clocks)
-    answered = scan_at(asked, at, timelines, "since", "seq", [*spec.key, "_registered"], _answer=latest("change"))
-    held = F.col("_answer.held")
-    compared = answered.where(held.isNotNull()).groupBy(*facts.columns).agg(
-        F.max(F.when(~F.col("_registered"), held)).alias("captured"),
-        F.max(F.when(F.col("_registered"), held)).alias("registered"),
-    )
-    return compared.where(~F.col("captured").eqNullSafe(F.col("registered")))
 
+    def entry(clock: str, since: Column) -> Column:
+        return F.struct(F.lit(clock).alias("clock"), since.alias("since"))
+
+    def last_by(clock: str) -> Scan:
+        return latest(F.when(F.col("change.clock") == clock, F.struct("change.held")))
 
-def time_block(micros: Column, length: timedelta) -> Column:
+    entries = F.array(entry("captured", from_millis("ts_ms")), entry("registered", business_time(column)))
+    held = F.when(F.col("op") != DELETE, F.struct(*spec.attributes)).alias("held")
+    timelines = usable(events, spec).select(*spec.key, "seq", held, F.inline(entries))
+    asked = facts.dropna(subset=[*spec.key, at])
+    clocks = {clock: last_by(clock) for clock in ("captured", "registered")}
+    answered = scan_at(asked, at, timelines, "since", "seq", spec.key, **clocks)
+    answers = answered.withColumns({clock: F.col(clock)["held"] for clock in clocks})
+    return answers.where(~F.col("captured").eqNullSafe(F.col("registered")))
+
+
+def time_block(epoch_micros: Column, length: timedelta) -> Column:
     """The number of the stretch of `length`, counted from the epoch, in which an instant lies."""
-    return floor_div(micros, millis(length) * 1000)
+    return floor_div(epoch_micros, micros(length))
 
 
 def recent_changes(facts: DataFrame, at: str, events: DataFrame, keys: tuple[str, ...], length: timedelta) -> DataFrame:
@@ -115,22 +118,17 @@ def recent_changes(facts: DataFrame, at: str, events: DataFrame, keys: tuple[str
     backwards = F.col("_backwards")
     cell = [*keys, "_backwards", "_block"]
 
-    fact_time = to_micros(at) - F.when(backwards, millis(length) * 1000).otherwise(0)
-    asked = facts.dropna(subset=[*keys, at]).select("*", both_ways).withColumns(
-        {"_block": time_block(fact_time, length), "_offset": F.when(backwards, -fact_time).otherwise(fact_time)}
-    )
-    event_time = F.col("ts_ms") * 1000
-    placed = events.select(*keys, "seq", "ts_ms", both_ways).select(
-        *keys,
-        "_backwards",
-        time_block(event_time, length).alias("_block"),
-        F.when(backwards, -event_time).otherwise(event_time).alias("since"),
-        "seq",
-    )
+    def placed(rows: DataFrame, time: Column, name: str) -> DataFrame:
+        position = {"_block": time_block(time, length), name: F.when(backwards, -time).otherwise(time)}
+        return rows.select("*", both_ways).withColumns(position)
+
+    range_edge = to_micros(at) - F.when(backwards, micros(length)).otherwise(0)
+    asked = placed(facts.dropna(subset=[*keys, at]), range_edge, "_edge")
+    changes = placed(events.select(*keys, "seq", "ts_ms"), F.col("ts_ms") * 1000, "since").drop("ts_ms")
     parts = scan_at(
         asked,
-        "_offset",
-        with_keys_of(placed, asked, cell),
+        "_edge",
+        with_keys_of(changes, asked, cell),
         "since",
         "seq",
         cell,

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from pastward.functions.comparison import valid_at
 from pastward.functions.time import from_millis, instant, millis_between, month_of
+from pastward.operators.constraints import usable
 from pastward.operators.grouping import last_per_key
-from pastward.operators.history import usable
 from pastward.operators.intervals import Intervals, join_calendar
 from pastward.operators.lookups import join_newest_as_of, versions_of
 from pastward.operators.timeline import following, previous, row_number, scan
-from pastward.operators.variants import CAPTURE_ORDER
-from pastward.spec import DELETE, END, START, TableSpec
+from pastward.spec import CAPTURE_ORDER, DELETE, END, START, TableSpec
 
 _TICK = timedelta(microseconds=1)
 
@@ -119,7 +118,8 @@ def daily_holder_counts(history: DataFrame, spec: TableSpec, first_day: date, la
     by_version = F.array(*levels("versions"), entry("started", F.to_date(START)), entry("ended", F.to_date(END)))
     holders = _merged_day_ranges(dated.where(has_days), spec.history_key)
     baseline = history.sparkSession.range(1).select(F.inline(F.array(entry("versions", first, 0))))
-    entries = dated.select(F.inline(by_version)).union(holders.select(F.inline(F.array(*levels("holders"))))).union(baseline)
+    by_holder = F.array(*levels("holders"))
+    entries = dated.select(F.inline(by_version)).union(holders.select(F.inline(by_holder))).union(baseline)
     steps = entries.where(F.col("day").between(first, last)).groupBy("measure", "day").agg(F.sum("step").alias("step"))
 
     lasts_until = F.when(F.col("measure").isin("holders", "versions"), last).otherwise(F.col("day"))

@@ -51,7 +51,7 @@ def closed_by(cutoff: datetime) -> Column:
 
 
 def to_whole_seconds(history: DataFrame, spec: TableSpec, renames: Mapping[str, str]) -> DataFrame:
-    """The history with times rounded down to seconds and columns renamed. Of rows that then collide, the latest stays."""
+    """The history in whole seconds and with columns renamed. Of rows that then share their key, the latest stays."""
     rounded = history.withColumns({"_exact": F.col(START), START: whole_seconds(START), END: whole_seconds(END)})
     return last_per_key(rounded, spec.primary_key, ["_exact"]).drop("_exact").withColumnsRenamed(dict(renames))
 
@@ -75,4 +75,5 @@ def to_events(history: DataFrame, spec: TableSpec) -> DataFrame:
     log = openings.unionByName(events(deleted, F.lit(DELETE), END), allowMissingColumns=True)
     order = ["ts_ms", "_closes", "_open", END, *spec.version_order[1:], START]
     numbered = scan(log, keys, order, openings, event_no=row_number())
-    return numbered.select("event_no", "op", *(F.col(spec.stored_name(name)).alias(name) for name in spec.names), "ts_ms")
+    fields = (F.col(spec.stored_name(name)).alias(name) for name in spec.names)
+    return numbered.select("event_no", "op", *fields, "ts_ms")

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pastward.functions.time import day_of, from_millis, instant
+from pastward.operators.constraints import usable
 from pastward.operators.events import changes_only, deduplicate
 from pastward.operators.grouping import last_per_key
-from pastward.operators.history import usable
 from pastward.operators.intervals import scan_at
 from pastward.operators.timeline import Timeline, previous, running_sum
-from pastward.operators.variants import CAPTURE_ORDER
 from pastward.session import materialize
-from pastward.spec import CREATE, DELETE, UPDATE, TableSpec
+from pastward.spec import CAPTURE_ORDER, CREATE, DELETE, UPDATE, TableSpec
 
 
 def deciding_events(events: DataFrame, spec: TableSpec) -> DataFrame:
@@ -51,7 +50,7 @@ def daily_net_changes(events: DataFrame, source: DataFrame, spec: TableSpec) ->
     )
 
 
-def _custody(changes: DataFrame, source: DataFrame, row_id: str, owner: str, sized_by: DataFrame | None = None) -> Timeline:
+def _custody(changes: DataFrame, source: DataFrame, row_id: str, owner: str, sized_by: DataFrame) -> Timeline:
     """Each source row's events in capture order, with the `holder` after and the `former` holder before each.
 
     The source table's own row comes first, with a null time.
@@ -87,8 +86,12 @@ def rows_held(
     It is null where that cannot be known: without an owner or an instant, or before the source was taken. Each
     change of holder adds one to an owner and takes one from another, so the answer is a running sum.
     """
-    custody = _custody(changes_only(events).where(F.col(row_id).isNotNull()), source, row_id, owner).rows
-    steps = F.array(*(F.struct(F.col(side).alias(owner), F.lit(step).alias("step")) for side, step in (("holder", 1), ("former", -1))))
+    changes = changes_only(events).where(F.col(row_id).isNotNull())
+    custody = _custody(changes, source, row_id, owner, changes).rows
+    steps = F.array(
+        F.struct(F.col("holder").alias(owner), F.lit(1).alias("step")),
+        F.struct(F.col("former").alias(owner), F.lit(-1).alias("step")),
+    )
     since = F.greatest(from_millis("ts_ms"), instant(taken_at)).alias("since")
     moves = custody.where(~F.col("holder").eqNullSafe(F.col("former"))).select(since, F.inline(steps))
     net = moves.where(F.col(owner).isNotNull()).groupBy(owner, "since").agg(F.sum("step").alias("step"))

@@ -1,9 +1,8 @@
 """Window functions over each key's ordered rows, for keys of any size.
 
-A plain window sorts all rows of a key in one task. Here a small sample first finds the keys that are too large
-for that and cuts their order into slices. Each slice is a window partition of its own, and what it needs from the
-other slices (the next row, a running total) reaches it through a table with one row per slice. The sample only
-balances the load: results are exact wherever the cuts fall. Without such keys the plan is one plain window.
+A plain window sorts all rows of a key in one task. Here the order of a hot key is cut into slices. Each slice is a
+window partition of its own, and what it needs from the other slices (the next row, a running total) reaches it
+through a table with one row per slice. Without hot keys the plan is one plain window.
 """
 
 from __future__ import annotations
@@ -14,14 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pastward.functions.arithmetic import as_column, count_up_to
+from pastward.functions.arithmetic import as_column
+from pastward.operators.skew import HotKeys
 
-HOT_KEY_ROWS = "spark.pastward.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
-_SAMPLES_PER_HOT_KEY = 100
-_SAMPLES_PER_SLICE = 32
-_SLICES_PER_TASK = 4
-_SEED = 1
 _SLICE = "_slice"
 
 
@@ -152,18 +146,12 @@ class Timeline:
         """Samples the rows and slices their hot keys.
 
         `sized_by` is sampled instead where `rows` are costly to compute. It needs the same key and order
-        columns and a similar distribution, such as the rows before a deduplication.
+        columns and a similar distribution, such as the rows before a filter or a deduplication.
         """
-        keys, order = tuple(keys), tuple(order)
-        sampled = (rows if sized_by is None else sized_by).select(*keys, *order)
-        hot = _hot_keys(sampled, keys)
-        if not hot:
-            return cls(rows, keys, order, None)
-        key_hash = F.xxhash64(*keys)
-        is_hot = key_hash.isin(*hot)
-        place = F.struct(key_hash.alias("_hash"), *order)
-        cuts, count = _cuts(sampled.where(is_hot).select(place.alias("place")), sum(hot.values()))
-        return cls(rows.withColumn(_SLICE, F.when(is_hot, count_up_to(cuts, count, place))), keys, order, is_hot)
+        hot = HotKeys.of(rows if sized_by is None else sized_by, keys)
+        if hot is None:
+            return cls(rows, tuple(keys), tuple(order), None)
+        return cls(rows.withColumn(_SLICE, hot.slice_number(order)), tuple(keys), tuple(order), hot.is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -180,7 +168,7 @@ class Timeline:
         same_slice = (F.struct(*self._keys) == F.col("_carry_key")) & (F.col(_SLICE) == F.col("_carry_slice"))
         window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         results = {name: scan.result(F.col(f"_carry_of_{name}"), window) for name, scan in scans.items()}
-        # One row per slice: `_hot_keys` and `_cuts` bound their number by the shuffle width, whatever the data.
+        # One row per slice, and `HotKeys` makes at most a few slices per shuffle task, whatever the data.
         joined = self._rows.join(F.broadcast(carries), same_slice, "left")
         return replace(self, _rows=joined.withColumns(results).drop(*carries.columns))
 
@@ -201,38 +189,3 @@ def scan(
 ) -> DataFrame:
     """`rows` with one more column for each scan over the keys' timelines."""
     return Timeline.of(rows, keys, order, sized_by).scan(**scans).rows
-
-
-def _limits(rows: DataFrame) -> tuple[int, int]:
-    """The size below which no key is sliced, and the number of tasks in a shuffle."""
-    conf = rows.sparkSession.conf
-    tasks = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    floor = conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))
-    return int(floor), int(tasks or conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hashes and estimated sizes of the keys above half a task's share. Fewer than two per task can be."""
-    floor, tasks = _limits(rows)
-    rate = min(1.0, _SAMPLES_PER_HOT_KEY / floor)
-    hashes = rows.select(*keys).sample(rate, _SEED).select(F.xxhash64(*keys).alias("hash"))
-    largest = hashes.rollup("hash").count().orderBy(F.desc("count")).take(2 * tasks + 1)
-    sizes = {row["hash"]: row["count"] / rate for row in largest}
-    threshold = max(floor, sizes.pop(None, 0) / (2 * tasks))
-    return {key_hash: size for key_hash, size in sizes.items() if size > threshold}
-
-
-def _cuts(places: DataFrame, hot_rows: float) -> tuple[Column, int]:
-    """A sorted array literal of places that cut the hot rows into even slices, and its size.
-
-    As a literal, the cuts are the same for every task and every retry of it.
-    """
-    floor, tasks = _limits(places)
-    most_slices = _SLICES_PER_TASK * tasks
-    slice_rows = max(1.0, floor / 2, hot_rows / most_slices)
-    rate = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    stride = round(slice_rows * rate)
-    sample = places.sample(rate, _SEED).limit(2 * most_slices * stride)
-    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
-    text, count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.from_json(F.lit(text), f"array<{places.schema['place'].dataType.simpleString()}>"), count

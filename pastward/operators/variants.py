@@ -8,26 +8,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pastward.functions.arithmetic import bit_positions, shift_left, shift_right
 from pastward.functions.time import day_of, from_millis
+from pastward.operators.constraints import usable
 from pastward.operators.events import deduplicate, snapshot_events
 from pastward.operators.grouping import last_per_key
-from pastward.operators.history import fold, stored_columns, usable
-from pastward.operators.timeline import (
-    Timeline,
-    following,
-    latest,
-    previous,
-    row_number,
-    running_max,
-    running_min,
-    scan,
-    total,
-)
+from pastward.operators.history import acted_on, fold, stored_columns
+from pastward.operators.timeline import Timeline, following, latest, previous
 from pastward.session import materialize
-from pastward.spec import CURRENT, DELETE, END, SNAPSHOT_READ, START, UPDATE, TableSpec
-
-CAPTURE_ORDER = ("ts_ms", "seq")
+from pastward.spec import CAPTURE_ORDER, CURRENT, DELETE, END, SNAPSHOT_READ, START, UPDATE, TableSpec
 
 
 def business_time(column: str) -> Column:
@@ -37,35 +25,29 @@ def business_time(column: str) -> Column:
 
 def event_time_history(events: DataFrame, spec: TableSpec) -> DataFrame:
     """The history in order of capture time and without redeliveries, in which no versions overlap."""
-    events = usable(events, spec)
-    return fold(deduplicate(events, spec), spec, CAPTURE_ORDER, sized_by=events)
+    return fold(deduplicate(events, spec), spec, CAPTURE_ORDER, sized_by=acted_on(events, spec))
 
 
 def business_time_history(events: DataFrame, spec: TableSpec, column: str) -> DataFrame:
     """The history in arrival order, with versions that start and end at business time."""
-    return fold(usable(events, spec), spec, effective=business_time(column))
+    return fold(events, spec, effective=business_time(column))
 
 
 def bootstrapped_history(source: DataFrame, taken_at: datetime, events: DataFrame, spec: TableSpec) -> DataFrame:
     """The history of a snapshot of the source table followed by the log. Snapshot reads open versions."""
-    spec = spec.opened_by(*spec.open_ops, SNAPSHOT_READ)
     snapshot = snapshot_events(source, spec, taken_at).withColumn("_is_log", F.lit(False))
     feed = snapshot.unionByName(events.select("seq", *spec.content, F.lit(True).alias("_is_log")))
-    return fold(usable(feed, spec), spec, ["_is_log", "seq"])
+    return fold(feed, spec.opened_by(*spec.open_ops, SNAPSHOT_READ), ["_is_log", "seq"])
 
 
 def transfer_aware_history(events: DataFrame, spec: TableSpec) -> DataFrame:
     """The history of events with a `before` struct, where an update that changes the key also closes the old key."""
-    key = F.struct(*spec.key)
-    old_key = F.struct(*(F.col("before")[name].alias(name) for name in spec.key))
-    moved = (F.col("op") == UPDATE) & (old_key != key)
-    effects = F.array(
-        F.struct("op", *spec.key),
-        F.when(moved, F.struct(F.lit(DELETE).alias("op"), *(old_key[name].alias(name) for name in spec.key))),
-    )
-    others = [name for name in spec.names if name not in spec.key]
-    applied = usable(events, spec).select("seq", *others, "ts_ms", F.inline(F.array_compact(effects)))
-    return fold(materialize(usable(applied, spec)), spec)
+    old_key = [F.col("before")[name].alias(name) for name in spec.key]
+    moved = (F.col("op") == UPDATE) & (F.struct(*old_key) != F.struct(*spec.key))
+    effects = F.array(F.struct("op", *spec.key), F.when(moved, F.struct(F.lit(DELETE).alias("op"), *old_key)))
+    applied = usable(events, spec).select("seq", *spec.non_key, "ts_ms", F.inline(F.array_compact(effects)))
+    # The fold reads its input more than once, and these events come from parsed envelopes.
+    return fold(materialize(applied), spec)
 
 
 def tracked_history(events: DataFrame, spec: TableSpec, tracked: Sequence[str]) -> DataFrame:
@@ -75,7 +57,7 @@ def tracked_history(events: DataFrame, spec: TableSpec, tracked: Sequence[str])
     """
     state = F.when(F.col("op") != DELETE, F.struct(*tracked))
     timed = usable(events, spec).select("seq", "op", *spec.names, from_millis("ts_ms").alias("_at"))
-    neighbours = Timeline.of(timed, spec.key, ["seq"]).scan(
+    neighbours = Timeline.of(timed, spec.key, ["seq"], acted_on(events, spec)).scan(
         _before=previous(state), _after=following(state), **{END: following("_at")}
     )
     opens = ~state.eqNullSafe(F.col("_before"))
@@ -97,74 +79,10 @@ def daily_history(events: DataFrame, spec: TableSpec) -> DataFrame:
     # A key now has one row per calendar day at most.
     end_date = F.lead("start_date").over(Window.partitionBy(*spec.key).orderBy("start_date"))
     versions = closing.withColumn("end_date", end_date).where(F.col("op") != DELETE)
-    others = [name for name in spec.names if name not in spec.key]
     return versions.select(
         *stored_columns(spec, spec.key),
         "start_date",
-        *stored_columns(spec, others),
+        *stored_columns(spec, spec.non_key),
         "end_date",
         F.col("end_date").isNull().alias(CURRENT),
     )
-
-
-def _neighbours_on_arrival(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each event, its nearest neighbours in business time among the events that arrived before it.
-
-    The places of a key's events are halved again and again. Two events first part in exactly one of those
-    blocks, so it is enough that in every block each half learns, in arrival order, the nearest event so far in
-    the other half. That takes n log n rows rather than all pairs.
-    """
-    crowded = ranked.where(F.col("_places") > 1)
-    levels = crowded.select(
-        *keys, "seq", "valid_from", "_place", "_places", F.explode(bit_positions(F.col("_places") - 1)).alias("_level")
-    )
-    half = shift_right("_place", "_level")
-    has_upper_half = shift_left(half.bitwiseOR(F.lit(1)), "_level") < F.col("_places")
-    halves = levels.where(has_upper_half).withColumns({"_block": F.shiftright(half, 1), "_upper": half % 2 == 1})
-    upper = F.col("_upper")
-    nearest = scan(
-        halves.drop("_places"),
-        [*keys, "_level", "_block"],
-        ["seq"],
-        _below=running_max(F.when(~upper, F.col("_place"))),
-        _above=running_min(F.when(upper, F.col("valid_from"))),
-    )
-    below, above = F.when(upper, F.col("_below")), F.when(~upper, F.col("_above"))
-    found = nearest.where(below.isNotNull() | above.isNotNull())
-    return found.groupBy(*keys, "_place").agg(F.max(below).alias("_predecessor"), F.min(above).alias("valid_to"))
-
-
-def bitemporal_history(events: DataFrame, spec: TableSpec, column: str) -> DataFrame:
-    """Each version with its business validity and the range of `seq` in which that was the known truth.
-
-    An arriving event ends where its successor in business time begins, and it shortens its predecessor. Each of
-    those two facts is a row, known until the next such row about the same event.
-    """
-    timed = usable(events, spec).select("seq", "op", *spec.names, business_time(column).alias("valid_from"))
-    ranked = scan(timed, spec.key, ["valid_from", "seq"], _place=row_number(), _places=total(F.lit(1)))
-    ranked = materialize(ranked.withColumn("_place", F.col("_place") - 1))
-    event = [*spec.key, "_place"]
-    arrivals = materialize(ranked.join(_neighbours_on_arrival(ranked, spec.key), event, "left"))
-
-    others = [name for name in spec.names if name not in spec.key]
-    described = F.struct("op", "seq", *others, "valid_from").alias("_described")
-    own = arrivals.select(*event, "seq", "valid_to", described)
-    shortened = arrivals.where(F.col("_predecessor").isNotNull()).select(
-        *spec.key, F.col("_predecessor").alias("_place"), "seq", F.col("valid_from").alias("valid_to")
-    )
-    beliefs = scan(
-        own.unionByName(shortened, allowMissingColumns=True),
-        event,
-        ["seq"],
-        known_to_seq=following("seq"),
-        _event=latest("_described"),
-    )
-    return beliefs.where(F.col("_event.op") != DELETE).select(
-        F.col("_event.seq").alias("event_seq"),
-        F.col("seq").alias("known_from_seq"),
-        "known_to_seq",
-        *stored_columns(spec, spec.key),
-        *(F.col("_event")[name].alias(spec.stored_name(name)) for name in others),
-        F.col("_event.valid_from").alias("valid_from"),
-        "valid_to",
-    )

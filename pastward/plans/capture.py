@@ -8,45 +8,39 @@ from pyspark.sql import functions as F
 from pastward.jobs import capture
 from pastward.operators import envelopes
 from pastward.plans.datasets import ASSETS, SNAPSHOT_TIME, load
-from pastward.session import work_folder
+from pastward.session import work_folder, work_paths
 from pastward.sources.feeds import FolderFeed
 from pastward.sources.tables import Table
 
 
-def _normalize(spark: SparkSession, folder: str, work: str) -> tuple[Table, Table]:
-    return capture.normalize_envelopes(
-        spark,
-        envelopes=load(spark, folder, "cdc_envelopes"),
-        spec=ASSETS,
-        events=f"{work}/events",
-        dead_letters=f"{work}/dead_letters",
-    )
+def _dead_letters(spark: SparkSession, folder: str) -> Table:
+    feed, target = load(spark, folder, "cdc_envelopes"), work_folder(spark, "dead-letters")
+    return capture.collect_dead_letters(spark, envelopes=feed, spec=ASSETS, dead_letters=target)
 
 
 def envelope_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Backfills the typed event table from the archived envelopes of the asset table."""
-    events, _ = _normalize(spark, folder, work_folder(spark, "normalize"))
+    feed, paths = load(spark, folder, "cdc_envelopes"), work_paths(spark, "normalize", "events", "dead_letters")
+    events, _ = capture.normalize_envelopes(spark, envelopes=feed, spec=ASSETS, **paths)
     return events.read().drop("partition")
 
 
 def envelope_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The dead-letter table: asset envelopes that give no event, kept unchanged with the reason."""
-    _, dead_letters = _normalize(spark, folder, work_folder(spark, "dead-letters"))
-    return dead_letters.read().drop("partition")
+    return _dead_letters(spark, folder).read().drop("partition")
 
 
 def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
     """The events recovered from dead letters that were wrapped in `payload` or used the former column names."""
-    work = work_folder(spark, "redrive")
-    _, dead_letters = _normalize(spark, folder, work)
-    recovered = capture.redrive_dead_letters(spark, spec=ASSETS, dead_letters=dead_letters.path, events=f"{work}/recovered")
+    letters, target = _dead_letters(spark, folder), work_folder(spark, "recovered")
+    recovered = capture.redrive_dead_letters(spark, spec=ASSETS, dead_letters=letters.path, events=target)
     return recovered.read().select("seq", *ASSETS.content)
 
 
 def envelope_table_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Splits the shared capture feed into a folder per source table, and counts what each got by operation."""
-    routed = capture.route_envelopes(spark, envelopes=load(spark, folder, "cdc_envelopes"), target=work_folder(spark, "routed"))
-    return envelopes.count_envelopes(routed.read(), "op")
+    feed, target = load(spark, folder, "cdc_envelopes"), work_folder(spark, "routed")
+    return envelopes.count_envelopes(capture.route_envelopes(spark, envelopes=feed, target=target).read(), "op")
 
 
 def envelope_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +63,8 @@ def event_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Decodes the topic strictly into a table of events and one of rejects, and shows both together."""
-    work = work_folder(spark, "decode")
-    events, rejects = capture.decode_messages(
-        spark, messages=load(spark, folder, "topic_messages"), spec=ASSETS, events=f"{work}/events", rejects=f"{work}/rejects"
-    )
+    messages, paths = load(spark, folder, "topic_messages"), work_paths(spark, "decode", "events", "rejects")
+    events, rejects = capture.decode_messages(spark, messages=messages, spec=ASSETS, **paths)
     return events.read().unionByName(rejects.read(), allowMissingColumns=True).drop("partition", "value")
 
 

@@ -19,8 +19,8 @@ def event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_constraint_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantines the events that the history skips or cannot store, with the rule that each breaks."""
-    changes = load(spark, folder, "asset_changes")
-    return capture.quarantine_unusable(spark, events=changes, spec=ASSETS, quarantine=work_folder(spark, "quarantine")).read()
+    changes, target = load(spark, folder, "asset_changes"), work_folder(spark, "quarantine")
+    return capture.quarantine_unusable(spark, events=changes, spec=ASSETS, quarantine=target).read()
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,8 @@ def history_overwritten_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_compaction(spark: SparkSession, folder: str, horizon: datetime = datetime(2025, 5, 1)) -> DataFrame:
     """Shrinks the log before `horizon` to each owner's last event, so that a fresh consumer has less to reread."""
-    changes = load(spark, folder, "asset_changes")
-    return capture.compact_events(spark, events=changes, spec=ASSETS, horizon=horizon, target=work_folder(spark, "log")).read()
+    changes, target = load(spark, folder, "asset_changes"), work_folder(spark, "log")
+    return capture.compact_events(spark, events=changes, spec=ASSETS, horizon=horizon, target=target).read()
 
 
 def field_change_audit(spark: SparkSession, folder: str) -> DataFrame:

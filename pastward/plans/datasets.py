@@ -7,7 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pastward.jobs.loading import seed_history
+from pastward.session import work_folder
 from pastward.sources.feeds import MESSAGE_SCHEMA, FolderFeed
+from pastward.sources.tables import Table
 from pastward.spec import CREATE, SNAPSHOT_READ, UPDATE, Field, TableSpec
 from pastward.streaming.runner import Archive
 
@@ -74,6 +77,11 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def archive(spark: SparkSession, folder: str, table: str, work: str, order: str = "seq") -> Archive:
-    """A table to replay as a stream, through a feed under the folder `work`."""
-    return Archive(load(spark, folder, table), FolderFeed(f"{work}/{table}", SCHEMAS[table], table), order)
+def archive(spark: SparkSession, folder: str, table: str, order: str = "seq") -> Archive:
+    """A table to replay as a stream, through a feed in a new work folder."""
+    return Archive(load(spark, folder, table), FolderFeed(work_folder(spark, table), SCHEMAS[table], table), order)
+
+
+def copy_history(spark: SparkSession, folder: str, path: str) -> Table:
+    """A history table at `path` that starts as a copy of the stored history, for a job to change."""
+    return seed_history(spark, rows=load(spark, folder, "asset_history"), spec=ASSETS, history=path)

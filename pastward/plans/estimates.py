@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pastward.jobs.summaries import summarize_activity
+from pastward.jobs.reporting import summarize_activity
 from pastward.operators import forecasts, sketches
 from pastward.operators.envelopes import capture_lags
 from pastward.plans.datasets import SNAPSHOT_TIME, load
@@ -47,5 +47,5 @@ def change_volume_baseline(
     forecast_from: datetime = datetime(2025, 5, 1),
     forecast_to: datetime = datetime(2025, 6, 1),
 ) -> DataFrame:
-    """Each hour's events beside the volume learned from earlier weeks, flagged where they suggest an outage or a flood."""
+    """Each hour's events beside the volume learned from earlier weeks, flagged for a likely outage or flood."""
     return forecasts.hourly_baseline(load(spark, folder, "asset_changes"), learn_from, forecast_from, forecast_to)

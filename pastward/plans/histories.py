@@ -6,55 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pastward.jobs import loading
 from pastward.operators import dumps, envelopes, variants
+from pastward.operators.bitemporal import bitemporal_history
 from pastward.operators.history import build_history
-from pastward.plans.datasets import ASSETS, FORMER_NAMES, SNAPSHOT_TIME, WALLETS, load
-from pastward.session import work_folder
-
-
-def _seeded(spark: SparkSession, folder: str, work: str) -> str:
-    """The path of a copy of the stored history."""
-    return loading.seed_history(spark, rows=load(spark, folder, "asset_history"), spec=ASSETS, history=f"{work}/history").path
+from pastward.plans.datasets import ASSETS, FORMER_NAMES, SNAPSHOT_TIME, WALLETS, copy_history, load
+from pastward.session import work_folder, work_paths
 
 
 def history_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Recreates the history table from the whole change log, and reads it back."""
-    work = work_folder(spark, "backfill")
-    changes = load(spark, folder, "asset_changes")
-    return loading.backfill_history(
-        spark, events=changes, spec=ASSETS, history=f"{work}/history", quarantine=f"{work}/quarantine"
-    ).read()
+    changes, paths = load(spark, folder, "asset_changes"), work_paths(spark, "backfill", "history", "quarantine")
+    return loading.backfill_history(spark, events=changes, spec=ASSETS, **paths).read()
 
 
 def history_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merges the change log into a copy of the stored history in one commit, and reads it back."""
-    work = work_folder(spark, "merge")
-    changes = load(spark, folder, "asset_changes")
-    return loading.merge_changes(
-        spark, records=changes, spec=ASSETS, history=_seeded(spark, folder, work), quarantine=f"{work}/quarantine"
-    ).read()
+    changes, paths = load(spark, folder, "asset_changes"), work_paths(spark, "merge", "history", "quarantine")
+    copy_history(spark, folder, paths["history"])
+    return loading.merge_changes(spark, records=changes, spec=ASSETS, **paths).read()
 
 
 def warehouse_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts into a warehouse, here a copy of the stored history, just the rows that the log adds or alters."""
-    warehouse = _seeded(spark, folder, work_folder(spark, "warehouse"))
-    return loading.upsert_warehouse(spark, events=load(spark, folder, "asset_changes"), spec=ASSETS, warehouse=warehouse)
+    changes = load(spark, folder, "asset_changes")
+    warehouse = copy_history(spark, folder, work_folder(spark, "warehouse"))
+    return loading.upsert_warehouse(spark, events=changes, spec=ASSETS, warehouse=warehouse.path)
 
 
 def backlog_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
     """Brings a copy of the stored history up to date from the events, messages and envelopes that have piled up."""
-    work = work_folder(spark, "catch-up")
     layouts = {"asset_changes": "events", "topic_messages": "messages", "cdc_envelopes": "envelopes"}
     backlogs = [loading.Backlog(feed, load(spark, folder, feed), layout) for feed, layout in layouts.items()]
-    return loading.catch_up(
-        spark, backlogs=backlogs, spec=ASSETS, history=_seeded(spark, folder, work), quarantine=f"{work}/quarantine"
-    ).read()
+    paths = work_paths(spark, "catch-up", "history", "quarantine")
+    copy_history(spark, folder, paths["history"])
+    return loading.catch_up(spark, backlogs=backlogs, spec=ASSETS, **paths).read()
 
 
 def history_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the history in arrival order, patches it to capture-time order, and returns the corrected rows."""
-    work = work_folder(spark, "corrections")
-    changes = load(spark, folder, "asset_changes")
-    built = loading.backfill_history(spark, events=changes, spec=ASSETS, history=f"{work}/history", quarantine=f"{work}/quarantine")
+    changes, paths = load(spark, folder, "asset_changes"), work_paths(spark, "corrections", "history", "quarantine")
+    built = loading.backfill_history(spark, events=changes, spec=ASSETS, **paths)
     return loading.correct_late_events(spark, events=changes, spec=ASSETS, history=built.path)
 
 
@@ -81,7 +71,7 @@ def history_business_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_bitemporal(spark: SparkSession, folder: str) -> DataFrame:
     """History of both when each version held and when that was known, so that backdating erases no earlier belief."""
-    return variants.bitemporal_history(load(spark, folder, "asset_changes"), ASSETS, "registered_at")
+    return bitemporal_history(load(spark, folder, "asset_changes"), ASSETS, "registered_at")
 
 
 def history_daily_grain(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +81,8 @@ def history_daily_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_transfer_aware(spark: SparkSession, folder: str) -> DataFrame:
     """Owner history from envelopes, whose `before` image lets a transfer close the former owner's version."""
-    events = envelopes.accepted(envelopes.read_envelopes(load(spark, folder, "cdc_envelopes"), ASSETS, with_before=True))
-    return variants.transfer_aware_history(events, ASSETS)
+    read = envelopes.read_envelopes(load(spark, folder, "cdc_envelopes"), ASSETS, with_before=True)
+    return variants.transfer_aware_history(envelopes.accepted(read), ASSETS)
 
 
 def history_composite_key(spark: SparkSession, folder: str) -> DataFrame:

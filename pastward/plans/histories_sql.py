@@ -115,7 +115,8 @@ FROM runs WINDOW run AS (PARTITION BY first_seq) QUALIFY seq = max(seq) OVER run
 
 HISTORY_FROM_DUMPS = """
 WITH calendar AS (
-  SELECT dump_date, row_number() OVER (ORDER BY dump_date) AS number, lead(dump_date) OVER (ORDER BY dump_date) AS next_date
+  SELECT dump_date, row_number() OVER (ORDER BY dump_date) AS number,
+         lead(dump_date) OVER (ORDER BY dump_date) AS next_date
   FROM (SELECT DISTINCT dump_date FROM asset_dumps)),
 runs AS (
   SELECT *, number - row_number() OVER (PARTITION BY id, user_id, account ORDER BY number) AS run

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastward.jobs.summaries import snapshot_periods
+from pastward.jobs.reporting import snapshot_periods
 from pastward.operators import lookups, reports, source_rows
 from pastward.operators.envelopes import flatten_images
 from pastward.operators.intervals import Intervals, join_overlapping
@@ -15,6 +15,7 @@ from pastward.plans.datasets import ASSETS, SNAPSHOT_TIME, WALLETS, load
 from pastward.session import materialize, work_folder
 from pastward.spec import START
 
+MIDYEAR = datetime(2024, 7, 1)
 NEW_YEAR = datetime(2025, 1, 1)
 
 
@@ -26,7 +27,9 @@ def _probes(spark: SparkSession, folder: str, *more: str) -> DataFrame:
     return load(spark, folder, "owner_probes").select("probe_id", "owner_id", "probe_ts", *more)
 
 
-def point_in_time_lookup(spark: SparkSession, folder: str, owner_id: int = 123, moment: datetime = NEW_YEAR) -> DataFrame:
+def point_in_time_lookup(
+    spark: SparkSession, folder: str, owner_id: int = 123, moment: datetime = NEW_YEAR
+) -> DataFrame:
     """What one owner held at one instant."""
     return lookups.lookup(_history(spark, folder), ASSETS, {"owner_id": owner_id}, moment)
 
@@ -42,7 +45,7 @@ def snapshot_as_of(spark: SparkSession, folder: str, moment: datetime = NEW_YEAR
     return lookups.versions_of(lookups.as_of(_history(spark, folder), moment), ASSETS)
 
 
-def snapshot_diff(spark: SparkSession, folder: str, old: datetime = datetime(2024, 7, 1), new: datetime = NEW_YEAR) -> DataFrame:
+def snapshot_diff(spark: SparkSession, folder: str, old: datetime = MIDYEAR, new: datetime = NEW_YEAR) -> DataFrame:
     """The owners who gained, lost or changed their holding between two instants."""
     return reports.snapshot_diff(_history(spark, folder), ASSETS, old, new)
 
@@ -62,7 +65,8 @@ def as_of_last_known(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_of_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Probes and their amounts by month and by the asset held at the time, each probe counted once."""
-    totals = reports.monthly_totals(_probes(spark, folder, "amount"), "probe_ts", "amount", _history(spark, folder), ASSETS)
+    probes = _probes(spark, folder, "amount")
+    totals = reports.monthly_totals(probes, "probe_ts", "amount", _history(spark, folder), ASSETS)
     named = totals.withColumnsRenamed({"facts": "probes", "holders": "owners"})
     return named.withColumn("amount", F.col("amount").cast("decimal(28,2)"))
 
@@ -70,7 +74,8 @@ def as_of_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def as_of_portfolio_size(spark: SparkSession, folder: str) -> DataFrame:
     """How many assets each probe's owner held at its instant, following creates, deletes and transfers."""
     changes, source = load(spark, folder, "asset_changes"), load(spark, folder, "item_assets")
-    counted = source_rows.rows_held(_probes(spark, folder), "probe_ts", changes, source, SNAPSHOT_TIME, "id", "owner_id")
+    probes = _probes(spark, folder)
+    counted = source_rows.rows_held(probes, "probe_ts", changes, source, SNAPSHOT_TIME, "id", "owner_id")
     return counted.select("probe_id", F.col("held").alias("assets_held"))
 
 
@@ -98,7 +103,8 @@ def daily_holder_counts(
     spark: SparkSession, folder: str, first_day: date = date(2024, 1, 1), last_day: date = date(2025, 2, 28)
 ) -> DataFrame:
     """How many owners held something at the start of each day, and how many versions began and ended on it."""
-    return reports.daily_holder_counts(_history(spark, folder), ASSETS, first_day, last_day).withColumnRenamed("holders", "owners")
+    counts = reports.daily_holder_counts(_history(spark, folder), ASSETS, first_day, last_day)
+    return counts.withColumnRenamed("holders", "owners")
 
 
 def version_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,4 +119,5 @@ def temporal_join(spark: SparkSession, folder: str) -> DataFrame:
     wallets = materialize(wallets.drop("tags").withColumnRenamed("seq", "wallet_seq"))
     assets = Intervals(lookups.versions_of(_history(spark, folder), ASSETS))
     both = join_overlapping(assets, Intervals(wallets, "wallet_start", "wallet_end"), ["owner_id"])
-    return both.select(*ASSETS.primary_key, "wallet_seq", "currency", "asset_info", "status", "balance", "from_ts", "to_ts")
+    values = ("currency", "asset_info", "status", "balance")
+    return both.select(*ASSETS.primary_key, "wallet_seq", *values, "from_ts", "to_ts")

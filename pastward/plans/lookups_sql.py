@@ -32,7 +32,8 @@ QUALIFY row_number() OVER (PARTITION BY owner_id ORDER BY {_NEWEST_FIRST}) = 1""
 
 
 SNAPSHOT_DIFF = f"""
-SELECT owner_id, CASE WHEN o.source_id IS NULL THEN 'added' WHEN n.source_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+SELECT owner_id,
+       CASE WHEN o.source_id IS NULL THEN 'added' WHEN n.source_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
        o.source_id AS old_source_id, o.asset_info AS old_asset_info,
        n.source_id AS new_source_id, n.asset_info AS new_asset_info
 FROM ({_holdings(_MIDYEAR)}) o FULL JOIN ({_holdings(_NEW_YEAR)}) n USING (owner_id)
@@ -57,7 +58,8 @@ WITH states AS (
   SELECT id, CASE WHEN op <> 'd' THEN owner_id END AS holder, {CAPTURE_TIME} AS since, seq
   FROM asset_changes WHERE id IS NOT NULL AND op IN ('c', 'u', 'd')
   UNION ALL SELECT id, owner_id, TIMESTAMP '-infinity', 0 FROM item_assets),
-spans AS (SELECT *, lead(since, 1, TIMESTAMP 'infinity') OVER (PARTITION BY id ORDER BY since, seq) AS until FROM states)
+spans AS (
+  SELECT *, lead(since, 1, TIMESTAMP 'infinity') OVER (PARTITION BY id ORDER BY since, seq) AS until FROM states)
 SELECT probe_id, CASE WHEN owner_id IS NOT NULL AND probe_ts >= TIMESTAMP '2025-03-01' THEN count(id) END AS assets_held
 FROM ({PROBES}) LEFT JOIN spans ON holder = owner_id AND since <= probe_ts AND probe_ts < until
 GROUP BY probe_id, owner_id, probe_ts"""
@@ -84,9 +86,10 @@ QUALIFY row_number() OVER (PARTITION BY period_id, owner_id ORDER BY {_NEWEST_FI
 
 PERIOD_HOLDINGS = """
 SELECT period_id, asset_info, count(*) AS versions, count(DISTINCT owner_id) AS owners,
-       sum((epoch_us(least(effective_end_ts, period_end)) - epoch_us(greatest(effective_start_ts, period_start))) // 1000)::BIGINT
-         AS held_ms
-FROM report_periods JOIN asset_history ON greatest(effective_start_ts, period_start) < least(effective_end_ts, period_end)
+       sum((epoch_us(least(effective_end_ts, period_end))
+            - epoch_us(greatest(effective_start_ts, period_start))) // 1000)::BIGINT AS held_ms
+FROM report_periods
+JOIN asset_history ON greatest(effective_start_ts, period_start) < least(effective_end_ts, period_end)
 GROUP BY ALL"""
 
 DAILY_HOLDER_COUNTS = f"""
@@ -105,7 +108,8 @@ FROM asset_history WINDOW versions AS (PARTITION BY owner_id ORDER BY effective_
 
 TEMPORAL_JOIN = f"""
 WITH wallets AS (
-  SELECT *, {CAPTURE_TIME} AS since, lead({CAPTURE_TIME}) OVER (PARTITION BY owner_id, currency ORDER BY ts_ms, seq) AS until
+  SELECT *, {CAPTURE_TIME} AS since,
+         lead({CAPTURE_TIME}) OVER (PARTITION BY owner_id, currency ORDER BY ts_ms, seq) AS until
   FROM ({WALLET_EVENTS}))
 SELECT source_id, owner_id, effective_start_ts, seq AS wallet_seq, currency, asset_info, status, balance,
        greatest(effective_start_ts, since) AS from_ts, least(effective_end_ts, until) AS to_ts

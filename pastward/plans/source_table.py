@@ -17,7 +17,8 @@ def _log_and_source(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 def source_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """An up-to-date copy of the source table, made by merging the change log onto its snapshot."""
     changes, source = _log_and_source(spark, folder)
-    return mirror_source(spark, source=source, events=changes, spec=ASSET_ROWS, mirror=work_folder(spark, "mirror")).read()
+    target = work_folder(spark, "mirror")
+    return mirror_source(spark, source=source, events=changes, spec=ASSET_ROWS, mirror=target).read()
 
 
 def mirror_dump_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +34,8 @@ def daily_net_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_diff_events(spark: SparkSession, folder: str) -> DataFrame:
     """Change events derived from consecutive full exports, to stand in for capture where there is no log."""
-    exports = load(spark, folder, "asset_dumps").withColumnsRenamed({former: name for name, former in FORMER_NAMES.items()})
-    return dumps.dump_events(exports, ASSETS)
+    current_names = {former: name for name, former in FORMER_NAMES.items()}
+    return dumps.dump_events(load(spark, folder, "asset_dumps").withColumnsRenamed(current_names), ASSETS)
 
 
 def asset_transfers(spark: SparkSession, folder: str) -> DataFrame:

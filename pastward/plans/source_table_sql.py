@@ -18,7 +18,8 @@ replayed AS (
   SELECT * FROM (SELECT DISTINCT dump_date FROM asset_dumps) JOIN states ON since < dump_date::TIMESTAMP
   QUALIFY row_number() OVER (PARTITION BY dump_date, id ORDER BY since DESC, seq DESC) = 1 AND op <> 'd')
 SELECT dump_date, id,
-       CASE WHEN user_id IS NULL THEN 'only_in_log' WHEN owner_id IS NULL THEN 'only_in_dump' ELSE 'differs' END AS problem,
+       CASE WHEN user_id IS NULL THEN 'only_in_log'
+            WHEN owner_id IS NULL THEN 'only_in_dump' ELSE 'differs' END AS problem,
        owner_id, asset_info, user_id, account
 FROM replayed FULL JOIN (SELECT DISTINCT * FROM asset_dumps) USING (dump_date, id)
 WHERE owner_id IS DISTINCT FROM user_id OR asset_info IS DISTINCT FROM account"""
@@ -41,7 +42,9 @@ DUMP_DIFF_EVENTS = """
 WITH dumps AS (SELECT DISTINCT * FROM asset_dumps),
 calendar AS (
   SELECT dump_date, lead(dump_date) OVER (ORDER BY dump_date) AS next_date FROM (SELECT DISTINCT dump_date FROM dumps)),
-earlier AS (SELECT id, user_id, account, next_date AS dump_date FROM dumps JOIN calendar USING (dump_date) WHERE next_date IS NOT NULL)
+earlier AS (
+  SELECT id, user_id, account, next_date AS dump_date
+  FROM dumps JOIN calendar USING (dump_date) WHERE next_date IS NOT NULL)
 SELECT id, epoch_ms(dump_date::TIMESTAMP) AS ts_ms,
        CASE WHEN e.user_id IS NULL THEN 'c' WHEN l.user_id IS NULL THEN 'd' ELSE 'u' END AS op,
        coalesce(l.user_id, e.user_id) AS owner_id, l.account AS asset_info
@@ -53,7 +56,8 @@ WITH events AS (
   SELECT min(seq) AS seq, op, id, owner_id, asset_info, ts_ms
   FROM asset_changes WHERE id IS NOT NULL AND op IN ('c', 'u', 'd') GROUP BY ALL),
 paired AS (
-  SELECT e.*, lag(CASE WHEN op <> 'd' THEN e.owner_id END, 1, a.owner_id) OVER (PARTITION BY id ORDER BY ts_ms, seq) AS holder
+  SELECT e.*, lag(CASE WHEN op <> 'd' THEN e.owner_id END, 1, a.owner_id)
+                OVER (PARTITION BY id ORDER BY ts_ms, seq) AS holder
   FROM events e LEFT JOIN item_assets a USING (id))
 SELECT id, row_number() OVER (PARTITION BY id ORDER BY ts_ms, seq) AS hop, seq, holder AS from_owner,
        owner_id AS to_owner, {CAPTURE_TIME} AS transfer_ts
@@ -82,4 +86,5 @@ _SHARED_ASSETS = """
 SELECT owner_id AS a, CASE WHEN id IS NULL THEN owner_id ELSE min(owner_id) OVER (PARTITION BY id) END AS b
 FROM (SELECT id, owner_id FROM asset_changes UNION SELECT id, owner_id FROM item_assets)"""
 
-OWNER_TRANSFER_GROUPS = f"SELECT node AS owner_id, lowest AS group_id, size AS group_size FROM ({_components(_SHARED_ASSETS)})"
+OWNER_TRANSFER_GROUPS = f"""
+SELECT node AS owner_id, lowest AS group_id, size AS group_size FROM ({_components(_SHARED_ASSETS)})"""

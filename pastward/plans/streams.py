@@ -11,12 +11,12 @@ from functools import partial, reduce
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from pastward.jobs.loading import seed_history
 from pastward.operators.history import empty_history
 from pastward.operators.wire import decode
-from pastward.plans.datasets import ASSETS, archive, load
-from pastward.session import work_folder
+from pastward.plans.datasets import ASSETS, archive, copy_history, load
+from pastward.session import work_folder, work_paths
 from pastward.sources.feeds import FolderFeed
 from pastward.sources.tables import Table, history_table
 from pastward.spec import CURRENT, END, OP_TYPE, START, Field, TableSpec
@@ -32,7 +32,8 @@ from pastward.streaming.runner import replay
 PROBES = facts.FactColumns(id="probe_id", at="probe_ts")
 
 GROWING_ASSETS = replace(
-    ASSETS, fields=(*ASSETS.fields, Field("grade", "bigint", optional=True), Field("tradable", "boolean", optional=True))
+    ASSETS,
+    fields=(*ASSETS.fields, Field("grade", "bigint", optional=True), Field("tradable", "boolean", optional=True)),
 )
 
 CAPTURED_TABLES = {
@@ -55,25 +56,28 @@ CAPTURED_TABLES = {
 }
 
 
-def _paths(work: str, *names: str) -> dict[str, str]:
-    """A path under `work` for the checkpoint and for each named argument of a job."""
-    return {name: f"{work}/{name}" for name in (*names, "checkpoint")}
+def _paths(spark: SparkSession, job: str, *names: str) -> dict[str, str]:
+    """New paths for a job's checkpoint and for its other named arguments."""
+    return work_paths(spark, job, "checkpoint", *names)
+
+
+def _stored_history(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    return history_table(spark, paths["history"], ASSETS).read()
 
 
 def producer_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the asset table's envelopes to the change topic, and shows each published message with its event."""
-    work = work_folder(spark, "producer")
-    envelopes, topic = archive(spark, folder, "cdc_envelopes", work), FolderFeed(f"{work}/topic")
-    replay(partial(start_producer, spark, source=envelopes.feed, spec=ASSETS, topic=topic, **_paths(work)), envelopes)
+    envelopes, topic = archive(spark, folder, "cdc_envelopes"), FolderFeed(work_folder(spark, "topic"))
+    paths = _paths(spark, "producer")
+    replay(partial(start_producer, spark, source=envelopes.feed, spec=ASSETS, topic=topic, **paths), envelopes)
     return decode(topic.read(spark), ASSETS).select("seq", *ASSETS.content, F.col("value").alias("message"))
 
 
 def consumer_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the change topic into an empty history table, quarantining what cannot be decoded or stored."""
-    work = work_folder(spark, "consumer")
-    messages, paths = archive(spark, folder, "topic_messages", work), _paths(work, "history", "quarantine")
+    messages, paths = archive(spark, folder, "topic_messages"), _paths(spark, "consumer", "history", "quarantine")
     replay(partial(start_consumer, spark, topic=messages.feed, spec=ASSETS, **paths), messages)
-    return history_table(spark, paths["history"], ASSETS).read()
+    return _stored_history(spark, paths)
 
 
 def consumer_strict_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,69 +85,72 @@ def consumer_strict_job(spark: SparkSession, folder: str) -> DataFrame:
 
     That message's `seq` and reason are in the stream's logged error and in the quarantine table.
     """
-    work = work_folder(spark, "strict-consumer")
-    messages, paths = archive(spark, folder, "topic_messages", work), _paths(work, "history", "quarantine")
+    messages, paths = archive(spark, folder, "topic_messages"), _paths(spark, "strict", "history", "quarantine")
     try:
         replay(partial(start_consumer, spark, topic=messages.feed, spec=ASSETS, strict=True, **paths), messages)
     except StreamingQueryException as failure:
         if ConsumerHalted.__name__ not in str(failure):
             raise
-    return history_table(spark, paths["history"], ASSETS).read()
+    return _stored_history(spark, paths)
 
 
 def consumer_resume_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the change log onto a copy of the stored history, then lets a fresh consumer reread all of it."""
-    work = work_folder(spark, "resumed-consumer")
-    changes, paths = archive(spark, folder, "asset_changes", work), _paths(work, "history", "quarantine")
-    table = seed_history(spark, rows=load(spark, folder, "asset_history"), spec=ASSETS, history=paths["history"])
+    changes, paths = archive(spark, folder, "asset_changes"), _paths(spark, "resumed", "history", "quarantine")
+    copy_history(spark, folder, paths["history"])
     consumer = partial(start_consumer, spark, topic=changes.feed, layout="events", spec=ASSETS, **paths)
     replay(consumer, changes)
-    consumer(checkpoint=f"{work}/fresh_checkpoint").awaitTermination()
-    return table.read()
+    consumer(**_paths(spark, "fresh")).awaitTermination()
+    return _stored_history(spark, paths)
 
 
 def capture_to_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Runs producer and consumer together, from raw envelopes through the change topic to the history table."""
-    work = work_folder(spark, "capture")
-    envelopes, paths = archive(spark, folder, "cdc_envelopes", work), _paths(work, "history", "quarantine")
-    both = partial(start_capture_to_history, spark, source=envelopes.feed, topic=FolderFeed(f"{work}/topic"), spec=ASSETS, **paths)
-    replay(lambda: both()[-1], envelopes)
-    return history_table(spark, paths["history"], ASSETS).read()
+    envelopes, topic = archive(spark, folder, "cdc_envelopes"), FolderFeed(work_folder(spark, "topic"))
+    paths = _paths(spark, "capture", "history", "quarantine")
+
+    def start_both() -> StreamingQuery:
+        _, consumer = start_capture_to_history(spark, source=envelopes.feed, topic=topic, spec=ASSETS, **paths)
+        return consumer
+
+    replay(start_both, envelopes)
+    return _stored_history(spark, paths)
 
 
 def history_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Streams envelopes into a history table that gains `grade` and `tradable` when the source table does."""
-    work = work_folder(spark, "evolution")
-    envelopes, paths = archive(spark, folder, "cdc_envelopes", work), _paths(work, "history", "quarantine")
+    envelopes, paths = archive(spark, folder, "cdc_envelopes"), _paths(spark, "evolution", "history", "quarantine")
     consumer = partial(start_consumer, spark, topic=envelopes.feed, layout="envelopes", spec=GROWING_ASSETS, **paths)
-    replay(consumer, envelopes, instalments=3)
-    stored = history_table(spark, paths["history"], GROWING_ASSETS).read()
+    replay(consumer, envelopes, parts=3)
+    stored = _stored_history(spark, paths)
     complete = stored.unionByName(empty_history(stored, GROWING_ASSETS), allowMissingColumns=True)
     return complete.select(*ASSETS.history_types, "grade", "tradable")
 
 
-def stream_multi_table_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Keeps a history table for each table in the shared capture feed, and shows all with key and values as JSON."""
-    work = work_folder(spark, "multi-table")
-    envelopes = archive(spark, folder, "cdc_envelopes", work)
-    replay(partial(start_multi_table_consumer, spark, source=envelopes.feed, specs=CAPTURED_TABLES, folder=work, **_paths(work)), envelopes)
+def _in_common_columns(history: DataFrame, spec: TableSpec) -> DataFrame:
+    """A history with its key and attributes as JSON, so that those of different tables fit in one result."""
 
     def as_json(names: tuple[str, ...]) -> Column:
         return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
 
+    return history.select(
+        F.lit(spec.database).alias("source_db"),
+        F.lit(spec.table).alias("source_table"),
+        as_json(spec.primary_key[:-1]).alias("row_key"),
+        START,
+        as_json(spec.attributes).alias("attributes"),
+        END,
+        CURRENT,
+        OP_TYPE,
+    )
+
+
+def stream_multi_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps a history table for each table in the shared capture feed, and shows them all."""
+    envelopes, paths = archive(spark, folder, "cdc_envelopes"), _paths(spark, "multi-table", "folder")
+    replay(partial(start_multi_table_consumer, spark, source=envelopes.feed, specs=CAPTURED_TABLES, **paths), envelopes)
     histories = (
-        history_table(spark, f"{work}/history/{name}", spec)
-        .read()
-        .select(
-            F.lit(spec.database).alias("source_db"),
-            F.lit(spec.table).alias("source_table"),
-            as_json(spec.primary_key[:-1]).alias("row_key"),
-            START,
-            as_json(spec.attributes).alias("attributes"),
-            END,
-            CURRENT,
-            OP_TYPE,
-        )
+        _in_common_columns(history_table(spark, f"{paths['folder']}/history/{name}", spec).read(), spec)
         for name, spec in CAPTURED_TABLES.items()
     )
     return reduce(DataFrame.union, histories)
@@ -151,76 +158,72 @@ def stream_multi_table_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Backlog, throughput, rejects, delay and alerts for each batch, while the consumer works off the topic."""
-    work = work_folder(spark, "health")
-    messages, paths = archive(spark, folder, "topic_messages", work), _paths(work, "history", "quarantine", "health")
-    consumer = partial(start_monitored_consumer, spark, topic=messages.feed, upstream=messages.records, spec=ASSETS, **paths)
-    replay(consumer, messages, instalments=3)
+    messages = archive(spark, folder, "topic_messages")
+    paths = _paths(spark, "health", "history", "quarantine", "health")
+    feeds = {"topic": messages.feed, "upstream": messages.records}
+    replay(partial(start_monitored_consumer, spark, spec=ASSETS, **feeds, **paths), messages, parts=3)
     return Table(spark, paths["health"]).read()
 
 
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Republishes the topic without messages that repeat one from the past hour."""
-    work = work_folder(spark, "dedupe")
-    messages, kept = archive(spark, folder, "topic_messages", work), FolderFeed(f"{work}/kept")
-    replay(partial(start_deduplication, spark, source=messages.feed, topic=kept, **_paths(work, "memory")), messages)
+    messages, kept = archive(spark, folder, "topic_messages"), FolderFeed(work_folder(spark, "kept"))
+    paths = _paths(spark, "dedupe", "memory")
+    replay(partial(start_deduplication, spark, source=messages.feed, topic=kept, **paths), messages)
     return kept.read(spark).drop("partition")
 
 
 def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """A live table of each owner's current holding, for readers who need no history."""
-    work = work_folder(spark, "holdings")
-    changes, paths = archive(spark, folder, "asset_changes", work), _paths(work, "target")
+    changes, paths = archive(spark, folder, "asset_changes"), _paths(spark, "holdings", "target")
     replay(partial(views.start_current_state, spark, source=changes.feed, spec=ASSETS, **paths), changes)
     return views.holdings_table(spark, paths["target"], ASSETS).read()
 
 
 def stream_change_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The volume of creates, updates and deletes in one-hour windows that slide by a quarter of an hour."""
-    work = work_folder(spark, "rates")
-    changes, paths = archive(spark, folder, "asset_changes", work), _paths(work, "target")
+    changes, paths = archive(spark, folder, "asset_changes"), _paths(spark, "rates", "target")
     replay(partial(views.start_change_rates, spark, source=changes.feed, **paths), changes)
     return views.rates_table(spark, paths["target"]).read()
 
 
 def stream_edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each owner's bursts of changes at most half an hour apart, kept right as late events arrive."""
-    work = work_folder(spark, "sessions")
-    changes, paths = archive(spark, folder, "asset_changes", work), _paths(work, "target")
+    changes, paths = archive(spark, folder, "asset_changes"), _paths(spark, "sessions", "target")
     replay(partial(views.start_edit_sessions, spark, source=changes.feed, spec=ASSETS, **paths), changes)
     return views.sessions_table(spark, paths["target"], ASSETS).read()
 
 
 def stream_reorder_history(spark: SparkSession, folder: str) -> DataFrame:
     """A live history in capture-time order that absorbs an hour of disorder and sets older events aside."""
-    work = work_folder(spark, "reorder")
-    changes, paths = archive(spark, folder, "asset_changes", work), _paths(work, "history", "too_late", "buffer")
+    changes, paths = archive(spark, folder, "asset_changes"), _paths(spark, "reorder", "history", "too_late", "buffer")
     replay(partial(start_reordering_consumer, spark, source=changes.feed, spec=ASSETS, **paths), changes)
-    return history_table(spark, paths["history"], ASSETS).read()
+    return _stored_history(spark, paths)
 
 
 def stream_probe_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each arriving probe, once, with the version that its owner held according to the stored history."""
-    work = work_folder(spark, "enrichment")
-    probes, paths = archive(spark, folder, "owner_probes", work, "probe_id"), _paths(work, "target")
-    history = load(spark, folder, "asset_history")
-    replay(partial(facts.start_enrichment, spark, facts=probes.feed, columns=PROBES, history=history, spec=ASSETS, **paths), probes)
-    return PROBES.table(spark, paths["target"]).read().select("probe_id", "owner_id", "probe_ts", "amount", "source_id", "asset_info")
+    probes, paths = archive(spark, folder, "owner_probes", "probe_id"), _paths(spark, "enrichment", "target")
+    inputs = {"facts": probes.feed, "history": load(spark, folder, "asset_history")}
+    replay(partial(facts.start_enrichment, spark, columns=PROBES, spec=ASSETS, **inputs, **paths), probes)
+    enriched = PROBES.table(spark, paths["target"]).read()
+    return enriched.select("probe_id", "owner_id", "probe_ts", "amount", "source_id", "asset_info")
 
 
 def stream_live_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to arriving probes, corrected whenever a change that precedes one arrives after it."""
-    work = work_folder(spark, "live-answers")
-    probes, changes = archive(spark, folder, "owner_probes", work, "probe_id"), archive(spark, folder, "asset_changes", work)
-    paths, history = _paths(work, "target", "log"), load(spark, folder, "asset_history")
-    feeds = {"facts": probes.feed, "changes": changes.feed}
-    replay(partial(facts.start_live_as_of, spark, columns=PROBES, history=history, spec=ASSETS, **feeds, **paths), probes, changes)
+    probes, changes = archive(spark, folder, "owner_probes", "probe_id"), archive(spark, folder, "asset_changes")
+    inputs = {"facts": probes.feed, "changes": changes.feed, "history": load(spark, folder, "asset_history")}
+    paths = _paths(spark, "live-answers", "target", "log")
+    replay(partial(facts.start_live_as_of, spark, columns=PROBES, spec=ASSETS, **inputs, **paths), probes, changes)
     return PROBES.table(spark, paths["target"]).read().select("probe_id", "source_id", "asset_info")
 
 
 def stream_recent_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The probes that come within ten minutes after a change to their owner's assets, from two live feeds."""
-    work = work_folder(spark, "alerts")
-    probes, changes = archive(spark, folder, "owner_probes", work, "probe_id"), archive(spark, folder, "asset_changes", work)
-    paths, feeds = _paths(work, "target", "fact_log", "change_log"), {"facts": probes.feed, "changes": changes.feed}
-    replay(partial(facts.start_recent_change_alerts, spark, columns=PROBES, spec=ASSETS, **feeds, **paths), probes, changes)
+    probes, changes = archive(spark, folder, "owner_probes", "probe_id"), archive(spark, folder, "asset_changes")
+    inputs = {"facts": probes.feed, "changes": changes.feed}
+    paths = _paths(spark, "alerts", "target", "fact_log", "change_log")
+    alerts = partial(facts.start_recent_change_alerts, spark, columns=PROBES, spec=ASSETS, **inputs, **paths)
+    replay(alerts, probes, changes)
     return PROBES.table(spark, paths["target"]).read().drop("probe_ts")

@@ -34,7 +34,8 @@ CONSUMER_RESUME_JOB = merge(USABLE_CHANGES)
 CAPTURE_TO_HISTORY_JOB = fold(_USABLE_ENVELOPES)
 
 _NEW_COLUMNS = f""", {json_integer("image", "$.grade")} AS grade,
-CASE WHEN json_type(image, '$.tradable') = 'BOOLEAN' THEN json_extract_string(image, '$.tradable') = 'true' END AS tradable"""
+CASE WHEN json_type(image, '$.tradable') = 'BOOLEAN'
+     THEN json_extract_string(image, '$.tradable') = 'true' END AS tradable"""
 
 HISTORY_SCHEMA_EVOLUTION = fold(_USABLE_ENVELOPES, extra=_NEW_COLUMNS)
 
@@ -72,7 +73,8 @@ SELECT probe_id, owner_id, probe_ts, amount, source_id, asset_info FROM ({newest
 STREAM_LIVE_AS_OF = f"""
 SELECT probe_id, CASE WHEN op IS NULL THEN p.source_id WHEN op <> 'd' THEN id END AS source_id,
        CASE WHEN op IS NULL THEN p.asset_info WHEN op <> 'd' THEN e.asset_info END AS asset_info
-FROM ({newest_version(PROBES)}) p LEFT JOIN ({USABLE_CHANGES}) e ON e.owner_id = p.owner_id AND {CAPTURE_TIME} <= probe_ts
+FROM ({newest_version(PROBES)}) p
+LEFT JOIN ({USABLE_CHANGES}) e ON e.owner_id = p.owner_id AND {CAPTURE_TIME} <= probe_ts
 QUALIFY row_number() OVER (PARTITION BY probe_id ORDER BY ts_ms DESC, seq DESC) = 1"""
 
 STREAM_RECENT_CHANGE_ALERTS = f"""

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pastward.jobs import loading, maintenance
 from pastward.operators import audits, rewrites
-from pastward.plans.datasets import ASSETS, FORMER_NAMES, archive, load
-from pastward.session import work_folder
+from pastward.plans.datasets import ASSETS, FORMER_NAMES, copy_history, load
+from pastward.session import work_folder, work_paths
+from pastward.streaming.runner import instalments
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,32 +37,32 @@ def history_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the history without overlaps, inverted intervals or wrong flags, and marks the rows that changed."""
-    return maintenance.repair_history(spark, rows=_history(spark, folder), spec=ASSETS, history=work_folder(spark, "repaired"))
+    target = work_folder(spark, "repaired")
+    return maintenance.repair_history(spark, rows=_history(spark, folder), spec=ASSETS, history=target)
 
 
 def history_coalesce(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the history without the extra versions that updates to an unchanged value left behind."""
-    return maintenance.coalesce_history(spark, rows=_history(spark, folder), spec=ASSETS, history=work_folder(spark, "coalesced"))
+    target = work_folder(spark, "coalesced")
+    return maintenance.coalesce_history(spark, rows=_history(spark, folder), spec=ASSETS, history=target)
 
 
 def history_archive(spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 7, 1)) -> DataFrame:
     """Moves versions closed by `cutoff` to an archive, so that recent lookups read less. Shows both tiers."""
-    work = work_folder(spark, "tiers")
-    return maintenance.archive_history(
-        spark, rows=_history(spark, folder), spec=ASSETS, cutoff=cutoff, history=f"{work}/live", archive=f"{work}/archive"
-    )
+    paths = work_paths(spark, "tiers", "history", "archive")
+    return maintenance.archive_history(spark, rows=_history(spark, folder), spec=ASSETS, cutoff=cutoff, **paths)
 
 
 def history_rollback(spark: SparkSession, folder: str, moment: datetime = datetime(2024, 12, 1)) -> DataFrame:
     """Writes the history as it stood at `moment`, so that a bad stretch of changes can be replayed."""
-    target = work_folder(spark, "rolled-back")
-    return maintenance.roll_back_history(spark, rows=_history(spark, folder), spec=ASSETS, moment=moment, history=target).read()
+    rows, target = _history(spark, folder), work_folder(spark, "rolled-back")
+    return maintenance.roll_back_history(spark, rows=rows, spec=ASSETS, moment=moment, history=target).read()
 
 
 def history_schema_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the history into the warehouse's other layout, with its column names and whole-second times."""
-    target = work_folder(spark, "migrated")
-    return maintenance.migrate_history(spark, rows=_history(spark, folder), spec=ASSETS, renames=FORMER_NAMES, target=target).read()
+    rows, target = _history(spark, folder), work_folder(spark, "migrated")
+    return maintenance.migrate_history(spark, rows=rows, spec=ASSETS, renames=FORMER_NAMES, target=target).read()
 
 
 def history_to_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,13 +76,13 @@ def history_table_compaction(spark: SparkSession, folder: str, commits: int = 3)
 
     The result is the history after the whole log, as a reader sees it once both are done.
     """
-    work = work_folder(spark, "compaction")
-    table = loading.seed_history(spark, rows=_history(spark, folder), spec=ASSETS, history=f"{work}/history")
+    paths = work_paths(spark, "compaction", "history", "quarantine")
+    table = copy_history(spark, folder, paths["history"])
 
     def merge(events: DataFrame) -> None:
-        loading.merge_changes(spark, records=events, spec=ASSETS, history=table.path, quarantine=f"{work}/quarantine")
+        loading.merge_changes(spark, records=events, spec=ASSETS, **paths)
 
-    *earlier, last = archive(spark, folder, "asset_changes", work).instalments(commits)
+    *earlier, last = instalments(load(spark, folder, "asset_changes"), "seq", commits)
     for events in earlier:
         merge(events)
     with ThreadPoolExecutor(1) as pool:

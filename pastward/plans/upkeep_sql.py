@@ -4,7 +4,8 @@ from pastward.plans.common_sql import USABLE_CHANGES, merge
 
 _KEY = "source_id, owner_id, effective_start_ts"
 _SPANS = """
-SELECT *, coalesce(effective_end_ts, TIMESTAMP 'infinity') AS until FROM asset_history WHERE until > effective_start_ts"""
+SELECT *, coalesce(effective_end_ts, TIMESTAMP 'infinity') AS until
+FROM asset_history WHERE until > effective_start_ts"""
 
 HISTORY_INTEGRITY_AUDIT = f"""
 WITH spans AS ({_SPANS})
@@ -39,7 +40,8 @@ HISTORY_REPAIR = f"""
 SELECT {_KEY}, asset_info, new_end AS effective_end_ts, new_end IS NULL AS is_current, op_type,
        new_end IS DISTINCT FROM h.effective_end_ts OR (new_end IS NULL) <> h.is_current AS repaired
 FROM (SELECT *, least(CASE WHEN effective_end_ts >= effective_start_ts THEN effective_end_ts END,
-                      lead(effective_start_ts) OVER (PARTITION BY owner_id ORDER BY effective_start_ts, source_id)) AS new_end
+                      lead(effective_start_ts)
+                        OVER (PARTITION BY owner_id ORDER BY effective_start_ts, source_id)) AS new_end
       FROM asset_history) h"""
 
 HISTORY_COALESCE = """
@@ -57,7 +59,8 @@ SELECT source_id, owner_id, min(c.effective_start_ts) AS effective_start_ts, ass
 FROM chains c GROUP BY source_id, owner_id, asset_info, chain"""
 
 HISTORY_ARCHIVE = """
-SELECT *, CASE WHEN NOT is_current AND effective_end_ts <= TIMESTAMP '2024-07-01' THEN 'archive' ELSE 'live' END AS tier,
+SELECT *,
+       CASE WHEN NOT is_current AND effective_end_ts <= TIMESTAMP '2024-07-01' THEN 'archive' ELSE 'live' END AS tier,
        CASE WHEN tier = 'archive' THEN date_trunc('month', effective_end_ts)::DATE END AS archive_month
 FROM asset_history"""
 

@@ -6,12 +6,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Without it, even a tiny cached batch keeps one partition per shuffle task, and is written as that many files.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -27,21 +32,24 @@ def create_session(name: str, settings: Mapping[str, object] | None = None) -> S
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="pastward-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave it unset. It then gets a temporary folder for the life of the process.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pastward-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return _temporary_folder()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -49,7 +57,32 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def work_paths(spark: SparkSession, name: str, *parts: str) -> dict[str, str]:
+    """A path for each of the `parts` in one new work folder, to pass to a job under those names."""
+    folder = work_folder(spark, name)
+    return {part: f"{folder}/{part}" for part in parts}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Computes `rows` once and keeps them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Computes `rows` once and keeps them in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, Parquet files can be read column by column and give the optimizer their true size.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keeps rows that a block reads several times. Those of a lost executor are computed again."""
+    conf = rows.sparkSession.conf
+    configured = conf.get(_COALESCE_CACHED)
+    conf.set(_COALESCE_CACHED, "true")
+    rows.persist()
+    conf.set(_COALESCE_CACHED, configured)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pastward.session import cached
 from pastward.sources.feeds import Feed, with_partition
 from pastward.sources.progress import Progress
 from pastward.sources.tables import Table
@@ -33,11 +34,24 @@ class Batch:
     progress: Progress
     counts: Counter[str]
 
-    def write_to(self, table: Table, select: Selection) -> None:
-        """Commits `select` of the records that the table has not seen. A missing table is created even for none."""
+    def unseen_by(self, table: Table) -> DataFrame | None:
+        """The records that the table lacks; None if it needs no commit. A missing table needs one even for none."""
         held = table.progress()
-        if not (held.covers(self.progress) and table.exists()):
-            table.write(select(self.records.where(held.unseen(self.feed))), self.progress)
+        if held.covers(self.progress) and table.exists():
+            return None
+        return self.records.where(held.unseen(self.feed))
+
+    def write_to(self, table: Table, select: Selection) -> None:
+        """Commits `select` of the records that the table has not seen."""
+        if (unseen := self.unseen_by(table)) is not None:
+            table.write(select(unseen), self.progress)
+
+    def set_aside(self, outcome: str, table: Table, select: Selection) -> None:
+        """As `write_to`, for the records with a rare `outcome`. A batch without any is not read again."""
+        if self.counts[outcome]:
+            self.write_to(table, lambda records: select(records.where(F.col("outcome") == outcome)))
+        elif not table.exists():
+            table.write(select(self.records.limit(0)))
 
     def publish_to(self, topic: Feed, key: Sequence[str], select: Selection) -> None:
         """Publishes `select` of the records that the topic has not seen."""
@@ -46,19 +60,7 @@ class Batch:
             topic.publish(select(self.records.where(held.unseen(self.feed))), key, self.progress)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keeps rows that are read several times. Those of a lost executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def measure_batch(records: DataFrame, feed: str, after: Progress) -> Batch:
-    """The records beyond `after`, which is the progress of the destination that is written last."""
-    records = with_partition(records).where(after.unseen(feed))
+def _measure(records: DataFrame, feed: str, after: Progress) -> Batch:
     outcome = F.col("outcome") if "outcome" in records.columns else F.lit("read")
     # One row for each partition of the feed and outcome.
     groups = records.groupBy("partition", outcome).agg(F.max("seq"), F.count("*")).collect()
@@ -70,8 +72,13 @@ def measure_batch(records: DataFrame, feed: str, after: Progress) -> Batch:
     return Batch(records, feed, after.merged(Progress({feed: offsets}, {feed: dict(totals)})), counts)
 
 
+def measure_batch(records: DataFrame, feed: str, after: Progress) -> Batch:
+    """The records beyond `after`, which is the progress of the destination that is written last."""
+    return _measure(with_partition(records).where(after.unseen(feed)), feed, after)
+
+
 @contextmanager
 def open_batch(records: DataFrame, feed: str, after: Progress) -> Iterator[Batch]:
     """As `measure_batch`, for records that are too costly to compute once for each destination."""
     with cached(with_partition(records).where(after.unseen(feed))) as new:
-        yield measure_batch(new, feed, after)
+        yield _measure(new, feed, after)

@@ -3,34 +3,47 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pastward.operators.history import enforce
+from pastward.operators.constraints import enforce
 from pastward.spec import TableSpec
 
 
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
+
+
 def history_ddl(name: str, spec: TableSpec, buckets: int, location: str) -> str:
     """The statement that creates a history table bucketed by business key and sorted for lookups."""
-    lengths = {field.name: f"varchar({field.max_length})" for field in spec.fields if field.max_length}
-    columns = ", ".join(f"`{column}` {lengths.get(column, data_type)}" for column, data_type in spec.history_types.items())
-    key, order = (", ".join(f"`{column}`" for column in part) for part in (spec.history_key, spec.version_order))
+    limited = {spec.stored_name(f.name): f"varchar({f.max_length})" for f in spec.fields if f.max_length}
+    columns = ", ".join(f"`{column}` {data_type}" for column, data_type in (spec.history_types | limited).items())
     return (
-        f"CREATE TABLE {name} ({columns}) USING parquet "
-        f"CLUSTERED BY ({key}) SORTED BY ({key}, {order}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({_listed(spec.history_key)}) "
+        f"SORTED BY ({_listed(spec.history_key + spec.version_order)}) INTO {buckets} BUCKETS LOCATION '{location}'"
     )
 
 
-def publish_history(spark: SparkSession, *, history: DataFrame, name: str, spec: TableSpec, buckets: int, location: str) -> None:
-    """Drops and recreates the catalog table `name` over `location`, a new folder, and loads the history into it.
+def publish_history(
+    spark: SparkSession, *, history: DataFrame, name: str, spec: TableSpec, buckets: int, location: str
+) -> None:
+    """Drops and recreates the catalog table `name` from a history, in a new folder under `location`.
 
     Rows are loaded under another name first, so a failed load leaves the former table in place. The former
     table's files stay where they are.
     """
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, so dropping it would remove its data")
-    loading = f"{name}_{uuid.uuid4().hex[:12]}"
-    spark.sql(history_ddl(loading, spec, buckets, location))
-    enforce(history, spec).hint("rebalance", *spec.history_key).write.insertInto(loading)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")
+    load_id = uuid.uuid4().hex[:12]
+    loading = f"{name}_{load_id}"
+    spark.sql(history_ddl(loading, spec, buckets, f"{location}/{load_id}"))
+    try:
+        # A bucket's rows meet in one task and file, unless the bucket is so large that adaptive execution splits it.
+        bucketed = enforce(history, spec).withColumn("_bucket", F.pmod(F.hash(*spec.history_key), F.lit(buckets)))
+        bucketed.hint("rebalance", "_bucket").drop("_bucket").write.insertInto(loading)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {loading}")

@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pastward.spec import TableSpec
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A database table.
+    """A table that exists in a database.
 
     Attributes:
         options: Options for Spark's JDBC source, with `user` and `password`.
-        split_by: An integer column by whose ranges `connections` tasks read in parallel.
+        split_by: An integer column by whose ranges several tasks read in parallel.
+        connections: The most tasks that read or write at once.
         insert_replaces: Whether an insert replaces the row with the same primary key, as in primary-key warehouses.
-        staging_options: What to add to the statement that creates a staging table, such as a distribution clause.
+        create_staging: The statement that creates an empty `{staging}` table with the columns of `{table}`.
     """
 
     url: str
@@ -30,73 +27,58 @@ class JdbcTable:
     split_by: str | None = None
     connections: int = 8
     insert_replaces: bool = False
-    staging_options: str = ""
+    create_staging: str = "CREATE TABLE {staging} AS SELECT * FROM {table} WHERE 1 = 0"
 
-    def _options(self, table: str) -> dict[str, str]:
-        return {"url": self.url, "dbtable": table, "preferTimestampNTZ": "true", **self.options}
+    def _options(self, **more: object) -> dict[str, object]:
+        return {"url": self.url, "preferTimestampNTZ": "true", **self.options, **more}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table. The ranges of `split_by` only divide the work; no row is left out."""
-        reader = spark.read.format("jdbc").options(**self._options(self.table))
-        if self.split_by is None:
-            return reader.load()
-        lowest, highest = self._bounds(spark)
-        return reader.options(
-            partitionColumn=self.split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-        ).load()
+        ranges = {}
+        if self.split_by is not None:
+            bounds = f"SELECT MIN({self.split_by}) AS lowest, MAX({self.split_by}) AS highest FROM {self.table}"
+            lowest, highest = spark.read.load(format="jdbc", **self._options(dbtable=f"({bounds}) bounds")).first()
+            ranges = {
+                "partitionColumn": self.split_by,
+                "lowerBound": lowest or 0,
+                "upperBound": highest or 0,
+                "numPartitions": self.connections,
+            }
+        return spark.read.load(format="jdbc", **self._options(dbtable=self.table, **ranges))
 
-    def upsert(self, rows: DataFrame, spec: TableSpec) -> None:
-        """Upserts history rows by primary key: all of them, or none if anything fails.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Upserts whole rows by primary key: all of them, or none if anything fails.
 
         Tasks load a staging table in parallel, and one transaction in the database moves it to the target. A
         task that is retried may stage its rows twice, which the move allows for.
         """
         spark, staging = rows.sparkSession, f"{self.table}_stage_{uuid.uuid4().hex[:12]}"
-        text_types = [f"`{f.name}` VARCHAR({f.max_length})" for f in spec.fields if f.max_length and f.name in rows.columns]
-        options = {
-            **self._options(staging),
-            "createTableColumnTypes": ", ".join([*text_types, "op_type VARCHAR(1)"]),
-            "createTableOptions": self.staging_options,
-            "numPartitions": str(self.connections),
-        }
-        writer = rows.write.format("jdbc").options(**options)
-        rows.where(F.lit(False)).write.format("jdbc").options(**options).save()
+        self.execute(spark, self.create_staging.format(staging=staging, table=self.table))
         try:
-            writer.mode("append").save()
-            with self._transaction(spark) as (statement, quote):
-                for sql in self.move_statements(staging, rows.columns, spec.primary_key, quote):
-                    statement.executeUpdate(sql)
+            options = self._options(dbtable=staging, numPartitions=self.connections)
+            rows.write.save(format="jdbc", mode="append", **options)
+            self.execute(spark, *self._move_statements(staging, key))
         finally:
-            with self._transaction(spark) as (statement, _):
-                statement.executeUpdate(f"DROP TABLE {staging}")
+            self.execute(spark, f"DROP TABLE {staging}")
 
-    def move_statements(self, staging: str, columns: Sequence[str], key: Sequence[str], quote: str) -> list[str]:
-        """The SQL that upserts a staging table into this one."""
-        listed = ", ".join(f"{quote}{name}{quote}" for name in columns)
-        insert = f"INSERT INTO {self.table} ({listed}) SELECT DISTINCT {listed} FROM {staging}"
+    def _move_statements(self, staging: str, key: Sequence[str]) -> list[str]:
+        insert = f"INSERT INTO {self.table} SELECT DISTINCT * FROM {staging}"
         if self.insert_replaces:
             return [insert]
-        same_key = " AND ".join(f"{staging}.{quote}{name}{quote} = {self.table}.{quote}{name}{quote}" for name in key)
+        same_key = " AND ".join(f"{staging}.{name} = {self.table}.{name}" for name in key)
         return [f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})", insert]
 
-    def _bounds(self, spark: SparkSession) -> tuple[int, int]:
-        with self._transaction(spark) as (statement, quote):
-            column = f"{quote}{self.split_by}{quote}"
-            result = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {self.table}")
-            result.next()
-            return result.getLong(1), result.getLong(2)
-
-    @contextmanager
-    def _transaction(self, spark: SparkSession) -> Iterator[tuple]:
-        """A JDBC statement and the database's identifier quote. Commits unless the block raises."""
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Runs statements in the table's database as one transaction. No rows pass through the connection."""
         java = spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
-            properties.setProperty(name, value)
+            properties.setProperty(name, str(value))
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield connection.createStatement(), connection.getMetaData().getIdentifierQuoteString().strip()
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
             connection.commit()
         except BaseException:
             connection.rollback()

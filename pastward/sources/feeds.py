@@ -93,15 +93,16 @@ class KafkaFeed:
 
     Attributes:
         options: Further options for the connector, such as `maxOffsetsPerTrigger` or security settings.
+        name: What tables record their progress under; the topic unless given.
     """
 
     servers: str
     topic: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    name: str = ""
 
-    @property
-    def name(self) -> str:
-        return self.topic
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "name", self.name or self.topic)
 
     def reader_options(self, after: Progress = Progress()) -> dict[str, str]:
         offsets = after.offsets.get(self.name)

@@ -13,9 +13,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._new_path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._new_path = self._java_class("org.apache.hadoop.fs.Path")
+        self._files = self._new_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._files.makeQualified(self._new_path(path))
+
+    def _java_class(self, name: str):
+        return getattr(self._jvm, name)
 
     def _path(self, name: str):
         return self._new_path(self._root, name)
@@ -27,13 +30,16 @@ class Folder:
         """The sorted names in the folder, without hidden ones; none if it does not exist."""
         if not self._files.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # Fetched as one text, "{path,path}": a call per path would slow a stream down with every commit it makes.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._root))
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = listing[1:-1].replace(f"{self._root.toString()}/", "").split(",")
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._path(name))
         try:
-            return json.loads(getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
+            return json.loads(self._java_class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
         finally:
             stream.close()
 
@@ -49,5 +55,6 @@ class Folder:
 
     def rename(self, old: str, new: str) -> None:
         """Renames a file or folder, but never onto one that exists."""
-        if self._files.exists(self._path(new)) or not self._files.rename(self._path(old), self._path(new)):
-            raise FileExistsError(f"another writer has already published {self._path(new).toString()}")
+        target = self._path(new)
+        if self._files.exists(target) or not self._files.rename(self._path(old), target):
+            raise FileExistsError(f"another writer has already published {target.toString()}")

@@ -2,50 +2,63 @@
 
 A commit writes its rows to a new folder under `data/` and then publishes a small marker under `commits/`. Readers
 see only folders with a marker, so a failed or repeated write is invisible, and no file is ever changed or removed.
-A table has one writer at a time; any number of readers and a compaction may run beside it.
+A table has one writer at a time; any number of readers and one compaction may run beside it.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, dataclass
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pastward.operators.grouping import last_per_key
+from pastward.operators.skew import distribute
 from pastward.sources.folders import Folder
 from pastward.sources.progress import Progress
 from pastward.spec import CURRENT, TableSpec
 
 DELETED = "_deleted"
 
-_LAYERS_PER_MERGE = 8
+_COMMITS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
 class _Layer:
-    """The net effect of the commits numbered `first` to `last`. A layer that starts at 0 is a whole table."""
+    """A folder with the net effect of the commits numbered `first` to `last`. From 0 on, it is a whole table.
+
+    Attributes:
+        columns: The DDL type of every column that the table has after commit `last`.
+    """
 
     first: int
     last: int
-    folder: str
-    schema: dict
-    progress: dict
+    key: list[str]
+    columns: dict[str, str]
+    progress: Progress
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    @property
+    def folder(self) -> str:
+        return f"data/_commit={self.last}/_attempt={self.attempt}"
 
     @property
     def marker(self) -> str:
         return f"{self.last:010d}-{self.first:010d}.json"
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def _commit_number(marker: str) -> int:
+    return int(marker.partition("-")[0])
+
+
+def _column_types(rows: DataFrame) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in rows.schema}
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED) if DELETED in rows.columns else rows
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
 
 
 @dataclass(frozen=True)
@@ -54,8 +67,9 @@ class Table:
 
     Attributes:
         key: The primary key. A committed row replaces the one with its key, or removes it if its `_deleted`
-            column is true. Without a key, commits only add rows.
-        cluster_by: Columns to hash-distribute and sort the files by. A hot value is split over several files.
+            column is true. Without a key, commits only add rows. A reader needs only the path.
+        cluster_by: Columns that every file is sorted by, so that filters on them skip most of it. `replace` and
+            `compact` also distribute the rows over the files by them.
         partition_by: Columns that become subfolders.
     """
 
@@ -73,116 +87,145 @@ class Table:
         return self.version() is not None
 
     def progress(self) -> Progress:
-        return self._progress(self._layers())
+        """How much of its feeds the table holds."""
+        markers = self._markers()
+        return self._layer(markers[max(markers)]).progress if markers else Progress()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of the latest commit, or of an earlier `version`. Later commits do not affect the result."""
         layers = self._layers(version)
         if not layers:
             raise FileNotFoundError(f"no table has been committed to {self.path}")
-        return self._resolve(layers)
+        return _without_deleted(self._combine(layers))
+
+    def replace(self, rows: DataFrame, progress: Progress = Progress(), sized_by: DataFrame | None = None) -> None:
+        """Creates the table anew from `rows`, forgetting its earlier rows, columns and progress.
 
-    def replace(self, rows: DataFrame, progress: Progress = Progress()) -> None:
-        """Creates the table anew from `rows`, forgetting its earlier rows, columns and progress."""
+        `sized_by` is sampled for hot values of `cluster_by` where `rows` are costly to compute.
+        """
         latest = self.version()
-        self._commit(_without_deleted(rows), 0, latest, progress)
+        rows = self._distribute(_without_deleted(rows), rows if sized_by is None else sized_by)
+        number = 0 if latest is None else latest + 1
+        self._commit(rows, _Layer(0, number, list(self.key), _column_types(rows), progress))
 
     def write(self, rows: DataFrame, progress: Progress = Progress()) -> None:
         """Commits `rows`, at most one per key, together with the progress that they make."""
         layers = self._layers()
-        latest = layers[-1].last if layers else None
-        first = latest + 1 if layers else 0
-        layers.append(self._commit(rows, first, latest, self._progress(layers).merged(progress)))
-        self._merge_small_layers(layers)
+        latest = layers[-1] if layers else _Layer(0, -1, list(self.key), {}, Progress())
+        if latest.key != list(self.key):
+            raise ValueError(f"{self.path} has the primary key {latest.key}, not {list(self.key)}")
+        columns = latest.columns | _column_types(rows)
+        if changed := [name for name, data_type in latest.columns.items() if columns[name] != data_type]:
+            raise TypeError(f"a commit cannot change the type of columns of {self.path}: {changed}")
+        layer = _Layer(latest.last + 1, latest.last + 1, latest.key, columns, latest.progress.merged(progress))
+        self._commit(rows, layer)
+        self._merge_newest([*layers, layer])
 
     def compact(self) -> None:
         """Rewrites the table as of its latest commit into one layer. Commits made meanwhile stay on top of it."""
         layers = self._layers()
         if len(layers) > 1:
-            self._publish(self._write_layer(self._resolve(layers), 0, layers[-1].last, self._progress(layers), True))
+            stored = self._scan(layers, layers[-1].columns)
+            self._merge(layers, self._distribute(_without_deleted(self._combine(layers)), stored))
 
     def layer_count(self) -> int:
         """How many folders a reader has to combine."""
         return len(self._layers())
 
     def superseded_paths(self) -> list[str]:
-        """The markers and folders that the latest version no longer needs, for a retention policy to remove."""
-        live, commits = {layer.marker for layer in self._layers()}, self._commits()
-        newest = max(live, default="")
-        stale = [name for name in commits.names() if name not in live and name[:10] <= newest[:10]]
-        folders = [commits.read_json(name)["folder"] for name in stale]
-        return [f"{self.path}/commits/{name}" for name in stale] + [f"{self.path}/{folder}" for folder in folders]
+        """The markers and folders that the latest version no longer needs.
+
+        A retention policy may remove them once the jobs and queries that are running now have finished.
+        """
+        markers = self._commits.names()
+        live = {layer.marker for layer in self._layers()}
+        stale = [self._layer(name) for name in markers if name not in live]
+        return [f"{self.path}/{part}" for layer in stale for part in (f"commits/{layer.marker}", layer.folder)]
 
+    @cached_property
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/commits")
 
+    @cached_property
+    def _known_layers(self) -> dict[str, _Layer]:
+        return {}
+
+    def _layer(self, marker: str) -> _Layer:
+        if marker not in self._known_layers:
+            content = self._commits.read_json(marker)
+            self._known_layers[marker] = _Layer(**content | {"progress": Progress(**content["progress"])})
+        return self._known_layers[marker]
+
     def _markers(self) -> dict[int, str]:
         """For each commit number, the marker of the widest layer that ends with it."""
-        return {int(name[:10]): name for name in reversed(self._commits().names())}
+        return {_commit_number(name): name for name in reversed(self._commits.names())}
 
     def _layers(self, version: int | None = None) -> list[_Layer]:
-        markers, commits = self._markers(), self._commits()
+        """The layers that make up a version, oldest first."""
+        markers = self._markers()
         number = max(markers, default=-1) if version is None else version
         layers = []
         while number >= 0:
             if number not in markers:
                 raise FileNotFoundError(f"commit {number} of {self.path} does not exist")
-            layers.insert(0, _Layer(**commits.read_json(markers[number])))
+            layers.insert(0, self._layer(markers[number]))
             number = layers[0].first - 1
         return layers
 
-    @staticmethod
-    def _progress(layers: list[_Layer]) -> Progress:
-        return Progress(**layers[-1].progress) if layers else Progress()
-
-    def _scan(self, layer: _Layer) -> DataFrame:
-        schema = StructType.fromJson(layer.schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{layer.folder}").select(*schema.names)
-
-    def _combine(self, layers: list[_Layer]) -> DataFrame:
-        """The last row for each key in the layers, deletions included."""
-        if len(layers) == 1 or not self.key:
-            return _union([self._scan(layer) for layer in layers])
-        numbered = _union([self._scan(layer).withColumn("_commit", F.lit(layer.last)) for layer in layers])
-        return last_per_key(numbered, self.key, ["_commit"]).drop("_commit")
-
-    def _resolve(self, layers: list[_Layer]) -> DataFrame:
-        if len(layers) == 1 or not self.key:
-            return _without_deleted(self._combine(layers))
-        # The base is only filtered by the later layers' keys, so it is not shuffled while those are small.
-        base, later = self._scan(layers[0]), layers[1:]
-        later_keys = _union([self._scan(layer).select(*self.key) for layer in later])
-        kept = base.join(later_keys, list(self.key), "left_anti").select(*base.columns)
-        return _without_deleted(_union([kept, self._combine(later)]))
-
-    def _write_layer(self, rows: DataFrame, first: int, last: int, progress: Progress, resize: bool = False) -> _Layer:
-        layer = _Layer(first, last, f"data/{last:010d}-{uuid.uuid4().hex}", rows.schema.jsonValue(), asdict(progress))
-        if resize or self.cluster_by or self.partition_by:
-            rows = rows.hint("rebalance", *(self.cluster_by or self.partition_by))
+    def _scan(self, layers: Sequence[_Layer], columns: dict[str, str]) -> DataFrame:
+        """All rows of the layers in one scan, with the number of their `_commit`."""
+        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+        reader = self.spark.read.schema(f"{schema}, _commit bigint, _attempt string")
+        folders = [f"{self.path}/{layer.folder}" for layer in layers]
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
+        return rows.selectExpr(*(f"`{name}`" for name in columns), "_commit")
+
+    def _combine(self, layers: Sequence[_Layer]) -> DataFrame:
+        """The rows of the layers that no later one replaces, deletions included.
+
+        As an anti join on the later layers' keys, this lets a filter on any column reach the files.
+        """
+        key, columns = layers[-1].key, layers[-1].columns
+        if len(layers) == 1 or not key:
+            return self._scan(layers, columns).drop("_commit")
+        same_key = " AND ".join(f"older.`{name}` = later.`{name}`" for name in key)
+        older, later = self._scan(layers[:-1], columns).alias("older"), self._scan(layers[1:], columns).alias("later")
+        kept = older.join(later, F.expr(f"{same_key} AND older._commit < later._commit"), "left_anti")
+        return kept.union(self._scan(layers[-1:], columns)).drop("_commit")
+
+    def _distribute(self, rows: DataFrame, sized_by: DataFrame) -> DataFrame:
+        return distribute(rows, self.cluster_by, self.key or rows.columns, sized_by) if self.cluster_by else rows
+
+    def _write_files(self, rows: DataFrame, layer: _Layer) -> None:
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{layer.folder}")
-        return layer
 
     def _publish(self, layer: _Layer) -> None:
-        self._commits().write_json(layer.marker, asdict(layer))
+        self._commits.write_json(layer.marker, asdict(layer))
+        self._known_layers[layer.marker] = layer
 
-    def _commit(self, rows: DataFrame, first: int, latest: int | None, progress: Progress) -> _Layer:
-        layer = self._write_layer(rows, first, 0 if latest is None else latest + 1, progress)
-        if self.version() != latest:
+    def _commit(self, rows: DataFrame, layer: _Layer) -> None:
+        self._write_files(rows, layer)
+        if layer.last in self._markers():
             raise FileExistsError(f"another writer has committed to {self.path} meanwhile")
         self._publish(layer)
-        return layer
 
-    def _merge_small_layers(self, layers: list[_Layer]) -> None:
-        """Merges the newest layers once enough are of one size, so that their number grows only logarithmically."""
-        while len(layers) > _LAYERS_PER_MERGE:
-            newest = layers[-_LAYERS_PER_MERGE:]
+    def _merge(self, layers: Sequence[_Layer], rows: DataFrame) -> _Layer:
+        """Publishes `rows` in place of the layers. It adds no commit, so it cannot conflict with the writer."""
+        newest = layers[-1]
+        merged = _Layer(layers[0].first, newest.last, newest.key, newest.columns, newest.progress)
+        self._write_files(rows, merged)
+        self._publish(merged)
+        return merged
+
+    def _merge_newest(self, layers: list[_Layer]) -> None:
+        """Merges the newest layers once enough span equally many commits, so that a stream leaves only a few."""
+        while len(layers) > _COMMITS_PER_MERGE:
+            older, newest = layers[:-_COMMITS_PER_MERGE], layers[-_COMMITS_PER_MERGE:]
             if len({layer.last - layer.first for layer in newest}) > 1:
                 return
-            merged = self._write_layer(self._combine(newest), newest[0].first, newest[-1].last, self._progress(newest), True)
-            self._publish(merged)
-            layers = [*layers[:-_LAYERS_PER_MERGE], merged]
+            layers = [*older, self._merge(newest, self._combine(newest).hint("rebalance"))]
 
 
 def history_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:

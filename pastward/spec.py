@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 SOURCE_ID = "source_id"
@@ -17,6 +17,9 @@ DELETE = "d"
 SNAPSHOT_READ = "r"
 CHANGE_OPS = (CREATE, UPDATE, DELETE)
 
+# Orders events by when they were captured, and those of one millisecond by arrival.
+CAPTURE_ORDER = ("ts_ms", "seq")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -89,6 +92,11 @@ class TableSpec:
     def attributes(self) -> tuple[str, ...]:
         return tuple(name for name in self.names if name not in self.identity)
 
+    @property
+    def non_key(self) -> tuple[str, ...]:
+        """What a key holds: the attributes, and the source id unless that is the key."""
+        return tuple(name for name in self.names if name not in self.key)
+
     @property
     def content(self) -> tuple[str, ...]:
         """The event columns in which two deliveries of one event agree."""
@@ -130,6 +138,15 @@ class TableSpec:
     def opened_by(self, *ops: str) -> TableSpec:
         return replace(self, open_ops=ops)
 
+    def renamed(self, names: Mapping[str, str]) -> TableSpec:
+        """The spec of the same table under other column names."""
+        return replace(
+            self,
+            fields=tuple(replace(field, name=names.get(field.name, field.name)) for field in self.fields),
+            key=tuple(names.get(name, name) for name in self.key),
+            source_id=names.get(self.source_id, self.source_id),
+        )
+
     def with_optional(self, present: Iterable[str]) -> TableSpec:
         """The spec without the optional fields that are not among `present`."""
         present = set(present)

@@ -9,6 +9,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pastward.functions.comparison import any_of
 from pastward.jobs.ingest import QUARANTINED, Layout, apply_batch, classify, merge_into_history, quarantine_records
 from pastward.operators.envelopes import route
 from pastward.sources.batches import Batch, measure_batch, open_batch
+from pastward.sources.databases import JdbcTable
 from pastward.sources.feeds import Feed
 from pastward.sources.progress import Progress
 from pastward.sources.tables import Table, history_table
@@ -36,18 +38,27 @@ class ConsumerHalted(Exception):
     """A strict consumer has met a record that it cannot decode or store."""
 
 
-def _halt_at_first_bad(batch: Batch, after: Progress, history: Table, quarantine: Table, spec: TableSpec) -> None:
-    """Applies what precedes each partition's first bad record, quarantines that record, and raises."""
+@dataclass(frozen=True)
+class _Halt:
+    """The first bad record in one partition of a feed."""
+
+    partition: int
+    seq: int
+    reason: str
+
+    def __str__(self) -> str:
+        return f"seq {self.seq} of partition {self.partition}: {self.reason}"
+
+
+def _find_halts(batch: Batch) -> list[_Halt]:
     bad = batch.records.where(F.col("outcome") == QUARANTINED)
-    halts = bad.groupBy("partition").agg(F.min("seq").alias("seq"), F.min_by("reason", "seq").alias("reason")).collect()
+    return [_Halt(*row) for row in bad.groupBy("partition").agg(F.min("seq"), F.min_by("reason", "seq")).collect()]
 
-    def up_to(margin: int) -> Batch:
-        limits = batch.progress.offsets[batch.feed] | {str(halt.partition): halt.seq + margin for halt in halts}
-        return measure_batch(batch.records.where(~Progress({batch.feed: limits}).unseen(batch.feed)), batch.feed, after)
 
-    quarantine_records(up_to(0), quarantine)
-    merge_into_history(up_to(-1), history, spec)
-    raise ConsumerHalted("; ".join(f"seq {halt.seq} of partition {halt.partition}: {halt.reason}" for halt in halts))
+def _shortened(batch: Batch, last_seqs: Mapping[int, int], after: Progress) -> Batch:
+    """The batch with some of its partitions ending at an earlier `seq`."""
+    limits = batch.progress.offsets[batch.feed] | {str(partition): seq for partition, seq in last_seqs.items()}
+    return measure_batch(batch.records.where(~Progress({batch.feed: limits}).unseen(batch.feed)), batch.feed, after)
 
 
 def start_consumer(
@@ -60,6 +71,7 @@ def start_consumer(
     checkpoint: str,
     layout: Layout = "messages",
     strict: bool = False,
+    warehouse: JdbcTable | None = None,
     interval: str | None = None,
     observer: BatchObserver | None = None,
 ) -> StreamingQuery:
@@ -71,17 +83,23 @@ def start_consumer(
     Args:
         strict: Fail with `ConsumerHalted` at the first bad record, which is left in the quarantine, instead of
             going on past it. A restart halts there again.
+        warehouse: A database table with the history's rows, to which each batch's changes are upserted too.
         observer: Called with each batch that has new records, once applied, and the seconds that it took.
     """
+    table, quarantine_table = history_table(spark, history, spec), Table(spark, quarantine)
+
+    def halt(batch: Batch, after: Progress) -> None:
+        halts = _find_halts(batch)
+        quarantine_records(_shortened(batch, {h.partition: h.seq for h in halts}, after), quarantine_table)
+        merge_into_history(_shortened(batch, {h.partition: h.seq - 1 for h in halts}, after), table, spec, warehouse)
+        raise ConsumerHalted("; ".join(map(str, halts)))
 
     def handle(records: DataFrame) -> None:
-        began = time.monotonic()
-        table, quarantine_table = history_table(spark, history, spec), Table(spark, quarantine)
-        after = table.progress()
+        began, after = time.monotonic(), table.progress()
         with open_batch(records, topic.name, after) as batch:
             if strict and batch.counts[QUARANTINED]:
-                _halt_at_first_bad(batch, after, table, quarantine_table, spec)
-            apply_batch(batch, table, quarantine_table, spec)
+                halt(batch, after)
+            apply_batch(batch, table, quarantine_table, spec, warehouse)
             _log.info("%s: %s", topic.name, dict(batch.counts))
             if observer and batch.counts:
                 observer(batch, time.monotonic() - began)
@@ -89,6 +107,10 @@ def start_consumer(
     return start_batches(classify(topic.stream(spark), spec, layout), handle, checkpoint, interval)
 
 
+def _belongs_to(spec: TableSpec) -> Column:
+    return (F.col("source_db") == spec.database) & (F.col("source_table") == spec.table)
+
+
 def start_multi_table_consumer(
     spark: SparkSession,
     *,
@@ -105,21 +127,22 @@ def start_multi_table_consumer(
     """
     if unnamed := [name for name, spec in specs.items() if None in (spec.database, spec.table)]:
         raise ValueError(f"specs in a shared feed need a database and a table: {unnamed}")
-
-    def belongs_to(spec: TableSpec) -> Column:
-        return (F.col("source_db") == spec.database) & (F.col("source_table") == spec.table)
+    histories = {name: history_table(spark, f"{folder}/history/{name}", spec) for name, spec in specs.items()}
+    quarantines = {name: Table(spark, f"{folder}/quarantine/{name}") for name in specs}
+    unrouted, is_routed = Table(spark, f"{folder}/unrouted"), any_of(map(_belongs_to, specs.values()))
 
     def apply_table(routed: DataFrame, name: str) -> None:
-        spec = specs[name]
-        history = history_table(spark, f"{folder}/history/{name}", spec)
-        own = routed.where(belongs_to(spec)).select("partition", "seq", "value")
-        with open_batch(classify(own, spec, "envelopes"), source.name, history.progress()) as batch:
-            apply_batch(batch, history, Table(spark, f"{folder}/quarantine/{name}"), spec)
+        own = routed.where(_belongs_to(specs[name])).select("partition", "seq", "value")
+        with open_batch(classify(own, specs[name], "envelopes"), source.name, histories[name].progress()) as batch:
+            apply_batch(batch, histories[name], quarantines[name], specs[name])
 
     def handle(routed: DataFrame) -> None:
         with open_batch(routed, source.name, Progress()) as batch, ThreadPoolExecutor(_PARALLEL_TABLES) as pool:
-            batch.write_to(Table(spark, f"{folder}/unrouted"), lambda rows: rows.where(~any_of(map(belongs_to, specs.values()))))
-            apply = inheritable_thread_target(routed.sparkSession)(lambda name: apply_table(batch.records, name))
-            list(pool.map(apply, specs))
-
-    return start_batches(route(source.stream(spark).select("partition", "seq", "value")), handle, checkpoint, interval)
+            apply = inheritable_thread_target(routed.sparkSession)(apply_table)
+            pending = [pool.submit(apply, batch.records, name) for name in specs]
+            batch.write_to(unrouted, lambda rows: rows.where(~is_routed))
+            for table in pending:
+                table.result()
+
+    envelopes = source.stream(spark).select("partition", "seq", "value")
+    return start_batches(route(envelopes), handle, checkpoint, interval)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pastward.functions.time import from_micros, to_micros
+from pastward.functions.time import micros, to_micros
 from pastward.operators.events import drop_recent_repeats
 from pastward.operators.grouping import last_per_key
-from pastward.sources.batches import open_batch
+from pastward.session import cached
+from pastward.sources.batches import Batch, open_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.progress import Progress
 from pastward.sources.tables import Table
@@ -43,29 +45,32 @@ def start_deduplication(
     each text seen in the last `within` plus `slack` of broker time. Should that time ever jump back by more than
     `slack`, the batch is checked against the source itself, so the result never depends on where batches are cut.
     """
-    slack_us, keep_us = (span // timedelta(microseconds=1) for span in (slack, within + slack))
+    table = Table(spark, memory)
+
+    def recall(batch: Batch, held: Progress, earliest: int) -> DataFrame:
+        """The earlier sightings that a batch has to be compared with."""
+        if held.clock is None:
+            return _sightings(batch.records).limit(0)
+        if earliest >= held.clock - micros(slack):
+            return table.read()
+        return _sightings(_with_digest(source.read(spark).where(~held.unseen(source.name))))
 
     def handle(messages: DataFrame) -> None:
-        table = Table(spark, memory)
         held = table.progress()
         with open_batch(_with_digest(messages), source.name, held) as batch:
             if not batch.counts:
                 return
-            earliest, newest = batch.records.agg(to_micros(F.min("appended_at")), to_micros(F.max("appended_at"))).first()
-            if held.clock is None:
-                remembered = _sightings(batch.records).limit(0)
-            elif earliest >= held.clock - slack_us:
-                remembered = table.read()
-            else:
-                remembered = _sightings(_with_digest(source.read(spark).where(~held.unseen(source.name))))
-
-            kept = drop_recent_repeats(batch.records, remembered, within).drop("digest")
-            published = topic.progress(spark)
-            if not published.covers(batch.progress):
-                topic.publish(kept.where(published.unseen(source.name)), ["key"], batch.progress)
+            appended = to_micros("appended_at")
+            earliest, newest = batch.records.agg(F.min(appended), F.max(appended)).first()
+            remembered = recall(batch, held, earliest)
+
+            with cached(drop_recent_repeats(batch.records, remembered, within).drop("digest")) as kept:
+                key = "key" if "key" in kept.columns else "partition"
+                replace(batch, records=kept).publish_to(topic, [key], lambda rows: rows)
 
             progress = batch.progress.merged(Progress(clock=newest))
-            last_seen = last_per_key(remembered.unionByName(_sightings(batch.records)), ["digest"], ["seq"])
-            table.replace(last_seen.where(F.col("appended_at") >= from_micros(F.lit(progress.clock - keep_us))), progress)
+            sightings = remembered.unionByName(_sightings(batch.records))
+            last_seen = last_per_key(sightings, ["digest"], ["seq"])
+            table.replace(last_seen.where(appended >= progress.clock - micros(within + slack)), progress)
 
     return start_batches(source.stream(spark), handle, checkpoint, interval)

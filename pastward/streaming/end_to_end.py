@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pastward.sources.databases import JdbcTable
 from pastward.sources.feeds import Feed
 from pastward.spec import TableSpec
 from pastward.streaming.consumer import start_consumer
@@ -20,13 +21,16 @@ def start_capture_to_history(
     history: str,
     quarantine: str,
     checkpoint: str,
+    warehouse: JdbcTable | None = None,
     interval: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Starts both jobs, which share only the topic and keep their checkpoints in `producer` and `consumer`.
 
     Either can therefore be restarted alone. Without an interval, the consumer starts once the producer is done.
     """
-    producer = start_producer(spark, source=source, spec=spec, topic=topic, checkpoint=f"{checkpoint}/producer", interval=interval)
+    producer = start_producer(
+        spark, source=source, spec=spec, topic=topic, checkpoint=f"{checkpoint}/producer", interval=interval
+    )
     if interval is None:
         producer.awaitTermination()
     consumer = start_consumer(
@@ -36,6 +40,7 @@ def start_capture_to_history(
         history=history,
         quarantine=quarantine,
         checkpoint=f"{checkpoint}/consumer",
+        warehouse=warehouse,
         interval=interval,
     )
     return producer, consumer

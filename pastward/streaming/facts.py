@@ -9,16 +9,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pastward.functions.time import to_micros
+from pastward.functions.time import from_millis, millis, to_micros
+from pastward.operators.constraints import usable
 from pastward.operators.events import changes_only
-from pastward.operators.grouping import with_keys_of
-from pastward.operators.history import usable
+from pastward.operators.grouping import join_lookup, with_keys_of
 from pastward.operators.lookups import join_last_event, join_newest_as_of, recent_changes, time_block
-from pastward.sources.batches import cached, measure_batch
+from pastward.session import cached
+from pastward.sources.batches import measure_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.tables import Table
 from pastward.spec import TableSpec
@@ -53,6 +54,10 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
+def _keep_changes(events: DataFrame, feed: Feed, log: Table) -> None:
+    measure_batch(events, feed.name, log.progress()).write_to(log, lambda unseen: unseen)
+
+
 def start_enrichment(
     spark: SparkSession,
     *,
@@ -65,18 +70,24 @@ def start_enrichment(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Adds each fact to `target` once, with the newest version that its key held at its instant."""
+    enriched = columns.table(spark, target)
 
     def handle(rows: DataFrame) -> None:
-        table = columns.table(spark, target)
         with (
-            cached(_unanswered(rows, table, columns)) as new,
+            cached(_unanswered(rows, enriched, columns)) as new,
             cached(with_keys_of(history, new, spec.history_key)) as versions,
         ):
-            table.write(join_newest_as_of(new, columns.at, versions, spec))
+            enriched.write(join_newest_as_of(new, columns.at, versions, spec))
 
     return start_batches(facts.stream(spark).drop("partition"), handle, checkpoint, interval)
 
 
+def _preceded_by(facts: DataFrame, at: str, events: DataFrame, spec: TableSpec) -> DataFrame:
+    """The facts with one of the events, of their own key, at or before their instant."""
+    earliest = events.groupBy(*spec.key).agg(from_millis(F.min("ts_ms")).alias("_earliest"))
+    return join_lookup(facts, earliest, spec.key).where(F.col(at) >= F.col("_earliest")).drop("_earliest")
+
+
 def start_live_as_of(
     spark: SparkSession,
     *,
@@ -90,38 +101,35 @@ def start_live_as_of(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Answers each fact as it arrives, and corrects the answer when a change that precedes the fact arrives later.
+    """Answers each fact as it arrives, and again when a change that precedes the fact arrives later.
 
     The answer is the key's last change by capture time, or else the newest version valid in `history`, which holds
-    what came before the feed. `decided_by` has that change's time and `seq`. `log` keeps the changes so far.
+    what came before the feed. `log` keeps the changes so far.
     """
     fact_names = [columns.id, *spec.key, columns.at]
-    held = [name for name in spec.names if name not in spec.key]
+    answers, logged = columns.table(spark, target), Table(spark, log, cluster_by=spec.key)
 
-    def by_event(answered: DataFrame) -> DataFrame:
-        event = F.col("event")
-        values = (event[name].alias(spec.stored_name(name)) for name in held)
-        return answered.select(*fact_names, *values, F.struct("event.since", "event.seq").alias("decided_by"))
-
-    def corrections(answers: DataFrame, events: DataFrame) -> DataFrame:
-        exposed = with_keys_of(answers, events, spec.key).select(*fact_names, "decided_by")
-        answered = join_last_event(exposed, columns.at, events, spec).where(F.col("event").isNotNull())
-        is_later = F.col("decided_by").isNull() | (F.struct("event.since", "event.seq") > F.col("decided_by"))
-        return by_event(answered.where(is_later))
+    def answer(asked: DataFrame) -> None:
+        with (
+            cached(with_keys_of(logged.read(), asked, spec.key)) as events,
+            cached(join_last_event(asked, columns.at, events, spec)) as joined,
+        ):
+            event = F.col("event")
+            held = (event[name].alias(spec.stored_name(name)) for name in spec.non_key)
+            by_event = joined.where(event.isNotNull()).select(*fact_names, *held)
+            undecided = joined.where(event.isNull()).drop("event")
+            with cached(with_keys_of(history, undecided, spec.key)) as versions:
+                by_history = join_newest_as_of(undecided, columns.at, versions, spec)
+                answers.write(by_event.union(by_history.select(*by_event.columns)))
 
     def handle(rows: DataFrame) -> None:
-        table, log_table = columns.table(spark, target), Table(spark, log, cluster_by=spec.key)
-        with cached(rows), cached(_unanswered(_side(rows, "fact"), table, columns)) as new:
-            events = usable(_side(rows, "change"), spec)
-            measure_batch(events, changes.name, log_table.progress()).write_to(log_table, lambda unseen: unseen)
-            logged = with_keys_of(log_table.read(), new, spec.key)
-            with cached(join_last_event(new, columns.at, logged, spec)) as answered:
-                undecided = answered.where(F.col("event").isNull()).drop("event")
-                by_history = join_newest_as_of(undecided, columns.at, with_keys_of(history, undecided, spec.key), spec)
-                answers = by_event(answered.where(F.col("event").isNotNull())).unionByName(
-                    by_history.select(*fact_names, *map(spec.stored_name, held)), allowMissingColumns=True
-                )
-                table.write(answers.unionByName(corrections(table.read(), events)) if table.exists() else answers)
+        events = usable(_side(rows, "change"), spec)
+        _keep_changes(events, changes, logged)
+        asked = _unanswered(_side(rows, "fact"), answers, columns)
+        if answers.exists():
+            asked = asked.union(_preceded_by(answers.read().select(*fact_names), columns.at, events, spec))
+        with cached(asked):
+            answer(asked)
 
     return start_batches(_both_feeds(spark, facts, changes, fact_names, spec), handle, checkpoint, interval)
 
@@ -142,27 +150,29 @@ def start_recent_change_alerts(
 ) -> StreamingQuery:
     """Keeps an alert for each fact that comes at most `within` after changes to its key, whichever arrives first.
 
-    Each batch counts again for just the facts in the blocks of time that its own facts and changes touch.
+    Time is cut into blocks of that length. Each batch counts again for just the facts in the blocks that its own
+    facts and changes touch, and reads only that stretch of time from the two logs.
     """
     fact_names = [columns.id, *spec.key, columns.at]
-    cell = [*spec.key, "_cell"]
-
-    def with_cell(rows: DataFrame, block: Column) -> DataFrame:
-        return rows.withColumn("_cell", block)
+    alerts, known_facts = columns.table(spark, target), columns.table(spark, fact_log)
+    known_changes = Table(spark, change_log)
+    fact_block, event_block = time_block(to_micros(columns.at), within), time_block(F.col("ts_ms") * 1000, within)
+
+    def recount(touched: DataFrame) -> None:
+        first, last = touched.agg(F.min("_cell"), F.max("_cell")).first()
+        start, stop = (first or 0) * millis(within), ((last or 0) + 1) * millis(within)
+        near_changes = known_changes.read().where(F.col("ts_ms").between(start - millis(within), stop))
+        is_near = F.col(columns.at).between(from_millis(F.lit(start)), from_millis(F.lit(stop)))
+        near_facts = known_facts.read().where(is_near).withColumn("_cell", fact_block)
+        with cached(with_keys_of(near_facts, touched, touched.columns).drop("_cell")) as affected:
+            alerts.write(recent_changes(affected, columns.at, near_changes, spec.key, within))
 
     def handle(rows: DataFrame) -> None:
-        fact_table, change_table = columns.table(spark, fact_log), Table(spark, change_log, cluster_by=spec.key)
-        with cached(rows):
-            arrived = _side(rows, "fact").dropna()
-            events = changes_only(_side(rows, "change")).select("partition", "seq", *spec.key, "ts_ms")
-            fact_table.write(arrived.distinct())
-            measure_batch(events, changes.name, change_table.progress()).write_to(change_table, lambda unseen: unseen)
-
-            fact_block, event_block = time_block(to_micros(columns.at), within), time_block(F.col("ts_ms") * 1000, within)
-            reach = F.explode(F.array(event_block, event_block + 1))
-            touched = with_cell(arrived, fact_block).select(*cell).union(with_cell(events, reach).select(*cell))
-            with cached(with_keys_of(with_cell(fact_table.read(), fact_block), touched, cell).drop("_cell")) as affected:
-                alerts = recent_changes(affected, columns.at, change_table.read(), spec.key, within)
-                columns.table(spark, target).write(alerts)
+        arrived = _side(rows, "fact").dropna()
+        events = changes_only(_side(rows, "change")).select("partition", "seq", *spec.key, "ts_ms")
+        known_facts.write(arrived.distinct())
+        _keep_changes(events, changes, known_changes)
+        reached = events.select(*spec.key, F.explode(F.array(event_block, event_block + 1)).alias("_cell"))
+        recount(reached.union(arrived.select(*spec.key, fact_block)))
 
     return start_batches(_both_feeds(spark, facts, changes, fact_names, spec), handle, checkpoint, interval)

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pastward.functions.comparison import first_match
 from pastward.functions.time import millis, to_millis
 from pastward.jobs.ingest import APPLIED, IGNORED, QUARANTINED
-from pastward.sources.batches import Batch, cached
+from pastward.session import cached
+from pastward.sources.batches import Batch
 from pastward.sources.feeds import Feed, with_partition
 from pastward.sources.tables import Table
 from pastward.spec import TableSpec
@@ -78,6 +79,7 @@ def start_monitored_consumer(
     The backlog is what the topic holds beyond the batch. When an archive is replayed, pass it as `upstream`, so
     that what has not reached the topic yet counts too.
     """
+    reports = Table(spark, health)
 
     def observe(batch: Batch, seconds: float) -> None:
         if upstream is None:
@@ -85,7 +87,7 @@ def start_monitored_consumer(
         else:
             waiting = with_partition(upstream).where(batch.progress.unseen(batch.feed))
         with cached(batch_health(batch, seconds, waiting, limits)) as report:
-            Table(spark, health).write(report, batch.progress)
+            reports.write(report, batch.progress)
             measures = report.first()
         if measures.alert:
             _log.warning("consumer of %s: %s", topic.name, measures.asDict())

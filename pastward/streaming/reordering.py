@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pastward.functions.time import millis
+from pastward.operators.constraints import in_declared_types, usable
 from pastward.operators.grouping import with_keys_of
-from pastward.operators.history import enforce, fold, usable
+from pastward.operators.history import fold
 from pastward.operators.timeline import Timeline, max_before, overall_max
-from pastward.operators.variants import CAPTURE_ORDER
-from pastward.sources.batches import cached, open_batch
+from pastward.session import cached
+from pastward.sources.batches import measure_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.tables import DELETED, Table, history_table
-from pastward.spec import TableSpec
+from pastward.spec import CAPTURE_ORDER, TableSpec
 from pastward.streaming.runner import start_batches
 
 
@@ -33,7 +34,7 @@ def _judge(events: DataFrame, buffer: Table, spec: TableSpec, tolerance: timedel
     ts = F.col("ts_ms")
     too_late = (F.col("_new") & (ts < F.col("_reached") - millis(tolerance))).eqNullSafe(True)
     settled = ts < F.col("_newest") - millis(tolerance)
-    timeline = Timeline.of(merged, spec.key, ["seq"]).scan(_reached=max_before(ts), _newest=overall_max(ts))
+    timeline = Timeline.of(merged, spec.key, ["seq"], events).scan(_reached=max_before(ts), _newest=overall_max(ts))
     judged = timeline.scan(_last_settled=overall_max(F.when(settled & ~too_late, F.struct(*CAPTURE_ORDER)))).rows
     buffered = ~too_late & (~settled | (F.col("seq") == F.col("_last_settled.seq")))
     return judged.select(*merged.columns, too_late.alias("_too_late"), buffered.alias("_buffered"))
@@ -57,18 +58,16 @@ def start_reordering_consumer(
     is per key and follows arrival order, so unlike a watermark it does not depend on where batches are cut.
     """
     columns = ["partition", "seq", *spec.content]
+    table, side_table = history_table(spark, history, spec), Table(spark, too_late)
+    buffer_table = Table(spark, buffer, (*spec.key, "seq"), spec.key)
+    is_late, is_new, is_buffered = F.col("_too_late"), F.col("_new"), F.col("_buffered")
 
     def handle(events: DataFrame) -> None:
-        buffer_table = Table(spark, buffer, (*spec.key, "seq"), spec.key)
-        with (
-            open_batch(events, source.name, buffer_table.progress()) as batch,
-            cached(_judge(usable(batch.records, spec), buffer_table, spec, tolerance)) as judged,
-        ):
-            late, new, buffered = F.col("_too_late"), F.col("_new"), F.col("_buffered")
-            replace(batch, records=judged.where(late)).write_to(Table(spark, too_late), lambda rows: rows.select(*columns))
-            batch.write_to(
-                history_table(spark, history, spec), lambda _: enforce(fold(judged.where(~late), spec, CAPTURE_ORDER), spec)
-            )
-            batch.write_to(buffer_table, lambda _: judged.where(new == buffered).select(*columns, (~buffered).alias(DELETED)))
+        batch = measure_batch(events, source.name, buffer_table.progress())
+        with cached(_judge(usable(batch.records, spec), buffer_table, spec, tolerance)) as judged:
+            replace(batch, records=judged.where(is_late).select(*columns)).write_to(side_table, lambda rows: rows)
+            batch.write_to(table, lambda _: in_declared_types(fold(judged.where(~is_late), spec, CAPTURE_ORDER), spec))
+            entering_or_leaving = judged.where(is_new == is_buffered).select(*columns, (~is_buffered).alias(DELETED))
+            batch.write_to(buffer_table, lambda _: entering_or_leaving)
 
     return start_batches(source.stream(spark).select(*columns), handle, checkpoint, interval)

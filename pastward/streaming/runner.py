@@ -25,6 +25,19 @@ def start_batches(
     return writer.foreachBatch(lambda rows, _: handle(rows)).trigger(**trigger).start()
 
 
+def instalments(records: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """All records, as `count` consecutive ranges of the integer column `order` that are about equal in size."""
+    shares = [part / count for part in range(1, count)]
+    cuts = records.approxQuantile(order, shares, _CUT_ERROR) or [0] * len(shares)
+
+    def between(low: float | None, high: float | None) -> DataFrame:
+        lower = [] if low is None else [F.col(order) > int(low)]
+        upper = [] if high is None else [F.col(order) <= int(high)]
+        return records.where(all_of(lower + upper))
+
+    return [between(low, high) for low, high in pairwise([None, *cuts, None])]
+
+
 @dataclass(frozen=True)
 class Archive:
     """Stored records, and the feed to deliver them to in order of the integer column `order`."""
@@ -33,28 +46,14 @@ class Archive:
     feed: FolderFeed
     order: str = "seq"
 
-    def instalments(self, count: int) -> list[DataFrame]:
-        """The records as `count` consecutive ranges of about equal size."""
-        shares = [part / count for part in range(1, count)]
-        cuts = self.records.approxQuantile(self.order, shares, _CUT_ERROR) or [0] * len(shares)
-        position = F.col(self.order)
-
-        def between(low: float | None, high: float | None) -> DataFrame:
-            lower = [] if low is None else [position > int(low)]
-            upper = [] if high is None else [position <= int(high)]
-            return self.records.where(all_of(lower + upper))
-
-        return [between(low, high) for low, high in pairwise([None, *cuts, None])]
-
 
-def replay(run: Callable[[], StreamingQuery | None], *archives: Archive, instalments: int = 2) -> None:
+def replay(start: Callable[[], StreamingQuery], *archives: Archive, parts: int = 2) -> None:
     """Delivers archives to their feeds in instalments, and lets a job catch up and stop after each.
 
     An archive's files are in no order, so a limit on files per batch would break the order of arrival. Ranges
     keep it, and bound each batch.
     """
-    for parts in zip(*(archive.instalments(instalments) for archive in archives)):
-        for archive, part in zip(archives, parts):
-            archive.feed.append(part)
-        if query := run():
-            query.awaitTermination()
+    for delivery in zip(*(instalments(archive.records, archive.order, parts) for archive in archives)):
+        for archive, records in zip(archives, delivery):
+            archive.feed.append(records)
+        start().awaitTermination()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pastward.functions.time import from_millis
-from pastward.operators.events import activity_spans, change_rates, merge_sessions
+from pastward.operators.activity import activity_spans, change_rates, merge_sessions
 from pastward.operators.grouping import with_keys_of
 from pastward.operators.history import stored_columns
 from pastward.operators.source_rows import deciding_events
-from pastward.sources.batches import open_batch
+from pastward.sources.batches import measure_batch, open_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.tables import DELETED, Table
 from pastward.spec import DELETE, TableSpec
@@ -36,22 +36,21 @@ def start_current_state(
     spark: SparkSession, *, source: Feed, spec: TableSpec, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keeps one row for each key that holds something, with `since_ts` and `last_seq`. The table is never read."""
+    table = holdings_table(spark, target, spec)
 
     def holdings(events: DataFrame) -> DataFrame:
         return deciding_events(events, spec).select(
             *stored_columns(spec, spec.key),
-            *stored_columns(spec, [name for name in spec.names if name not in spec.key]),
+            *stored_columns(spec, spec.non_key),
             from_millis("ts_ms").alias("since_ts"),
             F.col("seq").alias("last_seq"),
             (F.col("op") == DELETE).alias(DELETED),
         )
 
     def handle(events: DataFrame) -> None:
-        table = holdings_table(spark, target, spec)
-        with open_batch(events, source.name, table.progress()) as batch:
-            batch.write_to(table, holdings)
+        measure_batch(events, source.name, table.progress()).write_to(table, holdings)
 
-    return start_batches(source.stream(spark).select("partition", "seq", *spec.content), handle, checkpoint, interval)
+    return start_batches(source.stream(spark), handle, checkpoint, interval)
 
 
 def start_change_rates(
@@ -102,10 +101,11 @@ def start_edit_sessions(
 
     Spark's own session windows need a watermark, which would drop the late events that extend or join old sessions.
     """
+    table = sessions_table(spark, target, spec)
 
     def handle(events: DataFrame) -> None:
-        table = sessions_table(spark, target, spec)
         with open_batch(events, source.name, table.progress()) as batch:
             batch.write_to(table, lambda new: _session_changes(new, table, spec, gap))
 
-    return start_batches(source.stream(spark).select("partition", "seq", "op", *spec.key, "ts_ms"), handle, checkpoint, interval)
+    events = source.stream(spark).select("partition", "seq", "op", *spec.key, "ts_ms")
+    return start_batches(events, handle, checkpoint, interval)
