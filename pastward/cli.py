@@ -52,6 +52,7 @@ JOB_TYPES: dict[str, Callable] = {
     "coalesce": maintenance.coalesce_history,
     "rollback": maintenance.roll_back_history,
     "archive": maintenance.archive_history,
+    "purge": maintenance.purge_history,
     "migrate": maintenance.migrate_history,
     "compact": maintenance.compact_history,
     "publish_to_catalog": publish_history,

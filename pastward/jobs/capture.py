@@ -129,6 +129,7 @@ def publish_events(
     spark: SparkSession, *, events: DataFrame, spec: TableSpec, topic: Feed, feed: str = "events"
 ) -> None:
     """Publishes stored events that the topic does not have yet as wire messages, each key's in order."""
+    topic.create(spark)
     batch = measure_batch(events, feed, topic.progress(spark))
     batch.publish_to(topic, spec.key, lambda rows: rows.select(*_POSITION, *spec.key, encode(spec).alias("value")))
 

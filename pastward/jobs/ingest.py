@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from pastward.operators.constraints import SKIPPED_OP, in_declared_types, unusable_reason, usable
 from pastward.operators.envelopes import SKIPPED, read_envelopes
-from pastward.operators.history import changed_rows, empty_history
+from pastward.operators.history import changed_rows
 from pastward.operators.wire import decode
-from pastward.session import cached
+from pastward.session import cached, no_rows
 from pastward.sources.batches import Batch
 from pastward.sources.databases import JdbcTable
 from pastward.sources.tables import Table
@@ -69,6 +69,11 @@ def quarantine_records(batch: Batch, quarantine: Table) -> None:
     batch.set_aside(QUARANTINED, quarantine, lambda records: quarantine_rows(records, batch.feed))
 
 
+def create_history(history: Table, spec: TableSpec) -> None:
+    """Creates an empty history, without the spec's optional fields, unless the table exists."""
+    history.create(no_rows(history.spark, spec.with_optional(()).history_types))
+
+
 def _spec_in_effect(events: DataFrame, stored_columns: list[str], spec: TableSpec) -> TableSpec:
     """The spec with only those optional fields that the table has already or that an event now brings."""
     pending = [field.name for field in spec.fields if field.optional and field.name not in stored_columns]
@@ -84,7 +89,7 @@ def merge_into_history(batch: Batch, history: Table, spec: TableSpec, warehouse:
     events = batch.unseen_by(history)
     if events is None:
         return
-    stored = history.read() if history.exists() else empty_history(events, spec.with_optional(()))
+    stored = history.read()
     spec = _spec_in_effect(events, stored.columns, spec)
     if unknown := set(stored.columns) - set(spec.history_types):
         raise ValueError(f"{history.path} has columns that the spec lacks: {sorted(unknown)}")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastward.jobs.ingest import QUARANTINED, Layout, apply_batch, classify, quarantine_rows
+from pastward.jobs.ingest import QUARANTINED, Layout, apply_batch, classify, create_history, quarantine_rows
 from pastward.operators.constraints import enforce, in_declared_types
 from pastward.operators.history import build_history, changed_rows, differences, stored_columns
 from pastward.operators.variants import event_time_history
@@ -65,6 +65,7 @@ def merge_changes(
 ) -> Table:
     """Merges the next records of a feed into the history in one commit. Those already merged are skipped."""
     table, quarantine_table = history_table(spark, history, spec), Table(spark, quarantine)
+    create_history(table, spec)
     classified = classify(records, spec, layout)
     if layout == "events":
         # Typed columns are cheaper to read again than to cache; parsed JSON is not.

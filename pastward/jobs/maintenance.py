@@ -22,9 +22,12 @@ from pastward.spec import END, TableSpec
 _log = logging.getLogger(__name__)
 
 
-def _rewrite(spark: SparkSession, rows: DataFrame, spec: TableSpec, history: str) -> None:
+def _rewrite(
+    spark: SparkSession, rows: DataFrame, spec: TableSpec, history: str, sized_by: DataFrame | None = None
+) -> Table:
     table = history_table(spark, history, spec)
-    table.replace(rows.select(*spec.with_optional(rows.columns).history_types), table.progress())
+    table.replace(rows.select(*spec.with_optional(rows.columns).history_types), table.progress(), sized_by)
+    return table
 
 
 def repair_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, history: str) -> DataFrame:
@@ -66,11 +69,18 @@ def archive_history(
     old = rewrites.closed_by(cutoff)
     archived = archive_table(spark, archive, spec)
     archived.write(rows.where(old).withColumn("archive_month", month_of(END)).hint("rebalance", "archive_month"))
-    _rewrite(spark, rows.where(~old), spec, history)
-    live = history_table(spark, history, spec).read().withColumn("tier", F.lit("live"))
+    live = _rewrite(spark, rows.where(~old), spec, history).read().withColumn("tier", F.lit("live"))
     return live.unionByName(archived.read().withColumn("tier", F.lit("archive")), allowMissingColumns=True)
 
 
+def purge_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, cutoff: datetime, history: str) -> Table:
+    """Commits the history without the keys that have held nothing since `cutoff`, as a retention rule may demand.
+
+    Their rows are gone from storage only once the table's `superseded_paths` have been removed.
+    """
+    return _rewrite(spark, rewrites.without_departed(rows, spec, cutoff), spec, history, sized_by=rows)
+
+
 def migrate_history(
     spark: SparkSession,
     *,

@@ -12,7 +12,7 @@ from pastward.functions.time import epoch_millis, millis
 from pastward.operators.constraints import usable
 from pastward.operators.grouping import join_lookup, last_per_key
 from pastward.operators.timeline import max_before, overall_max, previous, scan
-from pastward.spec import CHANGE_OPS, CREATE, DELETE, SNAPSHOT_READ, UPDATE, TableSpec
+from pastward.spec import CAPTURE_ORDER, CHANGE_OPS, CREATE, DELETE, SNAPSHOT_READ, UPDATE, TableSpec
 
 
 def changes_only(events: DataFrame) -> DataFrame:
@@ -112,6 +112,23 @@ def sequence_anomalies(events: DataFrame, source: DataFrame, row_id: str) -> Dat
     return paired.where(anomaly.isNotNull()).select("seq", row_id, anomaly.alias("anomaly"), "previous_seq")
 
 
+def broken_image_chains(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Typed envelopes whose `before` image is not the `after` image of their key's previous one by capture time.
+
+    Each is a sign that a change in between was lost. `fields` lists the columns that differ. Redelivered envelopes
+    count once, and envelopes that lack either image are not judged.
+    """
+    known = changes.where(F.col("op").isin(*CHANGE_OPS, SNAPSHOT_READ))
+    distinct = known.groupBy(*keys, "op", "ts_ms", "before", "after").agg(F.min("seq").alias("seq"))
+    paired = scan(distinct, keys, CAPTURE_ORDER, known, _earlier=previous(F.struct("seq", "after")))
+    before, left_behind = F.col("before"), F.col("_earlier.after")
+    names = changes.schema["after"].dataType.names
+    differing = F.array_compact(F.array(*(F.when(~before[name].eqNullSafe(left_behind[name]), name) for name in names)))
+    return paired.where(before != left_behind).select(
+        "seq", *keys, F.col("_earlier.seq").alias("previous_seq"), F.array_join(differing, ",").alias("fields")
+    )
+
+
 def field_changes(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row for each field that an update with typed `before` and `after` images changed, as text."""
 

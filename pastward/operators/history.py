@@ -18,12 +18,6 @@ from pastward.operators.timeline import following, scan
 from pastward.spec import CURRENT, DELETE, END, OP_TYPE, START, TableSpec
 
 
-def empty_history(like: DataFrame, spec: TableSpec) -> DataFrame:
-    """A history without rows, in the session of `like`."""
-    columns = (f"cast(null AS {data_type}) AS `{name}`" for name, data_type in spec.history_types.items())
-    return like.sparkSession.range(0).selectExpr(*columns)
-
-
 def stored_columns(spec: TableSpec, names: Sequence[str]) -> list[Column]:
     """Event columns under the names that they have in the history."""
     return [F.col(name).alias(spec.stored_name(name)) for name in names]

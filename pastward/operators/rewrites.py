@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pastward.functions.time import instant, to_millis, whole_seconds
-from pastward.operators.grouping import join_lookup, last_per_key
+from pastward.operators.grouping import join_lookup, last_per_key, with_keys_of
 from pastward.operators.timeline import Timeline, following, latest, previous, row_number, scan
 from pastward.spec import CURRENT, DELETE, END, OP_TYPE, START, TableSpec
 
@@ -50,6 +50,12 @@ def closed_by(cutoff: datetime) -> Column:
     return ~F.col(CURRENT) & F.col(END).isNotNull() & (F.col(END) <= instant(cutoff))
 
 
+def without_departed(history: DataFrame, spec: TableSpec, cutoff: datetime) -> DataFrame:
+    """The history without any row of the keys whose versions all began and were closed by `cutoff`."""
+    is_over = closed_by(cutoff) & (F.col(START) <= instant(cutoff))
+    return with_keys_of(history, history.where(~is_over), spec.history_key)
+
+
 def to_whole_seconds(history: DataFrame, spec: TableSpec, renames: Mapping[str, str]) -> DataFrame:
     """The history in whole seconds and with columns renamed. Of rows that then share their key, the latest stays."""
     rounded = history.withColumns({"_exact": F.col(START), START: whole_seconds(START), END: whole_seconds(END)})

@@ -47,3 +47,8 @@ def log_compaction(spark: SparkSession, folder: str, horizon: datetime = datetim
 def field_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """An audit trail of wallet updates, with the old and new value of each changed column."""
     return events.field_changes(load(spark, folder, "wallet_changes"), WALLETS.key)
+
+
+def wallet_lost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallet changes that do not start from what the wallet's previous change left, so one in between was lost."""
+    return events.broken_image_chains(load(spark, folder, "wallet_changes"), WALLETS.key)

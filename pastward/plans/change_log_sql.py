@@ -46,3 +46,17 @@ fields AS (
          CASE WHEN "before".tags IS NOT NULL THEN to_json("before".tags)::VARCHAR END,
          CASE WHEN "after".tags IS NOT NULL THEN to_json("after".tags)::VARCHAR END FROM updates)
 SELECT * FROM fields WHERE old_value IS DISTINCT FROM new_value"""
+
+WALLET_LOST_CHANGES = """
+WITH events AS (
+  SELECT * FROM wallet_changes WHERE op IN ('c', 'u', 'd', 'r')
+  QUALIFY seq = min(seq) OVER (PARTITION BY owner_id, currency, op, ts_ms, "before", "after")),
+paired AS (
+  SELECT seq, owner_id, currency, lag(seq) OVER earlier AS previous_seq,
+         "before" AS found, lag("after") OVER earlier AS kept
+  FROM events WINDOW earlier AS (PARTITION BY owner_id, currency ORDER BY ts_ms, seq))
+SELECT seq, owner_id, currency, previous_seq,
+       concat_ws(',', CASE WHEN found.balance IS DISTINCT FROM kept.balance THEN 'balance' END,
+                      CASE WHEN found.status IS DISTINCT FROM kept.status THEN 'status' END,
+                      CASE WHEN found.tags IS DISTINCT FROM kept.tags THEN 'tags' END) AS fields
+FROM paired WHERE found IS NOT NULL AND kept IS NOT NULL AND fields <> ''"""

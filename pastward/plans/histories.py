@@ -10,6 +10,7 @@ from pastward.operators.bitemporal import bitemporal_history
 from pastward.operators.history import build_history
 from pastward.plans.datasets import ASSETS, FORMER_NAMES, SNAPSHOT_TIME, WALLETS, copy_history, load
 from pastward.session import work_folder, work_paths
+from pastward.sources.catalog import publish_history
 
 
 def history_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +19,15 @@ def history_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     return loading.backfill_history(spark, events=changes, spec=ASSETS, **paths).read()
 
 
+def history_catalog_table(
+    spark: SparkSession, folder: str, name: str = "asset_history_by_owner", buckets: int = 16
+) -> DataFrame:
+    """Publishes the change log's history as a catalog table bucketed by owner, for SQL users, and reads it back."""
+    history, location = build_history(load(spark, folder, "asset_changes"), ASSETS), work_folder(spark, "catalog")
+    publish_history(spark, history=history, name=name, spec=ASSETS, buckets=buckets, location=location)
+    return spark.table(name)
+
+
 def history_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merges the change log into a copy of the stored history in one commit, and reads it back."""
     changes, paths = load(spark, folder, "asset_changes"), work_paths(spark, "merge", "history", "quarantine")

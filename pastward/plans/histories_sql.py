@@ -17,6 +17,8 @@ from pastward.plans.common_sql import (
 
 HISTORY_BACKFILL_JOB = fold(USABLE_CHANGES)
 
+HISTORY_CATALOG_TABLE = HISTORY_BACKFILL_JOB
+
 HISTORY_MERGE_JOB = merge(USABLE_CHANGES)
 
 WAREHOUSE_UPSERT_JOB = f"""

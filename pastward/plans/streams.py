@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pastward.operators.history import empty_history
 from pastward.operators.wire import decode
 from pastward.plans.datasets import ASSETS, archive, copy_history, load
-from pastward.session import work_folder, work_paths
+from pastward.session import no_rows, work_folder, work_paths
 from pastward.sources.feeds import FolderFeed
 from pastward.sources.tables import Table, history_table
 from pastward.spec import CURRENT, END, OP_TYPE, START, Field, TableSpec
@@ -123,7 +122,7 @@ def history_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     consumer = partial(start_consumer, spark, topic=envelopes.feed, layout="envelopes", spec=GROWING_ASSETS, **paths)
     replay(consumer, envelopes, parts=3)
     stored = _stored_history(spark, paths)
-    complete = stored.unionByName(empty_history(stored, GROWING_ASSETS), allowMissingColumns=True)
+    complete = stored.unionByName(no_rows(spark, GROWING_ASSETS.history_types), allowMissingColumns=True)
     return complete.select(*ASSETS.history_types, "grade", "tradable")
 
 

@@ -59,6 +59,12 @@ def history_rollback(spark: SparkSession, folder: str, moment: datetime = dateti
     return maintenance.roll_back_history(spark, rows=rows, spec=ASSETS, moment=moment, history=target).read()
 
 
+def history_retention_purge(spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Writes the history without any trace of the owners who have held nothing since `cutoff`."""
+    rows, target = _history(spark, folder), work_folder(spark, "purged")
+    return maintenance.purge_history(spark, rows=rows, spec=ASSETS, cutoff=cutoff, history=target).read()
+
+
 def history_schema_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the history into the warehouse's other layout, with its column names and whole-second times."""
     rows, target = _history(spark, folder), work_folder(spark, "migrated")

@@ -70,6 +70,12 @@ SELECT {_KEY}, asset_info, CASE WHEN NOT reopened THEN effective_end_ts END AS e
 FROM (SELECT *, coalesce(effective_end_ts > TIMESTAMP '2024-12-01', false) AS reopened FROM asset_history)
 WHERE effective_start_ts <= TIMESTAMP '2024-12-01'"""
 
+HISTORY_RETENTION_PURGE = """
+SELECT * FROM asset_history
+QUALIFY bool_or(is_current OR effective_end_ts IS NULL
+                OR greatest(effective_start_ts, effective_end_ts) > TIMESTAMP '2024-07-01')
+        OVER (PARTITION BY owner_id)"""
+
 HISTORY_SCHEMA_MIGRATION = """
 SELECT source_id, owner_id AS user_id, date_trunc('second', h.effective_start_ts) AS effective_start_ts,
        asset_info AS account, date_trunc('second', h.effective_end_ts) AS effective_end_ts, is_current, op_type

@@ -63,6 +63,12 @@ def work_paths(spark: SparkSession, name: str, *parts: str) -> dict[str, str]:
     return {part: f"{folder}/{part}" for part in parts}
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty DataFrame with the given DDL types, which the optimizer knows to be empty."""
+    nulls = (f"cast(null AS {data_type}) AS `{name}`" for name, data_type in columns.items())
+    return spark.range(0).selectExpr(*nulls)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes `rows` once and keeps them in the shared folder, where they outlive any executor.
 

@@ -51,7 +51,7 @@ class Batch:
         if self.counts[outcome]:
             self.write_to(table, lambda records: select(records.where(F.col("outcome") == outcome)))
         elif not table.exists():
-            table.write(select(self.records.limit(0)))
+            table.create(select(self.records))
 
     def publish_to(self, topic: Feed, key: Sequence[str], select: Selection) -> None:
         """Publishes `select` of the records that the topic has not seen."""

@@ -53,9 +53,13 @@ class FolderFeed:
         options = reader.schema(f"{self.schema}, partition int").option("recursiveFileLookup", True)
         return with_partition(options.parquet(self.path))
 
+    def create(self, spark: SparkSession) -> None:
+        """Makes the feed readable before its first record."""
+        Folder(spark, self.path).create()
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records from the earliest on, and then those that arrive."""
-        Folder(spark, self.path).create()
+        self.create(spark)
         return self._load(spark.readStream)
 
     def read(self, spark: SparkSession, after: Progress = Progress()) -> DataFrame:
@@ -115,6 +119,9 @@ class KafkaFeed:
             position = {"subscribe": self.topic, "startingOffsets": "earliest"}
         return {"kafka.bootstrap.servers": self.servers, **position, **self.options}
 
+    def create(self, spark: SparkSession) -> None:
+        """Topics are created by the cluster's own administration."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
 

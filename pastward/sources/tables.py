@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastward.operators.skew import distribute
+from pastward.session import no_rows
 from pastward.sources.folders import Folder
 from pastward.sources.progress import Progress
 from pastward.spec import CURRENT, TableSpec
@@ -31,6 +32,7 @@ class _Layer:
 
     Attributes:
         columns: The DDL type of every column that the table has after commit `last`.
+        attempt: Names the folder; None for the commit that creates an empty table.
     """
 
     first: int
@@ -38,7 +40,7 @@ class _Layer:
     key: list[str]
     columns: dict[str, str]
     progress: Progress
-    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
+    attempt: str | None = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
     def folder(self) -> str:
@@ -98,6 +100,11 @@ class Table:
             raise FileNotFoundError(f"no table has been committed to {self.path}")
         return _without_deleted(self._combine(layers))
 
+    def create(self, like: DataFrame) -> None:
+        """Creates the table, empty and with the columns of `like`, unless it exists."""
+        if not self.exists():
+            self._publish(_Layer(0, 0, list(self.key), _column_types(like), Progress(), attempt=None))
+
     def replace(self, rows: DataFrame, progress: Progress = Progress(), sized_by: DataFrame | None = None) -> None:
         """Creates the table anew from `rows`, forgetting its earlier rows, columns and progress.
 
@@ -140,7 +147,8 @@ class Table:
         markers = self._commits.names()
         live = {layer.marker for layer in self._layers()}
         stale = [self._layer(name) for name in markers if name not in live]
-        return [f"{self.path}/{part}" for layer in stale for part in (f"commits/{layer.marker}", layer.folder)]
+        paths = [f"commits/{layer.marker}" for layer in stale] + [layer.folder for layer in stale if layer.attempt]
+        return [f"{self.path}/{path}" for path in paths]
 
     @cached_property
     def _commits(self) -> Folder:
@@ -176,7 +184,7 @@ class Table:
         """All rows of the layers in one scan, with the number of their `_commit`."""
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
         reader = self.spark.read.schema(f"{schema}, _commit bigint, _attempt string")
-        folders = [f"{self.path}/{layer.folder}" for layer in layers]
+        folders = [f"{self.path}/{layer.folder}" for layer in layers if layer.attempt]
         rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
         return rows.selectExpr(*(f"`{name}`" for name in columns), "_commit")
 
@@ -186,6 +194,9 @@ class Table:
         As an anti join on the later layers' keys, this lets a filter on any column reach the files.
         """
         key, columns = layers[-1].key, layers[-1].columns
+        layers = [layer for layer in layers if layer.attempt]
+        if not layers:
+            return no_rows(self.spark, columns)
         if len(layers) == 1 or not key:
             return self._scan(layers, columns).drop("_commit")
         same_key = " AND ".join(f"older.`{name}` = later.`{name}`" for name in key)

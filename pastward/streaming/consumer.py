@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pastward.functions.comparison import any_of
-from pastward.jobs.ingest import QUARANTINED, Layout, apply_batch, classify, merge_into_history, quarantine_records
+from pastward.jobs.ingest import (
+    QUARANTINED,
+    Layout,
+    apply_batch,
+    classify,
+    create_history,
+    merge_into_history,
+    quarantine_records,
+)
 from pastward.operators.envelopes import route
 from pastward.sources.batches import Batch, measure_batch, open_batch
 from pastward.sources.databases import JdbcTable
@@ -87,6 +95,7 @@ def start_consumer(
         observer: Called with each batch that has new records, once applied, and the seconds that it took.
     """
     table, quarantine_table = history_table(spark, history, spec), Table(spark, quarantine)
+    create_history(table, spec)
 
     def halt(batch: Batch, after: Progress) -> None:
         halts = _find_halts(batch)
@@ -130,6 +139,8 @@ def start_multi_table_consumer(
     histories = {name: history_table(spark, f"{folder}/history/{name}", spec) for name, spec in specs.items()}
     quarantines = {name: Table(spark, f"{folder}/quarantine/{name}") for name in specs}
     unrouted, is_routed = Table(spark, f"{folder}/unrouted"), any_of(map(_belongs_to, specs.values()))
+    for name, spec in specs.items():
+        create_history(histories[name], spec)
 
     def apply_table(routed: DataFrame, name: str) -> None:
         own = routed.where(_belongs_to(specs[name])).select("partition", "seq", "value")

@@ -46,6 +46,7 @@ def start_deduplication(
     `slack`, the batch is checked against the source itself, so the result never depends on where batches are cut.
     """
     table = Table(spark, memory)
+    topic.create(spark)
 
     def recall(batch: Batch, held: Progress, earliest: int) -> DataFrame:
         """The earlier sightings that a batch has to be compared with."""

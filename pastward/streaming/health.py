@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pastward.functions.comparison import first_match
 from pastward.functions.time import millis, to_millis
 from pastward.jobs.ingest import APPLIED, IGNORED, QUARANTINED
-from pastward.session import cached
+from pastward.session import cached, no_rows
 from pastward.sources.batches import Batch
 from pastward.sources.feeds import Feed, with_partition
 from pastward.sources.tables import Table
@@ -22,6 +22,13 @@ from pastward.streaming.consumer import start_consumer
 
 _log = logging.getLogger(__name__)
 
+_COLUMNS = {
+    **dict.fromkeys(("first_seq", "last_seq", "messages", APPLIED, IGNORED, QUARANTINED), "bigint"),
+    **dict.fromkeys(("backlog", "behind_ms", "max_delay_ms"), "bigint"),
+    **dict.fromkeys(("seconds", "messages_per_second"), "double"),
+    "alert": "string",
+}
+
 
 @dataclass(frozen=True)
 class HealthLimits:
@@ -80,6 +87,7 @@ def start_monitored_consumer(
     that what has not reached the topic yet counts too.
     """
     reports = Table(spark, health)
+    reports.create(no_rows(spark, _COLUMNS))
 
     def observe(batch: Batch, seconds: float) -> None:
         if upstream is None:

@@ -25,6 +25,7 @@ def start_producer(
     Rejected envelopes are dropped and counted: in the log, and in a folder topic's progress. A folder topic gets
     every message exactly once, Kafka at least once.
     """
+    topic.create(spark)
 
     def messages(envelopes: DataFrame) -> DataFrame:
         return accepted(envelopes).select("partition", "seq", *spec.key, encode(spec).alias("value"))
