@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pastward.operators.constraints import SKIPPED_OP, in_declared_types, unusable_reason, usable
 from pastward.operators.envelopes import SKIPPED, read_envelopes
-from pastward.operators.history import changed_rows
+from pastward.operators.grouping import narrow_to
+from pastward.operators.history import changed_rows, stored_columns
 from pastward.operators.wire import decode
 from pastward.session import cached, no_rows
 from pastward.sources.batches import Batch
@@ -89,7 +90,7 @@ def merge_into_history(batch: Batch, history: Table, spec: TableSpec, warehouse:
     events = batch.unseen_by(history)
     if events is None:
         return
-    stored = history.read()
+    stored = history.read(narrow=narrow_to(events.select(*stored_columns(spec, spec.key)), batch.size))
     spec = _spec_in_effect(events, stored.columns, spec)
     if unknown := set(stored.columns) - set(spec.history_types):
         raise ValueError(f"{history.path} has columns that the spec lacks: {sorted(unknown)}")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+_MOST_BROADCAST_HASHES = 1_000_000
+
 
 def _struct(names: Sequence[str]) -> str:
     return "struct(" + ", ".join(f"`{name}`" for name in names) + ")"
@@ -39,3 +43,21 @@ def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`."""
     return join_lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def narrow_to(keys: DataFrame, count: int | None = None) -> Narrowing:
+    """A filter that spares a small batch the rest of a large table, which it does not shuffle.
+
+    It keeps every row that matches a row of `keys`, and may keep others: it broadcasts only the keys' hashes, and
+    keeps all rows if there are too many of those. `count` is an upper bound on the rows of `keys`, if one is known.
+    """
+    if (keys.count() if count is None else count) > _MOST_BROADCAST_HASHES:
+        return lambda rows: rows
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        # Equal values of different types have different hashes.
+        types = rows.select(*keys.columns).schema
+        hashes = keys.select(F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in types)).alias("_hash"))
+        return rows.join(F.broadcast(hashes.distinct()), F.xxhash64(*keys.columns) == F.col("_hash"), "left_semi")
+
+    return narrow

@@ -82,11 +82,13 @@ class HotKeys:
         return F.from_json(F.lit(text), f"array<{places.schema['place'].dataType.simpleString()}>"), count
 
 
-def distribute(rows: DataFrame, keys: Sequence[str], salt: Sequence[str], sized_by: DataFrame) -> DataFrame:
+def distribute(
+    rows: DataFrame, keys: Sequence[str], salt: Sequence[str], sized_by: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """Hash-partitions `rows` by key, and spreads the keys that are hot in `sized_by` by their `salt` columns.
 
     Without hot keys, Spark leaves out the shuffle if the rows are partitioned by the key already.
     """
-    if hot := HotKeys.of(sized_by, keys):
-        return rows.repartition(*keys, F.when(hot.is_hot, F.xxhash64(*salt)))
-    return rows.repartition(*keys)
+    hot = HotKeys.of(sized_by, keys)
+    columns = [*keys, F.when(hot.is_hot, F.xxhash64(*salt))] if hot else keys
+    return rows.repartition(partitions, *columns) if partitions else rows.repartition(*columns)

@@ -30,11 +30,11 @@ def decode(messages: DataFrame, spec: TableSpec) -> DataFrame:
     parsed = parse_object(messages, "value", MEMBERS, "_members")
     typed = evaluate_once(parsed, **{field.name: exactly(members[field.name], field.type) for field in fields})
 
-    unknown = F.array_except(F.map_keys("_members"), F.lit([field.on_wire for field in fields]))
+    known_members = sum(member.isNotNull().cast("int") for member in members.values())
     reason = first_match(
         [
             (F.col("_members").isNull(), "bad_json"),
-            (F.size(unknown) > 0, "unknown_member"),
+            (F.size("_members") > known_members, "unknown_member"),
             (any_of(F.col(name).isNull() & has_value(member) for name, member in members.items()), "wrong_type"),
             (any_of(F.col(name).isNull() for name in ("op", *spec.key, "ts_ms")), "missing_field"),
         ]

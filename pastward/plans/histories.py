@@ -9,7 +9,7 @@ from pastward.operators import dumps, envelopes, variants
 from pastward.operators.bitemporal import bitemporal_history
 from pastward.operators.history import build_history
 from pastward.plans.datasets import ASSETS, FORMER_NAMES, SNAPSHOT_TIME, WALLETS, copy_history, load
-from pastward.session import work_folder, work_paths
+from pastward.session import materialize, work_folder, work_paths
 from pastward.sources.catalog import publish_history
 
 
@@ -23,7 +23,8 @@ def history_catalog_table(
     spark: SparkSession, folder: str, name: str = "asset_history_by_owner", buckets: int = 16
 ) -> DataFrame:
     """Publishes the change log's history as a catalog table bucketed by owner, for SQL users, and reads it back."""
-    history, location = build_history(load(spark, folder, "asset_changes"), ASSETS), work_folder(spark, "catalog")
+    history = materialize(build_history(load(spark, folder, "asset_changes"), ASSETS))
+    location = work_folder(spark, "catalog")
     publish_history(spark, history=history, name=name, spec=ASSETS, buckets=buckets, location=location)
     return spark.table(name)
 

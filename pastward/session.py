@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Without it, even a tiny cached batch keeps one partition per shuffle task, and is written as that many files.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_SETTINGS_LOCK = threading.RLock()
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -32,6 +35,18 @@ def create_session(name: str, settings: Mapping[str, object] | None = None) -> S
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Changes a setting for a short block, such as one that starts a stream, which then keeps its own copy."""
+    with _SETTINGS_LOCK:
+        configured = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, configured)
+
+
 @cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="pastward-")
@@ -83,11 +98,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps rows that a block reads several times. Those of a lost executor are computed again."""
-    conf = rows.sparkSession.conf
-    configured = conf.get(_COALESCE_CACHED)
-    conf.set(_COALESCE_CACHED, "true")
-    rows.persist()
-    conf.set(_COALESCE_CACHED, configured)
+    with overridden(rows.sparkSession, _COALESCE_CACHED, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -34,6 +34,10 @@ class Batch:
     progress: Progress
     counts: Counter[str]
 
+    @property
+    def size(self) -> int:
+        return self.counts.total()
+
     def unseen_by(self, table: Table) -> DataFrame | None:
         """The records that the table lacks; None if it needs no commit. A missing table needs one even for none."""
         held = table.progress()

@@ -6,9 +6,9 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pastward.operators.constraints import enforce
+from pastward.operators.skew import distribute
 from pastward.spec import TableSpec
 
 
@@ -40,9 +40,9 @@ def publish_history(
     loading = f"{name}_{load_id}"
     spark.sql(history_ddl(loading, spec, buckets, f"{location}/{load_id}"))
     try:
-        # A bucket's rows meet in one task and file, unless the bucket is so large that adaptive execution splits it.
-        bucketed = enforce(history, spec).withColumn("_bucket", F.pmod(F.hash(*spec.history_key), F.lit(buckets)))
-        bucketed.hint("rebalance", "_bucket").drop("_bucket").write.insertInto(loading)
+        # One task and file per bucket, except that every task writes a share of the hot keys.
+        rows = distribute(enforce(history, spec), spec.history_key, spec.primary_key, history, buckets)
+        rows.write.insertInto(loading)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")
     finally:

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pastward.operators.grouping import Narrowing
 from pastward.operators.skew import distribute
 from pastward.session import no_rows
 from pastward.sources.folders import Folder
@@ -93,12 +94,12 @@ class Table:
         markers = self._markers()
         return self._layer(markers[max(markers)]).progress if markers else Progress()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of the latest commit, or of an earlier `version`. Later commits do not affect the result."""
-        layers = self._layers(version)
-        if not layers:
-            raise FileNotFoundError(f"no table has been committed to {self.path}")
-        return _without_deleted(self._combine(layers))
+    def read(self, version: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The rows as of the latest commit, or of an earlier `version`. Later commits do not affect the result.
+
+        `narrow` filters by columns of the primary key. It is applied to each layer before they are combined.
+        """
+        return _without_deleted(self._combine(self._layers(version), narrow))
 
     def create(self, like: DataFrame) -> None:
         """Creates the table, empty and with the columns of `like`, unless it exists."""
@@ -137,7 +138,7 @@ class Table:
 
     def layer_count(self) -> int:
         """How many folders a reader has to combine."""
-        return len(self._layers())
+        return sum(1 for layer in self._layers() if layer.attempt)
 
     def superseded_paths(self) -> list[str]:
         """The markers and folders that the latest version no longer needs.
@@ -188,21 +189,28 @@ class Table:
         rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
         return rows.selectExpr(*(f"`{name}`" for name in columns), "_commit")
 
-    def _combine(self, layers: Sequence[_Layer]) -> DataFrame:
+    def _combine(self, layers: Sequence[_Layer], narrow: Narrowing | None = None) -> DataFrame:
         """The rows of the layers that no later one replaces, deletions included.
 
         As an anti join on the later layers' keys, this lets a filter on any column reach the files.
         """
-        key, columns = layers[-1].key, layers[-1].columns
-        layers = [layer for layer in layers if layer.attempt]
         if not layers:
+            raise FileNotFoundError(f"no table has been committed to {self.path}")
+        key, columns = layers[-1].key, layers[-1].columns
+
+        def scan(part: Sequence[_Layer]) -> DataFrame:
+            rows = self._scan(part, columns)
+            return narrow(rows) if narrow else rows
+
+        filled = [layer for layer in layers if layer.attempt]
+        if not filled:
             return no_rows(self.spark, columns)
-        if len(layers) == 1 or not key:
-            return self._scan(layers, columns).drop("_commit")
+        if len(filled) == 1 or not key:
+            return scan(filled).drop("_commit")
         same_key = " AND ".join(f"older.`{name}` = later.`{name}`" for name in key)
-        older, later = self._scan(layers[:-1], columns).alias("older"), self._scan(layers[1:], columns).alias("later")
-        kept = older.join(later, F.expr(f"{same_key} AND older._commit < later._commit"), "left_anti")
-        return kept.union(self._scan(layers[-1:], columns)).drop("_commit")
+        replaced = F.expr(f"{same_key} AND older._commit < later._commit")
+        kept = scan(filled[:-1]).alias("older").join(scan(filled[1:]).alias("later"), replaced, "left_anti")
+        return kept.union(scan(filled[-1:])).drop("_commit")
 
     def _distribute(self, rows: DataFrame, sized_by: DataFrame) -> DataFrame:
         return distribute(rows, self.cluster_by, self.key or rows.columns, sized_by) if self.cluster_by else rows

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pastward.functions.time import from_millis, millis, to_micros
 from pastward.operators.constraints import usable
 from pastward.operators.events import changes_only
-from pastward.operators.grouping import join_lookup, with_keys_of
+from pastward.operators.grouping import join_lookup, narrow_to, with_keys_of
 from pastward.operators.lookups import join_last_event, join_newest_as_of, recent_changes, time_block
 from pastward.session import cached
 from pastward.sources.batches import measure_batch
@@ -40,7 +40,9 @@ class FactColumns:
 
 def _unanswered(facts: DataFrame, answers: Table, columns: FactColumns) -> DataFrame:
     distinct = facts.distinct()
-    return distinct.join(answers.read(), columns.id, "left_anti") if answers.exists() else distinct
+    if not answers.exists():
+        return distinct
+    return distinct.join(answers.read(narrow=narrow_to(facts.select(columns.id))), columns.id, "left_anti")
 
 
 def _both_feeds(spark: SparkSession, facts: Feed, changes: Feed, fact_names: list[str], spec: TableSpec) -> DataFrame:
@@ -75,7 +77,7 @@ def start_enrichment(
     def handle(rows: DataFrame) -> None:
         with (
             cached(_unanswered(rows, enriched, columns)) as new,
-            cached(with_keys_of(history, new, spec.history_key)) as versions,
+            cached(history.transform(narrow_to(new.select(*spec.history_key)))) as versions,
         ):
             enriched.write(join_newest_as_of(new, columns.at, versions, spec))
 
@@ -110,17 +112,17 @@ def start_live_as_of(
     answers, logged = columns.table(spark, target), Table(spark, log, cluster_by=spec.key)
 
     def answer(asked: DataFrame) -> None:
+        narrow = narrow_to(asked.select(*spec.key))
         with (
-            cached(with_keys_of(logged.read(), asked, spec.key)) as events,
+            cached(logged.read(narrow=narrow)) as events,
+            cached(history.transform(narrow)) as versions,
             cached(join_last_event(asked, columns.at, events, spec)) as joined,
         ):
             event = F.col("event")
             held = (event[name].alias(spec.stored_name(name)) for name in spec.non_key)
             by_event = joined.where(event.isNotNull()).select(*fact_names, *held)
-            undecided = joined.where(event.isNull()).drop("event")
-            with cached(with_keys_of(history, undecided, spec.key)) as versions:
-                by_history = join_newest_as_of(undecided, columns.at, versions, spec)
-                answers.write(by_event.union(by_history.select(*by_event.columns)))
+            by_history = join_newest_as_of(joined.where(event.isNull()).drop("event"), columns.at, versions, spec)
+            answers.write(by_event.union(by_history.select(*by_event.columns)))
 
     def handle(rows: DataFrame) -> None:
         events = usable(_side(rows, "change"), spec)

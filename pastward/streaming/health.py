@@ -48,7 +48,7 @@ def batch_health(batch: Batch, seconds: float, waiting: DataFrame, limits: Healt
     appended = to_millis("appended_at").alias("appended_ms")
     taken = batch.records.select("seq", appended, "ts_ms", F.lit(True).alias("taken"))
     both = taken.unionByName(waiting.select(appended, F.lit(False).alias("taken")), allowMissingColumns=True)
-    messages = batch.counts.total()
+    messages = batch.size
     measures = both.agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

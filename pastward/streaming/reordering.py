@@ -11,26 +11,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pastward.functions.time import millis
 from pastward.operators.constraints import in_declared_types, usable
-from pastward.operators.grouping import with_keys_of
+from pastward.operators.grouping import narrow_to
 from pastward.operators.history import fold
 from pastward.operators.timeline import Timeline, max_before, overall_max
 from pastward.session import cached
-from pastward.sources.batches import measure_batch
+from pastward.sources.batches import Batch, measure_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.tables import DELETED, Table, history_table
 from pastward.spec import CAPTURE_ORDER, TableSpec
 from pastward.streaming.runner import start_batches
 
 
-def _judge(events: DataFrame, buffer: Table, spec: TableSpec, tolerance: timedelta) -> DataFrame:
+def _judge(batch: Batch, buffer: Table, spec: TableSpec, tolerance: timedelta) -> DataFrame:
     """New events and their keys' buffered ones, marked `_new`, `_too_late` and `_buffered` (from now on).
 
     A future event can only land among a key's events within the tolerance of its newest, or right after the last
     one before those. These are all that the buffer keeps.
     """
+    events = usable(batch.records, spec)
     merged = events.withColumn("_new", F.lit(True))
     if buffer.exists():
-        merged = merged.unionByName(with_keys_of(buffer.read(), events, spec.key).withColumn("_new", F.lit(False)))
+        earlier = buffer.read(narrow=narrow_to(events.select(*spec.key), batch.size))
+        merged = merged.unionByName(earlier.withColumn("_new", F.lit(False)))
     ts = F.col("ts_ms")
     too_late = (F.col("_new") & (ts < F.col("_reached") - millis(tolerance))).eqNullSafe(True)
     settled = ts < F.col("_newest") - millis(tolerance)
@@ -64,7 +66,7 @@ def start_reordering_consumer(
 
     def handle(events: DataFrame) -> None:
         batch = measure_batch(events, source.name, buffer_table.progress())
-        with cached(_judge(usable(batch.records, spec), buffer_table, spec, tolerance)) as judged:
+        with cached(_judge(batch, buffer_table, spec, tolerance)) as judged:
             replace(batch, records=judged.where(is_late).select(*columns)).write_to(side_table, lambda rows: rows)
             batch.write_to(table, lambda _: in_declared_types(fold(judged.where(~is_late), spec, CAPTURE_ORDER), spec))
             entering_or_leaving = judged.where(is_new == is_buffered).select(*columns, (~is_buffered).alias(DELETED))

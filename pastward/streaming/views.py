@@ -10,15 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pastward.functions.time import from_millis
 from pastward.operators.activity import activity_spans, change_rates, merge_sessions
-from pastward.operators.grouping import with_keys_of
+from pastward.operators.grouping import narrow_to
 from pastward.operators.history import stored_columns
 from pastward.operators.source_rows import deciding_events
-from pastward.sources.batches import measure_batch, open_batch
+from pastward.session import overridden
+from pastward.sources.batches import measure_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.tables import DELETED, Table
 from pastward.spec import DELETE, TableSpec
 from pastward.streaming.runner import start_batches
 
+# Tasks count their own events first, so few rows reach the state, whose every partition writes a file per batch.
+_STATE_PARTITIONS = "4"
+
 
 def holdings_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
     return Table(spark, path, spec.history_key, spec.history_key)
@@ -65,14 +69,15 @@ def start_change_rates(
 ) -> StreamingQuery:
     """Keeps the counts of operations in sliding windows. Spark's state has one row per window of the calendar."""
     counts = change_rates(source.stream(spark), length, slide)
-    return start_batches(counts, rates_table(spark, target).write, checkpoint, interval, "update")
+    with overridden(spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return start_batches(counts, rates_table(spark, target).write, checkpoint, interval, "update")
 
 
-def _session_changes(events: DataFrame, table: Table, spec: TableSpec, gap: timedelta) -> DataFrame:
+def _session_changes(events: DataFrame, stored: DataFrame | None, spec: TableSpec, gap: timedelta) -> DataFrame:
     """The sessions that the events start, extend or join, and a deletion for each stored session absorbed."""
     spans = activity_spans(events, spec.key, gap).withColumn("_stored", F.lit(False))
-    if table.exists():
-        spans = spans.unionByName(with_keys_of(table.read(), events, spec.key).withColumn("_stored", F.lit(True)))
+    if stored is not None:
+        spans = spans.unionByName(stored.withColumn("_stored", F.lit(True)))
     stored_starts = F.collect_list(F.when(F.col("_stored"), F.col("session_start"))).alias("_stored_starts")
     sessions = merge_sessions(spans, spec.key, gap, stored_starts, F.bool_and("_stored").alias("_untouched"))
     starts = F.array_union(F.array("session_start"), "_stored_starts")
@@ -104,8 +109,9 @@ def start_edit_sessions(
     table = sessions_table(spark, target, spec)
 
     def handle(events: DataFrame) -> None:
-        with open_batch(events, source.name, table.progress()) as batch:
-            batch.write_to(table, lambda new: _session_changes(new, table, spec, gap))
+        batch = measure_batch(events, source.name, table.progress())
+        stored = table.read(narrow=narrow_to(batch.records.select(*spec.key), batch.size)) if table.exists() else None
+        batch.write_to(table, lambda new: _session_changes(new, stored, spec, gap))
 
     events = source.stream(spark).select("partition", "seq", "op", *spec.key, "ts_ms")
     return start_batches(events, handle, checkpoint, interval)

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{compiler} -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.shuffle.partitions": "8",
+        # Without checksum files, each small write creates half as many files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pastward.jobs.reporting import look_up
+from pastward.operators.grouping import narrow_to
 from pastward.plans.datasets import ASSETS
 from pastward.sources.progress import Progress
 from pastward.sources.tables import Table, history_table
@@ -103,6 +104,22 @@ def test_compaction_keeps_a_commit_made_meanwhile(spark, table, monkeypatch):
     assert not [file for file in table.read().inputFiles() if "_commit=0" in file]
 
 
+def test_reads_only_the_keys_of_a_small_batch(spark, table):
+    table.write(frame(spark, f"{ROWS}, _deleted boolean", [(1, "A", False), (2, None, True), (3, "c", False)]))
+    keys = frame(spark, "key bigint", [(1,), (1,), (2,), (9,)])
+    assert bag(table.read(narrow=narrow_to(keys))) == Counter([(1, "A")])
+    assert bag(table.read(narrow=narrow_to(keys, count=10**9))) == Counter([(1, "A"), (3, "c")])
+
+
+def test_a_created_table_is_empty_until_written(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ("key",))
+    table.create(frame(spark, ROWS, [(1, "only its columns count")]))
+    assert (table.read().dtypes, table.read().count()) == ([("key", "int"), ("value", "string")], 0)
+    table.write(frame(spark, ROWS, [(1, "a")]))
+    table.create(frame(spark, "other int", []))
+    assert bag(table.read()) == Counter([(1, "a")])
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
