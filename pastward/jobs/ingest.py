@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -87,20 +88,18 @@ def merge_into_history(batch: Batch, history: Table, spec: TableSpec, warehouse:
 
     A `warehouse` gets the same rows first. Should the job stop in between, the retry upserts them there again.
     """
-    events = batch.unseen_by(history)
+    version, events = history.version(), batch.unseen_by(history)
     if events is None:
         return
-    stored = history.read(narrow=narrow_to(events.select(*stored_columns(spec, spec.key)), batch.size))
+    stored = history.read(version, narrow_to(events.select(*stored_columns(spec, spec.key)), batch.size))
     spec = _spec_in_effect(events, stored.columns, spec)
     if unknown := set(stored.columns) - set(spec.history_types):
         raise ValueError(f"{history.path} has columns that the spec lacks: {sorted(unknown)}")
     changed = in_declared_types(changed_rows(stored, events, spec), spec)
-    if warehouse is None:
-        history.write(changed, batch.progress)
-        return
-    with cached(changed):
-        warehouse.upsert(changed, spec.primary_key)
-        history.write(changed, batch.progress)
+    with cached(changed) if warehouse else nullcontext():
+        if warehouse:
+            warehouse.upsert(changed, spec.primary_key)
+        history.write(changed, batch.progress, based_on=version)
 
 
 def apply_batch(

@@ -120,8 +120,9 @@ def correct_late_events(spark: SparkSession, *, events: DataFrame, spec: TableSp
     Only wrong rows are written. They are returned with `old_end_ts`, their end before the patch.
     """
     table = history_table(spark, history, spec)
-    wrong = differences(table.read(), in_declared_types(event_time_history(events, spec), spec), spec)
+    version = table.version()
+    wrong = differences(table.read(version), in_declared_types(event_time_history(events, spec), spec), spec)
     corrections = materialize(wrong.select(*spec.history_types, F.col("stored")[END].alias("old_end_ts")))
     if not corrections.isEmpty():
-        table.write(corrections.drop("old_end_ts"))
+        table.write(corrections.drop("old_end_ts"), based_on=version)
     return corrections

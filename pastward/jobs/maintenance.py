@@ -1,6 +1,8 @@
-"""Rewrites stored history. Each job reads `rows` and commits once, so a failure leaves the table as it was.
+"""Rewrites stored history.
 
-To work in place, pass the table's own rows. The table keeps its progress unless a job says otherwise.
+Each job works on the rows of the table `history`, or on the given `rows` instead, and replaces the table in one
+commit. A failure leaves the table as it was, and so does a consumer's commit in the meantime: the job then fails
+rather than undo it. The table keeps its progress unless a job says otherwise.
 """
 
 from __future__ import annotations
@@ -16,41 +18,60 @@ from pastward.functions.time import month_of
 from pastward.operators import rewrites
 from pastward.operators.audits import constraint_violations
 from pastward.session import materialize
+from pastward.sources.progress import Progress
 from pastward.sources.tables import Table, history_table
 from pastward.spec import END, TableSpec
 
 _log = logging.getLogger(__name__)
 
 
-def _rewrite(
-    spark: SparkSession, rows: DataFrame, spec: TableSpec, history: str, sized_by: DataFrame | None = None
-) -> Table:
-    table = history_table(spark, history, spec)
-    table.replace(rows.select(*spec.with_optional(rows.columns).history_types), table.progress(), sized_by)
-    return table
+class _Rewrite:
+    """The `rows` that a job starts from, and the version of the table that its result is to replace."""
+
+    def __init__(self, spark: SparkSession, history: str, spec: TableSpec, rows: DataFrame | None) -> None:
+        self._table = history_table(spark, history, spec)
+        self._version = self._table.version()
+        self.rows = self._table.read(self._version) if rows is None else rows
+
+    def commit(self, result: DataFrame, keep_progress: bool = True) -> Table:
+        progress = self._table.progress() if keep_progress else Progress()
+        self._table.replace(result.select(*self.rows.columns), progress, sized_by=self.rows, based_on=self._version)
+        return self._table
 
 
-def repair_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, history: str) -> DataFrame:
+def repair_history(spark: SparkSession, *, history: str, spec: TableSpec, rows: DataFrame | None = None) -> DataFrame:
     """Commits the rows without overlaps, inverted intervals or wrong flags, and returns them with `repaired`."""
-    repaired = materialize(rewrites.repair(rows, spec))
-    _rewrite(spark, repaired, spec, history)
+    rewrite = _Rewrite(spark, history, spec, rows)
+    repaired = materialize(rewrites.repair(rewrite.rows, spec))
+    rewrite.commit(repaired)
     return repaired
 
 
-def coalesce_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, history: str) -> DataFrame:
+def coalesce_history(spark: SparkSession, *, history: str, spec: TableSpec, rows: DataFrame | None = None) -> DataFrame:
     """Commits the rows with equal back-to-back versions merged, and returns them with `merged_versions`."""
-    merged = materialize(rewrites.coalesce_versions(rows, spec))
-    _rewrite(spark, merged, spec, history)
+    rewrite = _Rewrite(spark, history, spec, rows)
+    merged = materialize(rewrites.coalesce_versions(rewrite.rows, spec))
+    rewrite.commit(merged)
     return merged
 
 
 def roll_back_history(
-    spark: SparkSession, *, rows: DataFrame, spec: TableSpec, moment: datetime, history: str
+    spark: SparkSession, *, history: str, spec: TableSpec, moment: datetime, rows: DataFrame | None = None
 ) -> Table:
     """Commits the history as it stood at `moment`. Its progress is forgotten, so that changes can be replayed."""
-    table = history_table(spark, history, spec)
-    table.replace(rewrites.roll_back(rows, moment))
-    return table
+    rewrite = _Rewrite(spark, history, spec, rows)
+    return rewrite.commit(rewrites.roll_back(rewrite.rows, moment), keep_progress=False)
+
+
+def purge_history(
+    spark: SparkSession, *, history: str, spec: TableSpec, cutoff: datetime, rows: DataFrame | None = None
+) -> Table:
+    """Commits the history without the keys that have held nothing since `cutoff`, as a retention rule may demand.
+
+    Their rows are gone from storage only once the table's `superseded_paths` have been removed.
+    """
+    rewrite = _Rewrite(spark, history, spec, rows)
+    return rewrite.commit(rewrites.without_departed(rewrite.rows, spec, cutoff))
 
 
 def archive_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
@@ -59,28 +80,21 @@ def archive_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
 
 
 def archive_history(
-    spark: SparkSession, *, rows: DataFrame, spec: TableSpec, cutoff: datetime, history: str, archive: str
+    spark: SparkSession, *, history: str, spec: TableSpec, cutoff: datetime, archive: str, rows: DataFrame | None = None
 ) -> DataFrame:
     """Moves versions closed by `cutoff` to the archive, and returns both tables' rows with their `tier`.
 
     The archive is written first, by primary key. A stop between the two commits therefore loses nothing, and the
     rerun replaces the rows that it archives again.
     """
-    old = rewrites.closed_by(cutoff)
-    archived = archive_table(spark, archive, spec)
-    archived.write(rows.where(old).withColumn("archive_month", month_of(END)).hint("rebalance", "archive_month"))
-    live = _rewrite(spark, rows.where(~old), spec, history).read().withColumn("tier", F.lit("live"))
+    rewrite, archived = _Rewrite(spark, history, spec, rows), archive_table(spark, archive, spec)
+    is_old = rewrites.closed_by(cutoff)
+    old = rewrite.rows.where(is_old).withColumn("archive_month", month_of(END))
+    archived.write(old.hint("rebalance", "archive_month"))
+    live = rewrite.commit(rewrite.rows.where(~is_old)).read().withColumn("tier", F.lit("live"))
     return live.unionByName(archived.read().withColumn("tier", F.lit("archive")), allowMissingColumns=True)
 
 
-def purge_history(spark: SparkSession, *, rows: DataFrame, spec: TableSpec, cutoff: datetime, history: str) -> Table:
-    """Commits the history without the keys that have held nothing since `cutoff`, as a retention rule may demand.
-
-    Their rows are gone from storage only once the table's `superseded_paths` have been removed.
-    """
-    return _rewrite(spark, rewrites.without_departed(rows, spec, cutoff), spec, history, sized_by=rows)
-
-
 def migrate_history(
     spark: SparkSession,
     *,
@@ -106,9 +120,10 @@ def migrate_history(
     return table
 
 
-def compact_history(spark: SparkSession, *, spec: TableSpec, history: str) -> Table:
+def compact_history(spark: SparkSession, *, history: str, spec: TableSpec) -> Table:
     """Rewrites a fragmented history into one layer, distributed by business key, while its consumer goes on."""
     table = history_table(spark, history, spec)
+    layers = table.layer_count()
     table.compact()
-    _log.info("%s no longer needs: %s", history, table.superseded_paths())
+    _log.info("compacted %d layers of %s, which no longer needs: %s", layers, history, table.superseded_paths())
     return table

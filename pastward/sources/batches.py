@@ -50,6 +50,11 @@ class Batch:
         if (unseen := self.unseen_by(table)) is not None:
             table.write(select(unseen), self.progress)
 
+    def upsert_into(self, table: Table, rows: DataFrame) -> None:
+        """Commits rows computed from the whole batch, which are safe to upsert over those from a part of it."""
+        if self.unseen_by(table) is not None:
+            table.write(rows, self.progress)
+
     def set_aside(self, outcome: str, table: Table, select: Selection) -> None:
         """As `write_to`, for the records with a rare `outcome`. A batch without any is not read again."""
         if self.counts[outcome]:

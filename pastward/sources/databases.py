@@ -53,6 +53,9 @@ class JdbcTable:
         task that is retried may stage its rows twice, which the move allows for.
         """
         spark, staging = rows.sparkSession, f"{self.table}_stage_{uuid.uuid4().hex[:12]}"
+        stored = spark.read.load(format="jdbc", **self._options(dbtable=self.table)).columns
+        if {name.lower() for name in stored} != {name.lower() for name in rows.columns}:
+            raise ValueError(f"{self.table} has the columns {stored}, not {rows.columns}")
         self.execute(spark, self.create_staging.format(staging=staging, table=self.table))
         try:
             options = self._options(dbtable=staging, numPartitions=self.connections)

@@ -2,11 +2,13 @@
 
 A commit writes its rows to a new folder under `data/` and then publishes a small marker under `commits/`. Readers
 see only folders with a marker, so a failed or repeated write is invisible, and no file is ever changed or removed.
-A table has one writer at a time; any number of readers and one compaction may run beside it.
+A table has one writer at a time, and refuses a commit that another has overtaken. Any number of readers and one
+compaction may run beside the writer.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -27,6 +29,14 @@ DELETED = "_deleted"
 _COMMITS_PER_MERGE = 8
 
 
+class CommitConflict(Exception):
+    """Another writer has committed to the table meanwhile. Nothing was changed, so the job can be run again."""
+
+
+def _new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
 @dataclass(frozen=True)
 class _Layer:
     """A folder with the net effect of the commits numbered `first` to `last`. From 0 on, it is a whole table.
@@ -39,9 +49,10 @@ class _Layer:
     first: int
     last: int
     key: list[str]
+    partition_by: list[str]
     columns: dict[str, str]
     progress: Progress
-    attempt: str | None = field(default_factory=lambda: uuid.uuid4().hex)
+    attempt: str | None = field(default_factory=_new_attempt)
 
     @property
     def folder(self) -> str:
@@ -104,28 +115,33 @@ class Table:
     def create(self, like: DataFrame) -> None:
         """Creates the table, empty and with the columns of `like`, unless it exists."""
         if not self.exists():
-            self._publish(_Layer(0, 0, list(self.key), _column_types(like), Progress(), attempt=None))
-
-    def replace(self, rows: DataFrame, progress: Progress = Progress(), sized_by: DataFrame | None = None) -> None:
+            self._publish(dataclasses.replace(self._whole_table(0, like, Progress()), attempt=None))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        progress: Progress = Progress(),
+        *,
+        sized_by: DataFrame | None = None,
+        based_on: int | None = None,
+    ) -> None:
         """Creates the table anew from `rows`, forgetting its earlier rows, columns and progress.
 
-        `sized_by` is sampled for hot values of `cluster_by` where `rows` are costly to compute.
+        Args:
+            sized_by: Sampled for hot values of `cluster_by` where `rows` are costly to compute.
+            based_on: The version that the rows were computed from, which must still be the latest.
         """
-        latest = self.version()
+        latest = self.version() if based_on is None else based_on
         rows = self._distribute(_without_deleted(rows), rows if sized_by is None else sized_by)
-        number = 0 if latest is None else latest + 1
-        self._commit(rows, _Layer(0, number, list(self.key), _column_types(rows), progress))
+        self._commit(rows, self._whole_table(0 if latest is None else latest + 1, rows, progress))
 
-    def write(self, rows: DataFrame, progress: Progress = Progress()) -> None:
-        """Commits `rows`, at most one per key, together with the progress that they make."""
-        layers = self._layers()
-        latest = layers[-1] if layers else _Layer(0, -1, list(self.key), {}, Progress())
-        if latest.key != list(self.key):
-            raise ValueError(f"{self.path} has the primary key {latest.key}, not {list(self.key)}")
-        columns = latest.columns | _column_types(rows)
-        if changed := [name for name, data_type in latest.columns.items() if columns[name] != data_type]:
-            raise TypeError(f"a commit cannot change the type of columns of {self.path}: {changed}")
-        layer = _Layer(latest.last + 1, latest.last + 1, latest.key, columns, latest.progress.merged(progress))
+    def write(self, rows: DataFrame, progress: Progress = Progress(), *, based_on: int | None = None) -> None:
+        """Commits `rows`, at most one per key, together with the progress that they make.
+
+        `based_on` is the version that the rows were computed from, which must still be the latest.
+        """
+        layers = self._layers(based_on)
+        layer = self._next_layer(layers[-1], rows, progress) if layers else self._whole_table(0, rows, progress)
         self._commit(rows, layer)
         self._merge_newest([*layers, layer])
 
@@ -215,10 +231,22 @@ class Table:
     def _distribute(self, rows: DataFrame, sized_by: DataFrame) -> DataFrame:
         return distribute(rows, self.cluster_by, self.key or rows.columns, sized_by) if self.cluster_by else rows
 
+    def _whole_table(self, number: int, rows: DataFrame, progress: Progress) -> _Layer:
+        return _Layer(0, number, list(self.key), list(self.partition_by), _column_types(rows), progress)
+
+    def _next_layer(self, latest: _Layer, rows: DataFrame, progress: Progress) -> _Layer:
+        if latest.key != list(self.key):
+            raise ValueError(f"{self.path} has the primary key {latest.key}, not {list(self.key)}")
+        columns = latest.columns | _column_types(rows)
+        if changed := [name for name, data_type in latest.columns.items() if columns[name] != data_type]:
+            raise TypeError(f"a commit cannot change the type of columns of {self.path}: {changed}")
+        number = latest.last + 1
+        return _Layer(number, number, latest.key, latest.partition_by, columns, latest.progress.merged(progress))
+
     def _write_files(self, rows: DataFrame, layer: _Layer) -> None:
         if self.cluster_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{layer.folder}")
+            rows = rows.sortWithinPartitions(*layer.partition_by, *self.cluster_by)
+        rows.write.partitionBy(*layer.partition_by).parquet(f"{self.path}/{layer.folder}")
 
     def _publish(self, layer: _Layer) -> None:
         self._commits.write_json(layer.marker, asdict(layer))
@@ -226,14 +254,13 @@ class Table:
 
     def _commit(self, rows: DataFrame, layer: _Layer) -> None:
         self._write_files(rows, layer)
-        if layer.last in self._markers():
-            raise FileExistsError(f"another writer has committed to {self.path} meanwhile")
+        if max(self._markers(), default=-1) >= layer.last:
+            raise CommitConflict(f"{self.path} has reached commit {layer.last} meanwhile")
         self._publish(layer)
 
     def _merge(self, layers: Sequence[_Layer], rows: DataFrame) -> _Layer:
         """Publishes `rows` in place of the layers. It adds no commit, so it cannot conflict with the writer."""
-        newest = layers[-1]
-        merged = _Layer(layers[0].first, newest.last, newest.key, newest.columns, newest.progress)
+        merged = dataclasses.replace(layers[-1], first=layers[0].first, attempt=_new_attempt())
         self._write_files(rows, merged)
         self._publish(merged)
         return merged

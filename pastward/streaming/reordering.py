@@ -67,9 +67,10 @@ def start_reordering_consumer(
     def handle(events: DataFrame) -> None:
         batch = measure_batch(events, source.name, buffer_table.progress())
         with cached(_judge(batch, buffer_table, spec, tolerance)) as judged:
-            replace(batch, records=judged.where(is_late).select(*columns)).write_to(side_table, lambda rows: rows)
-            batch.write_to(table, lambda _: in_declared_types(fold(judged.where(~is_late), spec, CAPTURE_ORDER), spec))
-            entering_or_leaving = judged.where(is_new == is_buffered).select(*columns, (~is_buffered).alias(DELETED))
-            batch.write_to(buffer_table, lambda _: entering_or_leaving)
+            replace(batch, records=judged.where(is_late)).write_to(side_table, lambda late: late.select(*columns))
+            versions = fold(judged.where(~is_late), spec, CAPTURE_ORDER, sized_by=batch.records)
+            batch.upsert_into(table, in_declared_types(versions, spec))
+            entering_or_leaving = judged.where(is_new == is_buffered)
+            batch.upsert_into(buffer_table, entering_or_leaving.select(*columns, (~is_buffered).alias(DELETED)))
 
     return start_batches(source.stream(spark).select(*columns), handle, checkpoint, interval)

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from pastward.jobs import capture, loading, maintenance, reporting
+from pastward.operators import rewrites
 from pastward.operators.sketches import distinct_keys
 from pastward.plans.datasets import ASSET_ROWS, ASSETS, FORMER_NAMES
 from pastward.sources.feeds import FolderFeed
-from pastward.sources.tables import Table
+from pastward.sources.tables import CommitConflict, Table
 from tests.support import (
     EVENTS,
     HISTORY,
@@ -149,7 +150,7 @@ def test_a_mirror_takes_the_log_in_parts(spark, tmp_path):
 def test_archiving_survives_a_stop_between_its_commits(spark, tmp_path, seeded, fail_next_commit):
     def archive():
         return maintenance.archive_history(
-            spark, rows=seeded.read(), spec=ASSETS, cutoff=at(3), history=seeded.path, archive=f"{tmp_path}/archive"
+            spark, spec=ASSETS, cutoff=at(3), history=seeded.path, archive=f"{tmp_path}/archive"
         )
 
     fail_next_commit(seeded.path)
@@ -164,16 +165,29 @@ def test_repairing_in_place_keeps_progress_and_settles(spark, paths):
     table = loading.backfill_history(spark, events=frame(spark, EVENTS, LOG), spec=ASSETS, **paths)
     progress = table.progress()
     repaired = [
-        maintenance.repair_history(spark, rows=table.read(), spec=ASSETS, history=table.path).where("repaired").count()
+        maintenance.repair_history(spark, spec=ASSETS, history=table.path).where("repaired").count()
         for _ in range(2)
     ]
     assert repaired[0] > 0 and repaired[1] == 0 and table.progress() == progress
 
 
+def test_a_rewrite_never_undoes_a_merge_made_meanwhile(spark, paths, seeded, monkeypatch):
+    repair = rewrites.repair
+
+    def repair_while_the_consumer_commits(rows, spec):
+        loading.merge_changes(spark, records=frame(spark, EVENTS, LOG), spec=spec, **paths)
+        return repair(rows, spec)
+
+    monkeypatch.setattr(rewrites, "repair", repair_while_the_consumer_commits)
+    with pytest.raises(CommitConflict):
+        maintenance.repair_history(spark, spec=ASSETS, history=seeded.path)
+    assert bag(seeded.read()) == expected_history(LOG, STORED)
+
+
 def test_changes_can_be_replayed_after_a_rollback(spark, paths):
     log = [(1, "c", 1, 7, "A", 10), (2, "u", 1, 7, "wrong", 20)]
     table = loading.backfill_history(spark, events=frame(spark, EVENTS, log), spec=ASSETS, **paths)
-    maintenance.roll_back_history(spark, rows=table.read(), spec=ASSETS, moment=at(15), history=table.path)
+    maintenance.roll_back_history(spark, spec=ASSETS, moment=at(15), history=table.path)
     loading.merge_changes(spark, records=frame(spark, EVENTS, [(2, "u", 1, 7, "B", 25)]), spec=ASSETS, **paths)
     assert bag(table.read()) == Counter([version(1, 7, 10, "A", 25), version(1, 7, 25, "B", None, "u")])
 

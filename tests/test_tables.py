@@ -12,7 +12,7 @@ from pastward.jobs.reporting import look_up
 from pastward.operators.grouping import narrow_to
 from pastward.plans.datasets import ASSETS
 from pastward.sources.progress import Progress
-from pastward.sources.tables import Table, history_table
+from pastward.sources.tables import CommitConflict, Table, history_table
 from tests.support import HISTORY, InjectedFailure, at, bag, frame, version
 
 ROWS = "key int, value string"
@@ -72,7 +72,7 @@ def test_a_second_writer_is_refused(spark, table, monkeypatch):
             Table(spark, table.path, table.key).write(frame(spark, ROWS, [(1, "rival")]))
 
     monkeypatch.setattr(Table, "_write_files", write_while_a_rival_commits)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(CommitConflict):
         table.write(frame(spark, ROWS, [(1, "loser")]))
     assert bag(table.read()) == Counter([(1, "rival"), (2, "b")])
 

@@ -46,6 +46,11 @@ def test_reads_a_table_in_parallel_ranges(spark, warehouse):
     assert (bag(rows), rows.rdd.getNumPartitions()) == (Counter(STORED), 3)
 
 
+def test_partial_rows_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="has the columns"):
+        warehouse.upsert(frame(spark, HISTORY, STORED).drop("effective_end_ts"), ASSETS.primary_key)
+
+
 def test_upserts_only_what_changes_and_nothing_on_a_retry(spark, warehouse):
     warehouse.upsert(frame(spark, HISTORY, STORED), ASSETS.primary_key)
     expected = expected_history(LOG, STORED)
