@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from pastward.functions.time import epoch_millis, millis
 from pastward.operators.constraints import usable
-from pastward.operators.grouping import join_lookup, last_per_key
+from pastward.operators.grouping import last_per_key
 from pastward.operators.timeline import max_before, overall_max, previous, scan
 from pastward.spec import CAPTURE_ORDER, CHANGE_OPS, CREATE, DELETE, SNAPSHOT_READ, UPDATE, TableSpec
 
@@ -70,15 +70,13 @@ def late_events(events: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes that arrived after a later change of their key, with `late_by_ms` and `redelivered`."""
     changes = changes_only(events).select("seq", *spec.content)
     reached = scan(changes, spec.key, ["seq"], _reached=max_before("ts_ms"))
-    late = reached.where(F.col("ts_ms") < F.col("_reached"))
-    repeated = deduplicate(changes, spec).where(F.col("deliveries") > 1)
-    first_deliveries = repeated.select(*spec.content, F.col("seq").alias("_first_seq"))
-    return join_lookup(late, first_deliveries, spec.content, "left").select(
+    delivered = scan(reached, spec.content, ["seq"], changes, _earlier_copy=previous("seq"))
+    return delivered.where(F.col("ts_ms") < F.col("_reached")).select(
         "seq",
         *spec.key,
         "ts_ms",
         (F.col("_reached") - F.col("ts_ms")).alias("late_by_ms"),
-        (F.col("_first_seq") < F.col("seq")).eqNullSafe(True).alias("redelivered"),
+        F.col("_earlier_copy").isNotNull().alias("redelivered"),
     )
 
 

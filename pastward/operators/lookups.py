@@ -16,7 +16,7 @@ from pastward.functions.arithmetic import floor_div
 from pastward.functions.comparison import all_of, valid_at
 from pastward.functions.time import from_millis, instant, micros, to_micros
 from pastward.operators.constraints import usable
-from pastward.operators.grouping import with_keys_of
+from pastward.operators.grouping import narrow_to
 from pastward.operators.intervals import Intervals, attach_latest, join_best_covering, join_covering, scan_at
 from pastward.operators.timeline import Scan, latest, running_max, running_sum, scan, total
 from pastward.operators.variants import business_time
@@ -128,7 +128,7 @@ def recent_changes(facts: DataFrame, at: str, events: DataFrame, keys: tuple[str
     parts = scan_at(
         asked,
         "_edge",
-        with_keys_of(changes, asked, cell),
+        changes.transform(narrow_to(asked.select(*cell))),
         "since",
         "seq",
         cell,

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pastward.functions.time import from_millis, millis, to_micros
 from pastward.operators.constraints import usable
 from pastward.operators.events import changes_only
-from pastward.operators.grouping import join_lookup, narrow_to, with_keys_of
+from pastward.operators.grouping import join_lookup, narrow_to
 from pastward.operators.lookups import join_last_event, join_newest_as_of, recent_changes, time_block
 from pastward.session import cached
 from pastward.sources.batches import measure_batch
@@ -161,12 +161,12 @@ def start_recent_change_alerts(
     fact_block, event_block = time_block(to_micros(columns.at), within), time_block(F.col("ts_ms") * 1000, within)
 
     def recount(touched: DataFrame) -> None:
-        first, last = touched.agg(F.min("_cell"), F.max("_cell")).first()
+        count, first, last = touched.agg(F.count("*"), F.min("_cell"), F.max("_cell")).first()
         start, stop = (first or 0) * millis(within), ((last or 0) + 1) * millis(within)
         near_changes = known_changes.read().where(F.col("ts_ms").between(start - millis(within), stop))
         is_near = F.col(columns.at).between(from_millis(F.lit(start)), from_millis(F.lit(stop)))
         near_facts = known_facts.read().where(is_near).withColumn("_cell", fact_block)
-        with cached(with_keys_of(near_facts, touched, touched.columns).drop("_cell")) as affected:
+        with cached(near_facts.transform(narrow_to(touched, count)).drop("_cell")) as affected:
             alerts.write(recent_changes(affected, columns.at, near_changes, spec.key, within))
 
     def handle(rows: DataFrame) -> None:

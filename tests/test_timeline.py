@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pastward.operators import timeline
 from pastward.operators.grouping import join_lookup, last_per_key
 from pastward.operators.skew import HotKeys, distribute
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 SCHEMA = "key string, day int, seq int, value int"
 
@@ -90,6 +90,19 @@ def test_distributing_keeps_other_keys_together(skewed):
     assert set(bag(tasks.where("tasks > 1"), "key")) == {("hot",), (None,)}
 
 
+def test_adaptive_execution_can_split_a_lookup_of_a_hot_key(spark):
+    session = spark.newSession()
+    # Spark splits a partition that is five times the median, which takes a wider shuffle than other tests use.
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(40_000, numPartitions=8).selectExpr("if(id % 3 = 0, 17, id) AS key", "id")
+    joined = join_lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"], "left")
+    assert len(joined.collect()) == 40_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_picks_and_lookups_treat_null_as_a_value(spark):
     rows = frame(spark, SCHEMA, [(None, None, 1, 10), (None, 1, 0, 20), ("a", None, 2, 30)])
     last = last_per_key(rows, ["key"], ["day"])
