@@ -116,12 +116,13 @@ def daily_holder_counts(history: DataFrame, spec: TableSpec, first_day: date, la
         return [entry(measure, F.when(has_days, F.col(edge)), step) for edge, step in (("first", 1), ("stop", -1))]
 
     by_version = F.array(*levels("versions"), entry("started", F.to_date(START)), entry("ended", F.to_date(END)))
-    holders = _merged_day_ranges(dated.where(has_days), spec.history_key)
+    holders, by_holder = _merged_day_ranges(dated.where(has_days), spec.history_key), F.array(*levels("holders"))
+    # A step of nothing on the first day gives every day a row, even of an empty history.
     baseline = history.sparkSession.range(1).select(F.inline(F.array(entry("versions", first, 0))))
-    by_holder = F.array(*levels("holders"))
     entries = dated.select(F.inline(by_version)).union(holders.select(F.inline(by_holder))).union(baseline)
     steps = entries.where(F.col("day").between(first, last)).groupBy("measure", "day").agg(F.sum("step").alias("step"))
 
+    # From here on there are four rows per day at most. A step in a level counts on every day from its own.
     lasts_until = F.when(F.col("measure").isin("holders", "versions"), last).otherwise(F.col("day"))
     spread = steps.withColumn("day", F.explode(F.sequence("day", lasts_until)))
     return spread.groupBy("day").agg(
