@@ -11,7 +11,21 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastward.llm import decontamination, languages, packing, tokenization, toxicity, warc
+from pastward.llm import (
+    decontamination,
+    language_model,
+    languages,
+    licenses,
+    neighbours,
+    packing,
+    secrets,
+    tokenization,
+    toxicity,
+    warc,
+)
+from pastward.llm.license_rules import COMMON_PHRASES, RULES
+from pastward.llm.secret_examples import starter_findings
+from pastward.llm.similarity import JaccardJoin
 from pastward.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -25,6 +39,13 @@ def _held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False)).alias("held_out")
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate secret in the documents with the forest's verdict, shown by its first characters only."""
+    found = secrets.learn_secrets(starter_findings(spark)).find(load(spark, folder, "documents"), path="source")
+    preview, length = F.substring("value", 1, 4).alias("preview"), F.length("value").cast("bigint").alias("length")
+    return found.select("doc_id", "start", length, preview, "score", "is_secret")
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeliest language, and whether its margin is too narrow to trust."""
     documents = load(spark, folder, "documents")
@@ -39,6 +60,14 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under a recurrent model, beside that under unigram counts."""
+    documents = load(spark, folder, "documents")
+    model = language_model.train_language_model(documents.where(~_held_out(10)))
+    total = F.lit(model.total).cast("bigint").alias("train_tokens")
+    return model.score(documents).select("doc_id", _held_out(10), "n_tokens", "n_known", total, "base_score", "score")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and its number of significant passages."""
     documents = load(spark, folder, "documents")
@@ -60,6 +89,23 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licences. The plain MIT, Apache and GPL phrases are reported whatever outranks them."""
+    common = [RULES.index(rule) for rule in COMMON_PHRASES]
+    scanned = licenses.scan_licenses(load(spark, folder, "documents"))
+    scanned = scanned.withColumn("base", F.filter("detections", lambda detection: detection["rule"].isin(common)))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("base.label", "labels")), ",").alias("labels"),
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of the benchmark, and a digest of those items."""
     found = decontamination.find_contamination(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
@@ -73,6 +119,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document, where those that share nine tenths of their three-word shingles are linked."""
+    return JaccardJoin(width=3, threshold=0.9).classes(load(spark, folder, "documents"))
+
+
 def place_documents(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes among sequences of 2048 tokens, with a checksum of its ids."""
     pieces = tokenization.cut_pieces(documents, tokenization.tokenizer_file(TOKENIZER))
@@ -82,3 +133,9 @@ def place_documents(documents: DataFrame) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into training sequences."""
     return place_documents(load(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest rows by inner product for every twentieth embedding."""
+    embeddings = load(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)

@@ -101,8 +101,3 @@ def texts_of(documents: DataFrame) -> DataFrame:
 def join_side(stored: DataFrame) -> DataFrame:
     """Stored rows of a few numbers each, marked for broadcast if they are few enough. Others join by a shuffle."""
     return F.broadcast(stored) if stored.count() <= _MOST_BROADCAST_ROWS else stored
-
-
-def share_of(rows: DataFrame, share: float, *keys: str | Column) -> DataFrame:
-    """About that share of the rows, chosen by a hash of `keys` and thus the same on every run."""
-    return rows.where(F.pmod(F.xxhash64(*keys), F.lit(1 << 40)) < share * (1 << 40))
