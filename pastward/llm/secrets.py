@@ -122,8 +122,8 @@ class SecretModel:
             return F.concat_ws("", part["gap"], F.when(part["score"] >= self.threshold, mask).otherwise(part["value"]))
 
         rows = self._scan(documents, F.struct(documents["*"]), path)
-        redacted = F.col("carried").withField("text", F.array_join(F.transform("parts", rewrite), ""))
-        return rows.select(F.inline(F.array(redacted)))
+        text = F.array_join(F.transform("parts", rewrite), "")
+        return rows.select(*((text if name == "text" else F.col("carried")[name]).alias(name) for name in documents.columns))
 
 
 def learn_secrets(
