@@ -82,7 +82,9 @@ def write_index(captures: DataFrame, folder: str, block_lines: int) -> None:
         system, path = file_system(f"{folder}/index/{name}.idx")
         with blocks, system.open_output_stream(path) as directory:
             while block:
-                data = gzip.compress("".join(f"{key}{json.dumps(place)}\n" for key, *place in block).encode(), 6, mtime=0)
+                data = gzip.compress(
+                    "".join(f"{key}{json.dumps(place)}\n" for key, *place in block).encode(), 6, mtime=0
+                )
                 last_key = block[-1][0]
                 directory.write(f"{last_key}\t{blocks.tell()}\t{len(data)}\n".encode())
                 blocks.write(data)

@@ -27,7 +27,9 @@ _SHINGLE_WORDS = 3
 # Three word numbers of this many bits make a shingle's exact key.
 _WORD_BITS = 21
 _CANDIDATES_AT_ONCE = 1 << 18
-_HIT_COLUMNS = "doc_id bigint, text_hash bigint, n_words bigint, starts array<int>, ends array<int>, items array<string>"
+_HIT_COLUMNS = (
+    "doc_id bigint, text_hash bigint, n_words bigint, starts array<int>, ends array<int>, items array<string>"
+)
 
 
 def _keys(numbers: np.ndarray, width: int) -> np.ndarray:
@@ -116,7 +118,9 @@ class _Windows:
             owners, ranks = spread(partners[part])
             at = places[part[owners]]
             windows, offsets = self.prefix[self.prefix_bounds[shingles[part[owners]]] + ranks].T
-            texts, starts, lengths = np.searchsorted(words.bounds, at, side="right") - 1, at - offsets, self.lengths[windows]
+            texts, starts, lengths = np.searchsorted(
+                words.bounds, at, side="right"
+            ) - 1, at - offsets, self.lengths[windows]
             long_enough = words.counts[texts] >= lengths
             in_position = (starts >= words.bounds[texts]) & (starts + lengths <= words.bounds[texts + 1])
             texts, starts, windows = (each[long_enough & in_position] for each in (texts, starts, windows))
@@ -217,7 +221,9 @@ def find_contamination(
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = [
-        _search_block(documents, _Windows.of(items.where(block == number).distinct().toArrow(), window), min_containment)
+        _search_block(
+            documents, _Windows.of(items.where(block == number).distinct().toArrow(), window), min_containment
+        )
         for number in range(blocks)
     ]
     united = reduce(DataFrame.union, found).withColumn("spans", F.arrays_zip("starts", "ends"))

@@ -95,7 +95,9 @@ class _Scorer:
     def encode(self, batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
         """The units, and the sums that do not depend on order. Rare tokens are listed and counted as unseen."""
         tokens, bounds = _tokens(batch["text"])
-        units, counts = _units(self.own_tokens, tokens), np.append(self.common_counts, 0)[find(self.common_tokens, tokens)]
+        units, counts = _units(self.own_tokens, tokens), np.append(self.common_counts, 0)[
+            find(self.common_tokens, tokens)
+        ]
         rare = counts == 0
         shares = np.where(rare, self.log_unseen[units], np.log10(np.maximum(counts, 1))) - self.log_mass[units]
         rare_counts = list_sums(rare.astype(np.int64), bounds)

@@ -42,12 +42,16 @@ def _detections(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     # Lower-casing every letter is quicker than just A to Z. It moves no word boundary and hides no keyword.
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", words.alias("words"))
-    rows = rows.withColumns({"n_words": F.size("words").cast("bigint"), "present": F.array_intersect("words", keywords)})
+    rows = rows.withColumns(
+        {"n_words": F.size("words").cast("bigint"), "present": F.array_intersect("words", keywords)}
+    )
 
     exact = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
     numbered = F.array_join(F.transform(exact, lambda word, place: F.concat(F.lit(" "), word, F.lit("#"), place)), "")
     # A generator keeps Catalyst from copying these expressions into the loop over the rules.
-    gated = F.when(F.size("present") > 0, F.array(F.struct(F.col("present"), F.concat(numbered, F.lit(" ")).alias("numbered"))))
+    gated = F.when(
+        F.size("present") > 0, F.array(F.struct(F.col("present"), F.concat(numbered, F.lit(" ")).alias("numbered")))
+    )
     rows = rows.select("doc_id", "text_hash", "n_words", F.inline_outer(gated))
 
     def matches(rule: Column) -> Column:

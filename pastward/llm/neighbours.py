@@ -99,7 +99,9 @@ class _Curves:
             cells = np.minimum(places * (1 << _BITS), (1 << _BITS) - 1).astype(np.int64)
             for curve, own in enumerate(np.split(cells, len(self.shifts) // _AXES, axis=1)):
                 keys = hilbert_keys(own, _BITS)
-                yield {"curve": np.full(len(batch), curve), "key": keys, "is_query": is_query, "vec_id": batch["vec_id"]}
+                yield {
+                    "curve": np.full(len(batch), curve), "key": keys, "is_query": is_query, "vec_id": batch["vec_id"]
+                }
 
 
 def _positions(points: DataFrame, curves: _Curves) -> DataFrame:
@@ -115,12 +117,16 @@ def _positions(points: DataFrame, curves: _Curves) -> DataFrame:
             yield {**dict(zip(batch.column_names, batch.columns)), "position": before + np.cumsum(is_row) - is_row}
             before += int(is_row.sum())
 
-    numbered = materialize(map_batches(ordered, number, "curve int, is_query boolean, vec_id bigint, part int, position bigint"))
+    numbered = materialize(
+        map_batches(ordered, number, "curve int, is_query boolean, vec_id bigint, part int, position bigint")
+    )
     sizes = sorted(numbered.groupBy("part").agg(F.count_if(~F.col("is_query"))).collect())
     before = np.zeros(sizes[-1][0] + 2, np.int64)
     before[[part + 1 for part, _ in sizes]] = [size for _, size in sizes]
     rows_a_curve = int(before.sum()) * _AXES // len(curves.shifts)
-    position = F.lit(before.cumsum().tolist())[F.col("part")] + F.col("position") - F.col("curve") * F.lit(rows_a_curve).cast("bigint")
+    position = F.lit(
+        before.cumsum().tolist()
+    )[F.col("part")] + F.col("position") - F.col("curve") * F.lit(rows_a_curve).cast("bigint")
     return numbered.select("curve", "is_query", "vec_id", position.alias("position"))
 
 
@@ -166,7 +172,9 @@ def nearest_neighbours(
     rows, queries = _usable(vectors), _usable(queries).dropDuplicates(["vec_id"])
     points = rows.withColumn("is_query", F.lit(False)).union(queries.withColumn("is_query", F.lit(True)))
     norm = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
-    width, radius, asked = points.selectExpr("max(size(embedding))", f"max(if(is_query, 0, {norm}))", "count_if(is_query)").first()
+    width, radius, asked = points.selectExpr(
+        "max(size(embedding))", f"max(if(is_query, 0, {norm}))", "count_if(is_query)"
+    ).first()
     if not radius or not asked:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
@@ -182,10 +190,14 @@ def nearest_neighbours(
     visits = positions.where("is_query").selectExpr("curve", f"explode({windows}) AS block", "vec_id")
     crowds = materialize(visits.groupBy("curve", "block").agg(F.ceil(F.count("*") / _QUERIES_A_TILE).alias("parts")))
     visits = visits.join(queries, "vec_id").join(crowds, ["curve", "block"])
-    visits = visits.select("curve", "block", F.pmod(by_luck, "parts").alias("part"), "vec_id", "embedding", F.lit(True).alias("is_query"))
+    visits = visits.select(
+        "curve", "block", F.pmod(by_luck, "parts").alias("part"), "vec_id", "embedding", F.lit(True).alias("is_query")
+    )
     blocks = positions.where("NOT is_query").selectExpr("curve", f"position DIV {block} AS block", "vec_id")
     blocks = blocks.join(crowds, ["curve", "block"]).join(rows, "vec_id")
-    blocks = blocks.selectExpr("curve", "block", "explode(sequence(0, parts - 1)) AS part", "vec_id", "embedding", "false")
+    blocks = blocks.selectExpr(
+        "curve", "block", "explode(sequence(0, parts - 1)) AS part", "vec_id", "embedding", "false"
+    )
 
     def search(tile: pa.Table) -> Columns:
         return _nearest(tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), k, width)

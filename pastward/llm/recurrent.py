@@ -101,7 +101,9 @@ class Network:
         size, slopes = self.hidden, Network(np.zeros_like(self.weights), self.hidden)
         states, tape = self._unroll(inputs, state)
         order, parts = self._by_class(targets.ravel())
-        ordered, wanted, places = states.reshape(size + 1, -1).take(order, axis=1), targets.ravel()[order], np.arange(targets.size)
+        ordered, wanted, places = states.reshape(size + 1, -1).take(
+            order, axis=1
+        ), targets.ravel()[order], np.arange(targets.size)
         class_errors, member_errors = self._predict(ordered, parts)
         class_errors[wanted // MEMBERS, places] -= 1
         member_errors[wanted % MEMBERS, places] -= 1
@@ -158,7 +160,9 @@ class Trainer:
         lanes = int(np.clip(len(units) // (200 * self._steps), 1, 384))
         stream = np.resize(units, lanes * -(-len(units) // lanes))
         inputs, targets = (np.ascontiguousarray(each.reshape(lanes, -1).T) for each in (np.roll(stream, 1), stream))
-        return ((inputs[at : at + self._steps], targets[at : at + self._steps]) for at in range(0, len(inputs), self._steps))
+        return (
+            (inputs[at : at + self._steps], targets[at : at + self._steps]) for at in range(0, len(inputs), self._steps)
+        )
 
     def train(self, units: np.ndarray) -> None:
         """One pass over a stream of whole texts. The step shrinks with small batches, whose gradients are noisy."""

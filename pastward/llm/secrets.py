@@ -31,12 +31,17 @@ DICTIONARY = tuple(
 
 _INNER = "A-Za-z0-9+/_.\\-"
 # Sixteen or more characters, among them a digit, an underscore, or a capital after a small letter.
-_CANDIDATE = f"(?<![{_INNER}])(?=[{_INNER}]{{16}})(?=[{_INNER}]*?(?:[0-9_]|[a-z][A-Z]))[{_INNER}]{{15,}}[A-Za-z0-9+/_\\-]={{0,2}}"
+_CANDIDATE = (
+    f"(?<![{_INNER}])(?=[{_INNER}]{{16}})(?=[{_INNER}]*?(?:[0-9_]|[a-z][A-Z]))"
+    f"[{_INNER}]{{15,}}[A-Za-z0-9+/_\\-]={{0,2}}"
+)
 _CONTEXT_CHARS = 40
 
 _SECRET_WORD = "(?i)(?:key|token|secret|passw(?:or)?d|pwd|credential|bearer|auth)"
 _FLAGS = {
-    "issuer_prefix": ("value", "^(?:AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[rs]k_live_|sk-|AIza|hf_|npm_|eyJ)"),
+    "issuer_prefix": (
+        "value", "^(?:AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[rs]k_live_|sk-|AIza|hf_|npm_|eyJ)"
+    ),
     "secret_word_near": ("before", _SECRET_WORD),
     "secret_word_next": ("before", _SECRET_WORD + r"s?(?: is)?\W*$"),
     "digest_word_next": ("before", r"(?i)(?:commit|sha\d*|md5|checksum|hash|digest|revision|etag|uuid|\bid)\W*$"),
@@ -85,13 +90,21 @@ class SecretModel:
         """Cuts each text into `parts`: a `gap`, then a candidate `value` with its `score`. The last has only a gap."""
         text = F.col("text").cast("string")
         location = F.coalesce(F.col(path).cast("string") if path else F.lit(None), F.lit(""))
-        cut = F.struct(F.split(text, _CANDIDATE).alias("gaps"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("values"))
+        cut = F.struct(
+            F.split(text, _CANDIDATE).alias("gaps"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("values")
+        )
         # A generator keeps Catalyst from copying the two scans into every expression that uses them.
         rows = documents.select(carried.alias("carried"), location.alias("path"), F.inline(F.array(cut)))
 
         def describe(gap: Column, place: Column) -> Column:
             before, after = F.right(gap, F.lit(_CONTEXT_CHARS)), F.left(F.get("gaps", place + 1), F.lit(_CONTEXT_CHARS))
-            return F.struct(gap.alias("gap"), F.get("values", place).alias("value"), before.alias("before"), after.alias("after"), "path")
+            return F.struct(
+                gap.alias("gap"),
+                F.get("values", place).alias("value"),
+                before.alias("before"),
+                after.alias("after"),
+                "path",
+            )
 
         def measure(part: Column) -> Column:
             features = F.when(part["value"].isNotNull(), _features(part, self.dictionary))
@@ -99,7 +112,9 @@ class SecretModel:
 
         rows = rows.select("carried", F.transform(F.transform("gaps", describe), measure).alias("parts"))
         score = f"if(p.value IS NULL, NULL, {forest_sql(self.trees, 'p.features')})"
-        return rows.selectExpr("carried", f"transform(parts, p -> struct(p.gap AS gap, p.value AS value, {score} AS score)) AS parts")
+        return rows.selectExpr(
+            "carried", f"transform(parts, p -> struct(p.gap AS gap, p.value AS value, {score} AS score)) AS parts"
+        )
 
     def find(self, documents: DataFrame, path: str | None = None) -> DataFrame:
         """One row for each candidate: `doc_id`, `start` (characters before it), `value`, `score` and `is_secret`.
@@ -109,7 +124,9 @@ class SecretModel:
         """
         carried = F.struct("doc_id", F.xxhash64("text", *filter(None, [path])).alias("text_hash"))
         parts = self._scan(documents, carried, path).select("carried.*", F.posexplode("parts").alias("place", "part"))
-        found = parts.select("doc_id", "text_hash", "place", F.length("part.gap").alias("gap"), "part.value", "part.score")
+        found = parts.select(
+            "doc_id", "text_hash", "place", F.length("part.gap").alias("gap"), "part.value", "part.score"
+        )
         found = found.where("value IS NOT NULL").repartition("doc_id", "text_hash").distinct()
         end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("doc_id", "text_hash").orderBy("place"))
         is_secret = (F.col("score") >= self.threshold).alias("is_secret")
@@ -123,7 +140,9 @@ class SecretModel:
 
         rows = self._scan(documents, F.struct(documents["*"]), path)
         text = F.array_join(F.transform("parts", rewrite), "")
-        return rows.select(*((text if name == "text" else F.col("carried")[name]).alias(name) for name in documents.columns))
+        return rows.select(
+            *((text if name == "text" else F.col("carried")[name]).alias(name) for name in documents.columns)
+        )
 
 
 def learn_secrets(
@@ -141,8 +160,12 @@ def learn_secrets(
     """
     texts = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("value", "before", "after", "path")]
     rows = findings.dropna(subset=["value", "is_secret"]).select(*texts, F.col("is_secret").cast("int").alias("label"))
-    rows = rows.withColumns({"before": F.right("before", F.lit(_CONTEXT_CHARS)), "after": F.left("after", F.lit(_CONTEXT_CHARS))})
+    rows = rows.withColumns(
+        {"before": F.right("before", F.lit(_CONTEXT_CHARS)), "after": F.left("after", F.lit(_CONTEXT_CHARS))}
+    )
     sample = rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(max_examples)
-    examples = sample.select("label", _features(F.struct("value", "before", "after", "path"), dictionary).alias("features"))
+    examples = sample.select(
+        "label", _features(F.struct("value", "before", "after", "path"), dictionary).alias("features")
+    )
     examples = materialize(examples.select("label", "features.*"))
     return SecretModel([1.0] if examples.isEmpty() else train_forest(examples, FEATURES, trees, depth), dictionary)

@@ -103,7 +103,9 @@ class JaccardJoin:
 
     def _join(self, documents: DataFrame, spanning: bool) -> tuple[DataFrame, DataFrame]:
         documents = texts_of(documents).where("doc_id IS NOT NULL")
-        profiles = self._sets(documents, 0).groupBy("doc_id").agg(F.min(F.struct("n_shingles", "fingerprint")).alias("p"))
+        profiles = self._sets(documents, 0).groupBy("doc_id").agg(
+            F.min(F.struct("n_shingles", "fingerprint")).alias("p")
+        )
         profiles = materialize(profiles.select("doc_id", "p.*"))
         firsts = profiles.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
         firsts = materialize(firsts.agg(F.min("doc_id").alias("doc_id")))
@@ -156,7 +158,9 @@ class JaccardJoin:
         entries = prefixes.select("doc_id", "n_shingles", "eccentricity", F.explode("prefix").alias("shingle"))
         centre = F.expr("if(count(*) > 1, min(struct(eccentricity, doc_id)), NULL) AS centre")
         centres = materialize(entries.groupBy("shingle").agg(centre).dropna())
-        cells = entries.join(centres, "shingle").groupBy("doc_id", "n_shingles").agg(F.min("centre")["doc_id"].alias("hub"))
+        cells = entries.join(centres, "shingle").groupBy("doc_id", "n_shingles").agg(
+            F.min("centre")["doc_id"].alias("hub")
+        )
         # Similar sets differ in size by no more than this factor, so their bands are equal or adjacent.
         band = F.floor(F.log("n_shingles") / math.log(1.001 / self.threshold))
         cells = materialize(cells.withColumn("band", band))
@@ -178,10 +182,14 @@ class JaccardJoin:
         return self._compare(sets, members.union(hubs), True)
 
     def _compare_blocks(self, sets: DataFrame, cells: DataFrame, neighbours: DataFrame, spanning: bool) -> DataFrame:
-        members = self._blocks(cells, ["hub", "band", "joined"]).selectExpr("doc_id", "struct(hub, band, joined, part) AS block")
+        members = self._blocks(cells, ["hub", "band", "joined"]).selectExpr(
+            "doc_id", "struct(hub, band, joined, part) AS block"
+        )
         members = materialize(members)
         blocks = members.select("block").distinct()
-        lefts = blocks.selectExpr("block AS one", "block.hub", "explode(sequence(block.band - 1, block.band + 1)) AS band")
+        lefts = blocks.selectExpr(
+            "block AS one", "block.hub", "explode(sequence(block.band - 1, block.band + 1)) AS band"
+        )
         rights = blocks.selectExpr("block AS other", "block.hub AS other_hub", "block.band")
         tiles = lefts.join(neighbours, "hub").join(rights, ["other_hub", "band"])
         tiles = tiles.where("hub < other_hub OR (one <= other AND NOT (one.joined AND other.joined))")

@@ -69,7 +69,9 @@ class _Encoder:
             part = new[first : first + _WORDS_A_CALL]
             for place, ids in zip(part, self._each([words[place].decode() for place in part])):
                 found[place] = ids
-        self._recent.update((words[place], found[place]) for place in missed if len(words[place]) <= _LONGEST_CACHED_WORD)
+        self._recent.update(
+            (words[place], found[place]) for place in missed if len(words[place]) <= _LONGEST_CACHED_WORD
+        )
         return found
 
     def _each(self, words: list[str]) -> list[bytes]:

@@ -51,8 +51,8 @@ def format_record(
 ) -> bytes:
     """A response, or a revisit if it refers to a page. A revisit keeps the HTTP header and leaves out the body."""
     digest, revisit = payload_digest(payload), refers_to is not None
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block += b"" if revisit else payload
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    block = http.encode() + (b"" if revisit else payload)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": _record_id(page_id, url, digest),
@@ -194,7 +194,9 @@ def read_pages(requests: DataFrame, folder: str) -> DataFrame:
     records = materialize(read_records(requests, folder))
     revisits = records.where("record_type = 'revisit'").drop("payload")
     originals = read_records(revisits.selectExpr("refers_to AS page_id", "refers_to_url AS url"), folder)
-    originals = originals.where("record_type = 'response'").selectExpr("page_id AS refers_to", "payload_digest", "payload")
+    originals = originals.where("record_type = 'response'").selectExpr(
+        "page_id AS refers_to", "payload_digest", "payload"
+    )
     keys = ["refers_to", "payload_digest"]
     restored = join_lookup(revisits, originals.dropDuplicates(keys), keys)
     pages = records.where("record_type = 'response'").unionByName(restored)

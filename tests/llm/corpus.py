@@ -7,7 +7,9 @@ import string
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Every name that an operator uses for a working column, to be given to it as an input column.
-CLASHING = "text_hash words score count token shingle rank row piece length key guess verdict carried parts path".split()
+CLASHING = (
+    "text_hash words score count token shingle rank row piece length key guess verdict carried parts path"
+).split()
 
 
 def words(text):

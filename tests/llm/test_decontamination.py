@@ -5,7 +5,17 @@ import pytest
 from pastward.llm.decontamination import find_contamination, remove_contaminated
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, with_ids, words
 
-ITEMS = [(1, prose(1, 25)), (10, prose(1, 14)), (2, "Short item here, now"), (3, "two words"), (4, "ONE"), (5, None), (6, "?!"), (7, "a b a b a b a b a b a b"), (None, "nameless item")]
+ITEMS = [
+    (1, prose(1, 25)),
+    (10, prose(1, 14)),
+    (2, "Short item here, now"),
+    (3, "two words"),
+    (4, "ONE"),
+    (5, None),
+    (6, "?!"),
+    (7, "a b a b a b a b a b a b"),
+    (None, "nameless item"),
+]
 
 
 def _benchmark(spark, items=ITEMS):
@@ -18,7 +28,9 @@ def _brute_force(text, containment):
         wanted = words(item)
         for window in (wanted[i : i + 10] for i in range(max(len(wanted) - 9, bool(wanted)))):
             places = range(max(len(window) - 2, 1))
-            for start in (at for at in range(len(own) - len(window) + 1) if not set(own[at : at + len(window)]).isdisjoint(window)):
+            for start in (
+                at for at in range(len(own) - len(window) + 1) if not set(own[at : at + len(window)]).isdisjoint(window)
+            ):
                 stretch = own[start : start + len(window)]
                 if sum(stretch[i : i + 3] == window[i : i + 3] for i in places) >= containment * len(places):
                     hit.update(range(start, start + len(window)))
@@ -29,12 +41,23 @@ def _brute_force(text, containment):
 @pytest.mark.parametrize(("containment", "block_bytes"), [(1.0, 1 << 21), (1.0, 120), (0.6, 1 << 21)])
 def test_hits_are_those_of_brute_force(spark, containment, block_bytes):
     luck, item = random.Random(0), prose(1, 25).split()
-    texts = [*ODD_TEXTS[:-1], prose(99, 3000), "ends with two", "words begin it", "b a b a b a b a b a b a b a", "a nameless item"]
+    texts = [
+        *ODD_TEXTS[:-1],
+        prose(99, 3000),
+        "ends with two",
+        "words begin it",
+        "b a b a b a b a b a b a b a",
+        "a nameless item",
+    ]
     for _ in range(60):
         part = item[luck.randrange(12) : luck.randrange(12, 26)]
         part = [word if luck.random() > 0.05 else "other" for word in part]
-        texts.append(luck.choice(["", "x ", "short ITEM-here now "]) + ", ".join(part) + luck.choice(["", " one one", " y"]))
-    found = find_contamination(frame(spark, texts), _benchmark(spark), min_containment=containment, block_bytes=block_bytes)
+        texts.append(
+            luck.choice(["", "x ", "short ITEM-here now "]) + ", ".join(part) + luck.choice(["", " one one", " y"])
+        )
+    found = find_contamination(
+        frame(spark, texts), _benchmark(spark), min_containment=containment, block_bytes=block_bytes
+    )
     for doc_id, row in by_id(found).items():
         covered = [word for span in row.spans for word in range(span.start, span.end)]
         assert (row.n_words, set(covered), row["items"]) == _brute_force(texts[doc_id], containment)
@@ -43,11 +66,22 @@ def test_hits_are_those_of_brute_force(spark, containment, block_bytes):
 
 def test_contaminated_rows_go_and_all_others_stay(spark):
     long = prose(99, 60_000, ("zu", "xa"))
-    rows = [(1, "two words"), (1, "two words"), (2, "fine"), (2, "fine"), (None, "one"), (None, "fine"), (3, None), (4, f"{long} one")]
+    rows = [
+        (1, "two words"),
+        (1, "two words"),
+        (2, "fine"),
+        (2, "fine"),
+        (None, "one"),
+        (None, "fine"),
+        (3, None),
+        (4, f"{long} one"),
+    ]
     documents = with_ids(spark, rows)
     kept = remove_contaminated(documents, _benchmark(spark))
     assert kept.columns == documents.columns
-    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, "fine"), (2, "fine"), (2, "fine"), (3, None)]
+    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [
+        (0, "fine"), (2, "fine"), (2, "fine"), (3, None)
+    ]
 
 
 def test_empty_tables(spark):

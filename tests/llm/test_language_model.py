@@ -22,7 +22,10 @@ def test_the_gradient_is_that_of_finite_differences(network):
     state = luck.normal(size=(4, 3))
     slope, _ = network.gradient(inputs, targets, state)
     for direction in luck.normal(size=(5, len(slope))) * 1e-6:
-        ahead, behind = (Network(network.weights + step, 4).window(inputs, targets, state)[0].sum() for step in (direction, -direction))
+        ahead, behind = (
+            Network(network.weights + step, 4).window(inputs, targets, state)[0].sum()
+            for step in (direction, -direction)
+        )
         assert (behind - ahead) / 2 == pytest.approx(slope @ direction, rel=1e-4)
 
 
@@ -34,7 +37,9 @@ def test_the_factored_probabilities_sum_to_one(network):
 def test_state_is_carried_across_windows_and_not_across_texts(network):
     texts = [[*np.random.default_rng(size).integers(1, UNITS, size), END] for size in (0, 50, 7, 23)]
     together = network.log_likelihoods(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), steps=4)
-    alone = [network.window(np.roll(own, 1)[:, None], np.array(own)[:, None], np.zeros((4, 1)))[0].sum() for own in texts]
+    alone = [
+        network.window(np.roll(own, 1)[:, None], np.array(own)[:, None], np.zeros((4, 1)))[0].sum() for own in texts
+    ]
     assert together == pytest.approx(alone)
 
 
@@ -56,7 +61,9 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     for i, text in enumerate(texts):
         seen = [counts[token] for token in [*spaced_words(text), None]]
         base = sum(math.log10((count + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for count in seen)
-        assert (found[i].n_tokens, found[i].n_known, found[i].base_score) == (len(seen), sum(map(bool, seen)), pytest.approx(base))
+        assert (found[i].n_tokens, found[i].n_known, found[i].base_score) == (
+            len(seen), sum(map(bool, seen)), pytest.approx(base)
+        )
         assert -math.inf < found[i].score < 0
     assert found[0].score > found[0].base_score / 2 and found[0].score > found[1].score + 50
 

@@ -4,14 +4,18 @@ from pastward.llm.languages import LanguageModel, identify_languages, learn_lang
 from tests.llm.corpus import by_id, frame, prose, with_ids
 
 # Made-up languages.
-SYLLABLES = {"aa": ("ka", "lo", "mi", "ne", "ru"), "bb": ("sch", "ein", "ung", "ver", "ich"), "cc": ("ж", "ко", "да", "ни", "ст")}
+SYLLABLES = {
+    "aa": ("ka", "lo", "mi", "ne", "ru"), "bb": ("sch", "ein", "ung", "ver", "ich"), "cc": ("ж", "ко", "да", "ни", "ст")
+}
 SCHEMA = "text string, lang string"
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(i, 200, own), lang) for lang, own in SYLLABLES.items() for i in range(20)]
-    return learn_languages(spark.createDataFrame([*rows, (None, "dd"), ("123", "ee"), ("text", None)], SCHEMA), dictionary_bytes=8192)
+    return learn_languages(
+        spark.createDataFrame([*rows, (None, "dd"), ("123", "ee"), ("text", None)], SCHEMA), dictionary_bytes=8192
+    )
 
 
 def test_dictionaries_are_bounded_and_only_for_languages_with_letters(model):
@@ -20,7 +24,9 @@ def test_dictionaries_are_bounded_and_only_for_languages_with_letters(model):
 
 
 def test_unseen_texts_of_any_length_get_their_language(spark, model):
-    cases = [(prose(100 + size, size, own).upper(), lang) for lang, own in SYLLABLES.items() for size in (15, 300, 60_000)]
+    cases = [
+        (prose(100 + size, size, own).upper(), lang) for lang, own in SYLLABLES.items() for size in (15, 300, 60_000)
+    ]
     found = by_id(identify_languages(frame(spark, [text for text, _ in cases]), model))
     assert [(found[i].language, found[i].score > 0.9) for i in range(len(cases))] == [(lang, True) for _, lang in cases]
 
@@ -42,6 +48,8 @@ def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
 
 def test_empty_tables_and_too_many_languages(spark, model):
     assert identify_languages(frame(spark, []), model).collect() == []
-    assert identify_languages(frame(spark, ["text"]), learn_languages(spark.createDataFrame([], SCHEMA))).first().best == "und"
+    assert identify_languages(
+        frame(spark, ["text"]), learn_languages(spark.createDataFrame([], SCHEMA))
+    ).first().best == "und"
     with pytest.raises(ValueError, match="languages"):
         learn_languages(spark.createDataFrame([("a", "x"), ("b", "y")], SCHEMA), max_languages=1)

@@ -33,13 +33,22 @@ def test_there_are_hundreds_of_rules_and_each_holds_its_keyword():
 
 
 def test_positions_and_suppression_are_those_of_brute_force(spark):
-    phrases = [("a b", 1), ("b", 1), ("b c", 2), ("a b c", 1), ("c d e", 2), ("d", 3), ("a b", 1), ("e a", 1), ("é k", 1)]
+    phrases = [
+        ("a b", 1), ("b", 1), ("b c", 2), ("a b c", 1), ("c d e", 2), ("d", 3), ("a b", 1), ("e a", 1), ("é k", 1)
+    ]
     rules = [Rule(f"r{i}", priority, phrase.split()[-1], phrase) for i, (phrase, priority) in enumerate(phrases)]
     luck = random.Random(0)
-    texts = [*ODD_TEXTS, "a b " * 400, *(", ".join(luck.choices(["a b", "C", "d e", "x", "b"], k=12)) for _ in range(60))]
+    texts = [
+        *ODD_TEXTS, "a b " * 400, *(", ".join(luck.choices(["a b", "C", "d e", "x", "b"], k=12)) for _ in range(60))
+    ]
     for doc_id, row in by_id(scan_licenses(frame(spark, texts), rules)).items():
         own = words(texts[doc_id])
-        spans = [(i, i + len(p.split()), rule, level) for rule, (p, level) in enumerate(phrases) for i in range(len(own)) if own[i : i + len(p.split())] == p.split()]
+        spans = [
+            (i, i + len(p.split()), rule, level)
+            for rule, (p, level) in enumerate(phrases)
+            for i in range(len(own))
+            if own[i : i + len(p.split())] == p.split()
+        ]
 
         def beats(other, span):
             contains = other[0] <= span[0] and other[1] >= span[1] and (other[:2] != span[:2] or other[2] < span[2])
@@ -50,7 +59,9 @@ def test_positions_and_suppression_are_those_of_brute_force(spark):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    scanned = scan_licenses(with_ids(spark, [(1, "MIT license"), (1, "MIT license"), (None, "mit-license " * 20_000), (None, None)]))
+    scanned = scan_licenses(
+        with_ids(spark, [(1, "MIT license"), (1, "MIT license"), (None, "mit-license " * 20_000), (None, None)])
+    )
     assert sorted((row.doc_id or 0, len(row.detections)) for row in scanned.collect()) == [(0, 0), (0, 20_000), (1, 1)]
     assert not re.search("Python|Arrow|Pandas", scanned._jdf.queryExecution().optimizedPlan().toString())
     assert scan_licenses(frame(spark, [])).collect() == []

@@ -50,7 +50,15 @@ def test_recall_against_brute_force(spark, kind):
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
-    odd = [(20, None), (40, [0.0, 0.0]), (60, [1.0, None]), (80, [float("nan"), 1.0]), (5, [float("-inf"), 1.0]), (6, []), (None, [9.0, 9.0])]
+    odd = [
+        (20, None),
+        (40, [0.0, 0.0]),
+        (60, [1.0, None]),
+        (80, [float("nan"), 1.0]),
+        (5, [float("-inf"), 1.0]),
+        (6, []),
+        (None, [9.0, 9.0]),
+    ]
     rows = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (3, [2.0]), (1, [0.0, 2.0]), (1, [0.0, 2.0]), (2, [-1.0, 0.0]), *odd]
     assert _search(spark, rows) == {0: [(1, 2.0), (3, 2.0), (2, -1.0)]}
 

@@ -48,7 +48,11 @@ def test_realistic_lengths_leave_almost_no_padding():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_packed_sequences_give_back_the_tokenizers_own_ids(spark, name):
     luck = random.Random(0)
-    texts = [*ODD_TEXTS, "It's 12 o'clock<|endoftext|>, é ́ ΟΔΟΣ\x1f b", *(prose(i, luck.randint(1, 150)) for i in range(80))]
+    texts = [
+        *ODD_TEXTS,
+        "It's 12 o'clock<|endoftext|>, é ́ ΟΔΟΣ\x1f b",
+        *(prose(i, luck.randint(1, 150)) for i in range(80)),
+    ]
     placed = pack_pieces(cut_pieces(frame(spark, texts), tokenizer_file(name), capacity=256), capacity=256).cache()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()}
     assert max(map(len, sequences.values())) <= 256

@@ -9,18 +9,37 @@ from pastward.llm import queries, queries_sql
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose
 
 COLUMNS = {
-    queries.secret_findings: "doc_id bigint, start bigint, length bigint, preview string, score double, is_secret boolean",
-    queries.language_id: "doc_id bigint, held_out boolean, lang_pred string, score double, margin double, rejected boolean",
-    queries.language_model_scores: "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
+    queries.secret_findings: (
+        "doc_id bigint, start bigint, length bigint, preview string, score double, is_secret boolean"
+    ),
+    queries.language_id: (
+        "doc_id bigint, held_out boolean, lang_pred string, score double, margin double, rejected boolean"
+    ),
+    queries.language_model_scores: (
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
+        "score double"
+    ),
     queries.toxicity_scores: "doc_id bigint, held_out boolean, score double, predicted int, n_passages int",
-    queries.warc_round_trip: "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint",
-    queries.license_scan: "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double",
-    queries.benchmark_overlap: "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean",
+    queries.warc_round_trip: (
+        "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
+    ),
+    queries.license_scan: (
+        "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, "
+        "labels string, score double"
+    ),
+    queries.benchmark_overlap: (
+        "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    ),
     queries.near_duplicate_classes: "doc_id bigint, n_shingles bigint, component_id bigint",
-    queries.sequence_packing: "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
+    queries.sequence_packing: (
+        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    ),
     queries.nearest_embeddings: "query_id bigint, rank int, vec_id bigint, score double",
 }
-STATEMENTS = {queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP, queries.near_duplicate_classes: queries_sql.NEAR_DUPLICATE_CLASSES}
+STATEMENTS = {
+    queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
+    queries.near_duplicate_classes: queries_sql.NEAR_DUPLICATE_CLASSES,
+}
 
 
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
@@ -48,10 +67,15 @@ def test_held_out_accuracy(spark, data_folder, query, table, right):
 
 
 def _tables(spark, folder, documents, labels):
-    rows = spark.createDataFrame([(i, text, None, None, len(text or "")) for i, text in documents], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    rows = spark.createDataFrame(
+        [(i, text, None, None, len(text or "")) for i, text in documents],
+        "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    )
     rows.selectExpr("*", *(f"0 AS {name}" for name in CLASHING)).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, prose(500, 30))], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, prose(500, 30))], "item_id bigint, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

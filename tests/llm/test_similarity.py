@@ -16,7 +16,11 @@ def _shingles(text, width):
 def _brute_force(texts, width, threshold):
     sets, classes = [_shingles(text, width) for text in texts], list(range(len(texts)))
     ratio = Fraction(str(threshold))
-    links = [(a, b) for a, b in combinations(classes, 2) if sets[a] and len(sets[a] & sets[b]) >= ratio * len(sets[a] | sets[b])]
+    links = [
+        (a, b)
+        for a, b in combinations(classes, 2)
+        if sets[a] and len(sets[a] & sets[b]) >= ratio * len(sets[a] | sets[b])
+    ]
     for a, b in links:
         low, high = sorted((classes[a], classes[b]))
         classes = [low if each == high else each for each in classes]
@@ -45,7 +49,9 @@ def texts():
 def test_classes_are_those_of_brute_force(spark, texts, width, threshold, block):
     sets, _, classes = _brute_force(texts, width, threshold)
     found = by_id(JaccardJoin(width, threshold, block).classes(frame(spark, texts)))
-    assert {i: (row.n_shingles, row.component_id) for i, row in found.items()} == dict(enumerate(zip(map(len, sets), classes)))
+    assert {i: (row.n_shingles, row.component_id) for i, row in found.items()} == dict(
+        enumerate(zip(map(len, sets), classes))
+    )
 
 
 def test_pairs_lose_no_link_between_different_sets(spark, texts):
@@ -58,7 +64,14 @@ def test_pairs_lose_no_link_between_different_sets(spark, texts):
 
 def test_one_of_each_class_stays_with_its_columns(spark):
     on_threshold = [(1, "a b c d e f g h i"), (2, "a b c d e f g h i j"), (3, "a b c d e f g h x y")]
-    rows = [*on_threshold, (1, on_threshold[0][1]), (2, on_threshold[1][1]), (None, on_threshold[0][1]), (4, None), (5, None)]
+    rows = [
+        *on_threshold,
+        (1, on_threshold[0][1]),
+        (2, on_threshold[1][1]),
+        (None, on_threshold[0][1]),
+        (4, None),
+        (5, None),
+    ]
     documents = with_ids(spark, rows)
     kept = JaccardJoin(1, 0.9).keep_one(documents)
     assert kept.columns == documents.columns

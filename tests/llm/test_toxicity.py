@@ -18,7 +18,9 @@ def _brute_force(scores, first, last):
     """The best segment, the shortest of equals, and then those of both sides."""
     spans = [(sum(scores[a:b]), a - b, a, b) for a in range(first, last) for b in range(a + 1, last + 1)]
     score, _, start, end = max(spans, default=(0, 0, 0, 0))
-    return [*_brute_force(scores, first, start), (start, end, score), *_brute_force(scores, end, last)] if score > 0 else []
+    return [
+        *_brute_force(scores, first, start), (start, end, score), *_brute_force(scores, end, last)
+    ] if score > 0 else []
 
 
 @given(st.lists(st.integers(-5, 5), max_size=25))
@@ -37,7 +39,12 @@ def _text(seed, toxic):
 @pytest.fixture(scope="module")
 def model(spark):
     # Sixty near copies of one toxic text must not make its harmless words look toxic.
-    texts = [*(_text(i, i % 5 == 0) for i in range(300)), *(f"{_text(0, True)} harmless copy {i}" for i in range(60)), None, ""]
+    texts = [
+        *(_text(i, i % 5 == 0) for i in range(300)),
+        *(f"{_text(0, True)} harmless copy {i}" for i in range(60)),
+        None,
+        "",
+    ]
     labels = [*((i, int(i % 5 == 0 or 300 <= i < 360)) for i in range(362)), (0, 0), (1, None), (None, 1), (999, 1)]
     return learn_toxicity(frame(spark, texts), spark.createDataFrame(labels, LABELS))
 
@@ -50,13 +57,17 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 def test_every_passage_of_a_very_long_text_is_found(spark, model):
     insult = " ".join(INSULTS)
-    row = score_toxicity(frame(spark, [f"{prose(1, 30_000)} {insult} {prose(2, 30_000)} {insult.upper()}!"]), model).first()
+    row = score_toxicity(
+        frame(spark, [f"{prose(1, 30_000)} {insult} {prose(2, 30_000)} {insult.upper()}!"]), model
+    ).first()
     assert [(each.start, each.end) for each in row.passages] == [(30_000, 30_004), (60_004, 60_008)]
     assert row.score > 0.5
 
 
 def test_odd_and_repeated_rows_stay_with_their_columns(spark, model):
-    documents = with_ids(spark, [*((None, text) for text in ODD_TEXTS), (1, "fine"), (1, "fine"), (2, " ".join(INSULTS))])
+    documents = with_ids(
+        spark, [*((None, text) for text in ODD_TEXTS), (1, "fine"), (1, "fine"), (2, " ".join(INSULTS))]
+    )
     kept = remove_toxic(documents, model)
     assert kept.columns == documents.columns
     assert [row.text for row in kept.collect()] == [*ODD_TEXTS, "fine", "fine"]

@@ -46,7 +46,9 @@ def test_copies_revisit_the_smallest_id(archive):
         payload, first = (html or "").encode(), min(i for i, _, other in PAGES if (other or "") == (html or ""))
         kind = ("response", None) if first == page_id else ("revisit", first)
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
-    records = read_records(captures, str(folder)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = read_records(captures, str(folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
     assert sorted(map(tuple, records.collect())) == sorted(expected)
 
 
@@ -64,7 +66,9 @@ def test_the_files_are_plain_warc_that_needs_no_index(archive):
 
 def test_a_url_finds_all_its_captures_across_blocks_and_a_page_reads_one_block(spark, archive):
     folder = str(archive[0])
-    requests = spark.createDataFrame([("HTTPS://www.BUSY.example.org:443",), ("http://busy.example.org/",), ("http://absent/",)], "url string")
+    requests = spark.createDataFrame(
+        [("HTTPS://www.BUSY.example.org:443",), ("http://busy.example.org/",), ("http://absent/",)], "url string"
+    )
     assert sorted(row.page_id for row in read_records(requests, folder).collect()) == list(range(50, 70))
     index = CaptureIndex(folder, CaptureIndex.shards(spark, folder))
     assert len(list(index.captures("org,example,site0)/12 12 "))) == 1
@@ -72,15 +76,21 @@ def test_a_url_finds_all_its_captures_across_blocks_and_a_page_reads_one_block(s
 
 
 def test_url_keys(spark):
-    urls = spark.createDataFrame([("https://u@WWW.a.Example.com:8080/X?b=1&a=2#f",), ("example.com",), (None,)], "url string")
-    assert [key for (key,) in urls.select(url_key(F.col("url"))).collect()] == ["com,example,a:8080)/x?a=2&b=1", "com,example)/", ")/"]
+    urls = spark.createDataFrame(
+        [("https://u@WWW.a.Example.com:8080/X?b=1&a=2#f",), ("example.com",), (None,)], "url string"
+    )
+    assert [key for (key,) in urls.select(url_key(F.col("url"))).collect()] == [
+        "com,example,a:8080)/x?a=2&b=1", "com,example)/", ")/"
+    ]
 
 
 def test_small_payloads_repeated_rows_and_null_ids(spark, tmp_path):
     pages = [(1, "u", "ab"), (2, "u", "ab"), (3, "v", "abc"), (4, "v", "abc"), (4, "v", "abc"), (None, "w", "abc")]
     captures = _write(spark, tmp_path / "a", pages, min_revisit_bytes=3)
     records = read_records(captures, str(tmp_path / "a")).collect()
-    assert sorted((row.page_id or 0, row.refers_to or 0) for row in records) == [(0, 0), (1, 0), (2, 0), (3, 0), (4, 3), (4, 3)]
+    assert sorted((row.page_id or 0, row.refers_to or 0) for row in records) == [
+        (0, 0), (1, 0), (2, 0), (3, 0), (4, 3), (4, 3)
+    ]
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):

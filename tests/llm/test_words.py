@@ -28,7 +28,10 @@ def test_words_are_those_of_the_regular_expressions(texts):
 @settings(deadline=None)
 def test_shingles_are_equal_just_where_their_words_are(texts, width):
     hashes, bounds = split_words(pa.array(texts, pa.string())).shingles(width)
-    runs = [[tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))] for own in map(spaced_words, texts)]
+    runs = [
+        [tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))]
+        for own in map(spaced_words, texts)
+    ]
     assert np.diff(bounds).tolist() == [len(own) for own in runs]
     flat = [run for own in runs for run in own]
     assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))
