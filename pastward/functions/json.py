@@ -27,10 +27,14 @@ def parse_object(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame
 
     It is null where the text is null, malformed or no object. So is any nested part of another shape.
     """
-    # Spark stops at the end of the first value. Parsing it as one of two array elements exposes trailing text.
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
-    parsed = evaluate_once(rows, **{name: F.try_variant_get(pair, "$", f"array<{shape}>")})
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    # Spark stops at the end of the first value and ignores what follows. So the text goes into an array with its
+    # own hash, which it cannot hold itself, and that comes second only after exactly one whole value.
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
+    is_whole = F.try_variant_get(F.col(name), "$[1]", "bigint") == seal
+    parsed = evaluate_once(rows, **{name: pair})
+    shaped = evaluate_once(parsed, _shaped=F.when(is_whole, F.try_variant_get(F.col(name), "$[0]", shape)))
+    return shaped.withColumn(name, F.col("_shaped")).drop("_shaped")
 
 
 def json_type(member: Column) -> Column:
@@ -65,4 +69,7 @@ def leniently(member: Column, data_type: str) -> Column:
     if data_type not in INTEGER_TYPES:
         return value
     digits = F.try_variant_get(member, "$", "string").rlike(r"\A-?[0-9]+\z")
-    return F.when((F.schema_of_variant(member) != "STRING") | digits, value)
+    # The cast would round the double 2^63 down to the largest integer.
+    in_range = F.try_variant_get(member, "$", "double") < 2.0**63
+    kind = F.schema_of_variant(member)
+    return F.when(F.when(kind == "STRING", digits).when(kind == "DOUBLE", in_range).otherwise(True), value)
