@@ -22,6 +22,7 @@ JOB_TYPES: dict[str, Callable] = {
     "producer": producer.start_producer,
     "consumer": consumer.start_consumer,
     "capture_to_history": end_to_end.start_capture_to_history,
+    "snapshot_to_history": end_to_end.start_snapshot_to_history,
     "monitored_consumer": health.start_monitored_consumer,
     "multi_table_consumer": consumer.start_multi_table_consumer,
     "reordering_consumer": reordering.start_reordering_consumer,
@@ -47,8 +48,10 @@ JOB_TYPES: dict[str, Callable] = {
     "merge": loading.merge_changes,
     "catch_up": loading.catch_up,
     "warehouse_upsert": loading.upsert_warehouse,
+    "warehouse_reset": loading.reset_warehouse,
     "late_corrections": loading.correct_late_events,
     "repair": maintenance.repair_history,
+    "resync": maintenance.resync_history,
     "coalesce": maintenance.coalesce_history,
     "rollback": maintenance.roll_back_history,
     "archive": maintenance.archive_history,
@@ -57,6 +60,7 @@ JOB_TYPES: dict[str, Callable] = {
     "compact": maintenance.compact_history,
     "publish_to_catalog": publish_history,
     "lookup": reporting.look_up,
+    "requests": reporting.answer_requests,
     "period_snapshots": reporting.snapshot_periods,
     "activity_summaries": reporting.summarize_activity,
 }

@@ -114,7 +114,7 @@ class Config:
             return self._feed(spark, value)
         if JdbcTable in choices and (str not in choices or value in self.sections.get("databases", {})):
             return self._database(spark, value)
-        if DataFrame in choices:
+        if DataFrame in choices and not (str in choices and isinstance(value, str)):
             return self._rows(spark, value)
         if wanted is TableSpec:
             return self._build(spark, TableSpec, self.entry("tables", value))

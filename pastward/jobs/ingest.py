@@ -16,7 +16,7 @@ from pastward.operators.wire import decode
 from pastward.session import cached, no_rows
 from pastward.sources.batches import Batch
 from pastward.sources.databases import JdbcTable
-from pastward.sources.tables import Table
+from pastward.sources.tables import SETTLED, Table, read_current
 from pastward.spec import TableSpec
 
 # What a feed holds: typed change events, wire messages, or raw change envelopes.
@@ -91,14 +91,14 @@ def merge_into_history(batch: Batch, history: Table, spec: TableSpec, warehouse:
     version, events = history.version(), batch.unseen_by(history)
     if events is None:
         return
-    stored = history.read(version, narrow_to(events.select(*stored_columns(spec, spec.key)), batch.size))
+    stored = read_current(history, version, narrow_to(events.select(*stored_columns(spec, spec.key)), batch.size))
     spec = _spec_in_effect(events, stored.columns, spec)
     if unknown := set(stored.columns) - set(spec.history_types):
         raise ValueError(f"{history.path} has columns that the spec lacks: {sorted(unknown)}")
-    changed = in_declared_types(changed_rows(stored, events, spec), spec)
+    changed = in_declared_types(changed_rows(stored, events, spec, SETTLED), spec, SETTLED)
     with cached(changed) if warehouse else nullcontext():
         if warehouse:
-            warehouse.upsert(changed, spec.primary_key)
+            warehouse.upsert(changed.drop(SETTLED), spec.primary_key)
         history.write(changed, batch.progress, based_on=version)
 
 

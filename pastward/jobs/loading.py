@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastward.jobs.ingest import QUARANTINED, Layout, apply_batch, classify, create_history, quarantine_rows
-from pastward.operators.constraints import enforce, in_declared_types
-from pastward.operators.history import build_history, changed_rows, differences, stored_columns
+from pastward.operators.constraints import constraint_break, enforce, in_declared_types
+from pastward.operators.grouping import narrow_to
+from pastward.operators.history import acted_on, changed_rows, differences, fold, stored_columns
+from pastward.operators.skew import HotKeys
 from pastward.operators.variants import event_time_history
-from pastward.session import materialize
+from pastward.session import materialize, no_rows
 from pastward.sources.batches import measure_batch, open_batch
 from pastward.sources.databases import JdbcTable
 from pastward.sources.progress import Progress
@@ -48,8 +51,8 @@ def backfill_history(
     bad = batch.records.where(F.col("outcome") == QUARANTINED)
     Table(spark, quarantine).replace(quarantine_rows(bad, feed), batch.progress)
     table = history_table(spark, history, spec)
-    keys = events.select(*stored_columns(spec, spec.key))
-    table.replace(enforce(build_history(events, spec), spec), batch.progress, sized_by=keys)
+    hot = HotKeys.of(acted_on(events, spec), spec.key)
+    table.replace(enforce(fold(events, spec, sized_by=hot), spec), batch.progress, sized_by=hot)
     return table
 
 
@@ -99,21 +102,62 @@ def upsert_warehouse(
     """Sends a warehouse table only the rows that the events add or alter, and returns them with their `action`.
 
     The warehouse is a database table or the path of a history table. All rows land together. Sending the same
-    events again finds nothing to alter.
+    events again finds nothing to alter. Only the rows of the events' keys are fetched. A history table that
+    gets another commit meanwhile raises `CommitConflict`; a database table must have no other writer.
     """
-    target = history_table(spark, warehouse, spec) if isinstance(warehouse, str) else warehouse
-    stored = in_declared_types(target.read() if isinstance(target, Table) else target.read(spark), spec)
+    keys = acted_on(events, spec).select(*stored_columns(spec, spec.key))
+    if isinstance(warehouse, str):
+        table = history_table(spark, warehouse, spec)
+        version = table.version()
+        fetched = nullcontext(table.read(version, narrow_to(keys)))
+    else:
+        fetched = warehouse.rows_of(keys)
+    with fetched as rows:
+        stored = in_declared_types(rows, spec)
+        # A database is asked once, although the rows are used twice.
+        stored = stored if isinstance(warehouse, str) else materialize(stored)
     changes = differences(stored, in_declared_types(changed_rows(stored, events, spec), spec), spec)
     action = F.when(F.col("stored").isNull(), "insert").otherwise("update")
-    # Fixed before the warehouse changes, as it is computed from the warehouse's own rows.
     sent = materialize(changes.select(*spec.history_types, action.alias("action")))
-    if isinstance(target, Table):
-        target.write(sent.drop("action"))
+    if isinstance(warehouse, str):
+        table.write(sent.drop("action"), based_on=version)
     else:
-        target.upsert(sent.drop("action"), spec.primary_key)
+        warehouse.upsert(sent.drop("action"), spec.primary_key)
     return sent
 
 
+def reset_warehouse(
+    spark: SparkSession,
+    *,
+    spec: TableSpec,
+    warehouse: JdbcTable | str,
+    rows: DataFrame | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Creates the warehouse's history table anew, loads `rows` if given, and returns what it then holds.
+
+    The warehouse is a database table or the path of a history table. Nothing that it held survives. Rows that
+    break a constraint are never cut to fit: they replace the content of `quarantine`, each with its `reason`.
+    All others load unchanged, whatever their intervals and flags.
+    """
+    good = no_rows(spark, spec.history_types)
+    if rows is not None:
+        if quarantine is None:
+            raise ValueError("loading rows needs a quarantine")
+        # Fixed before the table is dropped, as the rows may come from it.
+        judged = materialize(in_declared_types(rows, spec).withColumn("reason", constraint_break(spec)))
+        Table(spark, quarantine).replace(judged.where("reason IS NOT NULL"))
+        good = judged.where("reason IS NULL").drop("reason")
+    if isinstance(warehouse, str):
+        table = history_table(spark, warehouse, spec)
+        table.replace(good)
+        return table.read()
+    warehouse.recreate_history(spark, spec)
+    if rows is not None:
+        warehouse.upsert(good, spec.primary_key)
+    return in_declared_types(warehouse.read(spark), spec)
+
+
 def correct_late_events(spark: SparkSession, *, events: DataFrame, spec: TableSpec, history: str) -> DataFrame:
     """Patches a history built from `events` in arrival order to what capture-time order gives.
 

@@ -7,6 +7,7 @@ rather than undo it. The table keeps its progress unless a job says otherwise.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from datetime import datetime
@@ -64,14 +65,35 @@ def roll_back_history(
 
 
 def purge_history(
-    spark: SparkSession, *, history: str, spec: TableSpec, cutoff: datetime, rows: DataFrame | None = None
+    spark: SparkSession, *, history: str, spec: TableSpec, cutoff: datetime, report: str, rows: DataFrame | None = None
 ) -> Table:
     """Commits the history without the keys that have held nothing since `cutoff`, as a retention rule may demand.
 
-    Their rows are gone from storage only once the table's `superseded_paths` have been removed.
+    Earlier versions of the table can still be read, and the job removes no file. It recreates the table `report`
+    with every `path` of the history that may still hold purged rows. Once those are removed, the rows are gone.
     """
     rewrite = _Rewrite(spark, history, spec, rows)
-    return rewrite.commit(rewrites.without_departed(rewrite.rows, spec, cutoff))
+    table = rewrite.commit(rewrites.without_departed(rewrite.rows, spec, cutoff))
+    paths = F.from_json(F.lit(json.dumps(table.superseded_paths())), "array<string>")
+    Table(spark, report).replace(spark.range(0, 1, 1, 1).select(F.explode(paths).alias("path")))
+    return table
+
+
+def resync_history(
+    spark: SparkSession, *, history: str, source: DataFrame, taken_at: datetime, spec: TableSpec
+) -> DataFrame:
+    """Brings the current versions back in line with a snapshot of the source table, after changes were lost.
+
+    Closes and new versions go to the table in one commit. Returns all of its rows with their `action`, which is
+    opened, closed or unchanged. A second run changes nothing.
+    """
+    table = history_table(spark, history, spec)
+    version = table.version()
+    changes = materialize(rewrites.resync_changes(table.read(version), source, spec, taken_at))
+    if not changes.isEmpty():
+        table.write(changes.drop("action"), based_on=version)
+    untouched = table.read(version).join(changes, list(spec.primary_key), "left_anti")
+    return changes.unionByName(untouched.withColumn("action", F.lit("unchanged")))
 
 
 def archive_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
@@ -102,16 +124,18 @@ def migrate_history(
     spec: TableSpec,
     renames: Mapping[str, str],
     target: str,
+    violations: str,
     strict: bool = False,
 ) -> Table:
     """Recreates `target` in a layout with other column names and whole-second times, and checks its constraints.
 
-    Stored rows may be older than the constraints. By default those that break one are carried over and logged;
-    with `strict` they fail the job before the target changes.
+    Stored rows may be older than the constraints. The table `violations` is recreated with the key of each row
+    that breaks one. By default such rows are carried over; with `strict` they fail the job before the target changes.
     """
-    target_spec = spec.renamed(renames)
+    target_spec, found = spec.renamed(renames), Table(spark, violations)
     migrated = materialize(rewrites.to_whole_seconds(rows, spec, renames))
-    if broken := dict(constraint_violations(migrated, target_spec).groupBy("violation").count().collect()):
+    found.replace(constraint_violations(migrated, target_spec))
+    if broken := dict(found.read().groupBy("violation").count().collect()):
         if strict:
             raise ValueError(f"rows break the constraints of {target}: {broken}")
         _log.warning("rows break the constraints of %s: %s", target, broken)

@@ -2,25 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pastward.functions.comparison import all_of, any_of, valid_at
+from pastward.functions.time import instant
 from pastward.operators.lookups import lookup
 from pastward.operators.reports import period_snapshots
 from pastward.operators.sketches import daily_activity
 from pastward.sources.batches import measure_batch
 from pastward.sources.tables import Table
-from pastward.spec import TableSpec
+from pastward.spec import END, TableSpec
+
+
+@dataclass(frozen=True)
+class Request:
+    """Asks what a business key, given by column name, held at an instant in UTC."""
+
+    key: Mapping[str, object]
+    moment: datetime
+
+
+def _rows(spark: SparkSession, history: DataFrame | str) -> DataFrame:
+    return Table(spark, history).read() if isinstance(history, str) else history
 
 
 def look_up(
-    spark: SparkSession, *, history: str, spec: TableSpec, key: Mapping[str, object], moment: datetime
+    spark: SparkSession, *, history: DataFrame | str, spec: TableSpec, key: Mapping[str, object], moment: datetime
 ) -> DataFrame:
-    """What one key held at one instant, according to the latest commit of a history table."""
-    return lookup(Table(spark, history).read(), spec, key, moment)
+    """What one key held at one instant, according to a history table's path or any other source of its rows."""
+    return lookup(_rows(spark, history), spec, key, moment)
+
+
+def answer_requests(
+    spark: SparkSession, *, history: DataFrame | str, spec: TableSpec, requests: Sequence[Request]
+) -> DataFrame:
+    """The versions valid for each of a few requests, with its instant in `as_of`.
+
+    The source is read once, and only for the requested keys: a database gets them as the condition of its query.
+    """
+    if not requests or any(set(request.key) != set(spec.history_key) for request in requests):
+        raise ValueError(f"each of one or more requests needs a value for each of {list(spec.history_key)}")
+    of_key = [all_of(F.col(name) == F.lit(value) for name, value in request.key.items()) for request in requests]
+    moments = F.array(*(F.when(wanted, instant(request.moment)) for wanted, request in zip(of_key, requests)))
+    asked = _rows(spark, history).where(any_of(of_key)).withColumn("as_of", F.explode(F.array_distinct(moments)))
+    others = [name for name in spec.primary_key if name not in spec.history_key]
+    return asked.where(valid_at(F.col("as_of"))).select(*spec.history_key, "as_of", *others, *spec.attributes, END)
 
 
 def snapshot_periods(

@@ -74,10 +74,10 @@ def constraint_break(spec: TableSpec) -> Column:
     return _first_broken(required | _attribute_rules(spec) | _max_length(OP_TYPE, 1))
 
 
-def in_declared_types(history: DataFrame, spec: TableSpec) -> DataFrame:
-    """The history's columns in the order and types of its spec."""
+def in_declared_types(history: DataFrame, spec: TableSpec, *more: str) -> DataFrame:
+    """The history's columns in the order and types of its spec, and then the `more` columns as they are."""
     casts = (f"cast(`{name}` AS {data_type}) AS `{name}`" for name, data_type in spec.history_types.items())
-    return history.selectExpr(*casts)
+    return history.selectExpr(*casts, *more)
 
 
 def enforce(history: DataFrame, spec: TableSpec) -> DataFrame:

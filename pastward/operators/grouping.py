@@ -6,10 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
-_MOST_BROADCAST_HASHES = 1_000_000
+BROADCAST_KEYS = "spark.pastward.broadcastKeys"
+
+_DEFAULT_BROADCAST_KEYS = 1_000_000
 
 
 def _struct(names: Sequence[str]) -> str:
@@ -46,18 +49,29 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 
 def narrow_to(keys: DataFrame, count: int | None = None) -> Narrowing:
-    """A filter that spares a small batch the rest of a large table, which it does not shuffle.
+    """A filter that keeps the rows of a large table whose key has the hash of a row of `keys`.
 
-    It keeps every row that matches a row of `keys`, and may keep others: it broadcasts only the keys' hashes, and
-    keeps all rows if there are too many of those. `count` is an upper bound on the rows of `keys`, if one is known.
+    The number of distinct keys decides only whether their hashes are broadcast or joined by a shuffle. `count` is an
+    upper bound on it, which saves measuring them if it is low enough. Where they are measured, the range of each
+    integer column is filtered too, which reaches the files.
     """
-    if (keys.count() if count is None else count) > _MOST_BROADCAST_HASHES:
-        return lambda rows: rows
+    limit, ranges = int(keys.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))), {}
+    if count is None or count > limit:
+        integers = [key.name for key in keys.schema if isinstance(key.dataType, IntegralType)]
+        count, *ends = keys.distinct().agg(
+            F.count("*"), *(F.array(F.min(name), F.max(name)) for name in integers)
+        ).first()
+        ranges = dict(zip(integers, ends))
 
     def narrow(rows: DataFrame) -> DataFrame:
+        for name, (lowest, highest) in ranges.items():
+            rows = rows.where(F.col(name).between(F.lit(lowest), F.lit(highest)) | F.col(name).isNull())
         # Equal values of different types have different hashes.
         types = rows.select(*keys.columns).schema
-        hashes = keys.select(F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in types)).alias("_hash"))
-        return rows.join(F.broadcast(hashes.distinct()), F.xxhash64(*keys.columns) == F.col("_hash"), "left_semi")
+        hashes = keys.select(
+            F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in types)).alias("_hash")
+        ).distinct()
+        hashes = F.broadcast(hashes) if count <= limit else hashes
+        return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_hash"), "left_semi")
 
     return narrow

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pastward.functions.time import from_millis
 from pastward.operators.constraints import usable
-from pastward.operators.grouping import join_lookup, last_per_key
-from pastward.operators.timeline import following, scan
+from pastward.operators.grouping import last_per_key
+from pastward.operators.skew import Sizing
+from pastward.operators.timeline import earliest, following, scan
 from pastward.spec import CURRENT, DELETE, END, OP_TYPE, START, TableSpec
 
 
@@ -29,7 +30,7 @@ def acted_on(events: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _opened_versions(
-    events: DataFrame, spec: TableSpec, order: Sequence[str], start: Column, sized_by: DataFrame | None
+    events: DataFrame, spec: TableSpec, order: Sequence[str], start: Column, sized_by: Sizing | None
 ) -> DataFrame:
     """A history row for each usable event that opens a version, with the event's `order` columns."""
     timed = events.select(*spec.names, "op", *order, start.alias(START))
@@ -50,7 +51,7 @@ def fold(
     spec: TableSpec,
     order: Sequence[str] = ("seq",),
     effective: Column | None = None,
-    sized_by: DataFrame | None = None,
+    sized_by: Sizing | None = None,
 ) -> DataFrame:
     """The history of a log, applied to an empty table key by key in `order`. Unusable events are left out.
 
@@ -71,22 +72,35 @@ def build_history(events: DataFrame, spec: TableSpec) -> DataFrame:
     return fold(events, spec)
 
 
-def changed_rows(history: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:
+def changed_rows(history: DataFrame, events: DataFrame, spec: TableSpec, settled: str | None = None) -> DataFrame:
     """The rows to upsert into `history`, by primary key, to apply events that follow those it already holds.
 
-    These are the new versions, and the stored current rows that each key's first event closes. Only current
-    rows of the history are read.
+    These are the new versions, and the stored current rows that each key's first event closes. Only current rows
+    of the history are read, and they are sorted in ahead of their key's events, so that one pass gives both.
+    `settled` names a further column, which is true for closed rows that replace no stored current row.
     """
-    applied, start = usable(events, spec), from_millis("ts_ms")
-    first_events = applied.groupBy(*stored_columns(spec, spec.key)).agg(F.min_by(start, "seq").alias("_closed_at"))
-    closed = (
-        join_lookup(history.where(F.col(CURRENT)), first_events, spec.history_key)
-        .withColumns({END: F.col("_closed_at"), CURRENT: F.lit(False)})
-        .drop("_closed_at")
+    stored = history.where(F.col(CURRENT)).drop(END, CURRENT)
+    arriving = usable(events, spec).select(
+        *stored_columns(spec, spec.names), from_millis("ts_ms").alias(START), F.col("op").alias(OP_TYPE), "seq"
     )
-    opened = _opened_versions(applied, spec, ["seq"], start, acted_on(events, spec))
+    is_stored = F.col("seq").isNull()
+    bounded = scan(
+        arriving.unionByName(stored, allowMissingColumns=True),
+        spec.history_key,
+        ["seq"],
+        acted_on(events, spec).select(*stored_columns(spec, spec.key), "seq"),
+        _next=following(START),
+        _first=earliest(F.when(~is_stored, F.col(START))),
+    )
+    versions = bounded.where(F.when(is_stored, F.col("_first").isNotNull()).otherwise(F.col(OP_TYPE) != DELETE))
+    end = F.when(is_stored, F.col("_first")).otherwise(F.col("_next"))
+    values = F.struct(*spec.attributes, end.alias(END), end.isNull().alias(CURRENT), OP_TYPE)
     # A stored row has no `seq`, so any new version with its primary key replaces it.
-    return last_per_key(opened.unionByName(closed, allowMissingColumns=True), spec.primary_key, ["seq"]).drop("seq")
+    last = versions.groupBy(*spec.primary_key).agg(
+        F.max_by(values, F.struct("seq")).alias("_last"), F.bool_or(is_stored).alias("_replaces")
+    )
+    flag = [(~F.col("_last")[CURRENT] & ~F.col("_replaces")).alias(settled)] if settled else []
+    return last.select(*spec.primary_key, "_last.*", *flag)
 
 
 def apply_changes(history: DataFrame, events: DataFrame, spec: TableSpec) -> DataFrame:

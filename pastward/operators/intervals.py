@@ -18,6 +18,7 @@ from pastward.functions.comparison import all_of, ever_valid, valid_at
 from pastward.functions.time import to_micros
 from pastward.operators.grouping import join_lookup, last_per_key
 from pastward.operators.timeline import Scan, latest, running_sum, scan, total
+from pastward.session import materialize
 from pastward.spec import END, START
 
 _INSTANTS_PER_BLOCK = 64
@@ -88,6 +89,8 @@ def _rank(facts: DataFrame, at: str, intervals: Intervals, keys: Sequence[str])
         _rank=running_sum("_instants"),
         _ranks=total("_instants"),
     )
+    # Both results come from these rows, which would otherwise be read, sorted and sliced once for each.
+    ranked = materialize(ranked.drop("_tie"))
     passed = F.when(F.col(intervals.end).isNull(), F.col("_ranks")).otherwise(F.col("_rank"))
     covering = (
         ranked.where(F.col("_instants") == 0)

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pastward.functions.time import instant, to_millis, whole_seconds
-from pastward.operators.grouping import join_lookup, last_per_key, with_keys_of
+from pastward.operators.constraints import in_declared_types
+from pastward.operators.grouping import join_lookup, last_per_key, with_keys_of, without_keys_of
+from pastward.operators.history import stored_columns
 from pastward.operators.timeline import Timeline, following, latest, previous, row_number, scan
-from pastward.spec import CURRENT, DELETE, END, OP_TYPE, START, TableSpec
+from pastward.spec import CURRENT, DELETE, END, OP_TYPE, SNAPSHOT_READ, START, TableSpec
 
 
 def repair(history: DataFrame, spec: TableSpec) -> DataFrame:
@@ -83,3 +85,26 @@ def to_events(history: DataFrame, spec: TableSpec) -> DataFrame:
     numbered = scan(log, keys, order, openings, event_no=row_number())
     fields = (F.col(spec.stored_name(name)).alias(name) for name in spec.names)
     return numbered.select("event_no", "op", *fields, "ts_ms")
+
+
+def resync_changes(history: DataFrame, source: DataFrame, spec: TableSpec, taken_at: datetime) -> DataFrame:
+    """The rows to upsert, with their `action`, so that each key's one current version is a row of the source table.
+
+    Of a key's current rows that the source has with the same values, the newest stays. All other current rows are
+    closed at `taken_at`. A key without a match gets a version from its source row with the highest id.
+    """
+    listed = source.select(*stored_columns(spec, spec.names))
+    current, key, moment = history.where(F.col(CURRENT)), list(spec.history_key), instant(taken_at)
+    matching = with_keys_of(current, listed, listed.columns).select(*spec.primary_key)
+    staying = last_per_key(matching, key, spec.version_order)
+    closed = current.join(staying, list(spec.primary_key), "left_anti").withColumns(
+        {END: moment, CURRENT: F.lit(False)}
+    )
+    newest = last_per_key(listed, key, [spec.stored_name(name) for name in spec.identity])
+    opened = without_keys_of(newest, staying, key).withColumns(
+        {START: moment, CURRENT: F.lit(True), OP_TYPE: F.lit(SNAPSHOT_READ)}
+    )
+    both = closed.withColumn("action", F.lit("closed")).unionByName(
+        opened.withColumn("action", F.lit("opened")), allowMissingColumns=True
+    )
+    return in_declared_types(last_per_key(both, spec.primary_key, [CURRENT]), spec, "action")

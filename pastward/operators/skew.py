@@ -7,7 +7,7 @@ their rows are cut. What is collected is bounded by the number of shuffle tasks,
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,10 @@ class HotKeys:
     sizes: dict[int, float]
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """Samples the key columns. None if no key is hot."""
+    def of(cls, table: Sizing, keys: Sequence[str]) -> HotKeys:
+        """Samples the key columns, unless it is given an earlier sample of them. It is false if no key is hot."""
+        if isinstance(table, HotKeys):
+            return replace(table, keys=tuple(keys))
         floor, tasks = _limits(table.sparkSession)
         rate = min(1.0, _SAMPLES_PER_HOT_KEY / floor)
         hashes = table.select(*keys).sample(rate, _SEED).select(F.xxhash64(*keys).alias("hash"))
@@ -54,7 +56,10 @@ class HotKeys:
         sizes = {row["hash"]: row["count"] / rate for row in largest}
         threshold = max(floor, sizes.pop(None, 0) / tasks)
         hot = {key_hash: size for key_hash, size in sizes.items() if size > threshold}
-        return cls(table, tuple(keys), hot) if hot else None
+        return cls(table, tuple(keys), hot)
+
+    def __bool__(self) -> bool:
+        return bool(self.sizes)
 
     @property
     def is_hot(self) -> Column:
@@ -82,8 +87,12 @@ class HotKeys:
         return F.from_json(F.lit(text), f"array<{places.schema['place'].dataType.simpleString()}>"), count
 
 
+# Rows to sample for hot keys, or the outcome of having done so.
+Sizing = DataFrame | HotKeys
+
+
 def distribute(
-    rows: DataFrame, keys: Sequence[str], salt: Sequence[str], sized_by: DataFrame, partitions: int | None = None
+    rows: DataFrame, keys: Sequence[str], salt: Sequence[str], sized_by: Sizing, partitions: int | None = None
 ) -> DataFrame:
     """Hash-partitions `rows` by key, and spreads the keys that are hot in `sized_by` by their `salt` columns.
 

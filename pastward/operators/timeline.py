@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pastward.functions.arithmetic import as_column
-from pastward.operators.skew import HotKeys
+from pastward.operators.skew import HotKeys, Sizing
 
 _SLICE = "_slice"
 
@@ -75,6 +75,16 @@ def latest(value: Column | str) -> Scan:
     )
 
 
+def earliest(value: Column | str) -> Scan:
+    """The first non-null value in any of the key's rows."""
+    value = as_column(value)
+    return Scan(
+        summary=lambda position: F.min_by(value, F.when(value.isNotNull(), position)),
+        carry=lambda summary, slices: F.first(summary, ignorenulls=True).over(_whole(slices)),
+        result=lambda carry, window: F.coalesce(carry, F.first(value, ignorenulls=True).over(_whole(window))),
+    )
+
+
 def _extreme(value: Column | str, aggregate: Callable, combine: Callable, others: Callable, frame: Callable) -> Scan:
     return Scan(
         summary=lambda _: aggregate(value),
@@ -141,7 +151,7 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: Sizing | None = None
     ) -> Timeline:
         """Samples the rows and slices their hot keys.
 
@@ -149,7 +159,7 @@ class Timeline:
         columns and a similar distribution, such as the rows before a filter or a deduplication.
         """
         hot = HotKeys.of(rows if sized_by is None else sized_by, keys)
-        if hot is None:
+        if not hot:
             return cls(rows, tuple(keys), tuple(order), None)
         return cls(rows.withColumn(_SLICE, hot.slice_number(order)), tuple(keys), tuple(order), hot.is_hot)
 
@@ -185,7 +195,7 @@ class Timeline:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None, /, **scans: Scan
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: Sizing | None = None, /, **scans: Scan
 ) -> DataFrame:
     """`rows` with one more column for each scan over the keys' timelines."""
     return Timeline.of(rows, keys, order, sized_by).scan(**scans).rows

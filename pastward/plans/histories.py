@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pastward.jobs import loading
+from pastward.jobs import loading, reporting
 from pastward.operators import dumps, envelopes, variants
 from pastward.operators.bitemporal import bitemporal_history
 from pastward.operators.history import build_history
@@ -43,6 +46,26 @@ def warehouse_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return loading.upsert_warehouse(spark, events=changes, spec=ASSETS, warehouse=warehouse.path)
 
 
+def warehouse_reset_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates a warehouse table anew and fills it from the stored history, quarantining what does not fit."""
+    paths = work_paths(spark, "reset", "warehouse", "quarantine")
+    return loading.reset_warehouse(spark, rows=load(spark, folder, "asset_history"), spec=ASSETS, **paths)
+
+
+def warehouse_lookup_job(
+    spark: SparkSession,
+    folder: str,
+    requests: Sequence[reporting.Request] = (
+        reporting.Request({"owner_id": 123}, datetime(2025, 1, 1)),
+        reporting.Request({"owner_id": 17}, datetime(2025, 5, 1)),
+    ),
+) -> DataFrame:
+    """Loads the change log into a warehouse that holds the stored history, and answers requests from it alone."""
+    warehouse = copy_history(spark, folder, work_folder(spark, "warehouse")).path
+    loading.upsert_warehouse(spark, events=load(spark, folder, "asset_changes"), spec=ASSETS, warehouse=warehouse)
+    return reporting.answer_requests(spark, history=warehouse, spec=ASSETS, requests=requests)
+
+
 def backlog_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
     """Brings a copy of the stored history up to date from the events, messages and envelopes that have piled up."""
     layouts = {"asset_changes": "events", "topic_messages": "messages", "cdc_envelopes": "envelopes"}

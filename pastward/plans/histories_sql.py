@@ -26,6 +26,14 @@ SELECT sent.*, CASE WHEN stored.source_id IS NULL THEN 'insert' ELSE 'update' EN
 FROM (SELECT * FROM ({HISTORY_MERGE_JOB}) EXCEPT SELECT * FROM asset_history) sent
 LEFT JOIN asset_history stored USING (source_id, owner_id, effective_start_ts)"""
 
+WAREHOUSE_RESET_JOB = "SELECT * FROM asset_history WHERE length(asset_info) <= 255 AND length(op_type) <= 1"
+
+WAREHOUSE_LOOKUP_JOB = f"""
+SELECT owner_id, as_of, source_id, effective_start_ts, asset_info, effective_end_ts
+FROM ({HISTORY_MERGE_JOB})
+JOIN (VALUES (123, TIMESTAMP '2025-01-01'), (17, TIMESTAMP '2025-05-01')) requests(owner_id, as_of) USING (owner_id)
+WHERE effective_start_ts <= as_of AND (effective_end_ts IS NULL OR effective_end_ts > as_of)"""
+
 _BACKLOG = f"""
 SELECT * FROM (
   SELECT 1 AS feed, {EVENT_COLUMNS} FROM asset_changes

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pastward.operators.wire import decode
-from pastward.plans.datasets import ASSETS, archive, copy_history, load
+from pastward.plans.datasets import ASSETS, SNAPSHOT_TIME, archive, copy_history, load
 from pastward.session import no_rows, work_folder, work_paths
 from pastward.sources.feeds import FolderFeed
 from pastward.sources.tables import Table, history_table
@@ -22,7 +22,7 @@ from pastward.spec import CURRENT, END, OP_TYPE, START, Field, TableSpec
 from pastward.streaming import facts, views
 from pastward.streaming.consumer import ConsumerHalted, start_consumer, start_multi_table_consumer
 from pastward.streaming.deduplication import start_deduplication
-from pastward.streaming.end_to_end import start_capture_to_history
+from pastward.streaming.end_to_end import start_capture_to_history, start_snapshot_to_history
 from pastward.streaming.health import start_monitored_consumer
 from pastward.streaming.producer import start_producer
 from pastward.streaming.reordering import start_reordering_consumer
@@ -116,6 +116,15 @@ def capture_to_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_history(spark, paths)
 
 
+def snapshot_to_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the source table's snapshot and then its changes through the change topic into a history table."""
+    changes, topic = archive(spark, folder, "asset_changes"), FolderFeed(work_folder(spark, "topic"))
+    paths = _paths(spark, "takeover", "history", "quarantine")
+    source = {"table": load(spark, folder, "item_assets"), "taken_at": SNAPSHOT_TIME, "changes": changes.feed}
+    replay(lambda: start_snapshot_to_history(spark, topic=topic, spec=ASSETS, **source, **paths)[1], changes)
+    return _stored_history(spark, paths)
+
+
 def history_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Streams envelopes into a history table that gains `grade` and `tradable` when the source table does."""
     envelopes, paths = archive(spark, folder, "cdc_envelopes"), _paths(spark, "evolution", "history", "quarantine")
@@ -147,7 +156,8 @@ def _in_common_columns(history: DataFrame, spec: TableSpec) -> DataFrame:
 def stream_multi_table_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps a history table for each table in the shared capture feed, and shows them all."""
     envelopes, paths = archive(spark, folder, "cdc_envelopes"), _paths(spark, "multi-table", "folder")
-    replay(partial(start_multi_table_consumer, spark, source=envelopes.feed, specs=CAPTURED_TABLES, **paths), envelopes)
+    tables = {"specs": CAPTURED_TABLES, "default": "asset"}
+    replay(partial(start_multi_table_consumer, spark, source=envelopes.feed, **tables, **paths), envelopes)
     histories = (
         _in_common_columns(history_table(spark, f"{paths['folder']}/history/{name}", spec).read(), spec)
         for name, spec in CAPTURED_TABLES.items()

@@ -16,6 +16,7 @@ from pastward.plans.common_sql import (
     merge,
     newest_version,
 )
+from pastward.plans.histories_sql import HISTORY_BOOTSTRAP
 
 _USABLE_MESSAGES = f"SELECT * FROM ({MESSAGE_EVENTS}) WHERE {USABLE}"
 _USABLE_ENVELOPES = f"SELECT * FROM ({ENVELOPE_EVENTS}) WHERE {USABLE}"
@@ -82,3 +83,5 @@ SELECT probe_id, owner_id, count(*) AS changes, max(seq) AS last_seq
 FROM ({PROBES}) JOIN asset_changes USING (owner_id)
 WHERE op IN ('c', 'u', 'd') AND {CAPTURE_TIME} BETWEEN probe_ts - INTERVAL 10 MINUTE AND probe_ts
 GROUP BY ALL"""
+
+SNAPSHOT_TO_HISTORY_JOB = HISTORY_BOOTSTRAP

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pastward.jobs import loading, maintenance
 from pastward.operators import audits, rewrites
-from pastward.plans.datasets import ASSETS, FORMER_NAMES, copy_history, load
+from pastward.plans.datasets import ASSETS, FORMER_NAMES, SNAPSHOT_TIME, copy_history, load
 from pastward.session import work_folder, work_paths
 from pastward.streaming.runner import instalments
 
@@ -60,15 +60,21 @@ def history_rollback(spark: SparkSession, folder: str, moment: datetime = dateti
 
 
 def history_retention_purge(spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 7, 1)) -> DataFrame:
-    """Writes the history without any trace of the owners who have held nothing since `cutoff`."""
-    rows, target = _history(spark, folder), work_folder(spark, "purged")
-    return maintenance.purge_history(spark, rows=rows, spec=ASSETS, cutoff=cutoff, history=target).read()
+    """Writes the history without the owners who have held nothing since `cutoff`, and lists superseded paths."""
+    paths = work_paths(spark, "purged", "history", "report")
+    return maintenance.purge_history(spark, rows=_history(spark, folder), spec=ASSETS, cutoff=cutoff, **paths).read()
+
+
+def history_resync_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings a copy of the stored history back in line with the source table, and shows what became of each row."""
+    table, source = copy_history(spark, folder, work_folder(spark, "resynced")), load(spark, folder, "item_assets")
+    return maintenance.resync_history(spark, history=table.path, source=source, taken_at=SNAPSHOT_TIME, spec=ASSETS)
 
 
 def history_schema_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the history into the warehouse's other layout, with its column names and whole-second times."""
-    rows, target = _history(spark, folder), work_folder(spark, "migrated")
-    return maintenance.migrate_history(spark, rows=rows, spec=ASSETS, renames=FORMER_NAMES, target=target).read()
+    rows, paths = _history(spark, folder), work_paths(spark, "migrated", "target", "violations")
+    return maintenance.migrate_history(spark, rows=rows, spec=ASSETS, renames=FORMER_NAMES, **paths).read()
 
 
 def history_to_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +83,8 @@ def history_to_events(spark: SparkSession, folder: str) -> DataFrame:
     return events.select("owner_id", "event_no", "op", "id", "asset_info", "ts_ms")
 
 
-def history_table_compaction(spark: SparkSession, folder: str, commits: int = 3) -> DataFrame:
-    """Merges the change log in several commits, and compacts the table while the last one is being made.
+def history_table_compaction(spark: SparkSession, folder: str, commits: int = 10) -> DataFrame:
+    """Merges the change log in many commits, and compacts the table while the last one is being made.
 
     The result is the history after the whole log, as a reader sees it once both are done.
     """

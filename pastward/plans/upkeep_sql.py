@@ -98,3 +98,24 @@ SELECT owner_id,
 FROM (SELECT *, epoch_us(date_trunc('millisecond', moment)) // 1000 AS ts_ms FROM events)"""
 
 HISTORY_TABLE_COMPACTION = merge(USABLE_CHANGES)
+
+HISTORY_RESYNC_JOB = """
+WITH staying AS (
+  SELECT h.* FROM asset_history h
+  JOIN item_assets a ON a.id = h.source_id AND a.owner_id = h.owner_id AND a.asset_info = h.asset_info
+  WHERE is_current
+  QUALIFY row_number() OVER (PARTITION BY h.owner_id ORDER BY effective_start_ts DESC, source_id DESC) = 1),
+opened AS (
+  SELECT max(id) AS source_id, owner_id, TIMESTAMP '2025-03-01' AS effective_start_ts,
+    arg_max(asset_info, id) AS asset_info, NULL::TIMESTAMP AS effective_end_ts, true AS is_current, 'r' AS op_type,
+    'opened' AS action
+  FROM item_assets ANTI JOIN staying USING (owner_id) GROUP BY owner_id),
+stored AS (
+  SELECT h.*, h.is_current AND staying.owner_id IS NULL AS closes
+  FROM asset_history h LEFT JOIN staying USING (source_id, owner_id, effective_start_ts)
+  ANTI JOIN opened USING (source_id, owner_id, effective_start_ts))
+SELECT * FROM opened
+UNION ALL
+SELECT source_id, owner_id, effective_start_ts, asset_info, if(closes, TIMESTAMP '2025-03-01', effective_end_ts),
+  is_current AND NOT closes, op_type, if(closes, 'closed', 'unchanged')
+FROM stored"""

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pastward.session import cached
-from pastward.sources.feeds import Feed, with_partition
-from pastward.sources.progress import Progress
+from pastward.sources.feeds import Feed, KafkaFeed, with_partition
+from pastward.sources.progress import Progress, joined
 from pastward.sources.tables import Table
 
 Selection = Callable[[DataFrame], DataFrame]
 
 
+class OutOfOrder(Exception):
+    """Records have come that lie behind what was applied, and that are not known to have been applied themselves."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """The new records of a feed.
@@ -69,25 +74,62 @@ class Batch:
             topic.publish(select(self.records.where(held.unseen(self.feed))), key, self.progress)
 
 
+def _receipt() -> Column:
+    seq = F.col("seq").cast("bigint")
+    return F.array(F.min(seq), F.max(seq), F.count("*"), F.bit_xor(F.xxhash64(seq)))
+
+
+def _check_reread(skipped: DataFrame, feed: str, after: Progress) -> None:
+    """Fails unless the records are whole stretches that were applied, or lie in a stretch that has no holes."""
+    if not (receipts := after.receipts.get(feed)):
+        return
+    own = F.try_element_at(
+        F.from_json(F.lit(json.dumps(receipts)), "map<string,array<array<bigint>>>"), F.col("partition").cast("string")
+    )
+    stretch = F.get(F.filter(own, lambda receipt: F.col("seq").between(receipt[0], receipt[1])), 0)
+    # One row for each partition and receipt.
+    for partition, applied, found in skipped.where(own.isNotNull()).groupBy(
+        "partition", stretch
+    ).agg(_receipt()).collect():
+        if not applied or (found != applied and applied[2] <= applied[1] - applied[0]):
+            raise OutOfOrder(
+                f"{found[2]} records of {feed}, partition {partition}, from seq {found[0]} to {found[1]}, lie behind "
+                "what has been applied and match no applied batch. If they are new, give them a higher seq. If they "
+                "are old, leave them out or send their whole batch."
+            )
+
+
+def _unseen(records: DataFrame, feed: Feed | str, after: Progress) -> tuple[DataFrame, str]:
+    name, records = feed if isinstance(feed, str) else feed.name, with_partition(records)
+    # A broker assigns the offsets itself, so it cannot deliver a new record behind an old one.
+    if not isinstance(feed, KafkaFeed):
+        _check_reread(records.where(~after.unseen(name)), name, after)
+    return records.where(after.unseen(name)), name
+
+
 def _measure(records: DataFrame, feed: str, after: Progress) -> Batch:
     outcome = F.col("outcome") if "outcome" in records.columns else F.lit("read")
+    receipts, counts = {}, Counter()
     # One row for each partition of the feed and outcome.
-    groups = records.groupBy("partition", outcome).agg(F.max("seq"), F.count("*")).collect()
-    offsets, counts = {}, Counter()
-    for partition, name, highest, count in groups:
-        offsets[str(partition)] = max(highest, offsets.get(str(partition), highest))
-        counts[name] += count
-    totals = counts + Counter(after.counts.get(feed, {}))
-    return Batch(records, feed, after.merged(Progress({feed: offsets}, {feed: dict(totals)})), counts)
+    for partition, name, receipt in records.groupBy(
+        F.col("partition").cast("string"), outcome
+    ).agg(_receipt()).collect():
+        receipts[partition] = joined(receipts[partition], receipt) if partition in receipts else receipt
+        counts[name] += receipt[2]
+    return Batch(records, feed, after.extended(feed, receipts, counts), counts)
 
 
-def measure_batch(records: DataFrame, feed: str, after: Progress) -> Batch:
-    """The records beyond `after`, which is the progress of the destination that is written last."""
-    return _measure(with_partition(records).where(after.unseen(feed)), feed, after)
+def measure_batch(records: DataFrame, feed: Feed | str, after: Progress) -> Batch:
+    """The records beyond `after`, which is the progress of the destination that is written last.
+
+    The others must be a reread. A new record among them raises `OutOfOrder` rather than vanish.
+    """
+    return _measure(*_unseen(records, feed, after), after)
 
 
 @contextmanager
-def open_batch(records: DataFrame, feed: str, after: Progress) -> Iterator[Batch]:
+def open_batch(records: DataFrame, feed: Feed | str, after: Progress) -> Iterator[Batch]:
     """As `measure_batch`, for records that are too costly to compute once for each destination."""
-    with cached(with_partition(records).where(after.unseen(feed))) as new:
-        yield _measure(new, feed, after)
+    unseen, name = _unseen(records, feed, after)
+    with cached(unseen) as new:
+        yield _measure(new, name, after)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable
 
@@ -27,12 +28,19 @@ def history_ddl(name: str, spec: TableSpec, buckets: int, location: str) -> str:
 
 
 def publish_history(
-    spark: SparkSession, *, history: DataFrame, name: str, spec: TableSpec, buckets: int, location: str
+    spark: SparkSession,
+    *,
+    history: DataFrame,
+    name: str,
+    spec: TableSpec,
+    buckets: int,
+    location: str,
+    rows_per_task: int = 5_000_000,
 ) -> None:
     """Drops and recreates the catalog table `name` from a history, in a new folder under `location`.
 
     Rows are loaded under another name first, so a failed load leaves the former table in place. The former
-    table's files stay where they are.
+    table's files stay where they are. Each bucket gets as many writers as `rows_per_task` calls for.
     """
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, so dropping it would remove its data")
@@ -40,8 +48,10 @@ def publish_history(
     loading = f"{name}_{load_id}"
     spark.sql(history_ddl(loading, spec, buckets, f"{location}/{load_id}"))
     try:
-        # One task and file per bucket, except that every task writes a share of the hot keys.
-        rows = distribute(enforce(history, spec), spec.history_key, spec.primary_key, history, buckets)
+        # Buckets and tasks come from the same hash, so with a multiple of the buckets each task writes to just one,
+        # apart from its share of the hot keys.
+        tasks = buckets * max(1, math.ceil(history.count() / (buckets * rows_per_task)))
+        rows = distribute(enforce(history, spec), spec.history_key, spec.primary_key, history, tasks)
         rows.write.insertInto(loading)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from pastward.spec import END, OP_TYPE, TableSpec
+
+_SQL_TYPES = {"string": "VARCHAR(4000)", "timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
+
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table that exists in a database.
+    """A table in a database.
 
     Attributes:
         options: Options for Spark's JDBC source, with `user` and `password`.
@@ -19,6 +25,8 @@ class JdbcTable:
         connections: The most tasks that read or write at once.
         insert_replaces: Whether an insert replaces the row with the same primary key, as in primary-key warehouses.
         create_staging: The statement that creates an empty `{staging}` table with the columns of `{table}`.
+        type_names: The database's names for Spark's types, where they are not the standard ones.
+        distribution: A clause that ends the table's definition, in which `{key}` is the business key.
     """
 
     url: str
@@ -28,6 +36,8 @@ class JdbcTable:
     connections: int = 8
     insert_replaces: bool = False
     create_staging: str = "CREATE TABLE {staging} AS SELECT * FROM {table} WHERE 1 = 0"
+    type_names: Mapping[str, str] = field(default_factory=dict)
+    distribution: str = ""
 
     def _options(self, **more: object) -> dict[str, object]:
         return {"url": self.url, "preferTimestampNTZ": "true", **self.options, **more}
@@ -46,23 +56,70 @@ class JdbcTable:
             }
         return spark.read.load(format="jdbc", **self._options(dbtable=self.table, **ranges))
 
+    @contextmanager
+    def rows_of(self, keys: DataFrame) -> Iterator[DataFrame]:
+        """Only the rows with the given keys, readable within the block. The keys are staged in the database."""
+        spark, staging = keys.sparkSession, self._staging_name()
+        columns = ", ".join(f"{name} {self._sql_type(data_type)}" for name, data_type in keys.dtypes)
+        with self._staged(keys.dropna().distinct(), staging, f"CREATE TABLE {staging} ({columns})"):
+            same_key = " AND ".join(f"{staging}.{name} = {self.table}.{name}" for name in keys.columns)
+            wanted = f"(SELECT * FROM {self.table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})) wanted"
+            yield replace(self, table=wanted).read(spark)
+
+    def history_ddl(self, spec: TableSpec) -> str:
+        """The statement that creates the spec's history table, with its primary key and constraints."""
+        limits = {spec.stored_name(f.name): f.max_length for f in spec.fields} | {OP_TYPE: 1}
+        nullable = {END, *(f.name for f in spec.fields if f.name in spec.attributes and not f.not_null)}
+        columns = (
+            f"{name} {f'VARCHAR({limits[name]})' if limits.get(name) else self._sql_type(data_type)}"
+            + ("" if name in nullable else " NOT NULL")
+            for name, data_type in spec.history_types.items()
+        )
+        definition = f"{', '.join(columns)}, PRIMARY KEY ({', '.join(spec.primary_key)})"
+        distribution = self.distribution.format(key=", ".join(spec.history_key))
+        return f"CREATE TABLE {self.table} ({definition}) {distribution}".strip()
+
+    def recreate_history(self, spark: SparkSession, spec: TableSpec) -> None:
+        """Drops the table if it exists, and creates it empty."""
+        self.execute(spark, *([f"DROP TABLE {self.table}"] if self._exists(spark) else []), self.history_ddl(spec))
+
+    def _exists(self, spark: SparkSession) -> bool:
+        """Not every database has DROP IF EXISTS. Should the probe fail for another reason, so will what follows."""
+        try:
+            self.execute(spark, f"DELETE FROM {self.table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _sql_type(self, data_type: str) -> str:
+        return {**_SQL_TYPES, **self.type_names}.get(data_type, data_type.upper())
+
+    def _staging_name(self) -> str:
+        return f"{self.table}_stage_{uuid.uuid4().hex[:12]}"
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, staging: str, create: str) -> Iterator[None]:
+        self.execute(rows.sparkSession, create)
+        try:
+            rows.write.save(
+                format="jdbc", mode="append", **self._options(dbtable=staging, numPartitions=self.connections)
+            )
+            yield
+        finally:
+            self.execute(rows.sparkSession, f"DROP TABLE {staging}")
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Upserts whole rows by primary key: all of them, or none if anything fails.
 
         Tasks load a staging table in parallel, and one transaction in the database moves it to the target. A
         task that is retried may stage its rows twice, which the move allows for.
         """
-        spark, staging = rows.sparkSession, f"{self.table}_stage_{uuid.uuid4().hex[:12]}"
+        spark, staging = rows.sparkSession, self._staging_name()
         stored = spark.read.load(format="jdbc", **self._options(dbtable=self.table)).columns
         if {name.lower() for name in stored} != {name.lower() for name in rows.columns}:
             raise ValueError(f"{self.table} has the columns {stored}, not {rows.columns}")
-        self.execute(spark, self.create_staging.format(staging=staging, table=self.table))
-        try:
-            options = self._options(dbtable=staging, numPartitions=self.connections)
-            rows.write.save(format="jdbc", mode="append", **options)
+        with self._staged(rows, staging, self.create_staging.format(staging=staging, table=self.table)):
             self.execute(spark, *self._move_statements(staging, key))
-        finally:
-            self.execute(spark, f"DROP TABLE {staging}")
 
     def _move_statements(self, staging: str, key: Sequence[str]) -> list[str]:
         insert = f"INSERT INTO {self.table} SELECT DISTINCT * FROM {staging}"

@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pastward.functions.comparison import all_of
 from pastward.functions.time import from_micros, utc_now
 from pastward.sources.folders import Folder
 from pastward.sources.progress import Progress
@@ -22,6 +23,7 @@ MESSAGE_SCHEMA = "seq bigint, value string, appended_at timestamp_ntz"
 
 _BATCH_PREFIX = "batch-"
 _PROGRESS_FILE = "_progress.json"
+_EARLIEST = -2
 
 
 def with_partition(records: DataFrame) -> DataFrame:
@@ -108,12 +110,14 @@ class KafkaFeed:
     def __post_init__(self) -> None:
         object.__setattr__(self, "name", self.name or self.topic)
 
-    def reader_options(self, after: Progress = Progress()) -> dict[str, str]:
+    def reader_options(self, after: Progress = Progress(), partitions: Sequence[int] = ()) -> dict[str, str]:
+        """Those of the topic's `partitions` that `after` does not know are read from their beginning."""
         offsets = after.offsets.get(self.name)
         if offsets:
+            starts = dict.fromkeys(map(str, partitions), _EARLIEST) | {part: seq + 1 for part, seq in offsets.items()}
             position = {
-                "assign": json.dumps({self.topic: sorted(map(int, offsets))}),
-                "startingOffsets": json.dumps({self.topic: {part: seq + 1 for part, seq in offsets.items()}}),
+                "assign": json.dumps({self.topic: sorted(map(int, starts))}),
+                "startingOffsets": json.dumps({self.topic: starts}),
             }
         else:
             position = {"subscribe": self.topic, "startingOffsets": "earliest"}
@@ -126,8 +130,21 @@ class KafkaFeed:
         return from_kafka(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
     def read(self, spark: SparkSession, after: Progress = Progress()) -> DataFrame:
-        """The records there are now. With `after`, only those beyond it, in the partitions that it knows."""
-        return from_kafka(spark.read.format("kafka").options(**self.reader_options(after)).load())
+        """The records there are now, beyond those of `after`."""
+        partitions = self._partitions(spark) if after.offsets.get(self.name) else ()
+        return from_kafka(spark.read.format("kafka").options(**self.reader_options(after, partitions)).load())
+
+    def _partitions(self, spark: SparkSession) -> range:
+        """Asks the cluster, through the client that comes with the connector."""
+        settings = spark._jvm.java.util.Properties()
+        for name, value in self.reader_options().items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        client = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            return range(client.describeTopics([self.topic]).allTopicNames().get()[self.topic].partitions().size())
+        finally:
+            client.close()
 
     def progress(self, spark: SparkSession) -> Progress:
         """Kafka keeps no record of a publisher's progress, so a retried batch is delivered again."""
@@ -156,7 +173,14 @@ def to_kafka(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     """Messages as UTF-8 rows for the Kafka sink.
 
     Kafka orders only what one producer sends to one partition, so a key's messages leave from one task, by `seq`.
+    Messages without a key get none. They keep the number of their source partition, and with it their order, so
+    the topic needs as many partitions as the source.
     """
-    keyed = messages.select(F.concat_ws("|", *key).alias("key"), "seq", "value")
-    ordered = keyed.repartition("key").sortWithinPartitions("seq")
-    return ordered.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+    is_keyless = all_of(F.col(name).isNull() for name in key)
+    keyed = with_partition(messages).select(
+        F.when(
+            ~is_keyless, F.concat_ws("|", *key)
+        ).alias("key"), F.when(is_keyless, F.col("partition")).alias("partition"), "seq", "value"
+    )
+    ordered = keyed.repartition("key", "partition").sortWithinPartitions("seq")
+    return ordered.select(F.col("key").cast("binary"), "partition", F.col("value").cast("binary"))

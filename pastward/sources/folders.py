@@ -26,15 +26,18 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without hidden ones; none if it does not exist."""
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
+    def names(self, hidden: tuple[str, ...] = ("_", ".")) -> list[str]:
+        """The sorted names in the folder, without those with a `hidden` prefix; none if it does not exist."""
         if not self._files.exists(self._root):
             return []
         # Fetched as one text, "{path,path}": a call per path would slow a stream down with every commit it makes.
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._root))
         listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         names = listing[1:-1].replace(f"{self._root.toString()}/", "").split(",")
-        return sorted(name for name in names if name and not name.startswith(("_", ".")))
+        return sorted(name for name in names if name and not name.startswith(hidden))
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._path(name))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Counters = dict[str, dict[str, int]]
+# The lowest and highest `seq` of a stretch of applied records, their number, and a checksum of their `seq`.
+Receipt = list[int]
+
+_MOST_RECEIPTS = 16
 
 
 def _highest(left: Counters, right: Counters) -> Counters:
@@ -18,26 +24,50 @@ def _highest(left: Counters, right: Counters) -> Counters:
     return merged
 
 
+def joined(one: Receipt, other: Receipt) -> Receipt:
+    """The receipt for the records of both."""
+    return [min(one[0], other[0]), max(one[1], other[1]), one[2] + other[2], one[3] ^ other[3]]
+
+
 @dataclass(frozen=True)
 class Progress:
     """Committed together with the rows that it describes, so that the two cannot disagree.
 
-    A feed delivers each of its partitions in `seq` order. Whatever lies at or below an offset has therefore been
-    applied, and skipping it makes retries, restarts and whole rereads harmless.
+    A feed should deliver each of its partitions in `seq` order. Skipping what lies at or below an offset then makes
+    retries, restarts and whole rereads harmless. The receipts prove that what is skipped was indeed applied.
 
     Attributes:
         offsets: For each feed and partition, the highest `seq` applied.
         counts: For each feed and outcome, the number of records so far.
         clock: The latest time seen in the records, in epoch microseconds, for jobs that expire state.
+        receipts: For each feed and partition, one for each of the last batches and one for all before them.
     """
 
     offsets: Counters = field(default_factory=dict)
     counts: Counters = field(default_factory=dict)
     clock: int | None = None
+    receipts: dict[str, dict[str, list[Receipt]]] = field(default_factory=dict)
 
     def merged(self, other: Progress) -> Progress:
         clock = max((clock for clock in (self.clock, other.clock) if clock is not None), default=None)
-        return Progress(_highest(self.offsets, other.offsets), _highest(self.counts, other.counts), clock)
+        receipts = {feed: dict(by_partition) for feed, by_partition in self.receipts.items()}
+        for feed, by_partition in other.receipts.items():
+            for partition, theirs in by_partition.items():
+                ours = receipts.setdefault(feed, {}).get(partition, theirs)
+                receipts[feed][partition] = max(theirs, ours, key=lambda stretches: stretches[-1][1])
+        return Progress(_highest(self.offsets, other.offsets), _highest(self.counts, other.counts), clock, receipts)
+
+    def extended(self, feed: str, new: Mapping[str, Receipt], counts: Counter[str]) -> Progress:
+        """The progress after further records of a feed, given their receipt for each partition."""
+        receipts = {}
+        for partition, receipt in new.items():
+            stretches = [*self.receipts.get(feed, {}).get(partition, []), receipt]
+            receipts[partition] = stretches if len(stretches) <= _MOST_RECEIPTS else [
+                joined(*stretches[:2]), *stretches[2:]
+            ]
+        offsets = {partition: receipt[1] for partition, receipt in new.items()}
+        totals = dict(counts + Counter(self.counts.get(feed, {})))
+        return self.merged(Progress({feed: offsets}, {feed: totals}, receipts={feed: receipts}))
 
     def covers(self, other: Progress) -> bool:
         return _highest(self.offsets, other.offsets) == self.offsets

@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastward.operators.grouping import Narrowing
-from pastward.operators.skew import distribute
+from pastward.operators.skew import Sizing, distribute
 from pastward.session import no_rows
 from pastward.sources.folders import Folder
 from pastward.sources.progress import Progress
 from pastward.spec import CURRENT, TableSpec
 
 DELETED = "_deleted"
-
-_COMMITS_PER_MERGE = 8
+# In a history: the row is closed and replaces no current one, so a reader of current rows can pass it over.
+SETTLED = "_settled"
 
 
 class CommitConflict(Exception):
@@ -60,7 +60,11 @@ class _Layer:
 
     @property
     def marker(self) -> str:
-        return f"{self.last:010d}-{self.first:010d}.json"
+        return _marker(self.first, self.last)
+
+
+def _marker(first: int, last: int) -> str:
+    return f"{last:010d}-{first:010d}.json"
 
 
 def _commit_number(marker: str) -> int:
@@ -68,11 +72,11 @@ def _commit_number(marker: str) -> int:
 
 
 def _column_types(rows: DataFrame) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in rows.schema}
+    return {column.name: column.dataType.simpleString() for column in rows.schema if column.name != SETTLED}
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
+    return (rows.where(f"{DELETED} IS NOT TRUE") if DELETED in rows.columns else rows).drop(DELETED, SETTLED)
 
 
 @dataclass(frozen=True)
@@ -95,15 +99,14 @@ class Table:
 
     def version(self) -> int | None:
         """The number of the latest commit; None before the first."""
-        return max(self._markers(), default=None)
+        return latest.last if (latest := self._latest()) else None
 
     def exists(self) -> bool:
         return self.version() is not None
 
     def progress(self) -> Progress:
         """How much of its feeds the table holds."""
-        markers = self._markers()
-        return self._layer(markers[max(markers)]).progress if markers else Progress()
+        return latest.progress if (latest := self._latest()) else Progress()
 
     def read(self, version: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
         """The rows as of the latest commit, or of an earlier `version`. Later commits do not affect the result.
@@ -112,6 +115,15 @@ class Table:
         """
         return _without_deleted(self._combine(self._layers(version), narrow))
 
+    def read_since(self, clock: int) -> DataFrame:
+        """Of a table without a key, the rows of the commits made since its progress's clock reached `clock`."""
+        layers = [self._latest()]
+        while layers[0].first > 0 and layers[0].progress.clock >= clock:
+            layers.insert(0, self._ending_at(layers[0].first - 1))
+        return self._combine(
+            [each for each in layers if each.progress.clock >= clock] or [dataclasses.replace(layers[-1], attempt=None)]
+        )
+
     def create(self, like: DataFrame) -> None:
         """Creates the table, empty and with the columns of `like`, unless it exists."""
         if not self.exists():
@@ -122,7 +134,7 @@ class Table:
         rows: DataFrame,
         progress: Progress = Progress(),
         *,
-        sized_by: DataFrame | None = None,
+        sized_by: Sizing | None = None,
         based_on: int | None = None,
     ) -> None:
         """Creates the table anew from `rows`, forgetting its earlier rows, columns and progress.
@@ -140,31 +152,39 @@ class Table:
 
         `based_on` is the version that the rows were computed from, which must still be the latest.
         """
-        layers = self._layers(based_on)
-        layer = self._next_layer(layers[-1], rows, progress) if layers else self._whole_table(0, rows, progress)
-        self._commit(rows, layer)
-        self._merge_newest([*layers, layer])
+        latest = self._latest()
+        if latest and based_on is not None and latest.last != based_on:
+            raise CommitConflict(f"{self.path} has reached commit {latest.last} meanwhile")
+        self._commit(rows, self._next_layer(latest, rows, progress) if latest else self._whole_table(0, rows, progress))
 
     def compact(self) -> None:
         """Rewrites the table as of its latest commit into one layer. Commits made meanwhile stay on top of it."""
         layers = self._layers()
         if len(layers) > 1:
             stored = self._scan(layers, layers[-1].columns)
-            self._merge(layers, self._distribute(_without_deleted(self._combine(layers)), stored))
+            # It adds no commit, so it cannot conflict with the writer.
+            whole = dataclasses.replace(layers[-1], first=0, attempt=_new_attempt())
+            self._write_files(self._distribute(_without_deleted(self._combine(layers)), stored), whole)
+            self._publish(whole)
 
     def layer_count(self) -> int:
         """How many folders a reader has to combine."""
         return sum(1 for layer in self._layers() if layer.attempt)
 
     def superseded_paths(self) -> list[str]:
-        """The markers and folders that the latest version no longer needs.
+        """The markers and folders from before the last `replace` or `compact`, those of failed attempts included.
 
         A retention policy may remove them once the jobs and queries that are running now have finished.
         """
-        markers = self._commits.names()
-        live = {layer.marker for layer in self._layers()}
-        stale = [self._layer(name) for name in markers if name not in live]
-        paths = [f"commits/{layer.marker}" for layer in stale] + [layer.folder for layer in stale if layer.attempt]
+        base = self._layers()[0]
+        markers = [name for name in self._commits.names() if _commit_number(name) <= base.last and name != base.marker]
+        folders = [
+            f"data/{commit}/{attempt}"
+            for commit in Folder(self.spark, f"{self.path}/data").names(hidden=(".",))
+            if int(commit.partition("=")[2]) <= base.last
+            for attempt in Folder(self.spark, f"{self.path}/data/{commit}").names(hidden=(".",))
+        ]
+        paths = [f"commits/{name}" for name in markers] + [folder for folder in folders if folder != base.folder]
         return [f"{self.path}/{path}" for path in paths]
 
     @cached_property
@@ -181,6 +201,20 @@ class Table:
             self._known_layers[marker] = _Layer(**content | {"progress": Progress(**content["progress"])})
         return self._known_layers[marker]
 
+    def _ending_at(self, number: int) -> _Layer | None:
+        names = (_marker(0, number), _marker(number, number))
+        return next((self._layer(name) for name in names if self._commits.has(name)), None)
+
+    def _latest(self) -> _Layer | None:
+        """The folder is listed only at first. From then on, this asks for the commit after the last known one."""
+        latest = self._known_layers[max(self._known_layers)] if self._known_layers else None
+        if latest is None or not self._commits.has(latest.marker):
+            markers = self._markers()
+            return self._layer(markers[max(markers)]) if markers else None
+        while later := self._ending_at(latest.last + 1):
+            latest = later
+        return latest
+
     def _markers(self) -> dict[int, str]:
         """For each commit number, the marker of the widest layer that ends with it."""
         return {_commit_number(name): name for name in reversed(self._commits.names())}
@@ -199,6 +233,8 @@ class Table:
 
     def _scan(self, layers: Sequence[_Layer], columns: dict[str, str]) -> DataFrame:
         """All rows of the layers in one scan, with the number of their `_commit`."""
+        if SETTLED in layers[-1].partition_by:
+            columns = columns | {SETTLED: "boolean"}
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
         reader = self.spark.read.schema(f"{schema}, _commit bigint, _attempt string")
         folders = [f"{self.path}/{layer.folder}" for layer in layers if layer.attempt]
@@ -228,7 +264,7 @@ class Table:
         kept = scan(filled[:-1]).alias("older").join(scan(filled[1:]).alias("later"), replaced, "left_anti")
         return kept.union(scan(filled[-1:])).drop("_commit")
 
-    def _distribute(self, rows: DataFrame, sized_by: DataFrame) -> DataFrame:
+    def _distribute(self, rows: DataFrame, sized_by: Sizing) -> DataFrame:
         return distribute(rows, self.cluster_by, self.key or rows.columns, sized_by) if self.cluster_by else rows
 
     def _whole_table(self, number: int, rows: DataFrame, progress: Progress) -> _Layer:
@@ -244,6 +280,10 @@ class Table:
         return _Layer(number, number, latest.key, latest.partition_by, columns, latest.progress.merged(progress))
 
     def _write_files(self, rows: DataFrame, layer: _Layer) -> None:
+        if SETTLED not in layer.partition_by:
+            rows = rows.drop(SETTLED)
+        elif SETTLED not in rows.columns:
+            rows = rows.withColumn(SETTLED, F.lit(False))
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*layer.partition_by, *self.cluster_by)
         rows.write.partitionBy(*layer.partition_by).parquet(f"{self.path}/{layer.folder}")
@@ -254,26 +294,20 @@ class Table:
 
     def _commit(self, rows: DataFrame, layer: _Layer) -> None:
         self._write_files(rows, layer)
-        if max(self._markers(), default=-1) >= layer.last:
+        if (latest := self._latest()) and latest.last >= layer.last:
             raise CommitConflict(f"{self.path} has reached commit {layer.last} meanwhile")
         self._publish(layer)
 
-    def _merge(self, layers: Sequence[_Layer], rows: DataFrame) -> _Layer:
-        """Publishes `rows` in place of the layers. It adds no commit, so it cannot conflict with the writer."""
-        merged = dataclasses.replace(layers[-1], first=layers[0].first, attempt=_new_attempt())
-        self._write_files(rows, merged)
-        self._publish(merged)
-        return merged
 
-    def _merge_newest(self, layers: list[_Layer]) -> None:
-        """Merges the newest layers once enough span equally many commits, so that a stream leaves only a few."""
-        while len(layers) > _COMMITS_PER_MERGE:
-            older, newest = layers[:-_COMMITS_PER_MERGE], layers[-_COMMITS_PER_MERGE:]
-            if len({layer.last - layer.first for layer in newest}) > 1:
-                return
-            layers = [*older, self._merge(newest, self._combine(newest).hint("rebalance"))]
+def history_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
+    """A history table, distributed by business key. Its current rows and their closes lie apart from the rest."""
+    return Table(spark, path, spec.primary_key, spec.history_key, (CURRENT, SETTLED))
 
 
-def history_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
-    """A history table, distributed by business key. Its current rows lie apart, as each merge reads only those."""
-    return Table(spark, path, spec.primary_key, spec.history_key, (CURRENT,))
+def read_current(history: Table, version: int | None, narrow: Narrowing) -> DataFrame:
+    """A history's current rows. It opens only the files of current rows and of the rows that replaced any."""
+
+    def unsettled(rows: DataFrame) -> DataFrame:
+        return narrow(rows.where(~F.col(SETTLED)) if SETTLED in rows.columns else rows)
+
+    return history.read(version, unsettled).where(CURRENT)

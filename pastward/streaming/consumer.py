@@ -26,7 +26,7 @@ from pastward.jobs.ingest import (
     merge_into_history,
     quarantine_records,
 )
-from pastward.operators.envelopes import route
+from pastward.operators.envelopes import UNKNOWN, route
 from pastward.sources.batches import Batch, measure_batch, open_batch
 from pastward.sources.databases import JdbcTable
 from pastward.sources.feeds import Feed
@@ -82,6 +82,7 @@ def start_consumer(
     warehouse: JdbcTable | None = None,
     interval: str | None = None,
     observer: BatchObserver | None = None,
+    observed: Callable[[], Progress] | None = None,
 ) -> StreamingQuery:
     """Reads a feed from its earliest record and commits each batch's closed and new versions together.
 
@@ -93,6 +94,7 @@ def start_consumer(
             going on past it. A restart halts there again.
         warehouse: A database table with the history's rows, to which each batch's changes are upserted too.
         observer: Called with each batch that has new records, once applied, and the seconds that it took.
+        observed: How far the observer has come. A batch that it missed through a crash is then shown to it again.
     """
     table, quarantine_table = history_table(spark, history, spec), Table(spark, quarantine)
     create_history(table, spec)
@@ -104,8 +106,8 @@ def start_consumer(
         raise ConsumerHalted("; ".join(map(str, halts)))
 
     def handle(records: DataFrame) -> None:
-        began, after = time.monotonic(), table.progress()
-        with open_batch(records, topic.name, after) as batch:
+        began, after = time.monotonic(), (observed or table.progress)()
+        with open_batch(records, topic, after) as batch:
             if strict and batch.counts[QUARANTINED]:
                 halt(batch, after)
             apply_batch(batch, table, quarantine_table, spec, warehouse)
@@ -116,8 +118,10 @@ def start_consumer(
     return start_batches(classify(topic.stream(spark), spec, layout), handle, checkpoint, interval)
 
 
-def _belongs_to(spec: TableSpec) -> Column:
-    return (F.col("source_db") == spec.database) & (F.col("source_table") == spec.table)
+def _belongs_to(spec: TableSpec, is_default: bool) -> Column:
+    """The default table also gets envelopes that leave their database or table unsaid."""
+    unsaid = [UNKNOWN] if is_default else []
+    return F.col("source_db").isin(spec.database, *unsaid) & F.col("source_table").isin(spec.table, *unsaid)
 
 
 def start_multi_table_consumer(
@@ -127,28 +131,33 @@ def start_multi_table_consumer(
     specs: Mapping[str, TableSpec],
     folder: str,
     checkpoint: str,
+    default: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Maintains `folder/history/NAME` and `folder/quarantine/NAME` for every named spec, from one feed of envelopes.
 
-    Envelopes that name no configured table are kept in `folder/unrouted`. A table that is added later catches up
-    when the stream is started with a new checkpoint; the others skip what they hold.
+    Envelopes that name no source go to the spec named `default`. Without one they are kept in `folder/unrouted`, as
+    are those of other tables. A table that is added later catches up when the stream is started with a new
+    checkpoint; the others skip what they hold.
     """
     if unnamed := [name for name, spec in specs.items() if None in (spec.database, spec.table)]:
         raise ValueError(f"specs in a shared feed need a database and a table: {unnamed}")
+    if default is not None and default not in specs:
+        raise ValueError(f"the default table {default} is not among the specs")
+    routes = {name: _belongs_to(spec, name == default) for name, spec in specs.items()}
     histories = {name: history_table(spark, f"{folder}/history/{name}", spec) for name, spec in specs.items()}
     quarantines = {name: Table(spark, f"{folder}/quarantine/{name}") for name in specs}
-    unrouted, is_routed = Table(spark, f"{folder}/unrouted"), any_of(map(_belongs_to, specs.values()))
+    unrouted, is_routed = Table(spark, f"{folder}/unrouted"), any_of(routes.values())
     for name, spec in specs.items():
         create_history(histories[name], spec)
 
     def apply_table(routed: DataFrame, name: str) -> None:
-        own = routed.where(_belongs_to(specs[name])).select("partition", "seq", "value")
-        with open_batch(classify(own, specs[name], "envelopes"), source.name, histories[name].progress()) as batch:
+        own = routed.where(routes[name]).select("partition", "seq", "value")
+        with open_batch(classify(own, specs[name], "envelopes"), source, histories[name].progress()) as batch:
             apply_batch(batch, histories[name], quarantines[name], specs[name])
 
     def handle(routed: DataFrame) -> None:
-        with open_batch(routed, source.name, Progress()) as batch, ThreadPoolExecutor(_PARALLEL_TABLES) as pool:
+        with open_batch(routed, source, Progress()) as batch, ThreadPoolExecutor(_PARALLEL_TABLES) as pool:
             apply = inheritable_thread_target(routed.sparkSession)(apply_table)
             pending = [pool.submit(apply, batch.records, name) for name in specs]
             batch.write_to(unrouted, lambda rows: rows.where(~is_routed))

@@ -13,7 +13,7 @@ from pastward.functions.time import micros, to_micros
 from pastward.operators.events import drop_recent_repeats
 from pastward.operators.grouping import last_per_key
 from pastward.session import cached
-from pastward.sources.batches import Batch, open_batch
+from pastward.sources.batches import open_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.progress import Progress
 from pastward.sources.tables import Table
@@ -36,42 +36,29 @@ def start_deduplication(
     memory: str,
     checkpoint: str,
     within: timedelta = timedelta(hours=1),
-    slack: timedelta = timedelta(minutes=5),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Republishes each message unless the same text was appended at most `within` before it.
 
-    A dropped copy counts as a sighting too, and null values always pass. The `memory` table holds a digest for
-    each text seen in the last `within` plus `slack` of broker time. Should that time ever jump back by more than
-    `slack`, the batch is checked against the source itself, so the result never depends on where batches are cut.
+    A dropped copy counts as a sighting too, and null values always pass. Each batch commits the digests of its
+    texts to `memory`, with the latest broker time so far. A batch recalls only the commits since that time came
+    `within` its own earliest message, so older digests expire and the source is never read again. That is exact
+    even if times jump back, as long as a retention policy leaves the commits that the longest lag can reach.
     """
     table = Table(spark, memory)
     topic.create(spark)
 
-    def recall(batch: Batch, held: Progress, earliest: int) -> DataFrame:
-        """The earlier sightings that a batch has to be compared with."""
-        if held.clock is None:
-            return _sightings(batch.records).limit(0)
-        if earliest >= held.clock - micros(slack):
-            return table.read()
-        return _sightings(_with_digest(source.read(spark).where(~held.unseen(source.name))))
-
     def handle(messages: DataFrame) -> None:
-        held = table.progress()
-        with open_batch(_with_digest(messages), source.name, held) as batch:
+        with open_batch(_with_digest(messages), source, table.progress()) as batch:
             if not batch.counts:
                 return
-            appended = to_micros("appended_at")
+            appended, sightings = to_micros("appended_at"), _sightings(batch.records)
             earliest, newest = batch.records.agg(F.min(appended), F.max(appended)).first()
-            remembered = recall(batch, held, earliest)
-
+            remembered = table.read_since(earliest - micros(within)) if table.exists() else sightings.limit(0)
             with cached(drop_recent_repeats(batch.records, remembered, within).drop("digest")) as kept:
-                key = "key" if "key" in kept.columns else "partition"
-                replace(batch, records=kept).publish_to(topic, [key], lambda rows: rows)
-
-            progress = batch.progress.merged(Progress(clock=newest))
-            sightings = remembered.unionByName(_sightings(batch.records))
-            last_seen = last_per_key(sightings, ["digest"], ["seq"])
-            table.replace(last_seen.where(appended >= progress.clock - micros(within + slack)), progress)
+                replace(batch, records=kept).publish_to(
+                    topic, ["key"] if "key" in kept.columns else [], lambda rows: rows
+                )
+            table.write(last_per_key(sightings, ["digest"], ["seq"]), batch.progress.merged(Progress(clock=newest)))
 
     return start_batches(source.stream(spark), handle, checkpoint, interval)

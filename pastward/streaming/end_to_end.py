@@ -1,15 +1,17 @@
-"""Runs the producer and the consumer together, from raw envelopes to a history table."""
+"""Runs the producer and the consumer together, from a source's changes to a history table."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pastward.sources.databases import JdbcTable
 from pastward.sources.feeds import Feed
-from pastward.spec import TableSpec
+from pastward.spec import SNAPSHOT_READ, TableSpec
 from pastward.streaming.consumer import start_consumer
-from pastward.streaming.producer import start_producer
+from pastward.streaming.producer import start_producer, start_snapshot_producer
 
 
 def start_capture_to_history(
@@ -44,3 +46,31 @@ def start_capture_to_history(
         interval=interval,
     )
     return producer, consumer
+
+
+def start_snapshot_to_history(
+    spark: SparkSession,
+    *,
+    table: DataFrame,
+    taken_at: datetime,
+    changes: Feed,
+    topic: Feed,
+    spec: TableSpec,
+    history: str,
+    quarantine: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Takes on a source table that has rows already: its snapshot and then its changes go through the topic.
+
+    The consumer reads only the topic, and lets snapshot reads open versions. Checkpoints and `interval` are as in
+    `start_capture_to_history`.
+    """
+    shared = {"topic": topic, "interval": interval}
+    source = {"table": table, "taken_at": taken_at, "changes": changes}
+    producer = start_snapshot_producer(spark, spec=spec, checkpoint=f"{checkpoint}/producer", **source, **shared)
+    if interval is None:
+        producer.awaitTermination()
+    opening = spec.opened_by(*dict.fromkeys((*spec.open_ops, SNAPSHOT_READ)))
+    tables = {"history": history, "quarantine": quarantine}
+    return producer, start_consumer(spark, spec=opening, checkpoint=f"{checkpoint}/consumer", **tables, **shared)

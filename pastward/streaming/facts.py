@@ -9,22 +9,31 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pastward.functions.time import from_millis, millis, to_micros
+from pastward.functions.arithmetic import floor_div
+from pastward.functions.comparison import any_of
+from pastward.functions.time import from_millis, millis, to_micros, to_millis
 from pastward.operators.constraints import usable
 from pastward.operators.events import changes_only
-from pastward.operators.grouping import join_lookup, narrow_to
+from pastward.operators.grouping import Narrowing, join_lookup, last_per_key, narrow_to
 from pastward.operators.lookups import join_last_event, join_newest_as_of, recent_changes, time_block
 from pastward.session import cached
 from pastward.sources.batches import measure_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.tables import Table
-from pastward.spec import TableSpec
+from pastward.spec import CAPTURE_ORDER, END, START, TableSpec
 from pastward.streaming.runner import start_batches
 
+AT_MS = "at_ms"
+
+_DAY_MS = 86_400_000
+_MOST_STRETCHES = 32
+# This many keys with unusually old changes are looked up by name, so that they do not widen the read for all.
+_STRAGGLERS = 10
+
 
 @dataclass(frozen=True)
 class FactColumns:
@@ -37,6 +46,38 @@ class FactColumns:
         """A table with one row per fact."""
         return Table(spark, path, (self.id,))
 
+    def timed_table(self, spark: SparkSession, path: str) -> Table:
+        """The same for rows from `timed`, in files sorted by time."""
+        return Table(spark, path, (self.id,), (AT_MS,))
+
+    def timed(self, facts: DataFrame) -> DataFrame:
+        """Adds the instant in epoch milliseconds. Spark skips Parquet files by integers, but not by zone-less times."""
+        return facts.withColumn(AT_MS, to_millis(self.at))
+
+
+def _instant(ms: int) -> Column:
+    return from_millis(F.lit(ms).cast("bigint"))
+
+
+def _time_range(facts: DataFrame, at: str) -> tuple[int, int]:
+    """Epoch milliseconds that enclose the facts' instants."""
+    first, last = facts.agg(F.min(to_millis(at)), F.max(to_millis(at))).first()
+    return (first or 0) - 1, (last or 0) + 1
+
+
+def _versions_for(facts: DataFrame, span: tuple[int, int], history: DataFrame, spec: TableSpec) -> DataFrame:
+    """The versions of the facts' keys that reach into their `span` of time. The range of keys skips files."""
+    in_time = (F.col(START) <= _instant(span[1])) & (F.col(END).isNull() | (F.col(END) > _instant(span[0])))
+    return history.where(in_time).transform(narrow_to(facts.select(*spec.history_key)))
+
+
+def touched_stretches(times: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges of whole days that cover a column of epoch milliseconds, leaving out the widest gaps."""
+    days = sorted(day for (day,) in times.select(floor_div(times.columns[0], _DAY_MS)).distinct().collect())
+    gaps = sorted((i for i in range(1, len(days)) if days[i] > days[i - 1] + 1), key=lambda i: days[i - 1] - days[i])
+    cuts = [0, *sorted(gaps[: _MOST_STRETCHES - 1]), len(days)]
+    return [(days[first] * _DAY_MS, (days[end - 1] + 1) * _DAY_MS) for first, end in zip(cuts, cuts[1:]) if days]
+
 
 def _unanswered(facts: DataFrame, answers: Table, columns: FactColumns) -> DataFrame:
     distinct = facts.distinct()
@@ -57,7 +98,7 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _keep_changes(events: DataFrame, feed: Feed, log: Table) -> None:
-    measure_batch(events, feed.name, log.progress()).write_to(log, lambda unseen: unseen)
+    measure_batch(events, feed, log.progress()).write_to(log, lambda unseen: unseen)
 
 
 def start_enrichment(
@@ -77,17 +118,33 @@ def start_enrichment(
     def handle(rows: DataFrame) -> None:
         with (
             cached(_unanswered(rows, enriched, columns)) as new,
-            cached(history.transform(narrow_to(new.select(*spec.history_key)))) as versions,
+            cached(_versions_for(new, _time_range(new, columns.at), history, spec)) as versions,
         ):
             enriched.write(join_newest_as_of(new, columns.at, versions, spec))
 
     return start_batches(facts.stream(spark).drop("partition"), handle, checkpoint, interval)
 
 
-def _preceded_by(facts: DataFrame, at: str, events: DataFrame, spec: TableSpec) -> DataFrame:
-    """The facts with one of the events, of their own key, at or before their instant."""
-    earliest = events.groupBy(*spec.key).agg(from_millis(F.min("ts_ms")).alias("_earliest"))
-    return join_lookup(facts, earliest, spec.key).where(F.col(at) >= F.col("_earliest")).drop("_earliest")
+def preceded_by(events: DataFrame, spec: TableSpec) -> Narrowing:
+    """Keeps the timed facts with an event of their own key at or before their instant, and reads few others."""
+    earliest = events.groupBy(*spec.key).agg(F.min("ts_ms").alias("_earliest"))
+    oldest = earliest.orderBy("_earliest").take(_STRAGGLERS + 1)
+    since = [F.col(AT_MS) >= row._earliest for row in oldest]
+    of_key = [F.col(spec.key[0]) == row[0] for row in oldest[:_STRAGGLERS]]
+    reached = any_of([*(time & key for time, key in zip(since, of_key)), *since[_STRAGGLERS:]])
+
+    def narrow(facts: DataFrame) -> DataFrame:
+        joined = join_lookup(facts.where(reached), earliest, spec.key)
+        return joined.where(F.col(AT_MS) >= F.col("_earliest")).drop("_earliest")
+
+    return narrow
+
+
+def _events_for(facts: DataFrame, span: tuple[int, int], log: Table, spec: TableSpec) -> DataFrame:
+    """The changes of the facts' keys within their `span` of time, and each key's last one before it."""
+    events = log.read(narrow=narrow_to(facts.select(*spec.key)))
+    before = last_per_key(events.where(F.col("ts_ms") < span[0]), spec.key, CAPTURE_ORDER)
+    return events.where(F.col("ts_ms").between(*span)).union(before)
 
 
 def start_live_as_of(
@@ -109,27 +166,29 @@ def start_live_as_of(
     what came before the feed. `log` keeps the changes so far.
     """
     fact_names = [columns.id, *spec.key, columns.at]
-    answers, logged = columns.table(spark, target), Table(spark, log, cluster_by=spec.key)
+    answers, logged = columns.timed_table(spark, target), Table(spark, log, cluster_by=spec.key)
 
     def answer(asked: DataFrame) -> None:
-        narrow = narrow_to(asked.select(*spec.key))
+        span = _time_range(asked, columns.at)
         with (
-            cached(logged.read(narrow=narrow)) as events,
-            cached(history.transform(narrow)) as versions,
+            cached(_events_for(asked, span, logged, spec)) as events,
+            cached(_versions_for(asked, span, history, spec)) as versions,
             cached(join_last_event(asked, columns.at, events, spec)) as joined,
         ):
             event = F.col("event")
             held = (event[name].alias(spec.stored_name(name)) for name in spec.non_key)
             by_event = joined.where(event.isNotNull()).select(*fact_names, *held)
             by_history = join_newest_as_of(joined.where(event.isNull()).drop("event"), columns.at, versions, spec)
-            answers.write(by_event.union(by_history.select(*by_event.columns)))
+            answers.write(columns.timed(by_event.union(by_history.select(*by_event.columns))))
 
     def handle(rows: DataFrame) -> None:
         events = usable(_side(rows, "change"), spec)
         _keep_changes(events, changes, logged)
         asked = _unanswered(_side(rows, "fact"), answers, columns)
         if answers.exists():
-            asked = asked.union(_preceded_by(answers.read().select(*fact_names), columns.at, events, spec))
+            # Every commit of an answer has the same fact, so the commits can be filtered before they are combined.
+            stale = answers.read(narrow=preceded_by(events, spec))
+            asked = asked.union(stale.select(*fact_names))
         with cached(asked):
             answer(asked)
 
@@ -153,26 +212,29 @@ def start_recent_change_alerts(
     """Keeps an alert for each fact that comes at most `within` after changes to its key, whichever arrives first.
 
     Time is cut into blocks of that length. Each batch counts again for just the facts in the blocks that its own
-    facts and changes touch, and reads only that stretch of time from the two logs.
+    facts and changes touch, and reads only the days of those blocks from the two logs, which are sorted by time.
     """
     fact_names = [columns.id, *spec.key, columns.at]
-    alerts, known_facts = columns.table(spark, target), columns.table(spark, fact_log)
-    known_changes = Table(spark, change_log)
+    alerts, known_facts = columns.table(spark, target), columns.timed_table(spark, fact_log)
+    known_changes = Table(spark, change_log, cluster_by=("ts_ms",))
     fact_block, event_block = time_block(to_micros(columns.at), within), time_block(F.col("ts_ms") * 1000, within)
 
     def recount(touched: DataFrame) -> None:
-        count, first, last = touched.agg(F.count("*"), F.min("_cell"), F.max("_cell")).first()
-        start, stop = (first or 0) * millis(within), ((last or 0) + 1) * millis(within)
-        near_changes = known_changes.read().where(F.col("ts_ms").between(start - millis(within), stop))
-        is_near = F.col(columns.at).between(from_millis(F.lit(start)), from_millis(F.lit(stop)))
-        near_facts = known_facts.read().where(is_near).withColumn("_cell", fact_block)
-        with cached(near_facts.transform(narrow_to(touched, count)).drop("_cell")) as affected:
+        block = millis(within)
+        stretches = touched_stretches(touched.select((F.col("_cell") * block).alias("ms")))
+        near_changes = known_changes.read().where(
+            any_of(F.col("ts_ms").between(a - block, b + block) for a, b in stretches)
+        )
+        is_near = any_of(F.col(AT_MS).between(a, b + block) for a, b in stretches)
+        # A fact never changes its instant, so that filter may be applied to each commit on its own.
+        near_facts = known_facts.read(narrow=lambda rows: rows.where(is_near)).withColumn("_cell", fact_block)
+        with cached(near_facts.transform(narrow_to(touched)).select(*fact_names)) as affected:
             alerts.write(recent_changes(affected, columns.at, near_changes, spec.key, within))
 
     def handle(rows: DataFrame) -> None:
         arrived = _side(rows, "fact").dropna()
         events = changes_only(_side(rows, "change")).select("partition", "seq", *spec.key, "ts_ms")
-        known_facts.write(arrived.distinct())
+        known_facts.write(columns.timed(arrived.distinct()))
         _keep_changes(events, changes, known_changes)
         reached = events.select(*spec.key, F.explode(F.array(event_block, event_block + 1)).alias("_cell"))
         recount(reached.union(arrived.select(*spec.key, fact_block)))

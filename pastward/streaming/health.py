@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,6 +17,7 @@ from pastward.jobs.ingest import APPLIED, IGNORED, QUARANTINED
 from pastward.session import cached, no_rows
 from pastward.sources.batches import Batch
 from pastward.sources.feeds import Feed, with_partition
+from pastward.sources.progress import Progress
 from pastward.sources.tables import Table
 from pastward.spec import TableSpec
 from pastward.streaming.consumer import start_consumer
@@ -39,24 +41,41 @@ class HealthLimits:
     reject_share: float = 0.01
 
 
-def batch_health(batch: Batch, seconds: float, waiting: DataFrame, limits: HealthLimits) -> DataFrame:
-    """One row about an applied batch of classified messages, given the messages still `waiting`.
+class _Survey:
+    """How many messages have reached a topic, and the newest one's time. Each is looked at only once."""
+
+    def __init__(self, feed: str, read: Callable[[Progress], DataFrame], applied: Progress) -> None:
+        self._feed, self._read, self._seen, self.newest_ms = feed, read, applied, None
+
+    def backlog(self, applied: Progress) -> int:
+        """Takes in the messages that have come since the last call."""
+        arrived = self._read(self._seen).groupBy(F.col("partition").cast("string"))
+        rows = arrived.agg(F.max("seq"), F.count("*"), F.max(to_millis("appended_at"))).collect()
+        total = self._total(self._seen) + sum(count for _, _, count, _ in rows)
+        offsets = {**self._seen.offsets.get(self._feed, {}), **{partition: seq for partition, seq, _, _ in rows}}
+        self._seen = Progress({self._feed: offsets}, {self._feed: {"arrived": total}})
+        self.newest_ms = max((ms for ms in (self.newest_ms, *(row[3] for row in rows)) if ms is not None), default=None)
+        return max(total - self._total(applied), 0)
+
+    def _total(self, progress: Progress) -> int:
+        return sum(progress.counts.get(self._feed, {}).values())
+
+
+def batch_health(batch: Batch, seconds: float, backlog: int, newest_ms: int | None, limits: HealthLimits) -> DataFrame:
+    """One row about an applied batch of classified messages, given those still waiting and the topic's newest time.
 
     `behind_ms` runs from the batch's newest message to the topic's. `max_delay_ms` is the longest that one of the
     batch's events took from its capture to the topic.
     """
-    appended = to_millis("appended_at").alias("appended_ms")
-    taken = batch.records.select("seq", appended, "ts_ms", F.lit(True).alias("taken"))
-    both = taken.unionByName(waiting.select(appended, F.lit(False).alias("taken")), allowMissingColumns=True)
-    messages = batch.size
-    measures = both.agg(
+    appended, messages = to_millis("appended_at"), batch.size
+    measures = batch.records.agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.lit(messages).cast("bigint").alias("messages"),
         *(F.lit(batch.counts[outcome]).cast("bigint").alias(outcome) for outcome in (APPLIED, IGNORED, QUARANTINED)),
-        F.count_if(~F.col("taken")).alias("backlog"),
-        (F.max("appended_ms") - F.max(F.when(F.col("taken"), F.col("appended_ms")))).alias("behind_ms"),
-        F.max(F.try_subtract("appended_ms", "ts_ms")).alias("max_delay_ms"),
+        F.lit(backlog).cast("bigint").alias("backlog"),
+        F.greatest(F.lit(newest_ms if backlog else None) - F.max(appended), F.lit(0)).cast("bigint").alias("behind_ms"),
+        F.max(F.try_subtract(appended, "ts_ms")).alias("max_delay_ms"),
         F.lit(seconds).alias("seconds"),
         F.lit(messages / seconds).alias("messages_per_second"),
     )
@@ -84,17 +103,21 @@ def start_monitored_consumer(
     """Runs the consumer, adds a row to the `health` table for each batch, and logs a warning for each alert.
 
     The backlog is what the topic holds beyond the batch. When an archive is replayed, pass it as `upstream`, so
-    that what has not reached the topic yet counts too.
+    that what has not reached the topic yet counts too. A report that a crash prevented is made on the restart.
     """
     reports = Table(spark, health)
     reports.create(no_rows(spark, _COLUMNS))
 
+    def beyond(seen: Progress) -> DataFrame:
+        return topic.read(spark, seen) if upstream is None else with_partition(upstream).where(seen.unseen(topic.name))
+
+    survey = None
+
     def observe(batch: Batch, seconds: float) -> None:
-        if upstream is None:
-            waiting = topic.read(spark, batch.progress)
-        else:
-            waiting = with_partition(upstream).where(batch.progress.unseen(batch.feed))
-        with cached(batch_health(batch, seconds, waiting, limits)) as report:
+        nonlocal survey
+        survey = survey or _Survey(topic.name, beyond, batch.progress)
+        backlog = survey.backlog(batch.progress)
+        with cached(batch_health(batch, seconds, backlog, survey.newest_ms, limits)) as report:
             reports.write(report, batch.progress)
             measures = report.first()
         if measures.alert:
@@ -109,4 +132,5 @@ def start_monitored_consumer(
         checkpoint=checkpoint,
         interval=interval,
         observer=observe,
+        observed=reports.progress,
     )

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pastward.operators.envelopes import accepted, read_envelopes
+from pastward.operators.events import snapshot_events
+from pastward.operators.timeline import row_number, scan
 from pastward.operators.wire import encode
-from pastward.sources.batches import open_batch
+from pastward.sources.batches import Batch, measure_batch, open_batch
 from pastward.sources.feeds import Feed
+from pastward.sources.folders import Folder
 from pastward.spec import TableSpec
 from pastward.streaming.runner import start_batches
 
 _log = logging.getLogger(__name__)
 
+_SNAPSHOT = "snapshot"
+
 
 def start_producer(
     spark: SparkSession, *, source: Feed, spec: TableSpec, topic: Feed, checkpoint: str, interval: str | None = None
@@ -31,9 +38,48 @@ def start_producer(
         return accepted(envelopes).select("partition", "seq", *spec.key, encode(spec).alias("value"))
 
     def handle(envelopes: DataFrame) -> None:
-        with open_batch(envelopes, source.name, topic.progress(spark)) as batch:
+        with open_batch(envelopes, source, topic.progress(spark)) as batch:
             batch.publish_to(topic, spec.key, messages)
         _log.info("%s: %s", source.name, dict(batch.counts))
 
     envelopes = read_envelopes(source.stream(spark), spec).select("partition", "seq", *spec.content, "outcome")
     return start_batches(envelopes, handle, checkpoint, interval)
+
+
+def start_snapshot_producer(
+    spark: SparkSession,
+    *,
+    table: DataFrame,
+    taken_at: datetime,
+    changes: Feed,
+    spec: TableSpec,
+    topic: Feed,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Publishes a source table's rows as snapshot reads, by id, and then a feed of its change events.
+
+    Messages are numbered consecutively across both. The snapshot is published in one step and only once: a folder
+    topic records it together with the messages, and for Kafka the checkpoint does so right after them.
+    """
+    topic.create(spark)
+
+    def publish(batch: Batch) -> None:
+        published = sum(sum(counts.values()) for counts in topic.progress(spark).counts.values())
+
+        def messages(events: DataFrame) -> DataFrame:
+            rows = events.select(F.lit(0).alias("_topic"), "partition", "seq", *spec.key, encode(spec).alias("value"))
+            numbered = scan(rows, ["_topic"], ["partition", "seq"], _number=row_number())
+            return numbered.select((F.col("_number") + published).alias("seq"), *spec.key, "value")
+
+        batch.publish_to(topic, spec.key, messages)
+
+    state = Folder(spark, checkpoint)
+    if not state.has(f"{_SNAPSHOT}.json") and not (held := topic.progress(spark)).offsets:
+        publish(measure_batch(snapshot_events(table, spec, taken_at), _SNAPSHOT, held))
+        state.write_json(f"{_SNAPSHOT}.json", {"taken_at": taken_at.isoformat()})
+
+    def handle(events: DataFrame) -> None:
+        publish(measure_batch(events, changes, topic.progress(spark)))
+
+    return start_batches(changes.stream(spark), handle, checkpoint, interval)

@@ -65,7 +65,7 @@ def start_reordering_consumer(
     is_late, is_new, is_buffered = F.col("_too_late"), F.col("_new"), F.col("_buffered")
 
     def handle(events: DataFrame) -> None:
-        batch = measure_batch(events, source.name, buffer_table.progress())
+        batch = measure_batch(events, source, buffer_table.progress())
         with cached(_judge(batch, buffer_table, spec, tolerance)) as judged:
             replace(batch, records=judged.where(is_late)).write_to(side_table, lambda late: late.select(*columns))
             versions = fold(judged.where(~is_late), spec, CAPTURE_ORDER, sized_by=batch.records)

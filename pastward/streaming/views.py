@@ -20,9 +20,6 @@ from pastward.sources.tables import DELETED, Table
 from pastward.spec import DELETE, TableSpec
 from pastward.streaming.runner import start_batches
 
-# Tasks count their own events first, so few rows reach the state, whose every partition writes a file per batch.
-_STATE_PARTITIONS = "4"
-
 
 def holdings_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
     return Table(spark, path, spec.history_key, spec.history_key)
@@ -52,7 +49,7 @@ def start_current_state(
         )
 
     def handle(events: DataFrame) -> None:
-        measure_batch(events, source.name, table.progress()).write_to(table, holdings)
+        measure_batch(events, source, table.progress()).write_to(table, holdings)
 
     return start_batches(source.stream(spark), handle, checkpoint, interval)
 
@@ -65,11 +62,15 @@ def start_change_rates(
     checkpoint: str,
     length: timedelta = timedelta(hours=1),
     slide: timedelta = timedelta(minutes=15),
+    state_partitions: int = 4,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keeps the counts of operations in sliding windows. Spark's state has one row per window of the calendar."""
+    """Keeps the counts of operations in sliding windows. Spark's state has one row per window of the calendar.
+
+    Tasks count their own events first, so few rows reach the state, whose every partition writes a file per batch.
+    """
     counts = change_rates(source.stream(spark), length, slide)
-    with overridden(spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+    with overridden(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
         return start_batches(counts, rates_table(spark, target).write, checkpoint, interval, "update")
 
 
@@ -109,7 +110,7 @@ def start_edit_sessions(
     table = sessions_table(spark, target, spec)
 
     def handle(events: DataFrame) -> None:
-        batch = measure_batch(events, source.name, table.progress())
+        batch = measure_batch(events, source, table.progress())
         stored = table.read(narrow=narrow_to(batch.records.select(*spec.key), batch.size)) if table.exists() else None
         batch.write_to(table, lambda new: _session_changes(new, stored, spec, gap))
 

@@ -49,6 +49,8 @@ def either_spark(request, spark, slicing_spark):
 @pytest.fixture(scope="session")
 def data_folder():
     """The folder that holds the asset data set at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -34,10 +35,36 @@ def bag(result, *columns):
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
+@contextmanager
+def setting(spark, name, value):
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result):
+    """Computes `result` and returns how many rows its scans took from files."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            total += node.metrics().apply("numOutputRows").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 def at(ms):
     return None if ms is None else datetime(1970, 1, 1) + timedelta(milliseconds=ms)
 

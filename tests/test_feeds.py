@@ -4,13 +4,14 @@ import json
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from pastward.sources.batches import measure_batch
+from pastward.sources.batches import OutOfOrder, measure_batch
 from pastward.sources.feeds import FolderFeed, KafkaFeed, from_kafka, to_kafka
 from pastward.sources.progress import Progress
 from pastward.streaming.runner import instalments
-from tests.support import TEXTS, at, bag, frame
+from tests.support import TEXTS, at, bag, frame, setting
 
 PARTITIONED = "partition int, seq bigint"
 
@@ -24,6 +25,32 @@ def test_progress_is_kept_per_partition(spark):
     assert (batch.counts, batch.progress.counts) == ({"read": 2}, {"feed": {"read": 9}})
 
 
+def test_a_reread_is_skipped_but_a_new_record_behind_the_offset_is_an_error(spark):
+    def measure(seqs, after, feed="feed"):
+        return measure_batch(frame(spark, "seq bigint", zip(seqs)), feed, after)
+
+    progress = Progress()
+    for seqs in ([2, 4, 6], [10, 11, 12]):
+        progress = measure(seqs, progress).progress
+    for reread in ([2, 4, 6], [11], [2, 4, 6, 10, 11, 12]):
+        assert measure(reread, progress).progress == progress
+    assert measure([12, 13], progress).size == 1
+    for stray in ([1], [8, 13], [3], [2, 3, 6], [2, 4, 5, 6]):
+        with pytest.raises(OutOfOrder):
+            measure(stray, progress)
+    assert measure([4], progress, KafkaFeed("broker:9092", "feed")).size == 0
+
+
+def test_receipts_stay_few_and_still_cover_every_record():
+    progress = Progress()
+    for seq in range(0, 200, 2):
+        progress = progress.extended("feed", {"0": [seq, seq, 1, seq]}, Counter(read=1))
+    receipts = progress.receipts["feed"]["0"]
+    assert (
+        len(receipts), receipts[0][0], receipts[-1][1], sum(receipt[2] for receipt in receipts)
+    ) == (16, 0, 198, 100)
+
+
 def test_instalments_are_consecutive_and_complete(spark):
     seqs = [-(2**63), *range(100), 2**62 + 1, 2**63 - 1]
     parts = instalments(frame(spark, "seq bigint", zip(seqs)), "seq", 3)
@@ -58,6 +85,19 @@ def test_kafka_is_read_from_the_earliest_offset_or_after_known_progress():
     }
     resumed = topic.reader_options(Progress({"changes": {"0": 4, "1": 9}}))
     assert json.loads(resumed["startingOffsets"]) == {"changes": {"0": 5, "1": 10}}
+    grown = topic.reader_options(Progress({"changes": {"1": 9}}), partitions=range(3))
+    assert json.loads(grown["assign"]) == {"changes": [0, 1, 2]}
+    assert json.loads(grown["startingOffsets"]) == {"changes": {"0": -2, "1": 10, "2": -2}}
+
+
+def test_messages_without_a_key_keep_their_partition_and_spread_over_tasks(spark):
+    messages = frame(
+        spark, f"key string, partition int, {TEXTS}", [(None, seq % 16, seq, f"{seq:03d}") for seq in range(160)]
+    )
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        sent = to_kafka(messages, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert {row.key for row in sent} == {None} and len({row.task for row in sent}) > 3
+    assert [int(row.value) for row in sent if row.partition == 5] == list(range(5, 160, 16))
 
 
 def test_kafka_rows_are_keyed_ordered_and_utf8(spark):

@@ -193,10 +193,59 @@ def test_changes_can_be_replayed_after_a_rollback(spark, paths):
 
 
 def test_a_strict_migration_refuses_rows_that_break_a_constraint(spark, tmp_path):
-    rows, target = frame(spark, HISTORY, [version(1, 7, 1, "x" * 256, None)]), str(tmp_path)
+    rows = frame(spark, HISTORY, [version(1, 7, 1, "x" * 256, None)])
+    settings = {"rows": rows, "renames": FORMER_NAMES, "target": f"{tmp_path}/new", "violations": f"{tmp_path}/bad"}
     with pytest.raises(ValueError, match="account_too_long"):
-        maintenance.migrate_history(spark, rows=rows, spec=ASSETS, renames=FORMER_NAMES, target=target, strict=True)
-    assert not Table(spark, target).exists()
+        maintenance.migrate_history(spark, spec=ASSETS, strict=True, **settings)
+    assert not Table(spark, settings["target"]).exists()
+
+    assert maintenance.migrate_history(spark, spec=ASSETS, **settings).read().count() == 1
+    assert bag(
+        Table(spark, settings["violations"]).read(), "user_id", "violation"
+    ) == Counter([(7, "account_too_long")])
+
+
+def test_a_purge_reports_every_path_that_still_holds_purged_rows(spark, tmp_path, fail_next_commit):
+    gone, kept = version(1, 7, 1, "gone", 5), [
+        version(2, 8, 1, "left", 5), version(2, 8, 20, "back", None), version(3, 9, 1, "late", 11)
+    ]
+    table = loading.seed_history(
+        spark, rows=frame(spark, HISTORY, [gone, *kept]), spec=ASSETS, history=f"{tmp_path}/history"
+    )
+    fail_next_commit(table.path)
+    with pytest.raises(InjectedFailure):
+        table.write(frame(spark, HISTORY, [gone]))
+    maintenance.purge_history(spark, history=table.path, spec=ASSETS, cutoff=at(10), report=f"{tmp_path}/report")
+    assert bag(table.read()) == Counter(kept)
+
+    reported = {row.path for row in Table(spark, f"{tmp_path}/report").read().collect()}
+    folders = {str(folder) for folder in tmp_path.glob("history/data/*/*")}
+    holding = {folder for folder in folders if not spark.read.parquet(folder).where("owner_id = 7").isEmpty()}
+    assert len(holding) == 2 and reported & folders == holding
+
+
+def test_a_resync_leaves_each_owner_one_true_current_version(spark, tmp_path):
+    stored = [
+        version(1, 7, 1, "A", None),
+        version(2, 7, 2, "B", None),
+        version(3, 8, 1, "stale", None),
+        version(4, 9, 1, "D", None),
+    ]
+    source = frame(
+        spark, "id bigint, owner_id bigint, asset_info string", [(1, 7, "A"), (2, 7, "B"), (3, 8, "C"), (0, 8, "E")]
+    )
+    table = loading.seed_history(spark, rows=frame(spark, HISTORY, stored), spec=ASSETS, history=str(tmp_path))
+    expected = {
+        version(1, 7, 1, "A", 50): "closed",
+        version(2, 7, 2, "B", None): "unchanged",
+        version(3, 8, 1, "stale", 50): "closed",
+        version(3, 8, 50, "C", None, "r"): "opened",
+        version(4, 9, 1, "D", 50): "closed",
+    }
+    for actions in (expected.values(), ["unchanged"] * 5):
+        result = maintenance.resync_history(spark, history=table.path, source=source, taken_at=at(50), spec=ASSETS)
+        assert bag(result) == Counter((*row, action) for row, action in zip(expected, actions))
+        assert (bag(table.read()), table.version()) == (Counter(list(expected)), 1)
 
 
 def test_daily_summaries_take_the_log_in_parts(spark, tmp_path):

@@ -11,7 +11,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pastward.operators.events import deduplicate_stream
+from pastward.operators.grouping import BROADCAST_KEYS
 from pastward.plans.datasets import ASSETS
 from pastward.plans.streams import CAPTURED_TABLES, GROWING_ASSETS, PROBES
 from pastward.sources.feeds import FolderFeed
@@ -19,7 +19,7 @@ from pastward.sources.tables import Table
 from pastward.streaming import facts, views
 from pastward.streaming.consumer import start_consumer, start_multi_table_consumer
 from pastward.streaming.deduplication import start_deduplication
-from pastward.streaming.end_to_end import start_capture_to_history
+from pastward.streaming.end_to_end import start_capture_to_history, start_snapshot_to_history
 from pastward.streaming.health import HealthLimits, start_monitored_consumer
 from pastward.streaming.producer import start_producer
 from pastward.streaming.reordering import start_reordering_consumer
@@ -36,6 +36,8 @@ from tests.support import (
     message,
     numbered,
     random_events,
+    rows_scanned,
+    setting,
     version,
 )
 
@@ -214,7 +216,7 @@ def test_health_reports_each_batch_and_alerts(box):
     )
 
 
-def test_deduplication_forgets_old_messages_yet_stays_exact(box):
+def test_deduplication_forgets_old_messages_yet_stays_exact(box, monkeypatch):
     source, topic = box.feed("source", MESSAGES), box.feed("topic", MESSAGES)
     deduplicate = box.job(start_deduplication, "memory", source=source, topic=topic)
     deliveries = [
@@ -222,21 +224,92 @@ def test_deduplication_forgets_old_messages_yet_stays_exact(box):
         [(6, "a", 110), (7, "b", 111), (8, "c", 500)],
         [(9, "b", 120), (10, "d", 121)],
     ]
-    for delivery in deliveries:
-        box.deliver(source, [(seq, value, at(minute * MINUTE)) for seq, value, minute in delivery])
-        deduplicate()
+    with monkeypatch.context() as patched:
+        patched.delattr(FolderFeed, "read")
+        for delivery in deliveries:
+            box.deliver(source, [(seq, value, at(minute * MINUTE)) for seq, value, minute in delivery])
+            deduplicate()
     assert bag(topic.read(box.spark), "seq") == Counter(zip([1, 2, 3, 4, 7, 8, 10]))
-    assert box.rows("memory", "seq") == Counter([(8,)])
+    recalled = [bag(box.table("memory").read_since(minute * MINUTE * 1000), "seq") for minute in (440, 501)]
+    assert recalled == [Counter(zip(range(6, 11))), Counter()]
 
 
-def test_watermarked_deduplication_drops_repeats_across_batches(box):
-    source, target = box.feed("source", EVENTS), f"{box.folder}/target"
-    distinct = deduplicate_stream(source.stream(box.spark), ASSETS, timedelta(hours=1))
-    writer = distinct.writeStream.option("checkpointLocation", box.paths()["checkpoint"]).trigger(availableNow=True)
-    for delivery in ([(1, "d", None, 7, None, 10)], [(2, "d", None, 7, None, 10), (3, "d", None, 7, None, 11)]):
-        box.deliver(source, delivery)
-        writer.start(target).awaitTermination()
-    assert bag(box.spark.read.parquet(target), "seq") == Counter([(1,), (3,)])
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_a_batch_rewrites_only_its_own_keys_whatever_the_join_strategy(box, limit):
+    source = box.feed("source", EVENTS)
+    run = box.job(start_reordering_consumer, "history", "too_late", "buffer", source=source, spec=ASSETS)
+    with setting(box.spark, BROADCAST_KEYS, limit):
+        for delivery in (numbered(("c", 1, owner, "A", 10) for owner in range(1, 6)), [(9, "u", 1, 3, "B", 20)]):
+            box.deliver(source, delivery)
+            run()
+    assert bag(box.spark.read.parquet(f"{box.folder}/history/data/_commit=1"), "owner_id") == Counter({(3,): 2})
+    assert len(box.rows("history")) == 6
+
+
+def test_a_file_that_lands_behind_the_offset_fails_the_consumer(box):
+    topic = box.feed("topic", MESSAGES)
+    consume = box.job(start_consumer, "history", "quarantine", topic=topic, spec=ASSETS)
+    box.deliver(topic, messages([(2, "c", 2, 8, "B", 10)]))
+    consume()
+    box.deliver(topic, messages([(1, "c", 1, 7, "A", 10)]))
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        consume()
+
+
+def test_a_snapshot_is_published_once_and_ahead_of_the_changes(box):
+    changes, topic = box.feed("changes", EVENTS), box.feed("topic", MESSAGES)
+    table = frame(
+        box.spark, "id bigint, owner_id bigint, asset_info string", [(2**40, 7, "B"), (5, 7, "A"), (6, 8, "x" * 256)]
+    )
+    inputs = {"table": table, "taken_at": at(10), "changes": changes, "topic": topic, "spec": ASSETS}
+    for delivery, checkpoint in (([(-3, "u", 5, 7, "C", 20)], "first"), ([(4, "d", 5, 7, None, 30)], "fresh")):
+        box.deliver(changes, delivery)
+        paths = box.paths("history", "quarantine") | {"checkpoint": f"{box.folder}/{checkpoint}"}
+        start_snapshot_to_history(box.spark, **inputs, **paths)[1].awaitTermination()
+    published = [(row.seq, json.loads(row.value)["op"]) for row in sorted(topic.read(box.spark).collect())]
+    assert published == list(enumerate("rrrud", 1))
+    expected = [version(5, 7, 10, "A", 10, "r"), version(2**40, 7, 10, "B", 20, "r"), version(5, 7, 20, "C", 30, "u")]
+    assert (box.rows("history"), box.rows("quarantine", "reason")) == (
+        Counter(expected), Counter([("asset_info_too_long",)])
+    )
+
+
+def test_envelopes_without_a_source_go_to_the_default_table(box):
+    source, image = box.feed("source", TEXTS), {"id": 1, "owner_id": 7, "asset_info": "A"}
+    box.deliver(
+        source, [(1, json.dumps({"op": "c", "ts_ms": 10, "after": image})), (2, envelope("c", 1, 7, "B", 20, "other"))]
+    )
+    box.job(start_multi_table_consumer, source=source, folder=str(box.folder))(specs={"asset": ASSETS}, default="asset")
+    assert (box.rows("history/asset"), box.rows("unrouted", "seq")) == (
+        Counter([version(1, 7, 10, "A", None)]), Counter([(2,)])
+    )
+
+
+def test_a_crash_after_the_history_commit_loses_no_health_report(box, fail_next_commit):
+    topic = box.feed("topic", MESSAGES)
+    consume = box.job(start_monitored_consumer, "history", "quarantine", "health", topic=topic, spec=ASSETS)
+    box.deliver(topic, messages([(1, "c", 1, 7, "A", 10)]))
+    consume()
+    box.deliver(topic, messages([(2, "u", 1, 7, "B", 20)]))
+    fail_next_commit(box.table("health").path)
+    with pytest.raises(StreamingQueryException, match="InjectedFailure"):
+        consume()
+    consume()
+    assert (box.rows("health", "first_seq", "backlog"), box.table("history").version()) == (
+        Counter([(1, 0), (2, 0)]), 2
+    )
+
+
+def test_a_small_batch_reads_its_own_part_of_the_stored_answers(box):
+    day, answers = 1440 * MINUTE, PROBES.timed_table(box.spark, f"{box.folder}/answers")
+    for month in range(1, 5):
+        rows = [(1000 * month + i, 100 * month + i % 50, at(30 * month * day + i)) for i in range(200)]
+        answers.write(PROBES.timed(frame(box.spark, PROBE_ROWS, rows)).coalesce(1))
+    recent = [("u", 1, owner, "A", 120 * day) for owner in range(400, 420)]
+    events = frame(box.spark, EVENTS, numbered([("u", 1, 400, "A", 0), *recent]))
+    stale = answers.read(narrow=facts.preceded_by(events, ASSETS))
+    assert rows_scanned(stale) <= 2 * 200 and stale.count() == 80
+    assert facts.touched_stretches(events.select("ts_ms")) == [(0, day), (120 * day, 121 * day)]
 
 
 def test_a_late_event_joins_two_stored_sessions(box):

@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from pastward.jobs.loading import merge_changes
 from pastward.jobs.reporting import look_up
-from pastward.operators.grouping import narrow_to
+from pastward.operators.grouping import BROADCAST_KEYS, narrow_to
 from pastward.plans.datasets import ASSETS
+from pastward.sources.folders import Folder
 from pastward.sources.progress import Progress
-from pastward.sources.tables import CommitConflict, Table, history_table
-from tests.support import HISTORY, InjectedFailure, at, bag, frame, version
+from pastward.sources.tables import CommitConflict, Table, history_table, read_current
+from tests.support import EVENTS, HISTORY, InjectedFailure, at, bag, frame, numbered, rows_scanned, setting, version
 
 ROWS = "key int, value string"
 
@@ -77,12 +79,32 @@ def test_a_second_writer_is_refused(spark, table, monkeypatch):
     assert bag(table.read()) == Counter([(1, "rival"), (2, "b")])
 
 
-def test_many_commits_leave_few_layers(spark, table):
+def test_only_compaction_rewrites_commits_and_a_writer_lists_them_once(spark, table, monkeypatch):
     table.write(frame(spark, "key int, _deleted boolean", [(1, True)]))
-    for number in range(2, 11):
-        table.write(frame(spark, ROWS, [(2, str(number))]), Progress({"feed": {"0": 10 + number}}))
-    assert table.layer_count() == 4
-    assert (bag(table.read()), table.progress().offsets) == (Counter([(2, "10")]), {"feed": {"0": 20}})
+    with monkeypatch.context() as patched:
+        patched.delattr(Folder, "names")
+        for number in range(2, 11):
+            table.write(frame(spark, ROWS, [(2, str(number))]), Progress({"feed": {"0": 10 + number}}))
+            assert (table.version(), table.progress().offsets) == (number, {"feed": {"0": 10 + number}})
+    assert (table.layer_count(), table.superseded_paths()) == (11, [])
+    table.compact()
+    assert (table.layer_count(), bag(table.read()), table.version()) == (1, Counter([(2, "10")]), 10)
+
+
+def test_reading_current_rows_costs_the_same_however_many_versions_are_closed(spark, tmp_path):
+    def scanned(name, updates):
+        paths = {"history": f"{tmp_path}/{name}", "quarantine": f"{tmp_path}/{name}-bad"}
+        log = numbered(("u", 1, 7, "A", ms) for ms in range(3 * updates))
+        for first in range(0, len(log), updates):
+            history = merge_changes(
+                spark, records=frame(spark, EVENTS, log[first : first + updates]), spec=ASSETS, **paths
+            )
+        current = read_current(history, None, lambda rows: rows)
+        count = rows_scanned(current)
+        assert bag(current) == Counter([version(1, 7, len(log) - 1, "A", None, "u")])
+        return count
+
+    assert 0 < scanned("few", 2) == scanned("many", 500)
 
 
 def test_compaction_keeps_a_commit_made_meanwhile(spark, table, monkeypatch):
@@ -104,11 +126,13 @@ def test_compaction_keeps_a_commit_made_meanwhile(spark, table, monkeypatch):
     assert not [file for file in table.read().inputFiles() if "_commit=0" in file]
 
 
-def test_reads_only_the_keys_of_a_small_batch(spark, table):
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_reads_only_the_keys_of_a_batch(spark, table, limit):
     table.write(frame(spark, f"{ROWS}, _deleted boolean", [(1, "A", False), (2, None, True), (3, "c", False)]))
     keys = frame(spark, "key bigint", [(1,), (1,), (2,), (9,)])
-    assert bag(table.read(narrow=narrow_to(keys))) == Counter([(1, "A")])
-    assert bag(table.read(narrow=narrow_to(keys, count=10**9))) == Counter([(1, "A"), (3, "c")])
+    with setting(spark, BROADCAST_KEYS, limit):
+        for count in (None, 4, 10**9):
+            assert bag(table.read(narrow=narrow_to(keys, count))) == Counter([(1, "A")])
 
 
 def test_a_created_table_is_empty_until_written(spark, tmp_path):

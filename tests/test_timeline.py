@@ -38,7 +38,7 @@ def uncoalesced(slicing_spark):
 
 def test_finds_only_the_hot_keys(skewed):
     assert set(bag(skewed.where(HotKeys.of(skewed, ["key"]).is_hot), "key")) == {("hot",), (None,)}
-    assert HotKeys.of(skewed, ["seq"]) is None
+    assert not HotKeys.of(skewed, ["seq"])
 
 
 def test_every_scan_equals_a_plain_window(skewed):

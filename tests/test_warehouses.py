@@ -2,17 +2,21 @@
 
 import uuid
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from pastward.jobs.loading import upsert_warehouse
+from pastward.jobs import loading
+from pastward.jobs.loading import merge_changes, reset_warehouse, seed_history, upsert_warehouse
+from pastward.jobs.reporting import Request, answer_requests, look_up
 from pastward.operators.lookups import lookup
 from pastward.plans.datasets import ASSETS
 from pastward.sources.catalog import publish_history
 from pastward.sources.databases import JdbcTable
 from pastward.sources.feeds import FolderFeed
+from pastward.sources.tables import CommitConflict, Table
 from pastward.streaming.consumer import start_consumer
 from tests.support import EVENTS, HISTORY, at, bag, expected_history, frame, physical_plan, random_events, version
 
@@ -59,6 +63,66 @@ def test_upserts_only_what_changes_and_nothing_on_a_retry(spark, warehouse):
         assert (bag(sent.drop("action")), bag(warehouse.read(spark))) == (unsent, expected)
 
 
+def test_only_the_rows_of_the_batchs_owners_are_fetched(spark, warehouse, monkeypatch):
+    warehouse.upsert(frame(spark, HISTORY, STORED), ASSETS.primary_key)
+    read, fetched = JdbcTable.read, Counter()
+
+    def read_and_note(table, session):
+        fetched.update(bag(read(table, session)))
+        return read(table, session)
+
+    monkeypatch.setattr(JdbcTable, "read", read_and_note)
+    upsert_warehouse(spark, events=frame(spark, EVENTS, [(1, "d", 1, 17, None, 9)]), spec=ASSETS, warehouse=warehouse)
+    assert fetched == Counter(STORED[:2])
+
+
+def test_an_upsert_does_not_overwrite_a_commit_made_meanwhile(spark, tmp_path, monkeypatch):
+    table = seed_history(spark, rows=frame(spark, HISTORY, STORED), spec=ASSETS, history=f"{tmp_path}/history")
+    rival, materialize = [(1, "u", 1, 17, "rival", 8)], loading.materialize
+
+    def merge_meanwhile(rows):
+        merge_changes(
+            spark, records=frame(spark, EVENTS, rival), spec=ASSETS, history=table.path, quarantine=f"{tmp_path}/bad"
+        )
+        return materialize(rows)
+
+    monkeypatch.setattr(loading, "materialize", merge_meanwhile)
+    with pytest.raises(CommitConflict):
+        upsert_warehouse(
+            spark, events=frame(spark, EVENTS, [(2, "u", 1, 17, "new", 9)]), spec=ASSETS, warehouse=table.path
+        )
+    assert bag(table.read()) == expected_history(rival, STORED)
+
+
+def test_a_reset_creates_the_table_with_its_constraints_and_loads_what_fits(spark, warehouse, tmp_path):
+    target = replace(warehouse, table="created")
+    assert reset_warehouse(spark, spec=ASSETS, warehouse=target).isEmpty()
+    target.upsert(frame(spark, HISTORY, [version(5, 5, 5, "former", None)]), ASSETS.primary_key)
+    good, bad = [*STORED, version(2**62, 3, 1500, " É ", 1)], [
+        version(1, 2, 1, "x" * 256, None), version(1, 3, 1, "", None, "u ")
+    ]
+    held = reset_warehouse(
+        spark, spec=ASSETS, warehouse=target, rows=frame(spark, HISTORY, good + bad), quarantine=str(tmp_path)
+    )
+    assert (bag(held), bag(Table(spark, str(tmp_path)).read().drop("reason"))) == (Counter(good), Counter(bad))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        target.execute(spark, "INSERT INTO created SELECT * FROM created")
+    with pytest.raises(Py4JJavaError, match="NULL"):
+        target.execute(spark, "UPDATE created SET asset_info = NULL")
+    assert replace(target, distribution="DISTRIBUTED BY HASH({key})").history_ddl(ASSETS).endswith("BY HASH(owner_id)")
+
+
+def test_lookups_ask_the_database_for_their_owners_only(spark, warehouse):
+    warehouse.upsert(frame(spark, HISTORY, STORED), ASSETS.primary_key)
+    requests = [Request({"owner_id": 17}, at(2)), Request({"owner_id": 17}, at(3)), Request({"owner_id": 5}, at(3))]
+    answers = answer_requests(spark, history=warehouse.read(spark), spec=ASSETS, requests=requests)
+    assert bag(answers) == Counter([(17, at(2), 1, at(2), "old", at(3)), (17, at(3), 1, at(3), "old", None)])
+    assert "PushedFilters: [*Or(" in physical_plan(answers)
+    assert bag(
+        look_up(spark, history=warehouse.read(spark), spec=ASSETS, key={"owner_id": 99}, moment=at(1))
+    ) == Counter([("other",)])
+
+
 def test_a_refused_insert_undoes_its_close(spark, warehouse):
     warehouse.upsert(frame(spark, HISTORY, STORED), ASSETS.primary_key)
     events = frame(spark, EVENTS, [(1, "u", 1, 17, "refused", 9)])
@@ -95,3 +159,17 @@ def test_a_catalog_table_is_replaced_whole_and_prunes_buckets(spark, tmp_path):
     assert bag(lookup(published, ASSETS, {"owner_id": 99}, at(5))) == Counter([("other",)])
     plan = physical_plan(published.where("owner_id = 99").groupBy("owner_id").count())
     assert "SelectedBucketsCount: 1 out of 4" in plan and "Exchange" not in plan
+
+
+def test_the_catalog_write_takes_more_tasks_for_more_rows(spark, tmp_path):
+    def files(owners):
+        history, location = frame(
+            spark, HISTORY, [version(1, owner, 1, "A", None) for owner in range(owners)]
+        ), tmp_path / str(owners)
+        publish_history(
+            spark, history=history, name="sized", spec=ASSETS, buckets=2, location=str(location), rows_per_task=100
+        )
+        assert spark.table("sized").count() == owners
+        return len(list(location.glob("*/*.parquet")))
+
+    assert (files(100), files(800)) == (2, 8)
