@@ -54,21 +54,25 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Clean text of n words has `rate * n * exp(-decay * x)` segments that score x or more, on average."""
+    """Clean text of n words has `rate * n * exp(-decay * x)` segments that score x or more, on average.
+
+    `weights` turn a text's evidence into the log-odds that it is toxic.
+    """
 
     lexicon: Lexicon
     decay: float = 1.0
     rate: float = 0.01
-    slope: float = 0.0
-    intercept: float = -5.0
+    weights: tuple[float, ...] = (0.0, 0.0, -5.0)
 
     def surprise(self, words: int, scores: np.ndarray) -> np.ndarray:
         """Minus the logarithm of how many segments as good as each would come by chance."""
         return self.decay * scores - math.log(self.rate * max(words, 1))
 
-    def evidence(self, words: int, scores: np.ndarray) -> float:
-        """A text's summed surprise, on a logarithmic scale. Segments that chance explains add nothing."""
-        return math.log1p(np.maximum(self.surprise(words, scores), 0).sum())
+    def evidence(self, words: int, scores: np.ndarray) -> tuple[float, float, float]:
+        """How far the significant passages together exceed significance, the best segment's surprise, and a one."""
+        surprise = self.surprise(words, scores)
+        excess = np.maximum(surprise + math.log(_SIGNIFICANT_E_VALUE), 0).sum()
+        return math.log1p(excess), math.log1p(surprise.max(initial=0)), 1.0
 
     def judge(self, spark: SparkSession, text: Column) -> Column:
         """A struct of `score`, the probability that the whole text is toxic, and its significant `passages`.
@@ -87,7 +91,7 @@ class ToxicityModel:
             evidence.append(self.evidence(words, scores))
             e_values = np.exp(-self.surprise(words, scores)).tolist()
             passages.append([(*each, e) for each, e in zip(segments, e_values) if e <= _SIGNIFICANT_E_VALUE])
-        score = _logistic(self.slope * np.array(evidence) + self.intercept)
+        score = _logistic(np.reshape(evidence, (-1, len(self.weights))) @ self.weights)
         return {"score": pa.array(score), "passages": pa.array(passages, pa.list_(_PASSAGE))}
 
 
@@ -160,13 +164,13 @@ def _calibrate(model: ToxicityModel, trials: list[tuple[bool, int, np.ndarray]])
     rate = len(excess) * math.exp(decay * _ISLAND_SCORE) / (100 + sum(words for words, _ in clean))
     model = replace(model, decay=decay, rate=rate)
 
-    inputs = np.array([(model.evidence(words, scores), 1.0) for _, words, scores in trials])
-    targets, weights = np.array([toxic for toxic, _, _ in trials]), np.zeros(2)
+    inputs = np.array([model.evidence(words, scores) for _, words, scores in trials])
+    targets, weights = np.array([toxic for toxic, _, _ in trials]), np.zeros(inputs.shape[1])
     for _ in range(50):
         fitted = _logistic(inputs @ weights)
-        curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 0.1 * np.eye(2)
+        curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 0.1 * np.eye(len(weights))
         weights += 0.5 * np.linalg.solve(curvature, inputs.T @ (targets - fitted) - 0.1 * weights)
-    return replace(model, slope=float(weights[0]), intercept=float(weights[1]))
+    return replace(model, weights=tuple(weights.tolist()))
 
 
 def learn_toxicity(
