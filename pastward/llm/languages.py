@@ -33,7 +33,7 @@ def _letters(text: str) -> bytes:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One dictionary for each language. A guess is rejected unless it saves more than `min_margin` bytes a byte."""
+    """A dictionary for each language, commonest first. A guess must save more than `min_margin` bytes a byte."""
 
     dictionaries: Mapping[str, bytes]
     min_margin: float = 0.02
@@ -42,7 +42,7 @@ class LanguageModel:
     def identify(self, spark: SparkSession, text: Column) -> Column:
         """A struct of `best`, `language`, `margin` and `score`, from the whole text.
 
-        `best` is the language that compresses the text most, and of several the first by name. `margin` is what
+        `best` is the language that compresses the text most, and of several the commonest. `margin` is what
         it saves over the runner-up, as a share of the runner-up's size. `language` is `best`, or `und` if the
         margin is too narrow. `score` is the best language's share when each byte saved doubles a language's
         weight. A null text, one without a letter, and any text if no language was learned give `und` and zeros.
@@ -57,7 +57,7 @@ class LanguageModel:
         return zstandard.ZstdCompressor(self.level, dict_data=content, write_content_size=False)
 
     def _classify(self, texts: pa.Array) -> Columns:
-        languages = sorted(self.dictionaries)
+        languages = list(self.dictionaries)
         compressors = [self._compressor(language) for language in languages]
         made = {"best": [], "language": [], "margin": [], "score": []}
         for scalar in texts:
@@ -102,7 +102,7 @@ def learn_languages(
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
         .where(F.col("rank") <= 2 * dictionary_bytes // _EXCERPT_CHARS + 1)
     )
-    contents = {lang: bytearray(b" " * 8) for lang, _ in sizes}
+    contents = {lang: bytearray(b" " * 8) for lang, _ in sorted(sizes, key=lambda row: (-row[1], row[0]))}
     for lang, text, _ in sorted(excerpts.collect(), key=lambda row: row.rank):
         contents[lang] += _letters(text)[1:]
     return LanguageModel({lang: bytes(data[:dictionary_bytes]) for lang, data in contents.items()}, min_margin)

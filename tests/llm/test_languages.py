@@ -19,7 +19,7 @@ def model(spark):
 
 
 def test_dictionaries_are_bounded_and_only_for_languages_with_letters(model):
-    assert sorted(model.dictionaries) == sorted(SYLLABLES)
+    assert list(model.dictionaries) == ["cc", "bb", "aa"]
     assert all(4096 < len(content) <= 8192 for content in model.dictionaries.values())
 
 
@@ -41,9 +41,9 @@ def test_texts_without_letters_are_undetermined_and_every_row_is_answered(spark,
     assert [(row.best, row.language, row.score) for row in rows] == [("und", "und", 0.0)] * 4
 
 
-def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
+def test_a_tie_goes_to_the_commonest_language_and_is_rejected(spark):
     row = identify_languages(frame(spark, ["same"]), LanguageModel({"b": b"same text ", "a": b"same text "})).first()
-    assert (row.best, row.language, row.margin, row.score) == ("a", "und", 0.0, 0.5)
+    assert (row.best, row.language, row.margin, row.score) == ("b", "und", 0.0, 0.5)
 
 
 def test_empty_tables_and_too_many_languages(spark, model):
