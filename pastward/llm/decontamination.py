@@ -118,9 +118,8 @@ class _Windows:
             owners, ranks = spread(partners[part])
             at = places[part[owners]]
             windows, offsets = self.prefix[self.prefix_bounds[shingles[part[owners]]] + ranks].T
-            texts, starts, lengths = np.searchsorted(
-                words.bounds, at, side="right"
-            ) - 1, at - offsets, self.lengths[windows]
+            texts = np.searchsorted(words.bounds, at, side="right") - 1
+            starts, lengths = at - offsets, self.lengths[windows]
             long_enough = words.counts[texts] >= lengths
             in_position = (starts >= words.bounds[texts]) & (starts + lengths <= words.bounds[texts + 1])
             texts, starts, windows = (each[long_enough & in_position] for each in (texts, starts, windows))

@@ -86,6 +86,10 @@ class _Curves:
         projections /= np.maximum((centred @ projections).std(axis=0), 1e-12)
         return cls(sample.shape[1], radius, points.mean(axis=0), projections, random.uniform(-0.5, 0.5, curves * _AXES))
 
+    @property
+    def count(self) -> int:
+        return len(self.shifts) // _AXES
+
     @staticmethod
     def _lift(vectors: np.ndarray, radius: float, is_query: np.ndarray) -> np.ndarray:
         scaled = vectors / np.where(is_query, np.linalg.norm(vectors, axis=1), radius)[:, None]
@@ -97,7 +101,7 @@ class _Curves:
             points = self._lift(_matrix(batch["embedding"], self.width), self.radius, is_query)
             places = 0.5 + 0.5 * np.tanh(0.8 * ((points - self.centre) @ self.projections + self.shifts))
             cells = np.minimum(places * (1 << _BITS), (1 << _BITS) - 1).astype(np.int64)
-            for curve, own in enumerate(np.split(cells, len(self.shifts) // _AXES, axis=1)):
+            for curve, own in enumerate(np.split(cells, self.count, axis=1)):
                 keys = hilbert_keys(own, _BITS)
                 yield {
                     "curve": np.full(len(batch), curve), "key": keys, "is_query": is_query, "vec_id": batch["vec_id"]
@@ -123,11 +127,9 @@ def _positions(points: DataFrame, curves: _Curves) -> DataFrame:
     sizes = sorted(numbered.groupBy("part").agg(F.count_if(~F.col("is_query"))).collect())
     before = np.zeros(sizes[-1][0] + 2, np.int64)
     before[[part + 1 for part, _ in sizes]] = [size for _, size in sizes]
-    rows_a_curve = int(before.sum()) * _AXES // len(curves.shifts)
-    position = F.lit(
-        before.cumsum().tolist()
-    )[F.col("part")] + F.col("position") - F.col("curve") * F.lit(rows_a_curve).cast("bigint")
-    return numbered.select("curve", "is_query", "vec_id", position.alias("position"))
+    rows_a_curve = F.lit(int(before.sum()) // curves.count).cast("bigint")
+    overall = F.lit(before.cumsum().tolist())[F.col("part")] + F.col("position")
+    return numbered.withColumn("position", overall - F.col("curve") * rows_a_curve).drop("part")
 
 
 def _exact(probes: pa.Table, rows: DataFrame, k: int, width: int) -> DataFrame:

@@ -103,10 +103,8 @@ class JaccardJoin:
 
     def _join(self, documents: DataFrame, spanning: bool) -> tuple[DataFrame, DataFrame]:
         documents = texts_of(documents).where("doc_id IS NOT NULL")
-        profiles = self._sets(documents, 0).groupBy("doc_id").agg(
-            F.min(F.struct("n_shingles", "fingerprint")).alias("p")
-        )
-        profiles = materialize(profiles.select("doc_id", "p.*"))
+        profile = F.min(F.struct("n_shingles", "fingerprint")).alias("profile")
+        profiles = materialize(self._sets(documents, 0).groupBy("doc_id").agg(profile).select("doc_id", "profile.*"))
         firsts = profiles.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
         firsts = materialize(firsts.agg(F.min("doc_id").alias("doc_id")))
         members = join_lookup(profiles, firsts.selectExpr("fingerprint", "doc_id AS first"), ["fingerprint"], "left")
@@ -134,9 +132,8 @@ class JaccardJoin:
         sample = sample.select(F.explode("shingles").alias("shingle"), "doc_id")
         owners = sample.groupBy("shingle").agg(F.expr("if(count(*) = 1, min(doc_id), NULL) AS doc_id"))
         private = owners.dropna().groupBy("doc_id").agg(F.count("*").alias("private"))
-        return firsts.join(private, "doc_id", "left").where(f"coalesce(private, 0) <= {self._spare}")[
-            ["doc_id", "fingerprint"]
-        ]
+        judged = firsts.join(private, "doc_id", "left")
+        return judged.where(f"coalesce(private, 0) <= {self._spare}").select("doc_id", "fingerprint")
 
     def _cells(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The hub and size band of each set that shares a prefix shingle, and the pairs of neighbouring hubs."""
@@ -158,9 +155,8 @@ class JaccardJoin:
         entries = prefixes.select("doc_id", "n_shingles", "eccentricity", F.explode("prefix").alias("shingle"))
         centre = F.expr("if(count(*) > 1, min(struct(eccentricity, doc_id)), NULL) AS centre")
         centres = materialize(entries.groupBy("shingle").agg(centre).dropna())
-        cells = entries.join(centres, "shingle").groupBy("doc_id", "n_shingles").agg(
-            F.min("centre")["doc_id"].alias("hub")
-        )
+        hub = F.min("centre")["doc_id"].alias("hub")
+        cells = entries.join(centres, "shingle").groupBy("doc_id", "n_shingles").agg(hub)
         # Similar sets differ in size by no more than this factor, so their bands are equal or adjacent.
         band = F.floor(F.log("n_shingles") / math.log(1.001 / self.threshold))
         cells = materialize(cells.withColumn("band", band))
