@@ -68,9 +68,8 @@ def narrow_to(keys: DataFrame, count: int | None = None) -> Narrowing:
             rows = rows.where(F.col(name).between(F.lit(lowest), F.lit(highest)) | F.col(name).isNull())
         # Equal values of different types have different hashes.
         types = rows.select(*keys.columns).schema
-        hashes = keys.select(
-            F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in types)).alias("_hash")
-        ).distinct()
+        typed = (F.col(key.name).cast(key.dataType) for key in types)
+        hashes = keys.select(F.xxhash64(*typed).alias("_hash")).distinct()
         hashes = F.broadcast(hashes) if count <= limit else hashes
         return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_hash"), "left_semi")
 

@@ -97,14 +97,10 @@ def resync_changes(history: DataFrame, source: DataFrame, spec: TableSpec, taken
     current, key, moment = history.where(F.col(CURRENT)), list(spec.history_key), instant(taken_at)
     matching = with_keys_of(current, listed, listed.columns).select(*spec.primary_key)
     staying = last_per_key(matching, key, spec.version_order)
-    closed = current.join(staying, list(spec.primary_key), "left_anti").withColumns(
-        {END: moment, CURRENT: F.lit(False)}
-    )
+    closing = {END: moment, CURRENT: F.lit(False), "action": F.lit("closed")}
+    opening = {START: moment, CURRENT: F.lit(True), OP_TYPE: F.lit(SNAPSHOT_READ), "action": F.lit("opened")}
+    closed = current.join(staying, list(spec.primary_key), "left_anti").withColumns(closing)
     newest = last_per_key(listed, key, [spec.stored_name(name) for name in spec.identity])
-    opened = without_keys_of(newest, staying, key).withColumns(
-        {START: moment, CURRENT: F.lit(True), OP_TYPE: F.lit(SNAPSHOT_READ)}
-    )
-    both = closed.withColumn("action", F.lit("closed")).unionByName(
-        opened.withColumn("action", F.lit("opened")), allowMissingColumns=True
-    )
+    opened = without_keys_of(newest, staying, key).withColumns(opening)
+    both = closed.unionByName(opened, allowMissingColumns=True)
     return in_declared_types(last_per_key(both, spec.primary_key, [CURRENT]), spec, "action")

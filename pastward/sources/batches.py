@@ -88,10 +88,10 @@ def _check_reread(skipped: DataFrame, feed: str, after: Progress) -> None:
     )
     stretch = F.get(F.filter(own, lambda receipt: F.col("seq").between(receipt[0], receipt[1])), 0)
     # One row for each partition and receipt.
-    for partition, applied, found in skipped.where(own.isNotNull()).groupBy(
-        "partition", stretch
-    ).agg(_receipt()).collect():
-        if not applied or (found != applied and applied[2] <= applied[1] - applied[0]):
+    groups = skipped.where(own.isNotNull()).groupBy("partition", stretch).agg(_receipt())
+    for partition, applied, found in groups.collect():
+        has_holes = applied and applied[2] <= applied[1] - applied[0]
+        if not applied or (has_holes and found != applied):
             raise OutOfOrder(
                 f"{found[2]} records of {feed}, partition {partition}, from seq {found[0]} to {found[1]}, lie behind "
                 "what has been applied and match no applied batch. If they are new, give them a higher seq. If they "
@@ -111,9 +111,8 @@ def _measure(records: DataFrame, feed: str, after: Progress) -> Batch:
     outcome = F.col("outcome") if "outcome" in records.columns else F.lit("read")
     receipts, counts = {}, Counter()
     # One row for each partition of the feed and outcome.
-    for partition, name, receipt in records.groupBy(
-        F.col("partition").cast("string"), outcome
-    ).agg(_receipt()).collect():
+    groups = records.groupBy(F.col("partition").cast("string"), outcome).agg(_receipt())
+    for partition, name, receipt in groups.collect():
         receipts[partition] = joined(receipts[partition], receipt) if partition in receipts else receipt
         counts[name] += receipt[2]
     return Batch(records, feed, after.extended(feed, receipts, counts), counts)

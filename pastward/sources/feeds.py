@@ -178,9 +178,10 @@ def to_kafka(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     is_keyless = all_of(F.col(name).isNull() for name in key)
     keyed = with_partition(messages).select(
-        F.when(
-            ~is_keyless, F.concat_ws("|", *key)
-        ).alias("key"), F.when(is_keyless, F.col("partition")).alias("partition"), "seq", "value"
+        F.when(~is_keyless, F.concat_ws("|", *key)).alias("key"),
+        F.when(is_keyless, F.col("partition")).alias("partition"),
+        "seq",
+        "value",
     )
     ordered = keyed.repartition("key", "partition").sortWithinPartitions("seq")
     return ordered.select(F.col("key").cast("binary"), "partition", F.col("value").cast("binary"))

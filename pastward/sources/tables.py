@@ -120,9 +120,8 @@ class Table:
         layers = [self._latest()]
         while layers[0].first > 0 and layers[0].progress.clock >= clock:
             layers.insert(0, self._ending_at(layers[0].first - 1))
-        return self._combine(
-            [each for each in layers if each.progress.clock >= clock] or [dataclasses.replace(layers[-1], attempt=None)]
-        )
+        recent = [layer for layer in layers if layer.progress.clock >= clock]
+        return self._combine(recent) if recent else no_rows(self.spark, layers[-1].columns)
 
     def create(self, like: DataFrame) -> None:
         """Creates the table, empty and with the columns of `like`, unless it exists."""
