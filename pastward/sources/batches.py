@@ -99,12 +99,17 @@ def _check_reread(skipped: DataFrame, feed: str, after: Progress) -> None:
             )
 
 
-def _unseen(records: DataFrame, feed: Feed | str, after: Progress) -> tuple[DataFrame, str]:
-    name, records = feed if isinstance(feed, str) else feed.name, with_partition(records)
+def _name(feed: Feed | str) -> str:
+    return feed if isinstance(feed, str) else feed.name
+
+
+def new_records(records: DataFrame, feed: Feed | str, after: Progress) -> DataFrame:
+    """The records beyond `after`. The others must be a reread: a new one among them raises `OutOfOrder`."""
+    name, records = _name(feed), with_partition(records)
     # A broker assigns the offsets itself, so it cannot deliver a new record behind an old one.
     if not isinstance(feed, KafkaFeed):
         _check_reread(records.where(~after.unseen(name)), name, after)
-    return records.where(after.unseen(name)), name
+    return records.where(after.unseen(name))
 
 
 def _measure(records: DataFrame, feed: str, after: Progress) -> Batch:
@@ -119,16 +124,12 @@ def _measure(records: DataFrame, feed: str, after: Progress) -> Batch:
 
 
 def measure_batch(records: DataFrame, feed: Feed | str, after: Progress) -> Batch:
-    """The records beyond `after`, which is the progress of the destination that is written last.
-
-    The others must be a reread. A new record among them raises `OutOfOrder` rather than vanish.
-    """
-    return _measure(*_unseen(records, feed, after), after)
+    """The `new_records` beyond `after`, which is the progress of the destination that is written last."""
+    return _measure(new_records(records, feed, after), _name(feed), after)
 
 
 @contextmanager
 def open_batch(records: DataFrame, feed: Feed | str, after: Progress) -> Iterator[Batch]:
     """As `measure_batch`, for records that are too costly to compute once for each destination."""
-    unseen, name = _unseen(records, feed, after)
-    with cached(unseen) as new:
-        yield _measure(new, name, after)
+    with cached(new_records(records, feed, after)) as new:
+        yield _measure(new, _name(feed), after)

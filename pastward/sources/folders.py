@@ -23,6 +23,11 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(self._root, name)
 
+    @property
+    def uri(self) -> str:
+        """The full address, for readers that do not know Hadoop's default file system."""
+        return self._root.toUri().toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 

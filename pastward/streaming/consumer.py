@@ -6,6 +6,7 @@ The history is the stream's only state. Events apply in order of arrival, and no
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,13 +28,13 @@ from pastward.jobs.ingest import (
     quarantine_records,
 )
 from pastward.operators.envelopes import UNKNOWN, route
-from pastward.sources.batches import Batch, measure_batch, open_batch
+from pastward.sources.batches import Batch, measure_batch, new_records, open_batch
 from pastward.sources.databases import JdbcTable
 from pastward.sources.feeds import Feed
 from pastward.sources.progress import Progress
 from pastward.sources.tables import Table, history_table
 from pastward.spec import TableSpec
-from pastward.streaming.runner import start_batches
+from pastward.streaming.runner import instalments, start_batches
 
 _log = logging.getLogger(__name__)
 
@@ -81,6 +82,7 @@ def start_consumer(
     strict: bool = False,
     warehouse: JdbcTable | None = None,
     interval: str | None = None,
+    batch_records: int | None = None,
     observer: BatchObserver | None = None,
     observed: Callable[[], Progress] | None = None,
 ) -> StreamingQuery:
@@ -93,11 +95,14 @@ def start_consumer(
         strict: Fail with `ConsumerHalted` at the first bad record, which is left in the quarantine, instead of
             going on past it. A restart halts there again.
         warehouse: A database table with the history's rows, to which each batch's changes are upserted too.
+        batch_records: A backlog is applied in consecutive ranges of about this many records. A folder feed cannot
+            limit its own batches, as its files are in no order; for Kafka, set `maxOffsetsPerTrigger` instead.
         observer: Called with each batch that has new records, once applied, and the seconds that it took.
         observed: How far the observer has come. A batch that it missed through a crash is then shown to it again.
     """
     table, quarantine_table = history_table(spark, history, spec), Table(spark, quarantine)
     create_history(table, spec)
+    reached = observed or table.progress
 
     def halt(batch: Batch, after: Progress) -> None:
         halts = _find_halts(batch)
@@ -105,9 +110,9 @@ def start_consumer(
         merge_into_history(_shortened(batch, {h.partition: h.seq - 1 for h in halts}, after), table, spec, warehouse)
         raise ConsumerHalted("; ".join(map(str, halts)))
 
-    def handle(records: DataFrame) -> None:
-        began, after = time.monotonic(), (observed or table.progress)()
-        with open_batch(records, topic, after) as batch:
+    def apply(records: DataFrame) -> None:
+        began, after = time.monotonic(), reached()
+        with open_batch(classify(records, spec, layout), topic, after) as batch:
             if strict and batch.counts[QUARANTINED]:
                 halt(batch, after)
             apply_batch(batch, table, quarantine_table, spec, warehouse)
@@ -115,7 +120,12 @@ def start_consumer(
             if observer and batch.counts:
                 observer(batch, time.monotonic() - began)
 
-    return start_batches(classify(topic.stream(spark), spec, layout), handle, checkpoint, interval)
+    def apply_in_ranges(records: DataFrame) -> None:
+        new = new_records(records, topic, reached())
+        for part in instalments(new, "seq", math.ceil(new.count() / batch_records) or 1):
+            apply(part)
+
+    return start_batches(topic.stream(spark), apply_in_ranges if batch_records else apply, checkpoint, interval)
 
 
 def _belongs_to(spec: TableSpec, is_default: bool) -> Column:

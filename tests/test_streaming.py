@@ -128,6 +128,15 @@ def test_consumer_survives_a_crash_a_retry_and_a_reread(box, fail_next_commit):
     assert box.rows("quarantine", "seq") == Counter(zip([*bad, 999]))
 
 
+def test_a_backlog_is_applied_in_bounded_ranges(box):
+    topic = box.feed("topic", MESSAGES)
+    box.deliver(topic, messages(LOG)[::-1])
+    consume = box.job(start_consumer, "history", "quarantine", topic=topic, spec=ASSETS, batch_records=50)
+    consume()
+    consume(checkpoint=f"{box.folder}/fresh")
+    assert (box.rows("history"), box.table("history").version()) == (expected_history(LOG), 3)
+
+
 def test_a_running_consumer_follows_each_partition(box):
     topic = box.feed("topic", MESSAGES)
     paths = box.paths("history", "quarantine")
