@@ -30,6 +30,33 @@ WITHOUT_SQL = {
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# A column has the same type in every query. Those not listed are 64-bit integers.
+TYPES = {
+    "string": (
+        "account action alert anomaly asset_info attributes captured_info change currency field fields json_type "
+        "member message net_op new_asset_info new_value old_asset_info old_value op op_type phase previous_asset_info"
+        " problem reason registered_info reject_reason row_key source_db source_table status tier value violation"
+    ),
+    "timestamp_ntz": (
+        "appended_at as_of effective_end_ts effective_start_ts event_ts from_ts gap_end gap_start hour_start "
+        "old_end_ts probe_ts session_end session_start since_ts to_ts transfer_ts valid_from valid_to window_start"
+    ),
+    "date": "archive_month day dump_date end_date month start_date",
+    "boolean": (
+        "changed held_throughout is_current redelivered repaired still_valid tradable unusual value_lost"
+    ),
+    "double": "expected messages_per_second probability seconds",
+    "decimal(18,2)": "balance",
+    "decimal(12,2)": "amount",
+    "array<string>": "tags",
+}
+WIDENED = {("as_of_rollup", "amount"): "decimal(28,2)"}
+
+
+def declared_type(query, column):
+    listed = (data_type for data_type, columns in TYPES.items() if column in columns.split())
+    return WIDENED.get((query, column)) or next(listed, "bigint")
+
 
 def statement(name):
     module = f"{inspect.getmodule(QUERIES[name]).__name__}_sql"
@@ -57,7 +84,7 @@ def results(request, data_set):
 
     def run(name):
         result = QUERIES[name](spark, folder)
-        return physical_plan(result), result.toArrow()
+        return physical_plan(result), result.dtypes, result.toArrow()
 
     selected = (item for item in request.session.items if item.originalname == "test_query")
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
@@ -80,7 +107,8 @@ def test_only_inexact_queries_lack_a_statement():
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, results, database):
-    plan, actual = results[name].result()
+    plan, types, actual = results[name].result()
+    assert types == [(column, declared_type(name, column)) for column in actual.column_names]
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     if name in WITHOUT_SQL:
         return
