@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastward.llm.tasks import Columns, map_batches
+from pastward.sources.folders import Folder
 
 _SHARD_COLUMNS = "last_key string, name string"
 _URL = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(:[0-9]*)?([^?#]*)(?:\?([^#]*))?"
@@ -35,14 +36,9 @@ class Capture(NamedTuple):
     length: int
 
 
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or a URI, such as one of HDFS or S3, and the path within it."""
-    return (fs.LocalFileSystem(), folder) if folder.startswith("/") else fs.FileSystem.from_uri(folder)
-
-
-def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
+def create_file(uri: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """A file under a name of its own. That of a failed attempt stays behind, but no table ever lists it."""
-    system, path = file_system(folder)
+    system, path = fs.FileSystem.from_uri(uri)
     system.create_dir(path)
     name = f"{uuid.uuid4().hex}{suffix}"
     return name, system.open_output_stream(f"{path}/{name}", compression=None)
@@ -73,13 +69,14 @@ def capture_key(url: Column, page_id: Column) -> Column:
 
 def write_index(captures: DataFrame, folder: str, block_lines: int) -> None:
     """Indexes rows of `key`, `file`, `offset` and `length`. The table of shards is written last, and commits it."""
+    uri = Folder(captures.sparkSession, folder).uri
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         if not (block := list(islice(rows, block_lines))):
             return
-        name, blocks = create_file(f"{folder}/index", ".cdx.gz")
-        system, path = file_system(f"{folder}/index/{name}.idx")
+        name, blocks = create_file(f"{uri}/index", ".cdx.gz")
+        system, path = fs.FileSystem.from_uri(f"{uri}/index/{name}.idx")
         with blocks, system.open_output_stream(path) as directory:
             while block:
                 data = gzip.compress(
@@ -98,8 +95,8 @@ def write_index(captures: DataFrame, folder: str, block_lines: int) -> None:
 class CaptureIndex:
     """Looks keys up in the index of one archive. It is cheapest when they come in order."""
 
-    def __init__(self, folder: str, shards: Sequence[tuple[str, str]]) -> None:
-        self._system, self._path = file_system(folder)
+    def __init__(self, uri: str, shards: Sequence[tuple[str, str]]) -> None:
+        self._system, self._path = fs.FileSystem.from_uri(uri)
         self._shards = sorted((key.encode(), name) for key, name in shards)
         self._open = lru_cache(64)(self._system.open_input_file)
         self._directory = lru_cache(2)(self._read_directory)

@@ -23,6 +23,7 @@ from pastward.llm.capture_index import CaptureIndex, capture_key, create_file, u
 from pastward.llm.tasks import Columns, map_batches, text_batches
 from pastward.operators.grouping import join_lookup
 from pastward.session import materialize
+from pastward.sources.folders import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
@@ -132,7 +133,7 @@ def write_archive(
         F.col("url").cast("string"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"),
     ).withColumn("sha256", F.unhex(F.sha2("text", 256)))
-    date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
+    date, uri = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ"), Folder(pages.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         with ExitStack() as open_files:
@@ -142,7 +143,7 @@ def write_archive(
                 for page_id, url, text, refers_to, refers_to_url in zip(*batch.to_pydict().values()):
                     if stream is None or stream.tell() >= file_bytes:
                         open_files.close()
-                        name, stream = create_file(f"{folder}/warc", ".warc.gz")
+                        name, stream = create_file(f"{uri}/warc", ".warc.gz")
                         open_files.enter_context(stream)
                     record = format_record(page_id, url, text.encode(), refers_to, refers_to_url, date)
                     made["url"].append(_target(url))
@@ -169,10 +170,11 @@ def read_records(requests: DataFrame, folder: str) -> DataFrame:
     """
     url = F.col("url").cast("string")
     key = capture_key(url, F.col("page_id")) if "page_id" in requests.columns else F.concat(url_key(url), F.lit(" "))
-    shards = requests.sparkSession.sparkContext.broadcast(CaptureIndex.shards(requests.sparkSession, folder))
+    spark = requests.sparkSession
+    uri, shards = Folder(spark, folder).uri, spark.sparkContext.broadcast(CaptureIndex.shards(spark, folder))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index, records, size = CaptureIndex(folder, shards.value), [], 0
+        index, records, size = CaptureIndex(uri, shards.value), [], 0
         for capture in (each for batch in batches for key in batch["key"].to_pylist() for each in index.captures(key)):
             record = index.read(*capture)
             records.append(parse_record(record))
@@ -184,7 +186,7 @@ def read_records(requests: DataFrame, folder: str) -> DataFrame:
 
     # Keys are small and their records large, so the number of partitions is not left to adaptive execution.
     keys = requests.select(key.alias("key"))
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = keys.repartitionByRange(tasks, "key").distinct().sortWithinPartitions("key")
     return map_batches(keys, fetch, _RECORD_COLUMNS)
 

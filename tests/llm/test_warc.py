@@ -29,7 +29,7 @@ def _write(spark, folder, pages, **options):
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("warc") / "archive"
+    folder = tmp_path_factory.mktemp("warc") / "an archive"
     return folder, _write(spark, folder, PAGES, block_lines=3, file_bytes=2000)
 
 
@@ -70,7 +70,7 @@ def test_a_url_finds_all_its_captures_across_blocks_and_a_page_reads_one_block(s
         [("HTTPS://www.BUSY.example.org:443",), ("http://busy.example.org/",), ("http://absent/",)], "url string"
     )
     assert sorted(row.page_id for row in read_records(requests, folder).collect()) == list(range(50, 70))
-    index = CaptureIndex(folder, CaptureIndex.shards(spark, folder))
+    index = CaptureIndex(archive[0].as_uri(), CaptureIndex.shards(spark, folder))
     assert len(list(index.captures("org,example,site0)/12 12 "))) == 1
     assert index._block.cache_info().misses <= 2
 
