@@ -92,12 +92,17 @@ def learn_languages(
     if not sizes:
         return LanguageModel({}, min_margin)
 
-    # Texts are thinned first, to some fifty times what a dictionary holds, so that few excerpts are shuffled.
+    # Texts are thinned first, to some fifty times what a dictionary holds, so that few excerpts are shuffled. A very
+    # long text could be all that a language has, so its excerpts are thinned one by one instead.
     shares = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, 50 * dictionary_bytes / size)))
-    luck = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
+    is_picked = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40) < shares[F.col("lang")]
+    cut = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_EXCERPT_CHARS}}}"), 0))
     excerpts = (
-        rows.where((luck < shares[F.col("lang")]) | (F.octet_length("text") > dictionary_bytes))
-        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_EXCERPT_CHARS}}}"), 0)).alias("text"))
+        rows.withColumn("is_long", F.octet_length("text") > dictionary_bytes)
+        .where(is_picked | F.col("is_long"))
+        .select("lang", "is_long", cut.alias("text"))
+        .where(is_picked | ~F.col("is_long"))
+        .drop("is_long")
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
         .where(F.col("rank") <= 2 * dictionary_bytes // _EXCERPT_CHARS + 1)

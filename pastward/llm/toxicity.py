@@ -28,6 +28,8 @@ _WORD_COST = 0.05
 # Chance segments above this score count towards the extreme-value fit.
 _ISLAND_SCORE = 1.0
 _SIGNIFICANT_E_VALUE = 0.05
+# Calibration sees this many of each example's best segments, which bounds its sample. Scoring sees them all.
+_TRIAL_SEGMENTS = 50
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "e_value": pa.float64()})
 
 
@@ -194,7 +196,7 @@ def learn_toxicity(
             for fold, lexicon in enumerate(lexicons.value):
                 own = batch.filter(batch["fold"].to_numpy() == fold)
                 found = list(lexicon.segments(own["text"]))
-                best = [sorted(each.score for each in segments)[-50:] for _, segments in found]
+                best = [sorted(each.score for each in segments)[-_TRIAL_SEGMENTS:] for _, segments in found]
                 yield {"toxic": own["toxic"], "words": [words for words, _ in found], "scores": best}
 
     trials = map_batches(examples, try_out, "toxic boolean, words bigint, scores array<float>").collect()
