@@ -20,15 +20,25 @@ Columns = Mapping[str, object]
 
 # A task's work arrays are a few dozen times the text that it has in hand.
 _SLICE_BYTES = 1 << 21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MOST_BROADCAST_ROWS = 1_000_000
 
 
-def share_package(spark: SparkSession) -> None:
-    """Lets Python workers on this machine import the package. On a cluster, install it or use `--py-files`."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Readies a session for the operators' Python code.
+
+    Arrow batches are bounded to a few megabytes unless the session has a bound of its own, as Spark's default takes
+    some hundred megabytes a task outside the heap. Workers on this machine learn where the package is; on a cluster,
+    install it or use `--py-files`.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * _SLICE_BYTES))
     root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), root])
+    # Arrow's own allocator keeps what it has freed, beside what numpy's keeps.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -60,21 +70,21 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
     """Applies `function` to each partition's batches. It yields arrays by name, which become the DDL `columns`."""
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = _arrow_schema(columns)
     return rows.mapInArrow(lambda batches: (_record_batch(made, schema) for made in function(batches)), columns)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
     """Applies `function` to each group of rows. The caller must have bounded the groups' size."""
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = _arrow_schema(columns)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(_record_batch(function(group), schema)), columns)
 
 
 def map_text(spark: SparkSession, text: Column, function: Callable[[pa.Array], Columns], columns: str) -> Column:
     """A struct of the DDL `columns`, which `function` computes for each text of a batch."""
-    share_package(spark)
+    prepare_workers(spark)
     schema = _arrow_schema(columns)
 
     def apply(texts: pa.Array) -> pa.Array:

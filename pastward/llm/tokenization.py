@@ -19,8 +19,7 @@ from pastward.llm.tasks import Columns, map_batches, text_batches, texts_of
 from pastward.llm.words import split_words
 
 _ID = np.dtype("<u4")
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 64
+_CACHE_BYTES = 1 << 25
 _WORDS_A_CALL = 256
 _SPACING_PROBE = "It's a  test,\tof\n\nwhite space : 12 3 \r\né\v東京\fend. "
 
@@ -38,8 +37,9 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._whole(_SPACING_PROBE) == b"".join(map(self._whole, _SPACING_PROBE.split()))
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        # Arrays take a tenth of the memory of a dictionary, and a worker keeps them while other jobs run.
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text's."""
@@ -48,31 +48,32 @@ class _Encoder:
             return np.frombuffer(b"".join(encoded), _ID), bounds_of([len(each) // _ID.itemsize for each in encoded])
         words = split_words(texts, lower=False)
         coded = words.strings().dictionary_encode()
-        distinct = pa.array(self._cached(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        encoded = distinct.take(coded.indices)
+        encoded = self._cached(coded.dictionary).take(coded.indices)
         bounds = bounds_of(pc.binary_length(encoded).to_numpy()) // _ID.itemsize
         return np.frombuffer(encoded.buffers()[2] or b"", _ID, bounds[-1]), bounds[words.bounds]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
 
-    def _cached(self, words: list[bytes]) -> list[bytes]:
-        """Words that were not used since the cache last filled up are forgotten when it fills up again."""
-        if len(self._recent) > _CACHED_WORDS:
-            self._older, self._recent = self._recent, {}
-        found = list(map(self._recent.get, words))
-        missed = [place for place, ids in enumerate(found) if ids is None]
-        for place in missed:
-            found[place] = self._older.pop(words[place], None)
-        new = [place for place in missed if found[place] is None]
-        for first in range(0, len(new), _WORDS_A_CALL):
-            part = new[first : first + _WORDS_A_CALL]
-            for place, ids in zip(part, self._each([words[place].decode() for place in part])):
-                found[place] = ids
-        self._recent.update(
-            (words[place], found[place]) for place in missed if len(words[place]) <= _LONGEST_CACHED_WORD
-        )
-        return found
+    def _cached(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full cache keeps the half that was asked for most."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
+        # The cache is looked up among the batch's words, which are far fewer to hash.
+        asked = pc.fill_null(pc.index_in(self._words, words), -1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        texts = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids = [
+            each for at in range(0, len(texts), _WORDS_A_CALL) for each in self._each(texts[at : at + _WORDS_A_CALL])
+        ]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        self._uses = np.concatenate([self._uses + (asked >= 0), np.ones(len(new), np.int32)])
+        return self._ids.take(places)
 
     def _each(self, words: list[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
