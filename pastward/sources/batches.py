@@ -79,10 +79,17 @@ def _receipt() -> Column:
     return F.array(F.min(seq), F.max(seq), F.count("*"), F.bit_xor(F.xxhash64(seq)))
 
 
-def _check_reread(skipped: DataFrame, feed: str, after: Progress) -> None:
-    """Fails unless the records are whole stretches that were applied, or lie in a stretch that has no holes."""
-    if not (receipts := after.receipts.get(feed)):
+def _name(feed: Feed | str) -> str:
+    return feed if isinstance(feed, str) else feed.name
+
+
+def check_reread(records: DataFrame, source: Feed | str, after: Progress) -> None:
+    """Fails unless the records not beyond `after` are whole applied stretches, or lie in one that has no holes."""
+    feed = _name(source)
+    # A broker assigns the offsets itself, so it cannot deliver a new record behind an old one.
+    if isinstance(source, KafkaFeed) or not (receipts := after.receipts.get(feed)):
         return
+    skipped = with_partition(records).where(~after.unseen(feed))
     own = F.try_element_at(
         F.from_json(F.lit(json.dumps(receipts)), "map<string,array<array<bigint>>>"), F.col("partition").cast("string")
     )
@@ -99,17 +106,10 @@ def _check_reread(skipped: DataFrame, feed: str, after: Progress) -> None:
             )
 
 
-def _name(feed: Feed | str) -> str:
-    return feed if isinstance(feed, str) else feed.name
-
-
 def new_records(records: DataFrame, feed: Feed | str, after: Progress) -> DataFrame:
     """The records beyond `after`. The others must be a reread: a new one among them raises `OutOfOrder`."""
-    name, records = _name(feed), with_partition(records)
-    # A broker assigns the offsets itself, so it cannot deliver a new record behind an old one.
-    if not isinstance(feed, KafkaFeed):
-        _check_reread(records.where(~after.unseen(name)), name, after)
-    return records.where(after.unseen(name))
+    check_reread(records, feed, after)
+    return with_partition(records).where(after.unseen(_name(feed)))
 
 
 def _measure(records: DataFrame, feed: str, after: Progress) -> Batch:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,14 @@ def joined(one: Receipt, other: Receipt) -> Receipt:
     return [min(one[0], other[0]), max(one[1], other[1]), one[2] + other[2], one[3] ^ other[3]]
 
 
+def _united(ours: list[Receipt] | None, theirs: list[Receipt]) -> list[Receipt]:
+    """The receipts that reach further, after those of the others that come before them all."""
+    behind, ahead = sorted((ours or theirs, theirs), key=lambda receipts: (receipts[-1][1], -receipts[0][0]))
+    united = [*(receipt for receipt in behind if receipt[1] < ahead[0][0]), *ahead]
+    surplus = max(len(united) - _MOST_RECEIPTS, 0) + 1
+    return [reduce(joined, united[:surplus]), *united[surplus:]]
+
+
 @dataclass(frozen=True)
 class Progress:
     """Committed together with the rows that it describes, so that the two cannot disagree.
@@ -53,18 +62,12 @@ class Progress:
         receipts = {feed: dict(by_partition) for feed, by_partition in self.receipts.items()}
         for feed, by_partition in other.receipts.items():
             for partition, theirs in by_partition.items():
-                ours = receipts.setdefault(feed, {}).get(partition, theirs)
-                receipts[feed][partition] = max(theirs, ours, key=lambda stretches: stretches[-1][1])
+                receipts.setdefault(feed, {})[partition] = _united(self.receipts.get(feed, {}).get(partition), theirs)
         return Progress(_highest(self.offsets, other.offsets), _highest(self.counts, other.counts), clock, receipts)
 
     def extended(self, feed: str, new: Mapping[str, Receipt], counts: Counter[str]) -> Progress:
         """The progress after further records of a feed, given their receipt for each partition."""
-        receipts = {}
-        for partition, receipt in new.items():
-            stretches = [*self.receipts.get(feed, {}).get(partition, []), receipt]
-            receipts[partition] = stretches if len(stretches) <= _MOST_RECEIPTS else [
-                joined(*stretches[:2]), *stretches[2:]
-            ]
+        receipts = {partition: [receipt] for partition, receipt in new.items()}
         offsets = {partition: receipt[1] for partition, receipt in new.items()}
         totals = dict(counts + Counter(self.counts.get(feed, {})))
         return self.merged(Progress({feed: offsets}, {feed: totals}, receipts={feed: receipts}))

@@ -41,7 +41,7 @@ class HealthLimits:
     reject_share: float = 0.01
 
 
-class _Survey:
+class _Arrivals:
     """How many messages have reached a topic, and the newest one's time. Each is looked at only once."""
 
     def __init__(self, feed: str, read: Callable[[Progress], DataFrame], applied: Progress) -> None:
@@ -111,13 +111,13 @@ def start_monitored_consumer(
     def beyond(seen: Progress) -> DataFrame:
         return topic.read(spark, seen) if upstream is None else with_partition(upstream).where(seen.unseen(topic.name))
 
-    survey = None
+    arrivals = None
 
     def observe(batch: Batch, seconds: float) -> None:
-        nonlocal survey
-        survey = survey or _Survey(topic.name, beyond, batch.progress)
-        backlog = survey.backlog(batch.progress)
-        with cached(batch_health(batch, seconds, backlog, survey.newest_ms, limits)) as report:
+        nonlocal arrivals
+        arrivals = arrivals or _Arrivals(topic.name, beyond, batch.progress)
+        backlog = arrivals.backlog(batch.progress)
+        with cached(batch_health(batch, seconds, backlog, arrivals.newest_ms, limits)) as report:
             reports.write(report, batch.progress)
             measures = report.first()
         if measures.alert:

@@ -13,6 +13,7 @@ from pastward.operators.envelopes import accepted, read_envelopes
 from pastward.operators.events import snapshot_events
 from pastward.operators.timeline import row_number, scan
 from pastward.operators.wire import encode
+from pastward.session import materialize
 from pastward.sources.batches import Batch, measure_batch, open_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.folders import Folder
@@ -76,7 +77,7 @@ def start_snapshot_producer(
 
     state = Folder(spark, checkpoint)
     if not state.has(f"{_SNAPSHOT}.json") and not (held := topic.progress(spark)).offsets:
-        publish(measure_batch(snapshot_events(table, spec, taken_at), _SNAPSHOT, held))
+        publish(measure_batch(materialize(snapshot_events(table, spec, taken_at)), _SNAPSHOT, held))
         state.write_json(f"{_SNAPSHOT}.json", {"taken_at": taken_at.isoformat()})
 
     def handle(events: DataFrame) -> None:

@@ -333,6 +333,16 @@ def test_a_late_event_joins_two_stored_sessions(box):
     assert box.rows("target") == Counter([(7, at(0), at(70 * MINUTE), 4, 1), (8, at(0), at(0), 1, 0)])
 
 
+def test_current_state_follows_arrival_and_forgets_deleted_keys(box):
+    source = box.feed("source", EVENTS)
+    run = box.job(views.start_current_state, "target", source=source, spec=ASSETS)
+    box.deliver(source, [(1, "c", 1, 7, "A", 50), (2, "c", 2, 8, "B", 50)])
+    run()
+    box.deliver(source, [(3, "u", 3, 7, "late", 10), (4, "d", 2, 8, None, 60), (5, "u", 3, 7, None, 70)])
+    run()
+    assert box.rows("target") == Counter([(7, 3, "late", at(10), 3)])
+
+
 def test_change_rates_count_a_retried_batch_once(box):
     source, hour = box.feed("source", EVENTS), timedelta(hours=1)
     run = box.job(views.start_change_rates, "target", source=source, length=hour, slide=hour)

@@ -102,3 +102,12 @@ def test_untracked_columns_are_overwritten_in_place(spark):
         (5, *version(3, 7, 50, "B", None)[:-1]),
     ]
     assert bag(history) == Counter(expected)
+
+
+def test_a_backdated_change_restates_only_the_facts_between_its_two_times(spark):
+    log = numbered([("c", 1, 7, "A", 1000, None), ("u", 1, 7, "B", 9000, at(4000))])
+    changes = frame(spark, f"{EVENTS}, registered_at timestamp_ntz", log)
+    facts = frame(spark, "owner_id bigint, asked timestamp_ntz", [(7, at(ms)) for ms in (3999, 4000, 8999, 9000)])
+    restated = lookups.restated_facts(facts, "asked", changes, ASSETS, "registered_at")
+    answers = bag(restated, "asked", "captured.asset_info", "registered.asset_info")
+    assert answers == Counter([(at(4000), "A", "B"), (at(8999), "A", "B")])
