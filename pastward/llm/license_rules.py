@@ -164,7 +164,7 @@ mpl | mpl | if a copy of the mpl was not distributed with this file
 no-ai-training | training | (?:may|must) not be used (?:for|in) ~(?:ai|machine learning) training
 non-commercial | commercial | (?:for non commercial (?:use|purposes) only|not for commercial use)
 proprietary | confidential | (?:proprietary and confidential|confidential and proprietary)
-proprietary | unauthorized | unauthorized (?:copying|reproduction|distribution) ~(?:~)?is (?:strictly )?prohibited
+proprietary | unauthorized | unauthorized (?:copying|reproduction|distribution) ~~is (?:strictly )?prohibited
 proprietary | reproduced | no part of this \\w+ may be reproduced
 proprietary | eula | subject to ~eula
 unlicense | unencumbered | free and unencumbered software released into the public domain

@@ -1,6 +1,9 @@
 import random
 import re
 
+from hypothesis import Phase, find, settings
+from hypothesis import strategies as st
+
 from pastward.llm.license_rules import RULES, Rule
 from pastward.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, with_ids, words
@@ -26,10 +29,15 @@ def test_notices_get_their_most_specific_label(spark):
     assert all(0 <= row.score <= 1 and (row.score > 0) == bool(row.labels) for row in found.values())
 
 
-def test_there_are_hundreds_of_rules_and_each_holds_its_keyword():
+def test_each_of_the_hundreds_of_rules_passes_its_own_gate_and_matches(spark):
+    def phrase(rule):
+        phrases = st.from_regex(rule.pattern.replace("~", "").replace(r"\w+", "book"), fullmatch=True)
+        return find(phrases, lambda _: True, settings=settings(database=None, phases=[Phase.generate]))
+
     assert len({rule.pattern for rule in RULES}) == len(RULES) > 200
-    assert [rule for rule in RULES if rule.keyword not in rule.pattern or words(rule.keyword) != [rule.keyword]] == []
-    assert all(re.compile(rule.pattern) for rule in RULES)
+    found = by_id(scan_licenses(frame(spark, [f"See: {phrase(rule).replace(' ', ', ')}." for rule in RULES])))
+    missed = [rule for i, rule in enumerate(RULES) if (i, 1) not in {(d.rule, d.start) for d in found[i].detections}]
+    assert missed == []
 
 
 def test_positions_and_suppression_are_those_of_brute_force(spark):
