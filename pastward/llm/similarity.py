@@ -4,8 +4,8 @@ Tiles over all documents of a size would be quadratic, so three lossless steps d
 
 1. Exact copies become one representative, and a document with more private shingles than a link could spare is done.
 2. Similar sets share one of their rarest few shingles. Each set joins the cell of the most central set that it shares
-   such a shingle with, its hub, and only cells that share one are neighbours.
-3. Cells are cut into blocks by size band and hash. A tile is two blocks of neighbouring cells and bands.
+   such a shingle with, its hub. It is also a guest in each larger cell with which it shares one.
+3. A cell's members and guests are cut into blocks by size band and hash. A tile is two blocks of adjacent bands.
 
 For classes, members are first compared with their hub. Those that link to it need no comparison with each other,
 which keeps a large family of near copies linear. Shingles are compared by their 64-bit hashes.
@@ -34,6 +34,9 @@ from pastward.session import materialize
 
 # The screen counts the shingles whose hash is in the lowest share: this many times what a link may spare.
 _SCREEN_MARGIN = 1.75
+_HUB_TILES_A_BLOCK = 64
+# A set's role in a cell: a member that links to the hub, any other member, or a visitor from a smaller cell.
+_JOINED, _APART, _GUEST = "joined", "apart", "guest"
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class JaccardJoin:
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each `doc_id` with the `representative` of its exact set, and every link (`a` < `b`) of representatives."""
         members, links = self._join(documents, spanning=False)
-        return members, links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        return members, links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
     def keep_one(self, documents: DataFrame) -> DataFrame:
         """The rows, with all of their columns, except those whose class has a smaller id."""
@@ -114,14 +117,15 @@ class JaccardJoin:
         sets = self._sets(documents.join(suspects, "doc_id", "left_semi"))
         sets = sets.join(suspects, ["doc_id", "fingerprint"], "left_semi").drop("fingerprint")
         sets = materialize(sets.dropDuplicates(["doc_id"]))
-        cells, neighbours = self._cells(sets)
+        cells, guests = self._cells(sets)
         if not spanning:
-            return members, self._compare_blocks(sets, cells.withColumn("joined", F.lit(False)), neighbours, False)
+            seated = cells.withColumn("role", F.lit(_APART)).unionByName(guests)
+            return members, self._compare_blocks(sets, seated, False)
 
         spokes = materialize(self._compare_with_hubs(sets, cells))
-        joined = cells.join(spokes.selectExpr("b AS doc_id", "a"), "doc_id", "left")
-        joined = joined.withColumn("joined", F.expr("a IS NOT NULL OR doc_id = hub")).drop("a")
-        return members, spokes.union(self._compare_blocks(sets, materialize(joined), neighbours, True))
+        role = F.when(F.expr("a IS NOT NULL OR doc_id = hub"), _JOINED).otherwise(_APART)
+        seated = cells.join(spokes.selectExpr("b AS doc_id", "a"), "doc_id", "left").withColumn("role", role).drop("a")
+        return members, spokes.union(self._compare_blocks(sets, seated.unionByName(guests), True))
 
     def _screen(self, documents: DataFrame, firsts: DataFrame) -> DataFrame:
         """The representatives that might have a link.
@@ -136,7 +140,7 @@ class JaccardJoin:
         return judged.where(f"coalesce(private, 0) <= {self._spare}").select("doc_id", "fingerprint")
 
     def _cells(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The hub and size band of each set that shares a prefix shingle, and the pairs of neighbouring hubs."""
+        """The hub and size band of each set that shares a prefix shingle, and the same for its visits as a guest."""
         postings = sets.select(F.explode("shingles").alias("shingle"), "doc_id")
         shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
         ranked = postings.join(shared, "shingle").groupBy("doc_id")
@@ -161,34 +165,34 @@ class JaccardJoin:
         band = F.floor(F.log("n_shingles") / math.log(1.001 / self.threshold))
         cells = materialize(cells.withColumn("band", band))
 
-        touches = prefixes.join(cells, "doc_id").select(F.explode("prefix").alias("shingle"), "hub").distinct()
-        others = touches.selectExpr("shingle", "hub AS other_hub")
-        neighbours = touches.join(others, "shingle").where("hub <= other_hub").select("hub", "other_hub").distinct()
-        return cells, neighbours
-
-    def _blocks(self, cells: DataFrame, keys: list[str]) -> DataFrame:
-        """Adds `part`, which cuts the sets of equal `keys` into blocks."""
-        parts = cells.groupBy(*keys).agg(F.ceil(F.sum("n_shingles") / self.block_shingles).alias("parts"))
+        # Guests go to the larger cell and are pooled there, so its blocks are not repeated for each small neighbour.
+        sizes = cells.groupBy("hub").agg(F.struct(F.count("*"), F.min("hub")).alias("standing"))
+        held = join_lookup(cells, sizes, ["hub"]).join(prefixes.select("doc_id", "prefix"), "doc_id")
+        held = held.withColumn("shingle", F.explode("prefix")).drop("prefix")
+        hosts = materialize(held.selectExpr("shingle", "hub AS host", "standing AS host_standing").distinct())
+        visits = held.join(hosts, "shingle").where("standing < host_standing")
+        return cells, visits.selectExpr("doc_id", "n_shingles", "host AS hub", "band", f"'{_GUEST}' AS role").distinct()
+
+    @staticmethod
+    def _blocks(cells: DataFrame, keys: list[str], shingles: float) -> DataFrame:
+        """Adds `part`, which cuts the sets of equal `keys` into blocks of about that many `shingles`."""
+        parts = cells.groupBy(*keys).agg(F.ceil(F.sum("n_shingles") / shingles).alias("parts"))
         return join_lookup(cells, parts, keys).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts")
 
     def _compare_with_hubs(self, sets: DataFrame, cells: DataFrame) -> DataFrame:
-        blocks = self._blocks(cells.where("doc_id <> hub"), ["hub", "band"])
+        # Only the hub is repeated in these tiles, so they can be small and a large family spreads widely.
+        blocks = self._blocks(cells.where("doc_id <> hub"), ["hub", "band"], self.block_shingles / _HUB_TILES_A_BLOCK)
         members = blocks.selectExpr("doc_id", "struct(hub, band, part) AS tile", "false AS left")
         hubs = members.select("tile").distinct().selectExpr("tile.hub AS doc_id", "tile", "true AS left")
         return self._compare(sets, members.union(hubs), True)
 
-    def _compare_blocks(self, sets: DataFrame, cells: DataFrame, neighbours: DataFrame, spanning: bool) -> DataFrame:
-        members = self._blocks(cells, ["hub", "band", "joined"]).selectExpr(
-            "doc_id", "struct(hub, band, joined, part) AS block"
-        )
-        members = materialize(members)
+    def _compare_blocks(self, sets: DataFrame, seated: DataFrame, spanning: bool) -> DataFrame:
+        members = self._blocks(materialize(seated), ["hub", "band", "role"], self.block_shingles)
+        members = materialize(members.selectExpr("doc_id", "struct(hub, band, role, part) AS block"))
         blocks = members.select("block").distinct()
-        lefts = blocks.selectExpr(
-            "block AS one", "block.hub", "explode(sequence(block.band - 1, block.band + 1)) AS band"
-        )
-        rights = blocks.selectExpr("block AS other", "block.hub AS other_hub", "block.band")
-        tiles = lefts.join(neighbours, "hub").join(rights, ["other_hub", "band"])
-        tiles = tiles.where("hub < other_hub OR (one <= other AND NOT (one.joined AND other.joined))")
+        lefts = blocks.selectExpr("block AS one", "block.hub", "explode(array(block.band, block.band + 1)) AS band")
+        tiles = lefts.join(blocks.selectExpr("block AS other", "block.hub", "block.band"), ["hub", "band"])
+        tiles = tiles.where(f"one <= other AND (one.role <> other.role OR one.role = '{_APART}')")
         sides = tiles.selectExpr("struct(one, other) AS tile", "stack(2, one, true, other, false) AS (block, left)")
         sides = sides.where("left OR tile.one <> tile.other")
         return self._compare(sets, members.join(materialize(sides), "block").drop("block"), spanning)
