@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from pastward.session import materialize
 
 _SHARED_UNITS = 512
 _OWN_UNITS = UNITS - _SHARED_UNITS
+_ENDINGS = np.array([(byte in b".!?") + 2 * (byte in b",;:") for byte in range(256)]) << 16
+_SPELLINGS = (mix(np.arange(3 << 16, dtype=np.uint64)) % np.uint64(_SHARED_UNITS)).astype(np.uint16)
 _END_TOKEN = 0
 _BASE_SMOOTHING = 0.1
 _TOKENS_IN_HAND = 1 << 22
@@ -39,18 +42,19 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     or a clause. They are the unit that the token shares unless it has its own.
     """
     words = split_words(texts)
-    last = words.data[words.ends - 1]
-    ending = np.isin(last, list(b".!?")) + 2 * np.isin(last, list(b",;:"))
-    spelling = mix(words.heads(2) * np.uint64(3) + ending.astype(np.uint64)) % np.uint64(_SHARED_UNITS)
+    spelling = _SPELLINGS[_ENDINGS[words.data[words.ends - 1]] + words.heads(2).view(np.int64)]
     hashes = ((words.hashes() & ~np.uint64(_SHARED_UNITS - 1)) | spelling).view(np.int64)
     return np.insert(hashes, words.bounds[1:], _END_TOKEN), words.bounds + np.arange(len(words.bounds))
 
 
+def _shared_unit(tokens: np.ndarray) -> np.ndarray:
+    return _OWN_UNITS + (tokens & (_SHARED_UNITS - 1))
+
+
 def _units(own_tokens: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """`own_tokens` are the commonest ones, by rank, with the end first."""
-    order = np.argsort(own_tokens)
-    places = find(own_tokens[order], tokens)
-    return np.where(places >= 0, order[places], _OWN_UNITS + tokens % _SHARED_UNITS).astype(np.int16)
+    ranks = pc.fill_null(pc.index_in(tokens, pa.array(own_tokens)), -1).to_numpy()
+    return np.where(ranks >= 0, ranks, _shared_unit(tokens)).astype(np.int16)
 
 
 def _in_hand(batches: Iterable[pa.RecordBatch], encode: Callable[[pa.RecordBatch], tuple]) -> Iterator[list[tuple]]:
@@ -84,9 +88,9 @@ class _Scorer:
     weights: np.ndarray
     hidden: int
     steps: int
-    own_tokens: np.ndarray
-    # The commonest tokens in ascending order, and their counts.
+    # The commonest tokens in ascending order, with their units and counts.
     common_tokens: np.ndarray
+    common_units: np.ndarray
     common_counts: np.ndarray
     # For each unit, the base-ten logarithms of its mass and of the part of that which one unseen token gets.
     log_mass: np.ndarray
@@ -95,9 +99,9 @@ class _Scorer:
     def encode(self, batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, pa.Array]]:
         """The units, and the sums that do not depend on order. Rare tokens are listed and counted as unseen."""
         tokens, bounds = _tokens(batch["text"])
-        units, counts = _units(self.own_tokens, tokens), np.append(self.common_counts, 0)[
-            find(self.common_tokens, tokens)
-        ]
+        places = find(self.common_tokens, tokens)
+        units = np.where(places >= 0, self.common_units[places], _shared_unit(tokens)).astype(np.int16)
+        counts = np.where(places >= 0, self.common_counts[places], 0)
         rare = counts == 0
         shares = np.where(rare, self.log_unseen[units], np.log10(np.maximum(counts, 1))) - self.log_mass[units]
         rare_counts = list_sums(rare.astype(np.int64), bounds)
@@ -115,7 +119,7 @@ class _Scorer:
         for held in _in_hand(batches, self.encode):
             made = {name: pa.concat_arrays([sums[name] for _, sums in held]) for name in held[0][1]}
             units, bounds = np.concatenate([units for units, _ in held]), bounds_of(made["n_tokens"].to_numpy())
-            logs = network.log_likelihoods(units, bounds, 2 * self.steps) / math.log(10)
+            logs = network.log_likelihoods(units, bounds, self.steps) / math.log(10)
             yield {**made, "score": made["score"].to_numpy() + logs}
 
 
@@ -224,6 +228,6 @@ def train_language_model(
     for first, last, rate in _ROUNDS:
         network = _train_round(documents.where((turn >= first) & (turn < last)), network, own_tokens, rate, steps)
     order = np.argsort(tokens)
-    logs = np.log10(mass), np.log10(unseen)
-    scorer = _Scorer(network.weights, hidden, steps, own_tokens, tokens[order], counts[order], *logs)
+    common = tokens[order], _units(own_tokens, tokens[order]), counts[order]
+    scorer = _Scorer(network.weights, hidden, steps, *common, np.log10(mass), np.log10(unseen))
     return RecurrentModel(vocabulary, int(sums[:, 1].sum()), int(sums[:, 0].sum()), scorer)

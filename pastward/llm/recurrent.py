@@ -1,7 +1,7 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax, in numpy.
 
-It reads and predicts units, which are numbered so that `unit // MEMBERS` is the class. Arrays have their features
-first and their tokens last, which keeps numpy's inner loops long.
+It reads and predicts units, which are numbered so that `unit // MEMBERS` is the class. Arithmetic is done with the
+tokens along the last axis, which keeps numpy's inner loops long, and lookups with a row for each token.
 """
 
 from __future__ import annotations
@@ -22,20 +22,25 @@ _SCORED_TOGETHER = 512
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    """In place."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5
+    return values
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     """Over the first axis, in place. The floor keeps every logarithm finite."""
     logits -= logits.max(axis=0)
-    np.exp(np.maximum(logits, -60, out=logits), out=logits)
-    logits /= logits.sum(axis=0)
+    np.exp(np.maximum(logits, -30, out=logits), out=logits)
+    logits *= 1 / logits.sum(axis=0)
     return logits
 
 
 def _shapes(hidden: int) -> list[tuple[int, ...]]:
     """Embeddings, input, recurrent, class and member weights. The last column of the two outputs is their bias."""
-    return [(hidden, UNITS), (3 * hidden, hidden), (3 * hidden, hidden), (CLASSES, hidden + 1), (UNITS, hidden + 1)]
+    return [(UNITS, hidden), (3 * hidden, hidden), (3 * hidden, hidden), (CLASSES, hidden + 1), (UNITS, hidden + 1)]
 
 
 class Network:
@@ -59,21 +64,28 @@ class Network:
         network.to_member[:, -1] = np.log(counts)
         return network
 
-    def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """The states after each of the (steps, lanes) `inputs`, above a row of ones, and what backpropagation needs."""
-        size, (steps, lanes) = self.hidden, inputs.shape
-        table = self.input @ self.embedding
+    def _unroll(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each of the (steps, lanes) `inputs` with the state after it and a one, and the last state.
+
+        What backpropagation needs is added to `tape`.
+        """
+        size, kind = self.hidden, self.weights.dtype
         # The update gates lean towards the old state, each by its own amount, which gives a range of memories.
-        table[:size] += np.linspace(0, 4, size, dtype=table.dtype)[:, None]
-        states, tape = np.ones((size + 1, steps, lanes), table.dtype), []
+        lean = np.linspace(0, 4, size, dtype=kind)[:, None]
+        states, continues = np.ones((*inputs.shape, size + 1), kind), (inputs != END).astype(kind)
         for step, units in enumerate(inputs):
-            before = state * (units != END)
-            driven, echoed = table.take(units, axis=1), self.recurrent @ before
-            gates = _sigmoid(driven[: 2 * size] + echoed[: 2 * size])
-            proposal = np.tanh(driven[2 * size :] + gates[size:] * echoed[2 * size :])
-            states[:size, step] = state = proposal + gates[:size] * (before - proposal)
-            tape.append((before, gates, proposal, echoed[2 * size :]))
-        return states, tape
+            before, embedded = state * continues[step], self.embedding.take(units, axis=0)
+            driven, echoed = self.input @ embedded.T, self.recurrent @ before
+            gates, proposal, echo = driven[: 2 * size], driven[2 * size :], echoed[2 * size :]
+            gates += echoed[: 2 * size]
+            gates[:size] += lean
+            proposal += _sigmoid(gates)[size:] * echo
+            gap = before - np.tanh(proposal, out=proposal)
+            state = proposal + gates[:size] * gap
+            states[step, :, :size] = state.T
+            if tape is not None:
+                tape.append((embedded, before, gates, proposal, echo, gap, continues[step]))
+        return states.reshape(-1, size + 1), state
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
         """An order of the targets by class, and for each class its units and its stretch of that order."""
@@ -84,53 +96,66 @@ class Network:
 
     def _predict(self, states: np.ndarray, parts: list[tuple[slice, slice]]) -> tuple[np.ndarray, np.ndarray]:
         """The distribution over classes, and that over the members of each target's own class."""
-        members = np.concatenate([self.to_member[units] @ states[:, own] for units, own in parts], axis=1)
-        return _softmax(self.to_class @ states), _softmax(members)
+        members = np.empty((MEMBERS, len(states)), states.dtype)
+        for units, own in parts:
+            np.matmul(self.to_member[units], states[own].T, out=members[:, own])
+        return _softmax(self.to_class @ states.T), _softmax(members)
 
     def window(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The natural log-probability of each of the (steps, lanes) `targets`, and the state to carry on."""
-        states, _ = self._unroll(inputs, state)
+        states, state = self._unroll(inputs, state)
         order, parts = self._by_class(targets.ravel())
-        classes, members = self._predict(states.reshape(len(states), -1).take(order, axis=1), parts)
+        classes, members = self._predict(states.take(order, axis=0), parts)
         wanted, places, logs = targets.ravel()[order], np.arange(targets.size), np.empty(targets.size)
-        logs[order] = np.log(classes[wanted // MEMBERS, places]) + np.log(members[wanted % MEMBERS, places])
-        return logs.reshape(targets.shape), states[:-1, -1]
+        logs[order] = np.log(classes[wanted // MEMBERS, places] * members[wanted % MEMBERS, places])
+        return logs.reshape(targets.shape), state
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of a window's summed loss, truncated at its start, and the state to carry on."""
-        size, slopes = self.hidden, Network(np.zeros_like(self.weights), self.hidden)
-        states, tape = self._unroll(inputs, state)
-        order, parts = self._by_class(targets.ravel())
-        ordered, wanted, places = states.reshape(size + 1, -1).take(
-            order, axis=1
-        ), targets.ravel()[order], np.arange(targets.size)
+        slopes, tape = Network(np.zeros_like(self.weights), self.hidden), []
+        states, state = self._unroll(inputs, state, tape)
+        errors = self._back_through_output(states, targets.ravel(), slopes)
+        embedding_errors = self._back_through_time(errors.reshape(*inputs.shape, -1), tape, slopes)
+        units = inputs.ravel().astype(np.intp)
+        slopes.embedding.T[:] = [np.bincount(units, row, UNITS) for row in embedding_errors]
+        return slopes.weights, state
+
+    def _back_through_output(self, states: np.ndarray, targets: np.ndarray, slopes: Network) -> np.ndarray:
+        """Sets the output weights' slopes, and returns the loss's slope at each state."""
+        (order, parts), places = self._by_class(targets), np.arange(len(targets))
+        ordered, wanted = states.take(order, axis=0), targets[order]
         class_errors, member_errors = self._predict(ordered, parts)
         class_errors[wanted // MEMBERS, places] -= 1
         member_errors[wanted % MEMBERS, places] -= 1
-        slopes.to_class[:] = class_errors @ ordered.T
-        errors = self.to_class[:, :size].T @ class_errors
+        slopes.to_class[:] = class_errors @ ordered
+        errors = class_errors.T @ self.to_class[:, :-1]
         for units, own in parts:
-            slopes.to_member[units] = member_errors[:, own] @ ordered[:, own].T
-            errors[:, own] += self.to_member[units, :size].T @ member_errors[:, own]
+            slopes.to_member[units] = member_errors[:, own] @ ordered[own]
+            errors[own] += member_errors[:, own].T @ self.to_member[units, :-1]
         original = np.empty_like(order)
         original[order] = places
-        errors = errors.take(original, axis=1).reshape(size, *inputs.shape)
-
-        driven, later = np.empty((3 * size, *inputs.shape), errors.dtype), 0
-        for step in reversed(range(len(inputs))):
-            before, gates, proposal, echo = tape[step]
-            error = errors[:, step] + later
-            kept = error * gates[:size]
-            inner = (error - kept) * (1 - proposal * proposal)
-            both = np.concatenate([error * (before - proposal), inner * echo]) * gates * (1 - gates)
-            echoed = np.concatenate([both, inner * gates[size:]])
-            driven[: 2 * size, step], driven[2 * size :, step] = both, inner
-            slopes.recurrent += echoed @ before.T
-            later = (kept + self.recurrent.T @ echoed) * (inputs[step] != END)
-        driven, units = driven.reshape(3 * size, -1), inputs.ravel().astype(np.intp)
-        slopes.input[:] = driven @ self.embedding.take(units, axis=1).T
-        slopes.embedding[:] = [np.bincount(units, row, UNITS) for row in self.input.T @ driven]
-        return slopes.weights, states[:-1, -1]
+        return errors.take(original, axis=0)
+
+    def _back_through_time(self, errors: np.ndarray, tape: list, slopes: Network) -> np.ndarray:
+        """Sets the input and recurrent weights' slopes, and returns those of the embedded inputs."""
+        steps, lanes, size = errors.shape
+        inner, later = np.empty((3 * size, lanes), errors.dtype), np.zeros((size, lanes), errors.dtype)
+        at_update, at_reset, at_proposal = np.split(inner, 3)
+        embedding_errors = np.empty((size, steps, lanes), errors.dtype)
+        for step in reversed(range(steps)):
+            embedded, before, gates, proposal, echo, gap, continues = tape[step]
+            later += errors[step].T
+            kept = later * gates[:size]
+            np.multiply(later - kept, 1 - proposal * proposal, out=at_proposal)
+            np.multiply(later, gap, out=at_update)
+            np.multiply(at_proposal, echo, out=at_reset)
+            inner[: 2 * size] *= gates - gates * gates
+            slopes.input += inner @ embedded
+            embedding_errors[:, step] = self.input.T @ inner
+            at_proposal *= gates[size:]
+            slopes.recurrent += inner @ before.T
+            later = (kept + self.recurrent.T @ inner) * continues
+        return embedding_errors.reshape(size, -1)
 
     def log_likelihoods(self, units: np.ndarray, bounds: np.ndarray, steps: int) -> np.ndarray:
         """For texts that each close with `END`, the log-probability of all their units, with state carried through."""
