@@ -122,7 +122,7 @@ def start_consumer(
 
     def apply_in_ranges(records: DataFrame) -> None:
         new = new_records(records, topic, reached())
-        for part in instalments(new, "seq", math.ceil(new.count() / batch_records) or 1):
+        for part in instalments(new, "seq", math.ceil(new.count() / batch_records)):
             apply(part)
 
     return start_batches(topic.stream(spark), apply_in_ranges if batch_records else apply, checkpoint, interval)

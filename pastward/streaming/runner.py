@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pastward.functions.comparison import all_of
 from pastward.sources.feeds import FolderFeed
 
-_CUT_ERROR = 0.01
+# How far a cut may be off, as a share of one range.
+_CUT_ERROR = 0.02
 
 
 def start_batches(
@@ -27,8 +28,10 @@ def start_batches(
 
 def instalments(records: DataFrame, order: str, count: int) -> list[DataFrame]:
     """All records, as `count` consecutive ranges of the integer column `order` that are about equal in size."""
+    if count <= 1:
+        return [records]
     shares = [part / count for part in range(1, count)]
-    cuts = records.approxQuantile(order, shares, _CUT_ERROR) or [0] * len(shares)
+    cuts = records.approxQuantile(order, shares, _CUT_ERROR / count) or [0] * len(shares)
 
     def between(low: float | None, high: float | None) -> DataFrame:
         lower = [] if low is None else [F.col(order) > int(low)]

@@ -51,6 +51,12 @@ def test_receipts_stay_few_and_still_cover_every_record():
     ) == (16, 0, 198, 100)
 
 
+@pytest.mark.parametrize("seqs", [[], [3, 1, 2]])
+def test_a_single_instalment_is_everything(spark, seqs):
+    (whole,) = instalments(frame(spark, "seq bigint", zip(seqs)), "seq", 1)
+    assert bag(whole) == Counter(zip(seqs))
+
+
 def test_instalments_are_consecutive_and_complete(spark):
     seqs = [-(2**63), *range(100), 2**62 + 1, 2**63 - 1]
     parts = instalments(frame(spark, "seq bigint", zip(seqs)), "seq", 3)

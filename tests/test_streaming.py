@@ -128,13 +128,14 @@ def test_consumer_survives_a_crash_a_retry_and_a_reread(box, fail_next_commit):
     assert box.rows("quarantine", "seq") == Counter(zip([*bad, 999]))
 
 
-def test_a_backlog_is_applied_in_bounded_ranges(box):
+@pytest.mark.parametrize(("batch_records", "commits"), [(50, 3), (1_000_000, 1)])
+def test_a_backlog_is_applied_in_bounded_ranges(box, batch_records, commits):
     topic = box.feed("topic", MESSAGES)
     box.deliver(topic, messages(LOG)[::-1])
-    consume = box.job(start_consumer, "history", "quarantine", topic=topic, spec=ASSETS, batch_records=50)
+    consume = box.job(start_consumer, "history", "quarantine", topic=topic, spec=ASSETS, batch_records=batch_records)
     consume()
     consume(checkpoint=f"{box.folder}/fresh")
-    assert (box.rows("history"), box.table("history").version()) == (expected_history(LOG), 3)
+    assert (box.rows("history"), box.table("history").version()) == (expected_history(LOG), commits)
 
 
 def test_a_running_consumer_follows_each_partition(box):
