@@ -25,6 +25,10 @@ from pastward.session import materialize
 _FOLDS = 4
 _STEM_BYTES = 6
 _WORD_COST = 0.05
+# Abuse repeats itself, so repeats are evidence. One text counts only this often, and never makes a term toxic alone.
+_MOST_REPEATS = 4
+# Repeats are not independent, so the likelihood-ratio test asks for this much more than it would of single words.
+_DISPERSION = 1.5
 # Chance segments above this score count towards the extreme-value fit.
 _ISLAND_SCORE = 1.0
 _SIGNIFICANT_E_VALUE = 0.05
@@ -121,17 +125,18 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms, the texts that hold each by fold and label, and the like sums over all terms."""
+    """Terms, how often each occurs by fold and label, and the like sums over all terms."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches):
             words = split_words(batch["text"], PUNCTUATION)
             held = pa.table({"term": np.concatenate(_terms(words)), "text": np.tile(spread(words.counts)[0], 2)})
-            held = held.group_by(["term", "text"], use_threads=False).aggregate([])
+            held = held.group_by(["term", "text"], use_threads=False).aggregate([([], "count_all")])
+            repeats = np.minimum(held["count_all"].to_numpy(), _MOST_REPEATS)
             cells = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy(zero_copy_only=False)
             terms, places = np.unique(held["term"].to_numpy(), return_inverse=True)
-            counts = np.bincount(places * 2 * _FOLDS + cells[held["text"]], minlength=len(terms) * 2 * _FOLDS)
-            yield {"term": terms, "counts": as_lists(counts, np.arange(len(terms) + 1) * 2 * _FOLDS)}
+            counts = np.bincount(places * 2 * _FOLDS + cells[held["text"]], repeats, len(terms) * 2 * _FOLDS)
+            yield {"term": terms, "counts": as_lists(counts.astype(np.int32), np.arange(len(terms) + 1) * 2 * _FOLDS)}
 
     counts = map_batches(examples, count, "term bigint, counts array<int>")
     sums = F.array(*(F.sum(F.col("counts")[cell]) for cell in range(2 * _FOLDS))).alias("counts")
@@ -153,7 +158,7 @@ def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: f
     log_odds = np.log(rates[:, 1] / rates[:, 0])
     expected = counts.sum(axis=1, keepdims=True) * shares
     log_ratio = (counts * np.log(np.maximum(counts, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=1)
-    kept = (log_odds > 1) & (log_ratio > 0.8 * math.log(len(terms) + 2))
+    kept = (log_odds > 1) & (counts[:, 1] > _MOST_REPEATS) & (log_ratio > _DISPERSION * math.log(len(terms) + 2))
     return Lexicon(terms[kept], log_odds[kept])
 
 

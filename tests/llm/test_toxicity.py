@@ -55,6 +55,19 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert [found[i].score >= 0.5 for i in range(101)] == [i % 2 == 1 for i in range(101)]
 
 
+def test_repeats_in_a_few_texts_teach_a_word_but_those_of_one_text_do_not(spark):
+    # One more made-up insult.
+    texts = [_text(i, i % 5 == 0) for i in range(300)]
+    for i in (0, 5, 10):
+        texts[i] += " zlorp" * 4
+    texts[15] += " tractor" * 200
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], LABELS)
+    model = learn_toxicity(frame(spark, texts), labels)
+    unseen = frame(spark, [prose(1000, 50) + word * 4 for word in (" zlorp", " tractor")])
+    found = by_id(score_toxicity(unseen, model))
+    assert [found[i].score >= 0.5 for i in range(2)] == [True, False]
+
+
 def test_every_passage_of_a_very_long_text_is_found(spark, model):
     insult = " ".join(INSULTS)
     row = score_toxicity(
