@@ -196,3 +196,41 @@ def test_owners_who_shared_a_row_are_one_group(spark):
     assert bag(lineage.owner_groups(holdings, "id", "owner_id")) == Counter(
         [(7, 7, 3), (8, 7, 3), (9, 7, 3), (6, 6, 1), (5, 5, 1)]
     )
+
+
+def test_a_replay_is_held_against_each_export(spark):
+    source = frame(spark, SOURCE, [(1, 7, "A"), (2, 8, "X")])
+    log = frame(spark, EVENTS, numbered([("u", 1, 7, "B", DAY - 1), ("u", 1, 7, "C", DAY), ("d", 2, 8, None, DAY + 5)]))
+    rows = [(1, 7, "B", day(1)), (1, 7, "B", day(2)), (2, 8, "X", day(2))]
+    exports = frame(spark, "id bigint, user_id bigint, account string, dump_date date", rows)
+    names = {"owner_id": "user_id", "asset_info": "account"}
+    found = dumps.replay_mismatches(source, log, exports, ASSETS.keyed_by("id"), names)
+    assert bag(found, "dump_date", "id", "problem", "asset_info", "account") == Counter(
+        [
+            (day(1), 2, "only_in_log", "X", None),
+            (day(2), 1, "differs", "C", "B"),
+            (day(2), 2, "only_in_dump", None, "X"),
+        ]
+    )
+
+
+def test_of_versions_that_start_in_one_second_the_latest_stays(spark):
+    history = [version(1, 7, 1100, "A", 1900), version(1, 7, 1900, "B", 2999), version(1, 7, 2999, "C", None)]
+    rounded = rewrites.to_whole_seconds(frame(spark, HISTORY, history), ASSETS, {"asset_info": "account"})
+    assert bag(rounded, "effective_start_ts", "account", "effective_end_ts") == Counter(
+        [(at(1000), "B", at(2000)), (at(2000), "C", None)]
+    )
+
+
+def test_a_late_event_lasts_from_its_own_capture_time(either_spark):
+    log = numbered([("c", 1, 7, "A", 10), ("d", 1, 7, None, 30), ("u", 1, 7, "late", 20), ("c", 2, 7, "B", 40)])
+    intervals = reports.event_intervals(frame(either_spark, EVENTS, log), ASSETS, "since", "until")
+    assert bag(intervals, "seq", "since", "until") == Counter(
+        [(1, at(10), at(20)), (3, at(20), at(30)), (4, at(40), None)]
+    )
+
+
+def test_an_event_counts_in_every_window_that_covers_it(spark):
+    log = numbered([("c", 1, 7, "A", 20), ("u", 1, 7, "B", 30), ("d", 1, 7, None, 39), (None, 1, 7, None, 39)])
+    rates = activity.change_rates(frame(spark, EVENTS, log), timedelta(milliseconds=20), timedelta(milliseconds=10))
+    assert bag(rates) == Counter([(at(10), 1, 0, 0, 0), (at(20), 1, 1, 1, 1), (at(30), 0, 1, 1, 1)])
