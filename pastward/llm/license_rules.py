@@ -138,6 +138,7 @@ zpl | zope | zope public LICENSE
 
 # Sentences that grant or withhold rights without naming a licence, or that name one by its address.
 _STATEMENTS = """
+agpl | gnu | gnu org licenses agpl
 apache | apache | apache org licenses
 apache | compliance | you may not use this file except in compliance with the LICENSE
 apache | asf | licensed to the apache software foundation asf
@@ -208,6 +209,43 @@ ofl | font | open font LICENSE | 1.0 1.1
 osl | software | open software LICENSE | 2.1 3.0
 """
 
+# The keyword and the pattern of the address at which a version of these licences is published, up to its number.
+_ADDRESSES = {
+    "agpl": ("gnu", "gnu org licenses agpl"),
+    "apache": ("apache", "apache org licenses license"),
+    "epl": ("eclipse", "eclipse org legal epl"),
+    "gfdl": ("gnu", "gnu org licenses (?:old licenses )?fdl"),
+    "gpl": ("gnu", "gnu org licenses (?:old licenses )?gpl"),
+    "lgpl": ("gnu", "gnu org licenses (?:old licenses )?lgpl"),
+    "mpl": ("mozilla", "mozilla org (?:en us )?mpl"),
+}
+
+# Identifiers that could be other words, so they count only after an SPDX tag or as a package's `license` field.
+_IDENTIFIERS = """
+blueoak | blueoak 1 0 0
+bsl | bsl 1 0
+busl | busl 1 1
+cecill | cecill
+ecl | ecl 2 0
+elastic | elastic 2 0
+hpnd | hpnd
+isc | isc
+lppl | lppl
+mit | mit
+mit-0 | mit 0
+ms-pl | ms pl
+ms-rl | ms rl
+ncsa | ncsa
+openssl | openssl
+postgresql | postgresql
+psf | psf
+unlicense | unlicense
+upl | upl 1 0
+x11 | x11
+zlib | zlib
+zpl | zpl
+"""
+
 _COMMONS_TERMS = {"nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s", "sa": "share ?alike"}
 _COMMONS_KINDS = ("", "sa", "nd", "nc", "nc sa", "nc nd")
 
@@ -226,6 +264,9 @@ def _versioned() -> Iterator[Rule]:
             yield Rule(f"{label}-{version}", VERSIONED, label, f"{label} {_VERSION}{number}")
             if "gpl" in label:
                 yield Rule(f"{label}-{version}", VERSIONED, f"{label}v{major}", f"{label}v{number}")
+            if label in _ADDRESSES:
+                host, address = _ADDRESSES[label]
+                yield Rule(f"{label}-{version}", STATEMENT, host, f"{address} {number}")
 
 
 def _commons() -> Iterator[Rule]:
@@ -238,11 +279,18 @@ def _commons() -> Iterator[Rule]:
         yield Rule(label, VERSIONED, "commons", f"creative commons {long}")
 
 
+def _tagged() -> Iterator[Rule]:
+    """An identifier that "license" follows is the start of a name, which has its own rule."""
+    for label, identifier in _lines(_IDENTIFIERS):
+        yield Rule(label, NAME, identifier.split()[0], f"license (?:identifier )?{identifier}(?! license )")
+
+
 RULES = (
     *COMMON_PHRASES,
     *(Rule(label, STATEMENT, *rest) for label, *rest in _lines(_STATEMENTS)),
     *_versioned(),
     *_commons(),
     *(Rule(label, NAME, *rest) for label, *rest in _lines(_NAMES)),
+    *_tagged(),
     *(Rule(label, MENTION, *rest) for label, *rest in _lines(_MENTIONS)),
 )

@@ -20,12 +20,49 @@ NOTICES = {
     "Unauthorized copying of this file, via any medium is strictly prohibited": ["proprietary"],
     "Meta Llama 3.1 Community License": ["llama"],
     "Permit licenses; submit license plates; der Hund mit Leine": [],
+    # The wording that the licences themselves prescribe for a file's header.
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+    "made available under the terms of the Eclipse Public License 2.0 which accompanies this": ["epl-2.0"],
+    "under the terms of the GNU Free Documentation License, Version 1.3 or any later version": ["gfdl-1.3"],
+    "GNU Affero General Public License as\n# published by the Free Software Foundation, either version 3": ["agpl-3.0"],
+    "the GNU Library General Public License version 2": ["lgpl-2.0"],
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.": ["ofl-1.1"],
+    "Licensed under the EUPL, Version 1.2 only": ["eupl-1.2"],
+    "Distributed under the Boost Software License, Version 1.0.": ["bsl"],
+    "Use of this source code is governed by a BSD-style license that can be found in": ["bsd"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of": ["mit"],
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": ["bsl"],
+    "This is free and unencumbered software released into the public domain.": ["unlicense"],
+    "Contains public sector information licensed under the Open Government Licence v3.0.": ["ogl"],
+    # Addresses, identifiers and package metadata.
+    "http://www.apache.org/licenses/LICENSE-2.0": ["apache-2.0"],
+    "https://www.gnu.org/licenses/gpl-3.0.html": ["gpl-3.0"],
+    "https://www.gnu.org/licenses/agpl-3.0.txt": ["agpl-3.0"],
+    "https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html": ["lgpl-2.1"],
+    "http://mozilla.org/MPL/2.0/": ["mpl-2.0"],
+    "https://www.eclipse.org/legal/epl-2.0/": ["epl-2.0"],
+    "https://creativecommons.org/licenses/by-nc-nd/4.0/": ["cc-by-nc-nd"],
+    "https://creativecommons.org/publicdomain/zero/1.0/": ["cc0"],
+    "SPDX-License-Identifier: MIT": ["mit"],
+    "SPDX-License-Identifier: ISC": ["isc"],
+    "SPDX-License-Identifier: Zlib": ["zlib"],
+    "SPDX-License-Identifier: BSL-1.0": ["bsl"],
+    "SPDX-License-Identifier: MIT-0": ["mit-0"],
+    "SPDX-License-Identifier: Unlicense": ["unlicense"],
+    "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["apache-2.0", "llvm-exception"],
+    '{"version": "1.0.0", "license": "MIT"}': ["mit"],
+    "Creative Commons Attribution-ShareAlike 3.0 Unported License": ["cc-by-sa"],
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": ["cc-by-nc-nd"],
+    # Keywords in other senses.
+    "The Apache helicopter flew over the general public, and MIT opened a new library.": [],
+    "The eclipse was seen in the public square, two clauses after the commons rose.": [],
 }
 
 
 def test_notices_get_their_most_specific_label(spark):
     found = by_id(scan_licenses(frame(spark, NOTICES)))
-    assert [found[i].labels for i in range(len(NOTICES))] == list(NOTICES.values())
+    assert {notice: found[i].labels for i, notice in enumerate(NOTICES)} == NOTICES
     assert all(0 <= row.score <= 1 and (row.score > 0) == bool(row.labels) for row in found.values())
 
 
