@@ -1,8 +1,10 @@
 """Finds credentials in text, in Spark's own functions alone.
 
-A broad pattern proposes every long unbroken string that is not a plain word. A random forest, trained on labelled
-findings, then removes the false positives: digests, identifiers, numbers and placeholders. It sees a candidate's
-length, its character transitions, how much of it a dictionary covers, the file's path and the neighbouring words.
+Broad patterns propose the whole value assigned to a name with a secret word in it, the password of
+user:password@host, every token with an issuer's prefix, and every long unbroken string that is not a plain word. A
+random forest, trained on labelled findings, then removes the false positives: digests, identifiers, numbers, code and
+placeholders. It sees a candidate's length, its character transitions, how much of it a dictionary covers, the file's
+path and the neighbouring words.
 """
 
 from __future__ import annotations
@@ -29,21 +31,43 @@ DICTIONARY = tuple(
     """.split()
 )
 
+_SECRET_WORD = "(?i:key|token|secret|passw(?:or)?d|pass(?:phrase|code|(?![a-z]))|pwd|credential|bearer|auth)"
+_ISSUER = "(?<![A-Za-z0-9])(?:AKIA|ASIA|gh[oprsu]_|github_pat_|glpat-|xox[abp]-|[rs]k_live_|sk-|AIza|hf_|npm_|eyJ)"
+
 _INNER = "A-Za-z0-9+/_.\\-"
-# Sixteen or more characters, among them a digit, an underscore, or a capital after a small letter.
-_CANDIDATE = (
-    f"(?<![{_INNER}])(?=[{_INNER}]{{16}})(?=[{_INNER}]*?(?:[0-9_]|[a-z][A-Z]))"
-    f"[{_INNER}]{{15,}}[A-Za-z0-9+/_\\-]={{0,2}}"
+# An issuer's prefix, or sixteen or more characters with a digit, an underscore, or a capital after a small letter.
+_TOKEN = (
+    f"(?:{_ISSUER}|(?<![{_INNER}])(?=[{_INNER}]{{16}})(?=[{_INNER}]*?(?:[0-9_]|[a-z][A-Z]))[{_INNER}]{{15}})"
+    f"[{_INNER}]*[A-Za-z0-9+/_\\-]={{0,2}}"
+)
+
+_SIGN = r"""(?:\\?["'`])?\]?\h*+(?:=>|:=|={1,3}+|:(?!//))"""
+_SECRET_NAME = rf"(?<![\w.\-])(?=[\w.\-]++{_SIGN})(?<!://)(?>[\w.\-]*?{_SECRET_WORD})[\w.\-]*+(?>{_SIGN})"
+_ASSIGNMENT = (
+    rf"{_SECRET_NAME}\h*+(?:\R\h++(?![\w.\-]++:\s))?+(?:[bru]?(?:\"{{3}}|'{{3}}|\\?[\"'`]))?+"
+    r"(?i:(?:bearer|basic|token)\h++(?=\w))?+"
 )
+_QUOTED = "|".join(
+    rf"(?<=\\{quote})[^{quote}\r\n]+(?=\\{quote})|(?<={quote})(?:[^{quote}\\\r\n]|\\.|{quote}{quote}(?=\w))++(?={quote})"
+    for quote in "\"'`"
+)
+# Without quotes, a value runs to the next blank or secret name, less the punctuation that closes it.
+_BARE = rf"""(?!["'`]|{_SECRET_NAME}\h)(?:(?![.,;"'`]++(?!\S)|[&;,?{{(\[]["']?{_SECRET_NAME})\S)++"""
+
+_USER = r"""(?:://|(?<![^\s"'`(<=])(?!mailto:))[^\s"'`:/(<=]*+:(?!//|\d++/)"""
+_PASSWORD = r"""[^\s"@]++(?:@[^\s"@/?,]*+(?=@))*+(?=@[\w\[])"""
+
+# What leads up to a candidate, and the candidate. Each pair searches the text that the earlier ones have left.
+_PATTERNS = ((_ASSIGNMENT, f"{_QUOTED}|{_BARE}"), (_USER, _PASSWORD), ("", _TOKEN))
 _CONTEXT_CHARS = 40
 
-_SECRET_WORD = "(?i)(?:key|token|secret|passw(?:or)?d|pwd|credential|bearer|auth)"
 _FLAGS = {
-    "issuer_prefix": (
-        "value", "^(?:AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[rs]k_live_|sk-|AIza|hf_|npm_|eyJ)"
-    ),
+    "issuer_prefix": ("value", _ISSUER + r"[\w\-]{8}"),
+    "reference": ("value", r"^(?:\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|\[[A-Z]+\]|%s|[a-z_.]+[(\[](?:[\w\"']*[)\]])?|\W+)$"),
+    "plain_words": ("value", r"^(?:[A-Z]?[a-z]++[ ._\-/]?)++$|^[A-Z_]+=?$|^\d{1,4}$"),
+    "password_next": ("before", r"(?i)(?:pass(?:w(?:or)?d|phrase|code)?|pwd)(?:_\w+)?\W*$|://[^\s:/]*:$"),
     "secret_word_near": ("before", _SECRET_WORD),
-    "secret_word_next": ("before", _SECRET_WORD + r"s?(?: is)?\W*$"),
+    "secret_word_next": ("before", _SECRET_WORD + r"(?i)(?:s|_\w+)?(?: is)?\W*$"),
     "digest_word_next": ("before", r"(?i)(?:commit|sha\d*|md5|checksum|hash|digest|revision|etag|uuid|\bid)\W*$"),
     "assigned": ("before", r"[=:]\W*$"),
     "quoted": ("after", "^[\"'`]"),
@@ -55,6 +79,7 @@ _SHARES = {
     "digits": "[0-9]",
     "capitals": "[A-Z]",
     "separators": "[^A-Za-z0-9]",
+    "symbols": f"[^{_INNER}= ]",
     "letter_digit_transitions": "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])",
     "case_transitions": "[a-z](?=[A-Z])|[A-Z](?=[a-z])",
     "repeats": r"(.)(?=\1)",
@@ -78,9 +103,46 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
     )
 
 
+def _part(gap: Column, value: Column, after: Column) -> Column:
+    before, after = F.right(gap, F.lit(_CONTEXT_CHARS)), F.left(after, F.lit(_CONTEXT_CHARS))
+    return F.struct(gap.alias("gap"), value.alias("value"), before.alias("before"), after.alias("after"))
+
+
+def _cut(parts: Column, lead: str, value: str) -> Column:
+    """Splits the gaps of `parts` further, at each `value` that follows a `lead`. The lead stays in the gap."""
+    pattern = f"({lead})({value})"
+
+    def split(part: Column) -> Column:
+        leads, values = (F.regexp_extract_all(part["gap"], F.lit(pattern), group) for group in (1, 2))
+        scans = F.struct(F.split(part["gap"], pattern).alias("gaps"), leads.alias("leads"), values.alias("values"))
+
+        def pieces(scan: Column) -> Column:
+            def piece(gap: Column, place: Column) -> Column:
+                led, found = F.concat(gap, F.get(scan["leads"], place)), F.get(scan["values"], place)
+                new = _part(led, found, F.get(scan["gaps"], place + 1))
+                return F.when(found.isNotNull(), new).otherwise(part.withField("gap", gap))
+
+            return F.transform(scan["gaps"], piece)
+
+        # An array of one keeps Catalyst from repeating the scans for every piece.
+        return F.when(part["gap"].rlike(pattern), F.flatten(F.transform(F.array(scans), pieces))).otherwise(
+            F.array(part)
+        )
+
+    return F.flatten(F.transform(parts, split))
+
+
+def _propose(text: Column) -> Column:
+    """A text as parts: a `gap`, then a candidate `value` with the text `before` and `after`. The last has no value."""
+    parts = F.when(text.isNotNull(), F.array(_part(text, F.lit(None).cast("string"), F.lit(""))))
+    for lead, value in _PATTERNS:
+        parts = _cut(parts, lead, value)
+    return parts
+
+
 @dataclass(frozen=True)
 class SecretModel:
-    """A candidate is a secret if the trees' mean vote is `threshold` or more."""
+    """A candidate is a secret if the trees' mean vote on it, or on a candidate within it, is `threshold` or more."""
 
     trees: Sequence[Split | float]
     dictionary: Sequence[str] = DICTIONARY
@@ -90,28 +152,23 @@ class SecretModel:
         """Cuts each text into `parts`: a `gap`, then a candidate `value` with its `score`. The last has only a gap."""
         text = F.col("text").cast("string")
         location = F.coalesce(F.col(path).cast("string") if path else F.lit(None), F.lit(""))
-        cut = F.struct(
-            F.split(text, _CANDIDATE).alias("gaps"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("values")
-        )
-        # A generator keeps Catalyst from copying the two scans into every expression that uses them.
-        rows = documents.select(carried.alias("carried"), location.alias("path"), F.inline(F.array(cut)))
-
-        def describe(gap: Column, place: Column) -> Column:
-            before, after = F.right(gap, F.lit(_CONTEXT_CHARS)), F.left(F.get("gaps", place + 1), F.lit(_CONTEXT_CHARS))
-            return F.struct(
-                gap.alias("gap"),
-                F.get("values", place).alias("value"),
-                before.alias("before"),
-                after.alias("after"),
-                "path",
-            )
+        # A generator keeps Catalyst from copying the scans into every expression that uses them.
+        parts = F.explode(F.array(_propose(text))).alias("parts")
+        rows = documents.select(carried.alias("carried"), location.alias("path"), parts)
 
         def measure(part: Column) -> Column:
-            features = F.when(part["value"].isNotNull(), _features(part, self.dictionary))
+            def surround(inner: Column) -> Column:
+                around = F.concat(part["before"], inner["gap"]), inner["value"], F.concat(inner["after"], part["after"])
+                return _part(*around)
+
+            within = F.filter(_propose(part["value"]), lambda inner: inner["value"] != part["value"])
+            findings = F.concat(F.array(part), F.transform(within, surround))
+            findings = F.transform(findings, lambda finding: finding.withField("path", F.col("path")))
+            features = F.transform(findings, lambda finding: _features(finding, self.dictionary))
             return F.struct(part["gap"].alias("gap"), part["value"].alias("value"), features.alias("features"))
 
-        rows = rows.select("carried", F.transform(F.transform("gaps", describe), measure).alias("parts"))
-        score = f"if(p.value IS NULL, NULL, {forest_sql(self.trees, 'p.features')})"
+        rows = rows.select("carried", F.transform("parts", measure).alias("parts"))
+        score = f"if(p.value IS NULL, NULL, array_max(transform(p.features, f -> {forest_sql(self.trees, 'f')})))"
         return rows.selectExpr(
             "carried", f"transform(parts, p -> struct(p.gap AS gap, p.value AS value, {score} AS score)) AS parts"
         )
