@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastward.llm.decontamination import remove_contaminated
-from pastward.llm.queries import load, place_documents
+from pastward.llm.packing import pack_pieces
+from pastward.llm.queries import TOKENIZER, load
 from pastward.llm.secret_examples import starter_findings
 from pastward.llm.secrets import learn_secrets
 from pastward.llm.similarity import JaccardJoin
+from pastward.llm.tokenization import cut_pieces, tokenizer_file
 from pastward.llm.toxicity import learn_toxicity, remove_toxic
 from pastward.session import create_session, materialize
 
@@ -47,8 +49,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives every piece of every document its place in a sequence of 2048 tokens."""
-    return place_documents(docs)
+    """Every piece of every document with its token `ids`, their checksum, and its place in a sequence of 2048 tokens.
+
+    `tokenization.assemble_sequences` makes one row for each sequence from this result alone.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,12 +1,17 @@
 """The ready-made queries and the pipeline, on the sample tables and on small made-up ones."""
 
+import zlib
+
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pastward.llm import queries, queries_sql
-from tests.llm.corpus import CLASHING, ODD_TEXTS, prose
+from pastward.llm.tokenization import assemble_sequences, tokenizer_file
+from tests.llm.corpus import CLASHING, ODD_TEXTS, frame, prose
 
 COLUMNS = {
     queries.secret_findings: (
@@ -104,5 +109,19 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert pieces.where("piece = 0").count() == len(expected) + 1
 
 
+def test_the_sequences_can_be_assembled_from_the_last_stage_alone(spark, tmp_path):
+    texts = [prose(1, 3000), prose(2, 40), 'token = "[SECRET]"', None]
+    corpus_pipeline.pack_sequences(spark, frame(spark, texts), "").write.parquet(f"{tmp_path}/packed")
+    packed = spark.read.parquet(f"{tmp_path}/packed")
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    rebuilt = [[] for _ in texts]
+    for row in packed.orderBy("doc_id", "piece").collect():
+        ids = sequences[row.sequence_id][row.offset : row.offset + row.length]
+        assert zlib.crc32(ids.tobytes()) == row.ids_crc32
+        rebuilt[row.doc_id] += ids.tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    assert rebuilt == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+
+
 def test_the_pipeline_leaves_an_empty_table_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, _tables(spark, tmp_path, [], [])).collect() == []
