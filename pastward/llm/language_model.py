@@ -2,8 +2,8 @@
 
 A token's probability is that of its class, times that of its unit within the class, times its share of the unit.
 The commonest tokens are units of their own. All others share a unit with tokens that are spelt alike, within which
-the corpus counts decide. The network thus has a fixed size while the vocabulary, which stays a table in Spark, has
-no bound. Tokens are compared by their 64-bit hashes.
+the corpus counts decide, whatever the context. The network's size is thus set by its classes and their members,
+while the vocabulary, which stays a table in Spark, has no bound. Tokens are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pastward.llm.arrays import as_lists, bounds_of, find, list_sums, mix
-from pastward.llm.recurrent import UNITS, Network, Trainer
+from pastward.llm.recurrent import CLASSES, MEMBERS, Network, Trainer
 from pastward.llm.tasks import Columns, map_batches, text_batches, texts_of
 from pastward.llm.words import split_words
 from pastward.session import materialize
 
 _SHARED_UNITS = 512
-_OWN_UNITS = UNITS - _SHARED_UNITS
 _ENDINGS = np.array([(byte in b".!?") + 2 * (byte in b",;:") for byte in range(256)]) << 16
 _SPELLINGS = (mix(np.arange(3 << 16, dtype=np.uint64)) % np.uint64(_SHARED_UNITS)).astype(np.uint16)
 _END_TOKEN = 0
@@ -47,14 +46,15 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, words.bounds[1:], _END_TOKEN), words.bounds + np.arange(len(words.bounds))
 
 
-def _shared_unit(tokens: np.ndarray) -> np.ndarray:
-    return _OWN_UNITS + (tokens & (_SHARED_UNITS - 1))
+def _shared_unit(tokens: np.ndarray, units: int) -> np.ndarray:
+    """The shared units are the last of all `units`."""
+    return units - _SHARED_UNITS + (tokens & (_SHARED_UNITS - 1))
 
 
-def _units(own_tokens: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _units(own_tokens: np.ndarray, tokens: np.ndarray, units: int) -> np.ndarray:
     """`own_tokens` are the commonest ones, by rank, with the end first."""
     ranks = pc.fill_null(pc.index_in(tokens, pa.array(own_tokens)), -1).to_numpy()
-    return np.where(ranks >= 0, ranks, _shared_unit(tokens)).astype(np.int16)
+    return np.where(ranks >= 0, ranks, _shared_unit(tokens, units)).astype(np.min_scalar_type(-units - 1))
 
 
 def _in_hand(batches: Iterable[pa.RecordBatch], encode: Callable[[pa.RecordBatch], tuple]) -> Iterator[list[tuple]]:
@@ -86,7 +86,7 @@ class _Scorer:
     """The part of a model that every task holds, whose size is bounded by its parameters."""
 
     weights: np.ndarray
-    hidden: int
+    sizes: tuple[int, int, int]
     steps: int
     # The commonest tokens in ascending order, with their units and counts.
     common_tokens: np.ndarray
@@ -100,7 +100,8 @@ class _Scorer:
         """The units, and the sums that do not depend on order. Rare tokens are listed and counted as unseen."""
         tokens, bounds = _tokens(batch["text"])
         places = find(self.common_tokens, tokens)
-        units = np.where(places >= 0, self.common_units[places], _shared_unit(tokens)).astype(np.int16)
+        shared = _shared_unit(tokens, len(self.log_mass))
+        units = np.where(places >= 0, self.common_units[places], shared).astype(self.common_units.dtype)
         counts = np.where(places >= 0, self.common_counts[places], 0)
         rare = counts == 0
         shares = np.where(rare, self.log_unseen[units], np.log10(np.maximum(counts, 1))) - self.log_mass[units]
@@ -115,7 +116,7 @@ class _Scorer:
         }
 
     def score(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        network = Network(self.weights, self.hidden)
+        network = Network(self.weights, *self.sizes)
         for held in _in_hand(batches, self.encode):
             made = {name: pa.concat_arrays([sums[name] for _, sums in held]) for name in held[0][1]}
             units, bounds = np.concatenate([units for units, _ in held]), bounds_of(made["n_tokens"].to_numpy())
@@ -144,7 +145,8 @@ class RecurrentModel:
         scored = map_batches(texts_of(documents), lambda batches: scorer.value.score(batches), columns)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-        unseen = F.lit(self.scorer.log_unseen[_OWN_UNITS:].tolist())[F.pmod("token", F.lit(_SHARED_UNITS)).cast("int")]
+        log_unseen = self.scorer.log_unseen[-_SHARED_UNITS:].tolist()
+        unseen = F.lit(log_unseen)[F.pmod("token", F.lit(_SHARED_UNITS)).cast("int")]
         seen = scored.select("row", F.explode("rare").alias("token")).join(self.vocabulary, "token")
         gains = seen.groupBy("row").agg(
             F.count("*").alias("known_gain"),
@@ -163,11 +165,12 @@ class RecurrentModel:
 
 def _train_round(documents: DataFrame, network: Network, own_tokens: np.ndarray, rate: float, steps: int) -> Network:
     """Each task trains a copy on its own documents, and the copies are averaged by the tokens that they saw."""
-    start, hidden = documents.sparkSession.sparkContext.broadcast(network.weights), network.hidden
+    start, sizes = documents.sparkSession.sparkContext.broadcast(network.weights), network.sizes
+    unit_count = network.classes * network.members
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        trainer, tokens = Trainer(Network(start.value, hidden), rate, steps), 0
-        for held in _in_hand(batches, lambda batch: (_units(own_tokens, _tokens(batch["text"])[0]),)):
+        trainer, tokens = Trainer(Network(start.value, *sizes), rate, steps), 0
+        for held in _in_hand(batches, lambda batch: (_units(own_tokens, _tokens(batch["text"])[0], unit_count),)):
             trainer.train(units := np.concatenate([units for (units,) in held]))
             tokens += len(units)
         if tokens:
@@ -176,7 +179,7 @@ def _train_round(documents: DataFrame, network: Network, own_tokens: np.ndarray,
 
     copies = map_batches(documents.select("text"), train, "place int, weight float, tokens bigint")
     mean = copies.groupBy("place").agg(F.expr("sum(double(weight) * tokens) / sum(tokens) AS weight")).toArrow()
-    return Network(mean.sort_by("place")["weight"].to_numpy().astype(np.float32), hidden) if len(mean) else network
+    return Network(mean.sort_by("place")["weight"].to_numpy().astype(np.float32), *sizes) if len(mean) else network
 
 
 def _common_tokens(vocabulary: DataFrame, spectrum: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +192,9 @@ def _common_tokens(vocabulary: DataFrame, spectrum: DataFrame, most: int) -> tup
     return (tokens[order], counts[order]) if len(common) else (np.array([_END_TOKEN]), np.array([0]))
 
 
-def _unit_masses(sums: np.ndarray, own_tokens: np.ndarray, own_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unit_masses(
+    sums: np.ndarray, own_tokens: np.ndarray, own_counts: np.ndarray, own_units: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's mass and an unseen token's part of it, from each shared unit's total, singletons and doubletons.
 
     Unseen tokens together weigh as much as the singletons (Good-Turing), and their number is Chao's estimate.
@@ -197,20 +202,32 @@ def _unit_masses(sums: np.ndarray, own_tokens: np.ndarray, own_counts: np.ndarra
     sums = sums.astype(float)
     np.subtract.at(sums, own_tokens % _SHARED_UNITS, np.column_stack([own_counts, own_counts == 1, own_counts == 2]))
     totals, singles, doubles = (sums + [0, 1, 1]).T
-    own = np.pad(np.maximum(own_counts, 1.0), (0, _OWN_UNITS - len(own_counts)), constant_values=1e-9)
+    own = np.pad(np.maximum(own_counts, 1.0), (0, own_units - len(own_counts)), constant_values=1e-9)
     unseen = np.minimum(2 * doubles / singles, 0.5)
-    return np.concatenate([own, totals + singles]), np.concatenate([np.ones(_OWN_UNITS), unseen])
+    return np.concatenate([own, totals + singles]), np.concatenate([np.ones(own_units), unseen])
 
 
 def train_language_model(
-    documents: DataFrame, *, hidden: int = 16, steps: int = 16, common_tokens: int = 1 << 19
+    documents: DataFrame,
+    *,
+    hidden: int = 16,
+    steps: int = 16,
+    classes: int = CLASSES,
+    members: int = MEMBERS,
+    common_tokens: int = 1 << 19,
 ) -> RecurrentModel:
     """Counts every token of `documents`, and trains the network in one pass over all of them.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then an end. Repeated rows count
     each time. `hidden` is the size of the state and `steps` how far gradients flow back. The counts of at most
     `common_tokens` tokens are broadcast, and the others are joined. Without documents, no token is known.
+
+    The network has `classes` times `members` units, of which 512 are shared. The others go to the end and the
+    commonest of the `common_tokens`, one each: 511 words by default. Work a token grows with `classes` plus `members`.
     """
+    units = classes * members
+    if min(classes, members) < 1 or (own_units := units - _SHARED_UNITS) < 1:
+        raise ValueError(f"classes and members must be positive, and their product more than {_SHARED_UNITS}")
     documents = texts_of(documents)
     vocabulary = materialize(count_tokens(documents))
     spectrum = vocabulary.groupBy(F.pmod("token", F.lit(_SHARED_UNITS)).alias("unit"), "count")
@@ -220,14 +237,14 @@ def train_language_model(
     for unit, *values in spectrum.groupBy("unit").agg(*(F.sum(F.expr(term)) for term in terms)).collect():
         sums[unit] = values
     tokens, counts = _common_tokens(vocabulary, spectrum, common_tokens)
-    own_tokens = tokens[:_OWN_UNITS]
-    mass, unseen = _unit_masses(sums[:, 1:], own_tokens, counts[:_OWN_UNITS])
+    own_tokens = tokens[:own_units]
+    mass, unseen = _unit_masses(sums[:, 1:], own_tokens, counts[:own_units], own_units)
 
-    network = Network.initial(mass, hidden)
+    network = Network.initial(mass, hidden, classes, members)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(_ROUNDS[-1][1]))
     for first, last, rate in _ROUNDS:
         network = _train_round(documents.where((turn >= first) & (turn < last)), network, own_tokens, rate, steps)
     order = np.argsort(tokens)
-    common = tokens[order], _units(own_tokens, tokens[order]), counts[order]
-    scorer = _Scorer(network.weights, hidden, steps, *common, np.log10(mass), np.log10(unseen))
+    common = tokens[order], _units(own_tokens, tokens[order], units), counts[order]
+    scorer = _Scorer(network.weights, network.sizes, steps, *common, np.log10(mass), np.log10(unseen))
     return RecurrentModel(vocabulary, int(sums[:, 1].sum()), int(sums[:, 0].sum()), scorer)

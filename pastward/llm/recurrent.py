@@ -1,6 +1,6 @@
 """A gated recurrent network (Cho et al., 2014) with a class-factored softmax, in numpy.
 
-It reads and predicts units, which are numbered so that `unit // MEMBERS` is the class. Arithmetic is done with the
+It reads and predicts units, which are numbered so that `unit // members` is the class. Arithmetic is done with the
 tokens along the last axis, which keeps numpy's inner loops long, and lookups with a row for each token.
 """
 
@@ -38,29 +38,33 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _shapes(hidden: int) -> list[tuple[int, ...]]:
+def _shapes(hidden: int, classes: int, members: int) -> list[tuple[int, ...]]:
     """Embeddings, input, recurrent, class and member weights. The last column of the two outputs is their bias."""
-    return [(UNITS, hidden), (3 * hidden, hidden), (3 * hidden, hidden), (CLASSES, hidden + 1), (UNITS, hidden + 1)]
+    units = classes * members
+    return [(units, hidden), (3 * hidden, hidden), (3 * hidden, hidden), (classes, hidden + 1), (units, hidden + 1)]
 
 
 class Network:
     """Views of one flat vector of `weights`, which is what gets averaged, stored and broadcast."""
 
-    def __init__(self, weights: np.ndarray, hidden: int) -> None:
-        self.weights, self.hidden = weights, hidden
-        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in _shapes(hidden)])[:-1])
-        views = (part.reshape(shape) for part, shape in zip(parts, _shapes(hidden)))
+    def __init__(self, weights: np.ndarray, hidden: int, classes: int = CLASSES, members: int = MEMBERS) -> None:
+        self.weights, self.hidden, self.classes, self.members = weights, hidden, classes, members
+        self.sizes = hidden, classes, members
+        shapes = _shapes(*self.sizes)
+        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
+        views = (part.reshape(shape) for part, shape in zip(parts, shapes))
         self.embedding, self.input, self.recurrent, self.to_class, self.to_member = views
 
     @classmethod
-    def initial(cls, counts: np.ndarray, hidden: int) -> Network:
+    def initial(cls, counts: np.ndarray, hidden: int, classes: int = CLASSES, members: int = MEMBERS) -> Network:
         """A network that predicts each unit by its share of `counts`, whatever came before."""
-        network = cls(np.zeros(sum(map(math.prod, _shapes(hidden))), np.float32), hidden)
+        sizes = hidden, classes, members
+        network = cls(np.zeros(sum(map(math.prod, _shapes(*sizes))), np.float32), *sizes)
         random = np.random.default_rng(0)
         network.embedding[:] = random.normal(0, 0.3, network.embedding.shape)
         network.input[:] = random.normal(0, hidden**-0.5, network.input.shape)
         network.recurrent[:] = random.normal(0, 0.5 * hidden**-0.5, network.recurrent.shape)
-        network.to_class[:, -1] = np.log(counts.reshape(CLASSES, MEMBERS).sum(axis=1))
+        network.to_class[:, -1] = np.log(counts.reshape(classes, members).sum(axis=1))
         network.to_member[:, -1] = np.log(counts)
         return network
 
@@ -89,14 +93,15 @@ class Network:
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
         """An order of the targets by class, and for each class its units and its stretch of that order."""
-        classes = (targets // MEMBERS).astype(np.uint8)
-        bounds = bounds_of(np.bincount(classes, minlength=CLASSES)).tolist()
-        parts = [(slice(c * MEMBERS, (c + 1) * MEMBERS), slice(*bounds[c : c + 2])) for c in range(CLASSES)]
+        size = self.members
+        classes = (targets // size).astype(np.min_scalar_type(self.classes - 1))
+        bounds = bounds_of(np.bincount(classes, minlength=self.classes)).tolist()
+        parts = [(slice(c * size, (c + 1) * size), slice(*bounds[c : c + 2])) for c in range(self.classes)]
         return np.argsort(classes, kind="stable"), parts
 
     def _predict(self, states: np.ndarray, parts: list[tuple[slice, slice]]) -> tuple[np.ndarray, np.ndarray]:
         """The distribution over classes, and that over the members of each target's own class."""
-        members = np.empty((MEMBERS, len(states)), states.dtype)
+        members = np.empty((self.members, len(states)), states.dtype)
         for units, own in parts:
             np.matmul(self.to_member[units], states[own].T, out=members[:, own])
         return _softmax(self.to_class @ states.T), _softmax(members)
@@ -107,17 +112,17 @@ class Network:
         order, parts = self._by_class(targets.ravel())
         classes, members = self._predict(states.take(order, axis=0), parts)
         wanted, places, logs = targets.ravel()[order], np.arange(targets.size), np.empty(targets.size)
-        logs[order] = np.log(classes[wanted // MEMBERS, places] * members[wanted % MEMBERS, places])
+        logs[order] = np.log(classes[wanted // self.members, places] * members[wanted % self.members, places])
         return logs.reshape(targets.shape), state
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of a window's summed loss, truncated at its start, and the state to carry on."""
-        slopes, tape = Network(np.zeros_like(self.weights), self.hidden), []
+        slopes, tape = Network(np.zeros_like(self.weights), *self.sizes), []
         states, state = self._unroll(inputs, state, tape)
         errors = self._back_through_output(states, targets.ravel(), slopes)
         embedding_errors = self._back_through_time(errors.reshape(*inputs.shape, -1), tape, slopes)
         units = inputs.ravel().astype(np.intp)
-        slopes.embedding.T[:] = [np.bincount(units, row, UNITS) for row in embedding_errors]
+        slopes.embedding.T[:] = [np.bincount(units, row, len(self.embedding)) for row in embedding_errors]
         return slopes.weights, state
 
     def _back_through_output(self, states: np.ndarray, targets: np.ndarray, slopes: Network) -> np.ndarray:
@@ -125,8 +130,8 @@ class Network:
         (order, parts), places = self._by_class(targets), np.arange(len(targets))
         ordered, wanted = states.take(order, axis=0), targets[order]
         class_errors, member_errors = self._predict(ordered, parts)
-        class_errors[wanted // MEMBERS, places] -= 1
-        member_errors[wanted % MEMBERS, places] -= 1
+        class_errors[wanted // self.members, places] -= 1
+        member_errors[wanted % self.members, places] -= 1
         slopes.to_class[:] = class_errors @ ordered
         errors = class_errors.T @ self.to_class[:, :-1]
         for units, own in parts:
@@ -177,7 +182,7 @@ class Trainer:
     """Truncated backpropagation through time with Adam, on a copy of a network."""
 
     def __init__(self, network: Network, rate: float, steps: int) -> None:
-        self.network, self._rate, self._steps = Network(network.weights.copy(), network.hidden), rate, steps
+        self.network, self._rate, self._steps = Network(network.weights.copy(), *network.sizes), rate, steps
         self._mean, self._square, self._updates = np.zeros_like(network.weights), np.zeros_like(network.weights), 0
 
     def _windows(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

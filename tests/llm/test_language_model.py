@@ -68,6 +68,23 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     assert found[0].score > found[0].base_score / 2 and found[0].score > found[1].score + 50
 
 
+def test_more_than_256_classes_sum_to_one():
+    network = Network.initial(np.arange(1.0, 901), 4, classes=300, members=3)
+    logs, _ = network.window(np.full((1, 900), 7), np.arange(900)[None], np.zeros((4, 900), np.float32))
+    assert np.exp(logs[0]) == pytest.approx(np.arange(1, 901) / (450 * 901), rel=1e-4)
+
+
+def test_more_classes_and_members_give_every_word_its_own_unit(spark):
+    words = [f"word{i}" for i in range(700)]
+    documents = frame(spark, [" ".join(words)] * 20).coalesce(1)
+    model = train_language_model(documents, classes=40, members=33)
+    assert sorted(model.scorer.common_units) == list(range(701))
+    row = model.score(frame(spark, ["word1 word699 unseen"]).coalesce(1)).first()
+    assert (row.n_tokens, row.n_known) == (4, 3) and -math.inf < row.score < 0
+    with pytest.raises(ValueError, match="more than 512"):
+        train_language_model(documents, classes=16, members=32)
+
+
 def test_empty_tables_repeated_rows_and_null_ids(spark):
     model = train_language_model(frame(spark, []))
     assert model.score(frame(spark, [])).collect() == []
