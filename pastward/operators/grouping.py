@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from pastward.operators.skew import SALT, HotKeys, Sizing
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 BROADCAST_KEYS = "spark.pastward.broadcastKeys"
@@ -27,15 +29,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return picked.selectExpr(*(f"`{name}`" if name in keys else f"_last.`{name}`" for name in columns))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: Sizing | None = None
+) -> DataFrame:
     """Joins `rows` to a table with one row per key. Null key columns match each other.
 
-    Adaptive execution splits a skewed join only where both sides come straight from a shuffle. A lookup that was
-    just aggregated by the key would reuse its partitioning and rule that out, so the join is on a packed key.
+    `sized_by` is sampled for hot keys: the rows themselves, or cheaper ones with their distribution. A hot key's rows
+    are then salted by their content, and its lookup row is repeated for each salt, so they spread over all tasks.
+
+    Without it, skew is left to adaptive execution, which splits a join only where both sides come straight from a
+    shuffle. A lookup that was just aggregated by the key would rule that out, so the join is on a packed key.
     """
+    if sized_by is not None and (hot := HotKeys.of(sized_by, keys)):
+        rows, lookup, keys = hot.salted(rows), hot.replicated(lookup), [*keys, SALT]
     packed = f"{_struct(keys)} AS _packed"
     values = lookup.selectExpr("*", packed).drop(*keys)
-    return rows.selectExpr("*", packed).join(values, "_packed", how).drop("_packed")
+    return rows.selectExpr("*", packed).join(values, "_packed", how).drop("_packed", SALT)
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -114,7 +114,7 @@ def join_covering(facts: DataFrame, at: str, intervals: Intervals, keys: Sequenc
     piece = F.struct(*keys, "_block")
     pieces = covering.withColumn("_block", F.explode(reached)).select(piece.alias("_piece"), *values)
     matches = (piece == F.col("_piece")) & valid_at(F.col(at), intervals.start, intervals.end)
-    located = join_lookup(facts, blocks, [*keys, at], how)
+    located = join_lookup(facts, blocks, [*keys, at], how, sized_by=facts)
     return located.join(pieces, matches, how).select(*facts.columns, *values)
 
 
@@ -139,8 +139,9 @@ def join_best_covering(
     ancestors = instants.withColumn("_level", F.explode(bit_positions("_rank"))).withColumn(
         "_node", shift_right("_rank", "_level")
     )
-    candidates = join_lookup(ancestors, nodes, [*keys, "_level", "_node"]).select(*keys, at, *values)
-    return join_lookup(facts, last_per_key(candidates, [*keys, at], order), [*keys, at], "left")
+    candidates = join_lookup(ancestors, nodes, [*keys, "_level", "_node"], sized_by=ancestors)
+    candidates = candidates.select(*keys, at, *values)
+    return join_lookup(facts, last_per_key(candidates, [*keys, at], order), [*keys, at], "left", sized_by=facts)
 
 
 def join_overlapping(left: Intervals, right: Intervals, keys: Sequence[str]) -> DataFrame:

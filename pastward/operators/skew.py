@@ -6,6 +6,7 @@ their rows are cut. What is collected is bounded by the number of shuffle tasks,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from pastward.functions.arithmetic import count_up_to
 
 HOT_KEY_ROWS = "spark.pastward.hotKeyRows"
+SALT = "_salt"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
+# Salts reach their tasks by a hash, which evens out only if a task gets a good many.
+_SALTS_PER_TASK = 16
 _SEED = 1
 
 
@@ -65,6 +69,24 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.sizes)
 
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Adds a `_salt` that cuts each hot key into parts, and is 0 for other keys. A retry gives a row the same."""
+        content = (f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type)
+        return rows.withColumn(SALT, F.pmod(F.hash(*content), self._salts))
+
+    def replicated(self, lookup: DataFrame) -> DataFrame:
+        """Each row once for every `_salt` of its key."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+    @property
+    def _salts(self) -> Column:
+        """The number of a key's salts. The hot keys share a fixed number for each task, by their size."""
+        rows_per_salt = sum(self.sizes.values()) / (_SALTS_PER_TASK * _limits(self.table.sparkSession)[1])
+        counts = ", ".join(f"{key}L, {math.ceil(size / rows_per_salt)}" for key, size in self.sizes.items())
+        # Equal values of different types have different hashes.
+        typed = (F.col(key.name).cast(key.dataType) for key in self.table.select(*self.keys).schema)
+        return F.coalesce(F.try_element_at(F.expr(f"map({counts})"), F.xxhash64(*typed)), F.lit(1))
+
     def slice_number(self, order: Sequence[str]) -> Column:
         """A number that rises in even steps along each hot key's `order`, and is null for other keys."""
         place = F.struct(F.xxhash64(*self.keys).alias("_hash"), *order)
