@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pastward.llm import (
+    collocations,
     decontamination,
     language_model,
     languages,
     licenses,
+    mixing,
     neighbours,
     packing,
     secrets,
@@ -139,3 +141,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest rows by inner product for every twentieth embedding."""
     embeddings = load(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix of the corpus's own size takes, when the sources weigh 5, 2 and 1 in turn.
+
+    The rates are tilted so that the mix does not drift towards the lengths of the heavier sources.
+    """
+    documents, weights = load(spark, folder, "documents"), mixing.cyclic_weights(5, 2, 1)
+    plan = mixing.plan_mix(documents, weights, share=1.0, max_copies=3, keep_means=[F.log1p("size")])
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words that occur a hundred times or more."""
+    scored = collocations.score_collocations(load(spark, folder, "documents"), min_count=100, max_words=5)
+    return collocations.top_collocations(scored, 2000)
