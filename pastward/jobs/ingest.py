@@ -16,6 +16,7 @@ from pastward.operators.wire import decode
 from pastward.session import cached, no_rows
 from pastward.sources.batches import Batch
 from pastward.sources.databases import JdbcTable
+from pastward.sources.progress import Progress
 from pastward.sources.tables import SETTLED, Table, read_current
 from pastward.spec import TableSpec
 
@@ -83,23 +84,36 @@ def _spec_in_effect(events: DataFrame, stored_columns: list[str], spec: TableSpe
     return spec.with_optional([*stored_columns, *(name for name, count in zip(pending, counts) if count)])
 
 
-def merge_into_history(batch: Batch, history: Table, spec: TableSpec, warehouse: JdbcTable | None = None) -> None:
-    """Commits the versions that a batch of classified records closes and opens, together.
+def merge_events(
+    events: DataFrame,
+    count: int,
+    history: Table,
+    version: int | None,
+    spec: TableSpec,
+    progress: Progress,
+    warehouse: JdbcTable | None = None,
+) -> None:
+    """Commits the rows that at most `count` events close and open in that `version` of the history, together.
 
     A `warehouse` gets the same rows first. Should the job stop in between, the retry upserts them there again.
     """
-    version, events = history.version(), batch.unseen_by(history)
-    if events is None:
-        return
-    stored = read_current(history, version, narrow_to(events.select(*stored_columns(spec, spec.key)), batch.size))
+    keys = usable(events, spec).select(*stored_columns(spec, spec.key))
+    stored = read_current(history, version, narrow_to(keys, count))
     spec = _spec_in_effect(events, stored.columns, spec)
     if unknown := set(stored.columns) - set(spec.history_types):
         raise ValueError(f"{history.path} has columns that the spec lacks: {sorted(unknown)}")
-    changed = in_declared_types(changed_rows(stored, events, spec, SETTLED), spec, SETTLED)
+    changed = in_declared_types(changed_rows(stored, events, spec, SETTLED, count), spec, SETTLED)
     with cached(changed) if warehouse else nullcontext():
         if warehouse:
             warehouse.upsert(changed.drop(SETTLED), spec.primary_key)
-        history.write(changed, batch.progress, based_on=version)
+        history.write(changed, progress, based_on=version)
+
+
+def merge_into_history(batch: Batch, history: Table, spec: TableSpec, warehouse: JdbcTable | None = None) -> None:
+    """Merges those of a batch's classified records that the history lacks."""
+    version, events = history.version(), batch.unseen_by(history)
+    if events is not None:
+        merge_events(events, batch.size, history, version, spec, batch.progress, warehouse)
 
 
 def apply_batch(

@@ -47,10 +47,10 @@ def backfill_history(
 
     The table records how far the log reached, so that merges and streams of the same `feed` continue from there.
     """
-    batch = measure_batch(classify(events, spec, "events"), feed, Progress())
+    table = history_table(spark, history, spec)
+    batch = measure_batch(classify(events, spec, "events"), feed, Progress(home=table.progress().home))
     bad = batch.records.where(F.col("outcome") == QUARANTINED)
     Table(spark, quarantine).replace(quarantine_rows(bad, feed), batch.progress)
-    table = history_table(spark, history, spec)
     hot = HotKeys.of(acted_on(events, spec), spec.key)
     table.replace(enforce(fold(events, spec, sized_by=hot), spec), batch.progress, sized_by=hot)
     return table

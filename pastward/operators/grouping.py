@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
+from pastward.operators.buckets import key_hash
 from pastward.operators.skew import SALT, HotKeys, Sizing
 
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -15,6 +18,7 @@ Narrowing = Callable[[DataFrame], DataFrame]
 BROADCAST_KEYS = "spark.pastward.broadcastKeys"
 
 _DEFAULT_BROADCAST_KEYS = 1_000_000
+_MOST_LISTED_KEYS = 1000
 
 
 def _struct(names: Sequence[str]) -> str:
@@ -57,29 +61,71 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return join_lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def narrow_to(keys: DataFrame, count: int | None = None) -> Narrowing:
-    """A filter that keeps the rows of a large table whose key has the hash of a row of `keys`.
+def _literal(value: int | str | None) -> str:
+    return "NULL" if value is None else f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value)
 
-    The number of distinct keys decides only whether their hashes are broadcast or joined by a shuffle. `count` is an
-    upper bound on it, which saves measuring them if it is low enough. Where they are measured, the range of each
-    integer column is filtered too, which reaches the files.
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A narrowing that keeps the rows of a large table whose key has the hash of a row of `keys`.
+
+    The number of distinct keys decides only how much is read and how it is joined. Up to a thousand are named in the
+    filter, which prunes a table's buckets and lets Parquet skip by Bloom filters and page ranges. More are joined by
+    their hashes, which are broadcast if they are few enough. `count` is an upper bound on their number, and saves
+    measuring them if it is low enough. Where they are measured, the range of each integer column is filtered too.
     """
-    limit, ranges = int(keys.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))), {}
-    if count is None or count > limit:
-        integers = [key.name for key in keys.schema if isinstance(key.dataType, IntegralType)]
-        count, *ends = keys.distinct().agg(
-            F.count("*"), *(F.array(F.min(name), F.max(name)) for name in integers)
-        ).first()
-        ranges = dict(zip(integers, ends))
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        for name, (lowest, highest) in ranges.items():
-            rows = rows.where(F.col(name).between(F.lit(lowest), F.lit(highest)) | F.col(name).isNull())
-        # Equal values of different types have different hashes.
-        types = rows.select(*keys.columns).schema
-        typed = (F.col(key.name).cast(key.dataType) for key in types)
-        hashes = keys.select(F.xxhash64(*typed).alias("_hash")).distinct()
-        hashes = F.broadcast(hashes) if count <= limit else hashes
-        return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_hash"), "left_semi")
 
-    return narrow
+    keys: DataFrame
+    count: int | None = None
+
+    def buckets(self, columns: Sequence[str], buckets: int) -> list[int] | None:
+        """The buckets that can hold the keys, in a table that is bucketed by `columns`. None stands for all."""
+        if list(columns) != self.keys.columns or self._listed is None:
+            return None
+        return sorted({key["_hash"] % buckets for key in self._listed})
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        conditions, count = self._conditions
+        for condition in conditions:
+            rows = rows.where(condition)
+        if self._listed is not None and len(conditions) == len(self.keys.columns) == 1:
+            return rows
+        # Equal values of different types have different hashes.
+        typed = (F.col(key.name).cast(key.dataType) for key in rows.select(*self.keys.columns).schema)
+        hashes = self.keys.select(F.xxhash64(*typed).alias("_hash")).distinct()
+        hashes = F.broadcast(hashes) if count <= self._limit else hashes
+        return rows.join(hashes, F.xxhash64(*self.keys.columns) == F.col("_hash"), "left_semi")
+
+    @cached_property
+    def _limit(self) -> int:
+        return int(self.keys.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS)))
+
+    @cached_property
+    def _listed(self) -> list[Row] | None:
+        most = min(self._limit, _MOST_LISTED_KEYS)
+        found = self.keys.distinct().withColumn("_hash", key_hash(self.keys.columns)).take(most + 1)
+        return found if len(found) <= most else None
+
+    @cached_property
+    def _conditions(self) -> tuple[list[str], int]:
+        """Filters that reach the files, and a bound on the number of keys."""
+        if self._listed is not None:
+            names = [key.name for key in self.keys.schema if isinstance(key.dataType, IntegralType | StringType)]
+            return [self._among_listed(name) for name in names], len(self._listed)
+        if self.count is not None and self.count <= self._limit:
+            return [], self.count
+        names = [key.name for key in self.keys.schema if isinstance(key.dataType, IntegralType)]
+        ends = (F.array(F.min(name), F.max(name)) for name in names)
+        count, *ranges = self.keys.distinct().agg(F.count("*"), *ends).first()
+        between = (" AND ".join(map(_literal, pair)) for pair in ranges)
+        return [f"`{name}` BETWEEN {pair} OR `{name}` IS NULL" for name, pair in zip(names, between)], count
+
+    def _among_listed(self, name: str) -> str:
+        values = {key[name] for key in self._listed}
+        among = f"`{name}` IN ({', '.join(map(_literal, values - {None}))})" if values - {None} else "false"
+        return f"{among} OR `{name}` IS NULL" if None in values else among
+
+
+def narrow_to(keys: DataFrame, count: int | None = None) -> KeyFilter:
+    """The narrowing to some `keys`, of which there are at most `count`. Nothing is read until it is applied."""
+    return KeyFilter(keys, count)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pastward.functions.time import from_millis
 from pastward.operators.constraints import usable
 from pastward.operators.grouping import last_per_key
-from pastward.operators.skew import Sizing
+from pastward.operators.skew import HotKeys, Sizing
 from pastward.operators.timeline import earliest, following, scan
 from pastward.spec import CURRENT, DELETE, END, OP_TYPE, START, TableSpec
 
@@ -72,23 +72,27 @@ def build_history(events: DataFrame, spec: TableSpec) -> DataFrame:
     return fold(events, spec)
 
 
-def changed_rows(history: DataFrame, events: DataFrame, spec: TableSpec, settled: str | None = None) -> DataFrame:
+def changed_rows(
+    history: DataFrame, events: DataFrame, spec: TableSpec, settled: str | None = None, count: int | None = None
+) -> DataFrame:
     """The rows to upsert into `history`, by primary key, to apply events that follow those it already holds.
 
     These are the new versions, and the stored current rows that each key's first event closes. Only current rows
     of the history are read, and they are sorted in ahead of their key's events, so that one pass gives both.
-    `settled` names a further column, which is true for closed rows that replace no stored current row.
+    `settled` names a further column, which is true for closed rows that replace no stored current row. `count` is an
+    upper bound on the events, if one is known. Their `seq` may be of any type that sorts.
     """
     stored = history.where(F.col(CURRENT)).drop(END, CURRENT)
     arriving = usable(events, spec).select(
         *stored_columns(spec, spec.names), from_millis("ts_ms").alias(START), F.col("op").alias(OP_TYPE), "seq"
     )
     is_stored = F.col("seq").isNull()
+    places = acted_on(events, spec).select(*stored_columns(spec, spec.key), "seq")
     bounded = scan(
         arriving.unionByName(stored, allowMissingColumns=True),
         spec.history_key,
         ["seq"],
-        acted_on(events, spec).select(*stored_columns(spec, spec.key), "seq"),
+        HotKeys.of(places, spec.history_key, count),
         _next=following(START),
         _first=earliest(F.when(~is_stored, F.col(START))),
     )

@@ -27,11 +27,14 @@ _SALTS_PER_TASK = 16
 _SEED = 1
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(tasks or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _limits(spark: SparkSession) -> tuple[int, int]:
     """The number of rows up to which no key is hot, and the number of tasks in a shuffle."""
-    floor = spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))
-    tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(floor), int(tasks or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))), shuffle_tasks(spark)
 
 
 @dataclass(frozen=True)
@@ -42,25 +45,32 @@ class HotKeys:
         table: The rows that were sampled.
         keys: The key columns.
         sizes: The estimated number of rows for the hash of each hot key.
+        rows: The estimated number of all rows.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     sizes: dict[int, float]
+    rows: float
 
     @classmethod
-    def of(cls, table: Sizing, keys: Sequence[str]) -> HotKeys:
-        """Samples the key columns, unless it is given an earlier sample of them. It is false if no key is hot."""
+    def of(cls, table: Sizing, keys: Sequence[str], count: int | None = None) -> HotKeys:
+        """Samples the key columns, unless it is given an earlier sample of them. It is false if no key is hot.
+
+        `count` is an upper bound on the number of rows, which saves the sample if they are too few for a hot key.
+        """
         if isinstance(table, HotKeys):
             return replace(table, keys=tuple(keys))
         floor, tasks = _limits(table.sparkSession)
+        if count is not None and count <= floor:
+            return cls(table, tuple(keys), {}, count)
         rate = min(1.0, _SAMPLES_PER_HOT_KEY / floor)
         hashes = table.select(*keys).sample(rate, _SEED).select(F.xxhash64(*keys).alias("hash"))
         largest = hashes.rollup("hash").count().orderBy(F.desc("count")).take(tasks + 1)
         sizes = {row["hash"]: row["count"] / rate for row in largest}
-        threshold = max(floor, sizes.pop(None, 0) / tasks)
-        hot = {key_hash: size for key_hash, size in sizes.items() if size > threshold}
-        return cls(table, tuple(keys), hot)
+        rows = sizes.pop(None, 0)
+        hot = {key_hash: size for key_hash, size in sizes.items() if size > max(floor, rows / tasks)}
+        return cls(table, tuple(keys), hot, rows)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -81,7 +91,7 @@ class HotKeys:
     @property
     def _salts(self) -> Column:
         """The number of a key's salts. The hot keys share a fixed number for each task, by their size."""
-        rows_per_salt = sum(self.sizes.values()) / (_SALTS_PER_TASK * _limits(self.table.sparkSession)[1])
+        rows_per_salt = sum(self.sizes.values()) / (_SALTS_PER_TASK * shuffle_tasks(self.table.sparkSession))
         counts = ", ".join(f"{key}L, {math.ceil(size / rows_per_salt)}" for key, size in self.sizes.items())
         # Equal values of different types have different hashes.
         typed = (F.col(key.name).cast(key.dataType) for key in self.table.select(*self.keys).schema)

@@ -12,6 +12,7 @@ from pastward.session import work_folder
 from pastward.sources.feeds import MESSAGE_SCHEMA, FolderFeed
 from pastward.sources.tables import Table
 from pastward.spec import CREATE, SNAPSHOT_READ, UPDATE, Field, TableSpec
+from pastward.streaming.facts import FactColumns
 from pastward.streaming.runner import Archive
 
 # The column names in row images and on the wire, and the history table's constraints.
@@ -46,6 +47,8 @@ WALLETS = TableSpec(
     key=("owner_id", "currency"),
 )
 
+PROBES = FactColumns(id="probe_id", at="probe_ts")
+
 FORMER_NAMES = {field.name: field.former_name for field in ASSETS.fields if field.former_name}
 
 # When `item_assets` was taken, and where `asset_history` hands over to `asset_changes`.

@@ -8,19 +8,22 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pastward.session import cached
 from pastward.sources.feeds import Feed, KafkaFeed, with_partition
-from pastward.sources.progress import Progress, joined
+from pastward.sources.ledger import Ledger, bitmap, bucket, never_applied
+from pastward.sources.progress import Progress
 from pastward.sources.tables import Table
 
 Selection = Callable[[DataFrame], DataFrame]
 
+_REREAD = "_reread"
+
 
 class OutOfOrder(Exception):
-    """Records have come that lie behind what was applied, and that are not known to have been applied themselves."""
+    """Records have come that lie behind what was applied, and that were never applied themselves."""
 
 
 @dataclass(frozen=True)
@@ -74,62 +77,86 @@ class Batch:
             topic.publish(select(self.records.where(held.unseen(self.feed))), key, self.progress)
 
 
-def _receipt() -> Column:
-    seq = F.col("seq").cast("bigint")
-    return F.array(F.min(seq), F.max(seq), F.count("*"), F.bit_xor(F.xxhash64(seq)))
-
-
 def _name(feed: Feed | str) -> str:
     return feed if isinstance(feed, str) else feed.name
 
 
-def check_reread(records: DataFrame, source: Feed | str, after: Progress) -> None:
-    """Fails unless the records not beyond `after` are whole applied stretches, or lie in one that has no holes."""
-    feed = _name(source)
-    # A broker assigns the offsets itself, so it cannot deliver a new record behind an old one.
-    if isinstance(source, KafkaFeed) or not (receipts := after.receipts.get(feed)):
+def _check_reread(reread: DataFrame, feed: str, after: Progress, first: int | None, last: int | None) -> None:
+    """Fails unless each of the records, which lie from `first` to `last` and not beyond `after`, was applied."""
+    if first is None or not (ledgers := after.ledgers_of(feed)):
         return
-    skipped = with_partition(records).where(~after.unseen(feed))
-    own = F.try_element_at(
-        F.from_json(F.lit(json.dumps(receipts)), "map<string,array<array<bigint>>>"), F.col("partition").cast("string")
-    )
-    stretch = F.get(F.filter(own, lambda receipt: F.col("seq").between(receipt[0], receipt[1])), 0)
-    # One row for each partition and receipt.
-    groups = skipped.where(own.isNotNull()).groupBy("partition", stretch).agg(_receipt())
-    for partition, applied, found in groups.collect():
-        has_holes = applied and applied[2] <= applied[1] - applied[0]
-        if not applied or (has_holes and found != applied):
-            raise OutOfOrder(
-                f"{found[2]} records of {feed}, partition {partition}, from seq {found[0]} to {found[1]}, lie behind "
-                "what has been applied and match no applied batch. If they are new, give them a higher seq. If they "
-                "are old, leave them out or send their whole batch."
-            )
+    strays = never_applied(reread.select("partition", "seq"), ledgers, first, last)
+    if found := strays.groupBy("partition").agg(F.count("*"), F.min("seq"), F.max("seq")).collect():
+        places = "; ".join(f"{count} in partition {part}, from seq {low} to {high}" for part, count, low, high in found)
+        raise OutOfOrder(f"new records of {feed} lie behind what has been applied, and need a higher seq: {places}")
 
 
 def new_records(records: DataFrame, feed: Feed | str, after: Progress) -> DataFrame:
     """The records beyond `after`. The others must be a reread: a new one among them raises `OutOfOrder`."""
-    check_reread(records, feed, after)
-    return with_partition(records).where(after.unseen(_name(feed)))
+    records, is_new = with_partition(records), after.unseen(_name(feed))
+    if after.ledgers_of(_name(feed)):
+        reread = records.where(~is_new)
+        _check_reread(reread, _name(feed), after, *reread.agg(F.min("seq"), F.max("seq")).first())
+    return records.where(is_new)
+
 
+def _tally(places: DataFrame, ledger: Ledger | None) -> tuple[list[dict], Ledger | None]:
+    """The `count` and the `first` and `last` seq for each `partition` and `outcome`, and the ledger with the new ones.
 
-def _measure(records: DataFrame, feed: str, after: Progress) -> Batch:
-    outcome = F.col("outcome") if "outcome" in records.columns else F.lit("read")
-    receipts, counts = {}, Counter()
-    # One row for each partition of the feed and outcome.
-    groups = records.groupBy(F.col("partition").cast("string"), outcome).agg(_receipt())
-    for partition, name, receipt in groups.collect():
-        receipts[partition] = joined(receipts[partition], receipt) if partition in receipts else receipt
-        counts[name] += receipt[2]
-    return Batch(records, feed, after.extended(feed, receipts, counts), counts)
+    The job that writes the bitmaps yields the tallies as observed metrics. As a set, they cannot count a task twice.
+    """
+    measures = (F.count("*").alias("count"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+    if ledger is None:
+        return [row.asDict() for row in places.groupBy("partition", "outcome").agg(*measures).collect()], None
+    cells = places.groupBy("partition", "outcome", bucket()).agg(bitmap(F.col("outcome") != _REREAD), *measures)
+    grown, absorbed = ledger.grown()
+    if absorbed.parts:
+        cells = cells.unionByName(absorbed.read(places.sparkSession), allowMissingColumns=True)
+    sets = [["partition", "bucket"], ["partition", "outcome"]]
+    both = cells.groupingSets(sets, "partition", "bucket", "outcome").agg(
+        F.bitmap_or_agg("bitmap").alias("bitmap"),
+        F.sum("count").alias("count"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    tally = F.when(F.col("outcome").isNotNull(), F.struct("partition", "outcome", "count", "first", "last"))
+    observed = both.observe(observation := Observation(), F.to_json(F.collect_set(tally)).alias("tallies"))
+    observed.where("bucket IS NOT NULL").select("partition", "bucket", "bitmap").write.parquet(grown.paths[-1])
+    return json.loads(observation.get["tallies"]), grown
+
+
+def _measure(records: DataFrame, new: DataFrame, source: Feed | str, after: Progress) -> Batch:
+    feed, place = _name(source), ("int(partition) AS partition", "bigint(seq) AS seq")
+    places = new.selectExpr(*place, "outcome" if "outcome" in new.columns else "'read' AS outcome")
+    reread = records.where(~after.unseen(feed))
+    if after.ledgers_of(feed):
+        places = places.union(reread.selectExpr(*place, f"'{_REREAD}'"))
+    # A broker assigns the offsets itself, so it cannot deliver a new record behind an old one.
+    tallies, ledger = _tally(places, None if isinstance(source, KafkaFeed) else after.own_ledger(feed))
+
+    offsets, counts, behind = {}, Counter(), []
+    for tally in sorted(tallies, key=lambda tally: tally["last"]):
+        if tally["outcome"] == _REREAD:
+            behind += [tally["first"], tally["last"]]
+        else:
+            offsets[str(tally["partition"])] = tally["last"]
+            counts[tally["outcome"]] += tally["count"]
+    _check_reread(reread, feed, after, min(behind, default=None), max(behind, default=None))
+    return Batch(new, feed, after.extended(feed, offsets, counts, ledger), counts)
 
 
 def measure_batch(records: DataFrame, feed: Feed | str, after: Progress) -> Batch:
-    """The `new_records` beyond `after`, which is the progress of the destination that is written last."""
-    return _measure(new_records(records, feed, after), _name(feed), after)
+    """The `new_records` beyond `after`, which is the progress of the destination that is written last.
+
+    One pass counts them, notes their offsets and looks for rereads. Only a reread takes a second, to be checked.
+    """
+    records = with_partition(records)
+    return _measure(records, records.where(after.unseen(_name(feed))), feed, after)
 
 
 @contextmanager
 def open_batch(records: DataFrame, feed: Feed | str, after: Progress) -> Iterator[Batch]:
     """As `measure_batch`, for records that are too costly to compute once for each destination."""
-    with cached(new_records(records, feed, after)) as new:
-        yield _measure(new, _name(feed), after)
+    records = with_partition(records)
+    with cached(records.where(after.unseen(_name(feed)))) as new:
+        yield _measure(records, new, feed, after)

@@ -1,7 +1,7 @@
 """Replayable logs of records: a Kafka topic, or a folder of Parquet files that stands in for one.
 
 Every record has a `partition` and a `seq`. Within a partition, `seq` is unique and gives the order of arrival.
-All records of one business key must share a partition.
+All records of one business key must share a partition, except for the consumer in `streaming.partitions`.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +75,9 @@ class FolderFeed:
         """How much of its own sources has been published to this feed."""
         folder = Folder(spark, self.path)
         batches = self._batches(folder)
-        return Progress(**folder.read_json(f"{batches[-1]}/{_PROGRESS_FILE}")) if batches else Progress()
+        progress = Progress.from_json(folder.read_json(f"{batches[-1]}/{_PROGRESS_FILE}") if batches else {})
+        # Readers of the feed pass over names that start with an underscore.
+        return replace(progress, home=f"{self.path}/_applied")
 
     def append(self, records: DataFrame, progress: Progress = Progress()) -> None:
         """Adds the records as they are, all at once."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,14 +53,28 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: dict) -> None:
-        """Makes a new file appear with its whole content at once."""
+        """Makes a new file appear with its whole content at once. Of two writers, one gets `FileExistsError`."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._path(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        if self._link(draft, name):
+            self._files.delete(self._path(draft), False)
+        else:
+            self.rename(draft, name)
+
+    def _link(self, old: str, new: str) -> bool:
+        """A local rename would replace a file that has appeared since it was looked for. A hard link refuses to."""
+        if self._root.toUri().getScheme() != "file":
+            return False
+        folder = self._root.toUri().getPath()
+        try:
+            os.link(f"{folder}/{old}", f"{folder}/{new}")
+        except OSError:
+            return False
+        return True
 
     def rename(self, old: str, new: str) -> None:
         """Renames a file or folder, but never onto one that exists."""

@@ -3,39 +3,29 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Counters = dict[str, dict[str, int]]
-# The lowest and highest `seq` of a stretch of applied records, their number, and a checksum of their `seq`.
-Receipt = list[int]
+from pastward.sources.ledger import Ledger, batch_count
 
-_MOST_RECEIPTS = 16
+Counters = dict[str, dict[str, int]]
 
 
-def _highest(left: Counters, right: Counters) -> Counters:
+def _highest(left: dict[str, dict], right: dict[str, dict], key: Callable | None = None) -> dict[str, dict]:
     merged = {feed: dict(values) for feed, values in left.items()}
     for feed, values in right.items():
         for name, value in values.items():
-            merged.setdefault(feed, {})[name] = max(value, left.get(feed, {}).get(name, value))
+            merged.setdefault(feed, {})[name] = max(value, left.get(feed, {}).get(name, value), key=key)
     return merged
 
 
-def joined(one: Receipt, other: Receipt) -> Receipt:
-    """The receipt for the records of both."""
-    return [min(one[0], other[0]), max(one[1], other[1]), one[2] + other[2], one[3] ^ other[3]]
-
-
-def _united(ours: list[Receipt] | None, theirs: list[Receipt]) -> list[Receipt]:
-    """The receipts that reach further, after those of the others that come before them all."""
-    behind, ahead = sorted((ours or theirs, theirs), key=lambda receipts: (receipts[-1][1], -receipts[0][0]))
-    united = [*(receipt for receipt in behind if receipt[1] < ahead[0][0]), *ahead]
-    surplus = max(len(united) - _MOST_RECEIPTS, 0) + 1
-    return [reduce(joined, united[:surplus]), *united[surplus:]]
+def of_partition(values: Mapping[str, int]) -> Column:
+    """The value for a record's `partition`, or null."""
+    entries = ", ".join(f"{int(partition)}, {int(value)}L" for partition, value in values.items())
+    return F.try_element_at(F.expr(f"cast(map({entries}) AS map<int, bigint>)"), F.col("partition"))
 
 
 @dataclass(frozen=True)
@@ -43,43 +33,64 @@ class Progress:
     """Committed together with the rows that it describes, so that the two cannot disagree.
 
     A feed should deliver each of its partitions in `seq` order. Skipping what lies at or below an offset then makes
-    retries, restarts and whole rereads harmless. The receipts prove that what is skipped was indeed applied.
+    retries, restarts and rereads harmless. The ledgers prove that what is skipped was indeed applied.
 
     Attributes:
         offsets: For each feed and partition, the highest `seq` applied.
         counts: For each feed and outcome, the number of records so far.
         clock: The latest time seen in the records, in epoch microseconds, for jobs that expire state.
-        receipts: For each feed and partition, one for each of the last batches and one for all before them.
+        clocks: The same for each feed and partition, for jobs that merge partitions.
+        ledgers: For each feed and ledger folder, the parts that hold the applied offsets.
+        home: Where the destination that this was read from keeps its ledgers. Without one, none is kept.
     """
 
     offsets: Counters = field(default_factory=dict)
     counts: Counters = field(default_factory=dict)
     clock: int | None = None
-    receipts: dict[str, dict[str, list[Receipt]]] = field(default_factory=dict)
+    clocks: Counters = field(default_factory=dict)
+    ledgers: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    home: str | None = field(default=None, compare=False)
+
+    @classmethod
+    def from_json(cls, content: Mapping[str, object]) -> Progress:
+        return cls(**{each.name: content[each.name] for each in fields(cls) if each.name in content})
 
     def merged(self, other: Progress) -> Progress:
-        clock = max((clock for clock in (self.clock, other.clock) if clock is not None), default=None)
-        receipts = {feed: dict(by_partition) for feed, by_partition in self.receipts.items()}
-        for feed, by_partition in other.receipts.items():
-            for partition, theirs in by_partition.items():
-                receipts.setdefault(feed, {})[partition] = _united(self.receipts.get(feed, {}).get(partition), theirs)
-        return Progress(_highest(self.offsets, other.offsets), _highest(self.counts, other.counts), clock, receipts)
-
-    def extended(self, feed: str, new: Mapping[str, Receipt], counts: Counter[str]) -> Progress:
-        """The progress after further records of a feed, given their receipt for each partition."""
-        receipts = {partition: [receipt] for partition, receipt in new.items()}
-        offsets = {partition: receipt[1] for partition, receipt in new.items()}
+        return Progress(
+            _highest(self.offsets, other.offsets),
+            _highest(self.counts, other.counts),
+            max((clock for clock in (self.clock, other.clock) if clock is not None), default=None),
+            _highest(self.clocks, other.clocks),
+            _highest(self.ledgers, other.ledgers, batch_count),
+            self.home,
+        )
+
+    def extended(self, feed: str, offsets: dict[str, int], counts: Counter[str], ledger: Ledger | None) -> Progress:
+        """The progress after further records of a feed, given the ledger that now holds them too."""
         totals = dict(counts + Counter(self.counts.get(feed, {})))
-        return self.merged(Progress({feed: offsets}, {feed: totals}, receipts={feed: receipts}))
+        ledgers = {feed: {ledger.folder: ledger.parts}} if ledger and counts else {}
+        return self.merged(Progress({feed: offsets}, {feed: totals}, ledgers=ledgers))
+
+    def ledgers_of(self, feed: str) -> list[Ledger]:
+        """A table that several jobs have written in turn may have one from each."""
+        return [Ledger(folder, parts) for folder, parts in self.ledgers.get(feed, {}).items()]
+
+    def own_ledger(self, feed: str) -> Ledger | None:
+        """The ledger that the next batch of the feed is added to."""
+        if self.home is None:
+            return None
+        at_home = (ledger for ledger in self.ledgers_of(feed) if ledger.folder.startswith(f"{self.home}/"))
+        return next(at_home, Ledger.new(self.home))
+
+    def offset(self, feed: str, partition: int = 0) -> int | None:
+        return self.offsets.get(feed, {}).get(str(partition))
 
     def covers(self, other: Progress) -> bool:
         return _highest(self.offsets, other.offsets) == self.offsets
 
     def unseen(self, feed: str) -> Column:
         """Whether a record of the feed, with its `partition` and `seq`, is still to be applied."""
-        offsets = self.offsets.get(feed)
-        if not offsets:
+        if not (offsets := self.offsets.get(feed)):
             return F.lit(True)
-        applied = F.expr("map(" + ", ".join(f"{int(part)}, {int(seq)}L" for part, seq in offsets.items()) + ")")
-        offset = F.try_element_at(applied, F.col("partition"))
+        offset = of_partition(offsets)
         return offset.isNull() | (F.col("seq") > offset)

@@ -12,13 +12,15 @@ import dataclasses
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastward.operators.grouping import Narrowing
-from pastward.operators.skew import Sizing, distribute
+from pastward.operators.buckets import BUCKET, bucket_count, into_buckets
+from pastward.operators.grouping import KeyFilter, Narrowing
+from pastward.operators.skew import HotKeys, Sizing, distribute
 from pastward.session import no_rows
 from pastward.sources.folders import Folder
 from pastward.sources.progress import Progress
@@ -43,7 +45,9 @@ class _Layer:
 
     Attributes:
         columns: The DDL type of every column that the table has after commit `last`.
-        attempt: Names the folder; None for the commit that creates an empty table.
+        attempt: Names the folder; None for a commit without rows.
+        bucket_by: The columns by whose hash the rows lie in `buckets` subfolders, if they do.
+        compacted: Whether the layer only restates commits that have markers of their own.
     """
 
     first: int
@@ -53,6 +57,9 @@ class _Layer:
     columns: dict[str, str]
     progress: Progress
     attempt: str | None = field(default_factory=_new_attempt)
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 1
+    compacted: bool = False
 
     @property
     def folder(self) -> str:
@@ -60,11 +67,12 @@ class _Layer:
 
     @property
     def marker(self) -> str:
-        return _marker(self.first, self.last)
+        return _marker(self.last, self.compacted)
 
 
-def _marker(first: int, last: int) -> str:
-    return f"{last:010d}-{first:010d}.json"
+def _marker(number: int, compacted: bool) -> str:
+    """All commits that want one number ask for the same name, so that only one of them can be published."""
+    return f"{number:010d}-{0 if compacted else number:010d}.json"
 
 
 def _commit_number(marker: str) -> int:
@@ -89,6 +97,8 @@ class Table:
         cluster_by: Columns that every file is sorted by, so that filters on them skip most of it. `replace` and
             `compact` also distribute the rows over the files by them.
         partition_by: Columns that become subfolders.
+        buckets: If set, the table is laid out for reading a few values of `cluster_by`. Files get Bloom filters, and
+            `replace` and `compact` hash the rows into at least this many subfolders, and more for a large table.
     """
 
     spark: SparkSession
@@ -96,6 +106,7 @@ class Table:
     key: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    buckets: int | None = None
 
     def version(self) -> int | None:
         """The number of the latest commit; None before the first."""
@@ -106,14 +117,15 @@ class Table:
 
     def progress(self) -> Progress:
         """How much of its feeds the table holds."""
-        return latest.progress if (latest := self._latest()) else Progress()
+        progress = latest.progress if (latest := self._latest()) else Progress()
+        return dataclasses.replace(progress, home=f"{self.path}/applied")
 
-    def read(self, version: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
+    def read(self, version: int | None = None, narrow: Narrowing | Sequence[Narrowing] = ()) -> DataFrame:
         """The rows as of the latest commit, or of an earlier `version`. Later commits do not affect the result.
 
         `narrow` filters by columns of the primary key. It is applied to each layer before they are combined.
         """
-        return _without_deleted(self._combine(self._layers(version), narrow))
+        return _without_deleted(self._combine(self._layers(version), [narrow] if callable(narrow) else narrow))
 
     def read_since(self, clock: int) -> DataFrame:
         """Of a table without a key, the rows of the commits made since its progress's clock reached `clock`."""
@@ -143,8 +155,9 @@ class Table:
             based_on: The version that the rows were computed from, which must still be the latest.
         """
         latest = self.version() if based_on is None else based_on
-        rows = self._distribute(_without_deleted(rows), rows if sized_by is None else sized_by)
-        self._commit(rows, self._whole_table(0 if latest is None else latest + 1, rows, progress))
+        rows, sized_by = _without_deleted(rows), rows if sized_by is None else sized_by
+        whole = self._whole_table(0 if latest is None else latest + 1, rows, progress)
+        self._commit(*self._distribute(rows, whole, sized_by))
 
     def write(self, rows: DataFrame, progress: Progress = Progress(), *, based_on: int | None = None) -> None:
         """Commits `rows`, at most one per key, together with the progress that they make.
@@ -156,14 +169,20 @@ class Table:
             raise CommitConflict(f"{self.path} has reached commit {latest.last} meanwhile")
         self._commit(rows, self._next_layer(latest, rows, progress) if latest else self._whole_table(0, rows, progress))
 
+    def record(self, progress: Progress) -> None:
+        """Commits progress that changes no row of an existing table."""
+        layer = self._next_layer(latest := self._latest(), no_rows(self.spark, latest.columns), progress)
+        self._publish(dataclasses.replace(layer, attempt=None))
+
     def compact(self) -> None:
         """Rewrites the table as of its latest commit into one layer. Commits made meanwhile stay on top of it."""
         layers = self._layers()
         if len(layers) > 1:
-            stored = self._scan(layers, layers[-1].columns)
+            rows, filled = _without_deleted(self._combine(layers)), [layer for layer in layers if layer.attempt]
             # It adds no commit, so it cannot conflict with the writer.
-            whole = dataclasses.replace(layers[-1], first=0, attempt=_new_attempt())
-            self._write_files(self._distribute(_without_deleted(self._combine(layers)), stored), whole)
+            whole = dataclasses.replace(layers[-1], first=0, attempt=_new_attempt(), compacted=True)
+            rows, whole = self._distribute(rows, whole, self._scan(filled, whole.columns) if filled else rows)
+            self._write_files(rows, whole)
             self._publish(whole)
 
     def layer_count(self) -> int:
@@ -173,7 +192,8 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """The markers and folders from before the last `replace` or `compact`, those of failed attempts included.
 
-        A retention policy may remove them once the jobs and queries that are running now have finished.
+        The replaced parts of its ledgers are listed too. A retention policy may remove them all once the jobs
+        and queries that are running now have finished.
         """
         base = self._layers()[0]
         markers = [name for name in self._commits.names() if _commit_number(name) <= base.last and name != base.marker]
@@ -184,7 +204,9 @@ class Table:
             for attempt in Folder(self.spark, f"{self.path}/data/{commit}").names(hidden=(".",))
         ]
         paths = [f"commits/{name}" for name in markers] + [folder for folder in folders if folder != base.folder]
-        return [f"{self.path}/{path}" for path in paths]
+        progress = self.progress()
+        parts = [path for feed in progress.ledgers for path in progress.own_ledger(feed).superseded_paths(self.spark)]
+        return [f"{self.path}/{path}" for path in paths] + parts
 
     @cached_property
     def _commits(self) -> Folder:
@@ -197,11 +219,12 @@ class Table:
     def _layer(self, marker: str) -> _Layer:
         if marker not in self._known_layers:
             content = self._commits.read_json(marker)
-            self._known_layers[marker] = _Layer(**content | {"progress": Progress(**content["progress"])})
+            content["compacted"] = marker != _marker(content["last"], False)
+            self._known_layers[marker] = _Layer(**content | {"progress": Progress.from_json(content["progress"])})
         return self._known_layers[marker]
 
     def _ending_at(self, number: int) -> _Layer | None:
-        names = (_marker(0, number), _marker(number, number))
+        names = (_marker(number, True), _marker(number, False))
         return next((self._layer(name) for name in names if self._commits.has(name)), None)
 
     def _latest(self) -> _Layer | None:
@@ -230,17 +253,22 @@ class Table:
             number = layers[0].first - 1
         return layers
 
-    def _scan(self, layers: Sequence[_Layer], columns: dict[str, str]) -> DataFrame:
-        """All rows of the layers in one scan, with the number of their `_commit`."""
+    def _scan(self, layers: Sequence[_Layer], columns: dict[str, str], narrow: Sequence[Narrowing] = ()) -> DataFrame:
+        """All rows of the layers, with the number of their `_commit`. One with buckets needs a scan of its own."""
         if SETTLED in layers[-1].partition_by:
             columns = columns | {SETTLED: "boolean"}
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-        reader = self.spark.read.schema(f"{schema}, _commit bigint, _attempt string")
-        folders = [f"{self.path}/{layer.folder}" for layer in layers if layer.attempt]
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
-        return rows.selectExpr(*(f"`{name}`" for name in columns), "_commit")
-
-    def _combine(self, layers: Sequence[_Layer], narrow: Narrowing | None = None) -> DataFrame:
+        scans, key_filters = [], [each for each in narrow if isinstance(each, KeyFilter)]
+        for (bucket_by, buckets), alike in groupby(layers, lambda layer: (layer.bucket_by, layer.buckets)):
+            folders = f"_commit bigint, _attempt string{f', {BUCKET} int' if bucket_by else ''}"
+            reader = self.spark.read.schema(f"{schema}, {folders}").option("basePath", f"{self.path}/data")
+            rows = reader.parquet(*(f"{self.path}/{layer.folder}" for layer in alike))
+            for wanted in filter(None, (keys.buckets(bucket_by, buckets) for keys in key_filters)):
+                rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, wanted))})")
+            scans.append(rows.selectExpr(*(f"`{name}`" for name in columns), "_commit"))
+        return reduce(lambda rows, narrowing: narrowing(rows), narrow, reduce(DataFrame.union, scans))
+
+    def _combine(self, layers: Sequence[_Layer], narrow: Sequence[Narrowing] = ()) -> DataFrame:
         """The rows of the layers that no later one replaces, deletions included.
 
         As an anti join on the later layers' keys, this lets a filter on any column reach the files.
@@ -250,8 +278,7 @@ class Table:
         key, columns = layers[-1].key, layers[-1].columns
 
         def scan(part: Sequence[_Layer]) -> DataFrame:
-            rows = self._scan(part, columns)
-            return narrow(rows) if narrow else rows
+            return self._scan(part, columns, narrow)
 
         filled = [layer for layer in layers if layer.attempt]
         if not filled:
@@ -263,8 +290,14 @@ class Table:
         kept = scan(filled[:-1]).alias("older").join(scan(filled[1:]).alias("later"), replaced, "left_anti")
         return kept.union(scan(filled[-1:])).drop("_commit")
 
-    def _distribute(self, rows: DataFrame, sized_by: Sizing) -> DataFrame:
-        return distribute(rows, self.cluster_by, self.key or rows.columns, sized_by) if self.cluster_by else rows
+    def _distribute(self, rows: DataFrame, whole: _Layer, sized_by: Sizing) -> tuple[DataFrame, _Layer]:
+        if not self.cluster_by:
+            return rows, whole
+        hot, salt = HotKeys.of(sized_by, self.cluster_by), self.key or rows.columns
+        if not self.buckets or (count := bucket_count(hot.rows, self.buckets)) == 1:
+            return distribute(rows, self.cluster_by, salt, hot), whole
+        bucketed = dataclasses.replace(whole, bucket_by=list(self.cluster_by), buckets=count)
+        return into_buckets(rows, count, hot, salt), bucketed
 
     def _whole_table(self, number: int, rows: DataFrame, progress: Progress) -> _Layer:
         return _Layer(0, number, list(self.key), list(self.partition_by), _column_types(rows), progress)
@@ -283,12 +316,18 @@ class Table:
             rows = rows.drop(SETTLED)
         elif SETTLED not in rows.columns:
             rows = rows.withColumn(SETTLED, F.lit(False))
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(*layer.partition_by, *self.cluster_by)
-        rows.write.partitionBy(*layer.partition_by).parquet(f"{self.path}/{layer.folder}")
+        folders = [*layer.partition_by, BUCKET] if layer.bucket_by else layer.partition_by
+        writer = (rows.sortWithinPartitions(*folders, *self.cluster_by) if self.cluster_by else rows).write
+        if self.buckets:
+            filters = (f"parquet.bloom.filter.enabled#{name}" for name in self.cluster_by)
+            writer = writer.options(**dict.fromkeys([*filters, "parquet.bloom.filter.adaptive.enabled"], True))
+        writer.partitionBy(*folders).parquet(f"{self.path}/{layer.folder}")
 
     def _publish(self, layer: _Layer) -> None:
-        self._commits.write_json(layer.marker, asdict(layer))
+        try:
+            self._commits.write_json(layer.marker, asdict(layer))
+        except FileExistsError as error:
+            raise CommitConflict(f"{self.path} has reached commit {layer.last} meanwhile") from error
         self._known_layers[layer.marker] = layer
 
     def _commit(self, rows: DataFrame, layer: _Layer) -> None:
@@ -300,13 +339,13 @@ class Table:
 
 def history_table(spark: SparkSession, path: str, spec: TableSpec) -> Table:
     """A history table, distributed by business key. Its current rows and their closes lie apart from the rest."""
-    return Table(spark, path, spec.primary_key, spec.history_key, (CURRENT, SETTLED))
+    return Table(spark, path, spec.primary_key, spec.history_key, (CURRENT, SETTLED), spec.buckets)
 
 
 def read_current(history: Table, version: int | None, narrow: Narrowing) -> DataFrame:
     """A history's current rows. It opens only the files of current rows and of the rows that replaced any."""
 
     def unsettled(rows: DataFrame) -> DataFrame:
-        return narrow(rows.where(~F.col(SETTLED)) if SETTLED in rows.columns else rows)
+        return rows.where(~F.col(SETTLED)) if SETTLED in rows.columns else rows
 
-    return history.read(version, unsettled).where(CURRENT)
+    return history.read(version, [unsettled, narrow]).where(CURRENT)

@@ -61,6 +61,7 @@ class TableSpec:
         database: The database to select from a shared capture feed; None takes any.
         table: The table to select from a shared capture feed; None takes any.
         open_ops: The operations that open a version.
+        buckets: The fewest hash buckets of the key that the history is kept in. A small batch reads only its own.
     """
 
     fields: tuple[Field, ...]
@@ -69,6 +70,7 @@ class TableSpec:
     database: str | None = None
     table: str | None = None
     open_ops: tuple[str, ...] = (CREATE, UPDATE)
+    buckets: int = 1
 
     def __post_init__(self) -> None:
         if not self.key:

@@ -28,7 +28,8 @@ from pastward.jobs.ingest import (
     quarantine_records,
 )
 from pastward.operators.envelopes import UNKNOWN, route
-from pastward.sources.batches import Batch, check_reread, measure_batch, new_records, open_batch
+from pastward.session import cached
+from pastward.sources.batches import Batch, measure_batch, new_records, open_batch
 from pastward.sources.databases import JdbcTable
 from pastward.sources.feeds import Feed
 from pastward.sources.progress import Progress
@@ -167,10 +168,10 @@ def start_multi_table_consumer(
             apply_batch(batch, histories[name], quarantines[name], specs[name])
 
     def handle(routed: DataFrame) -> None:
-        with open_batch(routed, source, Progress()) as batch, ThreadPoolExecutor(_PARALLEL_TABLES) as pool:
-            check_reread(batch.records, source, unrouted.progress())
+        with cached(routed), ThreadPoolExecutor(_PARALLEL_TABLES) as pool:
+            batch = measure_batch(routed, source, unrouted.progress())
             apply = inheritable_thread_target(routed.sparkSession)(apply_table)
-            pending = [pool.submit(apply, batch.records, name) for name in specs]
+            pending = [pool.submit(apply, routed, name) for name in specs]
             batch.write_to(unrouted, lambda rows: rows.where(~is_routed))
             for table in pending:
                 table.result()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from pastward.operators.timeline import row_number, scan
 from pastward.operators.wire import encode
 from pastward.session import materialize
 from pastward.sources.batches import Batch, measure_batch, open_batch
-from pastward.sources.feeds import Feed
+from pastward.sources.feeds import Feed, FolderFeed
 from pastward.sources.folders import Folder
+from pastward.sources.progress import Progress
+from pastward.sources.tables import Table
 from pastward.spec import TableSpec
-from pastward.streaming.runner import start_batches
+from pastward.streaming.runner import instalments, start_batches
 
 _log = logging.getLogger(__name__)
 
@@ -56,12 +59,14 @@ def start_snapshot_producer(
     spec: TableSpec,
     topic: Feed,
     checkpoint: str,
+    snapshot_rows: int = 10_000_000,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publishes a source table's rows as snapshot reads, by id, and then a feed of its change events.
 
-    Messages are numbered consecutively across both. The snapshot is published in one step and only once: a folder
-    topic records it together with the messages, and for Kafka the checkpoint does so right after them.
+    Messages are numbered consecutively across both. A folder topic takes the snapshot in one step, and records that
+    together with the messages. Kafka cannot, so there the snapshot is kept with the checkpoint and sent in ranges of
+    about `snapshot_rows`. A restart goes on with the same snapshot, and repeats at most the range that was under way.
     """
     topic.create(spark)
 
@@ -75,9 +80,21 @@ def start_snapshot_producer(
 
         batch.publish_to(topic, spec.key, messages)
 
+    def publish_in_ranges(reads: DataFrame) -> None:
+        if not (kept := Table(spark, f"{checkpoint}/{_SNAPSHOT}")).exists():
+            kept.write(reads)
+        unsent = measure_batch(kept.read(), _SNAPSHOT, Progress(kept.progress().offsets))
+        for part in instalments(unsent.records, "seq", math.ceil(unsent.size / snapshot_rows)):
+            publish(batch := measure_batch(part, _SNAPSHOT, Progress()))
+            kept.record(batch.progress)
+
     state = Folder(spark, checkpoint)
-    if not state.has(f"{_SNAPSHOT}.json") and not (held := topic.progress(spark)).offsets:
-        publish(measure_batch(materialize(snapshot_events(table, spec, taken_at)), _SNAPSHOT, held))
+    if not state.has(f"{_SNAPSHOT}.json") and not topic.progress(spark).offsets:
+        reads = snapshot_events(table, spec, taken_at)
+        if isinstance(topic, FolderFeed):
+            publish(measure_batch(materialize(reads), _SNAPSHOT, Progress()))
+        else:
+            publish_in_ranges(reads)
         state.write_json(f"{_SNAPSHOT}.json", {"taken_at": taken_at.isoformat()})
 
     def handle(events: DataFrame) -> None:

@@ -7,6 +7,7 @@ import pytest
 from pastward.operators.skew import HOT_KEY_ROWS
 from pastward.session import CHECKPOINT_DIR, create_session
 from pastward.sources.tables import Table
+from tests.streams import Sandbox
 from tests.support import InjectedFailure
 
 
@@ -54,6 +55,11 @@ def data_folder():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def box(spark, tmp_path):
+    return Sandbox(spark, tmp_path)
+
+
 @pytest.fixture
 def fail_next_commit(monkeypatch):
     """Given a table's path, makes its next commit fail after writing its files, as a crash would."""

@@ -50,13 +50,19 @@ def physical_plan(result):
 
 def rows_scanned(result):
     """Computes `result` and returns how many rows its scans took from files."""
+    return scan_metric(result, "numOutputRows")
+
+
+def scan_metric(result, name):
+    """Computes `result` and returns the sum of a metric over its scans of files."""
+    result = result.select("*")
     result.collect()
     total, nodes = 0, [result._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         kind = node.getClass().getSimpleName()
         if kind == "FileSourceScanExec":
-            total += node.metrics().apply("numOutputRows").value()
+            total += node.metrics().apply(name).value()
         elif kind == "AdaptiveSparkPlanExec":
             nodes.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):

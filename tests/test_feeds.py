@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from pastward.sources.batches import OutOfOrder, measure_batch
 from pastward.sources.feeds import FolderFeed, KafkaFeed, from_kafka, to_kafka
+from pastward.sources.ledger import Ledger
 from pastward.sources.progress import Progress
+from pastward.sources.tables import Table
 from pastward.streaming.runner import instalments
-from tests.support import TEXTS, at, bag, frame, setting
+from tests.support import TEXTS, InjectedFailure, at, bag, frame, setting
 
 PARTITIONED = "partition int, seq bigint"
 
@@ -25,30 +27,67 @@ def test_progress_is_kept_per_partition(spark):
     assert (batch.counts, batch.progress.counts) == ({"read": 2}, {"feed": {"read": 9}})
 
 
-def test_a_reread_is_skipped_but_a_new_record_behind_the_offset_is_an_error(spark):
-    def measure(seqs, after, feed="feed"):
-        return measure_batch(frame(spark, "seq bigint", zip(seqs)), feed, after)
-
-    progress = Progress()
-    for seqs in ([2, 4, 6], [10, 11, 12]):
-        progress = measure(seqs, progress).progress
-    for reread in ([2, 4, 6], [11], [2, 4, 6, 10, 11, 12]):
-        assert measure(reread, progress).progress == progress
-    assert measure([12, 13], progress).size == 1
-    for stray in ([1], [8, 13], [3], [2, 3, 6], [2, 4, 5, 6]):
-        with pytest.raises(OutOfOrder):
-            measure(stray, progress)
-    assert measure([4], progress, KafkaFeed("broker:9092", "feed")).size == 0
-
-
-def test_receipts_stay_few_and_still_cover_every_record():
-    progress = Progress()
-    for seq in range(0, 200, 2):
-        progress = progress.extended("feed", {"0": [seq, seq, 1, seq]}, Counter(read=1))
-    receipts = progress.receipts["feed"]["0"]
-    assert (
-        len(receipts), receipts[0][0], receipts[-1][1], sum(receipt[2] for receipt in receipts)
-    ) == (16, 0, 198, 100)
+def measure(spark, seqs, after, feed="feed"):
+    return measure_batch(frame(spark, "seq bigint", zip(seqs)), feed, after)
+
+
+def test_any_reread_is_skipped_but_a_new_record_behind_the_offset_is_an_error(spark, tmp_path):
+    batches = [[-(2**63), -32768, -1, 0], [2, 4, 6], [10, 11, 12], [32768, 32770]]
+    batches += [[2**40 + 2 * i] for i in range(15)]
+    progress = Progress(home=str(tmp_path))
+    for seqs in batches:
+        progress = measure(spark, seqs, progress).progress
+    for reread in ([4, 4], [0, 6, 11], sum(batches, [])):
+        assert measure(spark, reread, progress).progress == progress
+    assert measure(spark, [12, 2**63 - 1], progress).size == 1
+    for stray, others in ((1, []), (5, [2, 4, 6]), (32769, [2**50]), (-2, [-1]), (10**9, [])):
+        with pytest.raises(OutOfOrder, match=f"1 in partition 0, from seq {stray} to {stray}$"):
+            measure(spark, [stray, *others], progress)
+
+
+def test_a_broker_needs_no_ledger(spark, tmp_path):
+    topic = KafkaFeed("broker:9092", "feed")
+    progress = measure(spark, [2, 6], Progress(home=str(tmp_path)), topic).progress
+    assert (measure(spark, [4], progress, topic).size, list(tmp_path.iterdir())) == (0, [])
+
+
+def test_a_failed_attempt_is_neither_counted_nor_taken_for_applied(spark, tmp_path, fail_next_commit):
+    table = Table(spark, str(tmp_path))
+    fail_next_commit(table.path)
+    with pytest.raises(InjectedFailure):
+        measure(spark, [1, 2, 3], table.progress()).write_to(table, lambda rows: rows)
+    for seqs in ([1, 3], [1, 3], [5]):
+        measure(spark, seqs, table.progress()).write_to(table, lambda rows: rows)
+    table.compact()
+    assert table.progress().counts == {"feed": {"read": 3}}
+    with pytest.raises(OutOfOrder):
+        measure(spark, [2], table.progress())
+    written = set(map(str, tmp_path.glob("applied/*/*")))
+    assert written - set(table.superseded_paths()) >= set(table.progress().own_ledger("feed").paths)
+    assert len(written & set(table.superseded_paths())) == 2
+
+
+def test_one_action_counts_a_batch_records_it_and_looks_for_rereads(spark, tmp_path):
+    def next_execution():
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+    progress = measure(spark, [1, 2], Progress(home=f"{tmp_path}/applied")).progress
+    before = next_execution()
+    spark.range(1).write.parquet(f"{tmp_path}/plain")
+    between = next_execution()
+    assert measure(spark, [3, 5], progress).counts == {"read": 2}
+    assert next_execution() - between == between - before
+
+
+def test_a_ledger_stays_in_few_parts_that_hold_every_batch():
+    ledger, held = Ledger("folder", []), {}
+    for batch in range(1000):
+        ledger, absorbed = ledger.grown()
+        held[ledger.parts[-1]] = [*(earlier for part in absorbed.parts for earlier in held[part]), batch]
+        assert len(ledger.parts) < 10
+    assert [batch for part in ledger.parts for batch in held[part]] == list(range(1000))
 
 
 @pytest.mark.parametrize("seqs", [[], [3, 1, 2]])

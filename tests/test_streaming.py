@@ -6,27 +6,27 @@ The malformed records are made up for the tests.
 import json
 from collections import Counter
 from datetime import timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pastward.operators.grouping import BROADCAST_KEYS
-from pastward.plans.datasets import ASSETS
-from pastward.plans.streams import CAPTURED_TABLES, GROWING_ASSETS, PROBES
-from pastward.sources.feeds import FolderFeed
-from pastward.sources.tables import Table
+from pastward.plans.datasets import ASSETS, PROBES
+from pastward.plans.streams import CAPTURED_TABLES, GROWING_ASSETS
+from pastward.sources.feeds import FolderFeed, KafkaFeed
 from pastward.streaming import facts, views
 from pastward.streaming.consumer import start_consumer, start_multi_table_consumer
 from pastward.streaming.deduplication import start_deduplication
 from pastward.streaming.end_to_end import start_capture_to_history, start_snapshot_to_history
 from pastward.streaming.health import HealthLimits, start_monitored_consumer
-from pastward.streaming.producer import start_producer
+from pastward.streaming.producer import start_producer, start_snapshot_producer
 from pastward.streaming.reordering import start_reordering_consumer
+from tests.streams import MESSAGES, MINUTE, messages
 from tests.support import (
     EVENTS,
     HISTORY,
     TEXTS,
+    InjectedFailure,
     at,
     bag,
     envelope,
@@ -41,55 +41,10 @@ from tests.support import (
     version,
 )
 
-MINUTE = 60_000
-MESSAGES = f"{TEXTS}, appended_at timestamp_ntz"
 PROBE_ROWS = "probe_id bigint, owner_id bigint, probe_ts timestamp_ntz"
 LOG = random_events(150, seed=6)
 
 
-class Sandbox:
-    """Feeds, tables and checkpoints in a test's folder."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder = spark, folder
-
-    def feed(self, name, schema):
-        return FolderFeed(f"{self.folder}/{name}", schema, name)
-
-    def deliver(self, feed, rows):
-        feed.append(frame(self.spark, feed.schema, rows))
-
-    def paths(self, *names):
-        return {name: f"{self.folder}/{name}" for name in (*names, "checkpoint")}
-
-    def job(self, start, *names, **arguments):
-        """A function that runs the job until it has caught up, with paths for its named arguments."""
-        job = partial(start, self.spark, **self.paths(*names), **arguments)
-        return lambda **changes: job(**changes).awaitTermination()
-
-    def table(self, name):
-        return Table(self.spark, f"{self.folder}/{name}")
-
-    def rows(self, name, *columns):
-        return bag(self.table(name).read(), *columns)
-
-    def forget_last_batch(self):
-        """Leaves the checkpoint as a crash does between a batch's writes and Spark's record of them."""
-        commits = self.folder / "checkpoint" / "commits"
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
-@pytest.fixture
-def box(spark, tmp_path):
-    return Sandbox(spark, tmp_path)
-
-
-def messages(events):
-    return [(seq, message(*content), at(seq * MINUTE)) for seq, *content in events]
-
-
 def test_producer_counts_rejects_and_publishes_each_message_once(box):
     source, topic = box.feed("source", TEXTS), box.feed("topic", MESSAGES)
     produce = box.job(start_producer, source=source, topic=topic, spec=ASSETS)
@@ -284,6 +239,26 @@ def test_a_snapshot_is_published_once_and_ahead_of_the_changes(box):
     )
 
 
+def test_a_stop_repeats_only_one_range_of_a_snapshot_sent_to_kafka(box, monkeypatch):
+    sent = []
+
+    def publish(topic, rows, key, progress):
+        sent.append(sorted(json.loads(row.value)["id"] for row in rows.collect()))
+        if len(sent) == 2:
+            raise InjectedFailure
+
+    def run(first_id):
+        table = box.spark.range(first_id, 9).selectExpr("id", "7L AS owner_id", "'A' AS asset_info")
+        feeds = {"changes": box.feed("changes", EVENTS), "topic": KafkaFeed("broker:9092", "topic")}
+        box.job(start_snapshot_producer, table=table, taken_at=at(0), spec=ASSETS, snapshot_rows=3, **feeds)()
+
+    monkeypatch.setattr(KafkaFeed, "publish", publish)
+    with pytest.raises(InjectedFailure):
+        run(0)
+    run(8)
+    assert sent == [[0, 1, 2], [3, 4, 5], [3, 4, 5], [6, 7, 8]]
+
+
 def test_envelopes_without_a_source_go_to_the_default_table(box):
     source, image = box.feed("source", TEXTS), {"id": 1, "owner_id": 7, "asset_info": "A"}
     box.deliver(

@@ -79,6 +79,21 @@ def test_a_second_writer_is_refused(spark, table, monkeypatch):
     assert bag(table.read()) == Counter([(1, "rival"), (2, "b")])
 
 
+@pytest.mark.parametrize(("loser", "winner"), [("replace", "write"), ("write", "replace")])
+def test_a_commit_between_another_one_s_check_and_its_marker_is_not_lost(spark, table, monkeypatch, loser, winner):
+    publish = Table._publish
+
+    def publish_after_a_rival(writer, layer):
+        if writer is table:
+            getattr(Table(spark, table.path, table.key), winner)(frame(spark, ROWS, [(1, "rival"), (2, "b")]))
+        publish(writer, layer)
+
+    monkeypatch.setattr(Table, "_publish", publish_after_a_rival)
+    with pytest.raises(CommitConflict):
+        getattr(table, loser)(frame(spark, ROWS, [(1, "loser")]))
+    assert bag(table.read()) == Counter([(1, "rival"), (2, "b")])
+
+
 def test_only_compaction_rewrites_commits_and_a_writer_lists_them_once(spark, table, monkeypatch):
     table.write(frame(spark, "key int, _deleted boolean", [(1, True)]))
     with monkeypatch.context() as patched:

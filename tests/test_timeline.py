@@ -103,6 +103,20 @@ def test_adaptive_execution_can_split_a_lookup_of_a_hot_key(spark):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_salted_lookup_is_even_without_adaptive_execution(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.pastward.hotKeyRows", "1000")
+    rows = session.range(30_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "'noon' AS at", "id")
+    lookup = rows.where("id % 5 > 0").groupBy(F.col("key").cast("int"), "at").agg(F.min("id").alias("first"))
+    plain, salted = (join_lookup(rows, lookup, ["key", "at"], how, sized_by) for sized_by in (None, rows))
+    loads = [sorted(bag(joined, F.spark_partition_id()).values()) for joined in (plain, salted)]
+    assert [tasks[-1] > 2 * tasks[len(tasks) // 2] for tasks in loads] == [True, False]
+    assert salted.columns == plain.columns and bag(salted) == bag(plain)
+
+
 def test_picks_and_lookups_treat_null_as_a_value(spark):
     rows = frame(spark, SCHEMA, [(None, None, 1, 10), (None, 1, 0, 20), ("a", None, 2, 30)])
     last = last_per_key(rows, ["key"], ["day"])
