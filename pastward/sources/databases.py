@@ -9,10 +9,11 @@ from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pastward.spec import END, OP_TYPE, TableSpec
 
-_SQL_TYPES = {"string": "VARCHAR(4000)", "timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
+_SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class JdbcTable:
         connections: The most tasks that read or write at once.
         insert_replaces: Whether an insert replaces the row with the same primary key, as in primary-key warehouses.
         create_staging: The statement that creates an empty `{staging}` table with the columns of `{table}`.
-        type_names: The database's names for Spark's types, where they are not the standard ones.
+        type_names: The database's names for Spark's types, where they are not the standard ones. There is no standard
+            one for a `string` of any length, so a text field without a `max_length` needs it named here.
         distribution: A clause that ends the table's definition, in which `{key}` is the business key.
     """
 
@@ -60,8 +62,12 @@ class JdbcTable:
     def rows_of(self, keys: DataFrame) -> Iterator[DataFrame]:
         """Only the rows with the given keys, readable within the block. The keys are staged in the database."""
         spark, staging = keys.sparkSession, self._staging_name()
-        columns = ", ".join(f"{name} {self._sql_type(data_type)}" for name, data_type in keys.dtypes)
-        with self._staged(keys.dropna().distinct(), staging, f"CREATE TABLE {staging} ({columns})"):
+        keys = keys.dropna().distinct()
+        texts = [name for name, data_type in keys.dtypes if data_type == "string"]
+        longest = keys.agg(*(F.max(F.octet_length(name)) for name in texts)).first() if texts else ()
+        limits = {name: length or 1 for name, length in zip(texts, longest)}
+        columns = ", ".join(self._column(name, data_type, limits.get(name)) for name, data_type in keys.dtypes)
+        with self._staged(keys, staging, f"CREATE TABLE {staging} ({columns})"):
             same_key = " AND ".join(f"{staging}.{name} = {self.table}.{name}" for name in keys.columns)
             wanted = f"(SELECT * FROM {self.table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})) wanted"
             yield replace(self, table=wanted).read(spark)
@@ -71,8 +77,7 @@ class JdbcTable:
         limits = {spec.stored_name(f.name): f.max_length for f in spec.fields} | {OP_TYPE: 1}
         nullable = {END, *(f.name for f in spec.fields if f.name in spec.attributes and not f.not_null)}
         columns = (
-            f"{name} {f'VARCHAR({limits[name]})' if limits.get(name) else self._sql_type(data_type)}"
-            + ("" if name in nullable else " NOT NULL")
+            self._column(name, data_type, limits.get(name)) + ("" if name in nullable else " NOT NULL")
             for name, data_type in spec.history_types.items()
         )
         definition = f"{', '.join(columns)}, PRIMARY KEY ({', '.join(spec.primary_key)})"
@@ -80,7 +85,7 @@ class JdbcTable:
         return f"CREATE TABLE {self.table} ({definition}) {distribution}".strip()
 
     def recreate_history(self, spark: SparkSession, spec: TableSpec) -> None:
-        """Drops the table if it exists, and creates it empty."""
+        """Drops the table if it exists, and creates it empty. If the spec cannot be stated, nothing is dropped."""
         self.execute(spark, *([f"DROP TABLE {self.table}"] if self._exists(spark) else []), self.history_ddl(spec))
 
     def _exists(self, spark: SparkSession) -> bool:
@@ -91,8 +96,12 @@ class JdbcTable:
             return False
         return True
 
-    def _sql_type(self, data_type: str) -> str:
-        return {**_SQL_TYPES, **self.type_names}.get(data_type, data_type.upper())
+    def _column(self, name: str, data_type: str, max_length: int | None) -> str:
+        if max_length:
+            return f"{name} VARCHAR({max_length})"
+        if data_type == "string" and data_type not in self.type_names:
+            raise ValueError(f"{name} needs a max_length, or type_names the database's name for a string of any length")
+        return f"{name} {({**_SQL_TYPES, **self.type_names}).get(data_type, data_type.upper())}"
 
     def _staging_name(self) -> str:
         return f"{self.table}_stage_{uuid.uuid4().hex[:12]}"

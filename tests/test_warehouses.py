@@ -18,6 +18,7 @@ from pastward.sources.databases import JdbcTable
 from pastward.sources.feeds import FolderFeed
 from pastward.sources.tables import CommitConflict, Table
 from pastward.streaming.consumer import start_consumer
+from pastward.spec import Field, TableSpec
 from tests.support import EVENTS, HISTORY, at, bag, expected_history, frame, physical_plan, random_events, version
 
 STORED = [version(1, 17, 2, "old", 3), version(1, 17, 3, "old", None, "u"), version(9, 99, 1, "other", None)]
@@ -173,3 +174,10 @@ def test_the_catalog_write_takes_more_tasks_for_more_rows(spark, tmp_path):
         return len(list(location.glob("*/*.parquet")))
 
     assert (files(100), files(800)) == (2, 8)
+
+
+def test_a_text_without_a_limit_gets_none_silently():
+    notes = TableSpec(fields=(Field("id", "bigint"), Field("note")), key=("id",))
+    with pytest.raises(ValueError, match="note needs a max_length"):
+        JdbcTable("url", "history").history_ddl(notes)
+    assert "note TEXT," in JdbcTable("url", "history", type_names={"string": "TEXT"}).history_ddl(notes)
