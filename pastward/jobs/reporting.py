@@ -14,6 +14,7 @@ from pastward.functions.time import instant
 from pastward.operators.lookups import lookup
 from pastward.operators.reports import period_snapshots
 from pastward.operators.sketches import daily_activity
+from pastward.operators.time_layout import LIFETIME, cluster_by_time
 from pastward.sources.batches import measure_batch
 from pastward.sources.tables import Table
 from pastward.spec import END, TableSpec
@@ -54,6 +55,13 @@ def answer_requests(
     return asked.where(valid_at(F.col("as_of"))).select(*spec.history_key, "as_of", *others, *spec.attributes, END)
 
 
+def publish_by_time(spark: SparkSession, *, history: DataFrame | str, spec: TableSpec, target: str) -> Table:
+    """Recreates `target` as a copy of the history in which `as_of` skips the versions of other times."""
+    table = Table(spark, target, partition_by=(LIFETIME,))
+    table.replace(cluster_by_time(_rows(spark, history), spec))
+    return table
+
+
 def snapshot_periods(
     spark: SparkSession, *, rows: DataFrame, periods: DataFrame, spec: TableSpec, target: str
 ) -> Table:

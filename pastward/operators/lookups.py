@@ -18,14 +18,15 @@ from pastward.functions.time import from_millis, instant, micros, to_micros
 from pastward.operators.constraints import usable
 from pastward.operators.grouping import narrow_to
 from pastward.operators.intervals import Intervals, attach_latest, join_best_covering, join_covering, scan_at
+from pastward.operators.time_layout import END_US, stored_as_valid_at
 from pastward.operators.timeline import Scan, latest, running_max, running_sum, scan, total
 from pastward.operators.variants import business_time
 from pastward.spec import CURRENT, DELETE, END, START, TableSpec
 
 
 def as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """All versions valid at `moment`."""
-    return history.where(valid_at(instant(moment)))
+    """All versions valid at `moment`. Of a history that is clustered by time, few others are read."""
+    return history.where(stored_as_valid_at(moment) if END_US in history.columns else valid_at(instant(moment)))
 
 
 def lookup(history: DataFrame, spec: TableSpec, key: Mapping[str, object], moment: datetime) -> DataFrame:
