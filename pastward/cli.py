@@ -11,11 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pastward.config import Config, ConfigError, Settings, parse_setting
-from pastward.jobs import capture, loading, maintenance, reporting
+from pastward.jobs import capture, dimensions, handover, loading, maintenance, reporting
 from pastward.plans.registry import all_queries
 from pastward.session import create_session
 from pastward.sources.catalog import publish_history
-from pastward.streaming import consumer, deduplication, end_to_end, facts, health, producer, reordering, views
+from pastward.streaming import (
+    consumer,
+    deduplication,
+    end_to_end,
+    facts,
+    health,
+    idempotent,
+    partitions,
+    producer,
+    reordering,
+    totals,
+    views,
+)
 
 # What the `type` of a job in the configuration can be.
 JOB_TYPES: dict[str, Callable] = {
@@ -26,6 +38,10 @@ JOB_TYPES: dict[str, Callable] = {
     "monitored_consumer": health.start_monitored_consumer,
     "multi_table_consumer": consumer.start_multi_table_consumer,
     "reordering_consumer": reordering.start_reordering_consumer,
+    "idempotent_consumer": idempotent.start_idempotent_consumer,
+    "partitioned_consumer": partitions.start_partitioned_consumer,
+    "drain_partitions": partitions.drain_partitions,
+    "totals": totals.start_totals,
     "deduplication": deduplication.start_deduplication,
     "current_state": views.start_current_state,
     "change_rates": views.start_change_rates,
@@ -34,6 +50,7 @@ JOB_TYPES: dict[str, Callable] = {
     "live_as_of": facts.start_live_as_of,
     "recent_change_alerts": facts.start_recent_change_alerts,
     "initial_snapshot": capture.start_feed,
+    "snapshot_handover": handover.hand_over,
     "normalize": capture.normalize_envelopes,
     "dead_letters": capture.collect_dead_letters,
     "redrive": capture.redrive_dead_letters,
@@ -50,6 +67,7 @@ JOB_TYPES: dict[str, Callable] = {
     "warehouse_upsert": loading.upsert_warehouse,
     "warehouse_reset": loading.reset_warehouse,
     "late_corrections": loading.correct_late_events,
+    "star": dimensions.load_star,
     "repair": maintenance.repair_history,
     "resync": maintenance.resync_history,
     "coalesce": maintenance.coalesce_history,
@@ -59,6 +77,7 @@ JOB_TYPES: dict[str, Callable] = {
     "migrate": maintenance.migrate_history,
     "compact": maintenance.compact_history,
     "publish_to_catalog": publish_history,
+    "publish_by_time": reporting.publish_by_time,
     "lookup": reporting.look_up,
     "requests": reporting.answer_requests,
     "period_snapshots": reporting.snapshot_periods,

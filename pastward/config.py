@@ -118,8 +118,8 @@ class Config:
             return self._rows(spark, value)
         if wanted is TableSpec:
             return self._build(spark, TableSpec, self.entry("tables", value))
-        if is_dataclass(wanted):
-            return self._build(spark, wanted, value)
+        if is_dataclass(choices[0]) and JdbcTable not in choices:
+            return self._build(spark, choices[0], value)
         if origin is Mapping:
             return {name: self._convert(spark, item, parts[1]) for name, item in value.items()}
         if origin in (Sequence, tuple):
@@ -128,7 +128,7 @@ class Config:
             return tuple(self._convert(spark, item, parts[0]) for item in value)
         if origin is Literal and value not in parts:
             raise ConfigError(f"expected one of {list(parts)}, not {value!r}")
-        if wanted is timedelta:
+        if timedelta in choices:
             return timedelta(**value)
         if wanted is datetime and type(value) is date:
             return datetime.combine(value, time())

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pastward.jobs import loading, reporting
+from pastward.jobs import dimensions, loading, reporting
 from pastward.operators import dumps, envelopes, variants
 from pastward.operators.bitemporal import bitemporal_history
 from pastward.operators.history import build_history
-from pastward.plans.datasets import ASSETS, FORMER_NAMES, SNAPSHOT_TIME, WALLETS, copy_history, load
+from pastward.plans.datasets import ASSETS, FORMER_NAMES, PROBES, SNAPSHOT_TIME, WALLETS, copy_history, load
 from pastward.session import materialize, work_folder, work_paths
 from pastward.sources.catalog import publish_history
+from pastward.spec import START
 
 
 def history_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +42,31 @@ def history_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return loading.merge_changes(spark, records=changes, spec=ASSETS, **paths).read()
 
 
+def history_bucketed_merge(spark: SparkSession, folder: str, buckets: int = 32, batch_events: int = 10) -> DataFrame:
+    """Backfills a history in buckets of owners, then merges the log's last few events, which open only their buckets.
+
+    The result is the history of the whole log.
+    """
+    changes, spec = load(spark, folder, "asset_changes"), replace(ASSETS, buckets=buckets)
+    paths = work_paths(spark, "bucketed", "history", "quarantine")
+    cut = min((seq for (seq,) in changes.select("seq").orderBy(F.desc("seq")).take(batch_events)), default=0)
+    loading.backfill_history(spark, events=changes.where(F.col("seq") < cut), spec=spec, **paths)
+    return loading.merge_changes(spark, records=changes.where(F.col("seq") >= cut), spec=spec, **paths).read()
+
+
+def dimension_fact_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the probes against the stored history's dimension, and again once the change log is merged into it."""
+    probes, paths = load(spark, folder, "owner_probes"), work_paths(spark, "star", "dimension", "target")
+    first, second = (
+        dimensions.load_star(spark, history=history, facts=probes, columns=PROBES, spec=ASSETS, **paths).select(
+            F.lit(number).cast("bigint").alias("load_no"),
+            *("probe_id", "owner_id", "amount", dimensions.VERSION_KEY, "source_id", START, "asset_info"),
+        )
+        for number, history in enumerate([load(spark, folder, "asset_history"), history_merge_job(spark, folder)], 1)
+    )
+    return first.union(second)
+
+
 def warehouse_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts into a warehouse, here a copy of the stored history, just the rows that the log adds or alters."""
     changes = load(spark, folder, "asset_changes")

@@ -6,6 +6,7 @@ from pastward.plans.common_sql import (
     ENVELOPE_EVENTS,
     EVENT_COLUMNS,
     MESSAGE_EVENTS,
+    PROBES,
     STORABLE,
     USABLE,
     USABLE_CHANGES,
@@ -13,14 +14,30 @@ from pastward.plans.common_sql import (
     fold,
     lenient_integer,
     merge,
+    valid_at,
 )
 
 HISTORY_BACKFILL_JOB = fold(USABLE_CHANGES)
 
 HISTORY_CATALOG_TABLE = HISTORY_BACKFILL_JOB
 
+HISTORY_BUCKETED_MERGE = HISTORY_BACKFILL_JOB
+
 HISTORY_MERGE_JOB = merge(USABLE_CHANGES)
 
+DIMENSION_FACT_LOAD_JOB = f"""
+WITH loads AS (SELECT 1 AS load_no, * FROM asset_history UNION ALL SELECT 2, * FROM ({HISTORY_MERGE_JOB})),
+surrogates AS (
+  SELECT source_id, owner_id, effective_start_ts,
+         row_number() OVER (ORDER BY min(load_no), source_id, owner_id, effective_start_ts) AS version_key
+  FROM loads GROUP BY source_id, owner_id, effective_start_ts),
+members AS (SELECT * FROM loads JOIN surrogates USING (source_id, owner_id, effective_start_ts))
+SELECT p.load_no, probe_id, p.owner_id, amount, coalesce(version_key, 0) AS version_key,
+       source_id, effective_start_ts, asset_info
+FROM (SELECT *, unnest([1, 2]) AS load_no FROM ({PROBES})) p
+LEFT JOIN members m ON m.load_no = p.load_no AND m.owner_id = p.owner_id AND {valid_at("probe_ts")}
+QUALIFY row_number() OVER (PARTITION BY p.load_no, probe_id ORDER BY effective_start_ts DESC, source_id DESC) = 1"""
+
 WAREHOUSE_UPSERT_JOB = f"""
 SELECT sent.*, CASE WHEN stored.source_id IS NULL THEN 'insert' ELSE 'update' END AS action
 FROM (SELECT * FROM ({HISTORY_MERGE_JOB}) EXCEPT SELECT * FROM asset_history) sent

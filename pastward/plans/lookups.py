@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastward.jobs.reporting import snapshot_periods
+from pastward.jobs.reporting import publish_by_time, snapshot_periods
 from pastward.operators import lookups, reports, source_rows
 from pastward.operators.envelopes import flatten_images
 from pastward.operators.intervals import Intervals, join_overlapping
@@ -45,6 +45,13 @@ def snapshot_as_of(spark: SparkSession, folder: str, moment: datetime = NEW_YEAR
     return lookups.versions_of(lookups.as_of(_history(spark, folder), moment), ASSETS)
 
 
+def snapshot_time_clustered(spark: SparkSession, folder: str, moment: datetime = NEW_YEAR) -> DataFrame:
+    """Publishes the history clustered by time, and reads one instant from it while skipping the others' versions."""
+    target = work_folder(spark, "by-time")
+    clustered = publish_by_time(spark, history=_history(spark, folder), spec=ASSETS, target=target)
+    return lookups.versions_of(lookups.as_of(clustered.read(), moment), ASSETS)
+
+
 def snapshot_diff(spark: SparkSession, folder: str, old: datetime = MIDYEAR, new: datetime = NEW_YEAR) -> DataFrame:
     """The owners who gained, lost or changed their holding between two instants."""
     return reports.snapshot_diff(_history(spark, folder), ASSETS, old, new)

@@ -24,6 +24,8 @@ SNAPSHOT_AS_OF = f"""
 SELECT source_id, owner_id, effective_start_ts, asset_info, effective_end_ts
 FROM asset_history WHERE {valid_at(_NEW_YEAR)}"""
 
+SNAPSHOT_TIME_CLUSTERED = SNAPSHOT_AS_OF
+
 
 def _holdings(moment: str) -> str:
     return f"""

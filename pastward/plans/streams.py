@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pastward.operators.wire import decode
-from pastward.plans.datasets import ASSETS, SNAPSHOT_TIME, archive, copy_history, load
+from pastward.plans.datasets import ASSETS, PROBES, SNAPSHOT_TIME, WALLETS, archive, copy_history, load
 from pastward.session import no_rows, work_folder, work_paths
 from pastward.sources.feeds import FolderFeed
 from pastward.sources.tables import Table, history_table
-from pastward.spec import CURRENT, END, OP_TYPE, START, Field, TableSpec
+from pastward.spec import CURRENT, END, OP_TYPE, SNAPSHOT_READ, START, Field, TableSpec
 from pastward.streaming import facts, views
 from pastward.streaming.consumer import ConsumerHalted, start_consumer, start_multi_table_consumer
 from pastward.streaming.deduplication import start_deduplication
 from pastward.streaming.end_to_end import start_capture_to_history, start_snapshot_to_history
 from pastward.streaming.health import start_monitored_consumer
+from pastward.streaming.idempotent import OPENING_SEQ, start_idempotent_consumer
 from pastward.streaming.producer import start_producer
 from pastward.streaming.reordering import start_reordering_consumer
 from pastward.streaming.runner import replay
-
-PROBES = facts.FactColumns(id="probe_id", at="probe_ts")
+from pastward.streaming.totals import start_totals
 
 GROWING_ASSETS = replace(
     ASSETS,
@@ -79,6 +79,14 @@ def consumer_job(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_history(spark, paths)
 
 
+def consumer_idempotent_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic into a history that applies each event once, and sets aside those over an hour behind."""
+    messages = archive(spark, folder, "topic_messages")
+    paths = _paths(spark, "idempotent", "history", "quarantine", "too_old")
+    replay(partial(start_idempotent_consumer, spark, topic=messages.feed, spec=ASSETS, **paths), messages)
+    return _stored_history(spark, paths).select(*ASSETS.history_types, OPENING_SEQ)
+
+
 def consumer_strict_job(spark: SparkSession, folder: str) -> DataFrame:
     """The history that a fail-fast consumer leaves when it halts at the topic's first bad message.
 
@@ -189,6 +197,16 @@ def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     return views.holdings_table(spark, paths["target"], ASSETS).read()
 
 
+def stream_balance_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of wallets and their total and highest balance by currency and status, kept live from the feed."""
+    changes, paths = archive(spark, folder, "wallet_changes"), _paths(spark, "totals", "state", "target")
+    spec = WALLETS.opened_by(*WALLETS.open_ops, SNAPSHOT_READ)
+    measure = {"group_by": ["currency", "status"], "amount": "balance"}
+    replay(partial(start_totals, spark, source=changes.feed, spec=spec, **measure, **paths), changes)
+    columns = ("currency", "status", "members AS wallets", "total AS total_balance", "highest AS max_balance")
+    return Table(spark, paths["target"]).read().selectExpr(*columns)
+
+
 def stream_change_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The volume of creates, updates and deletes in one-hour windows that slide by a quarter of an hour."""
     changes, paths = archive(spark, folder, "asset_changes"), _paths(spark, "rates", "target")

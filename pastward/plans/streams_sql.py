@@ -25,6 +25,12 @@ PRODUCER_JOB = f"SELECT {EVENT_COLUMNS}, {WIRE_MESSAGE} AS message FROM ({ENVELO
 
 CONSUMER_JOB = fold(_USABLE_MESSAGES)
 
+_FIRST_DELIVERIES = f"""
+SELECT * FROM ({_USABLE_MESSAGES} QUALIFY ts_ms >= max(ts_ms) OVER (ORDER BY seq) - 3600000)
+QUALIFY seq = min(seq) OVER (PARTITION BY op, id, owner_id, asset_info, ts_ms)"""
+
+CONSUMER_IDEMPOTENT_JOB = fold(_FIRST_DELIVERIES, extra=", seq AS opening_seq")
+
 _FIRST_BAD_SEQ = f"""
 SELECT min(seq) FROM ({MESSAGES}) WHERE reject_reason IS NOT NULL OR (op IN ('c', 'u') AND ({STORABLE}) IS NOT TRUE)"""
 
@@ -49,6 +55,13 @@ STREAM_CURRENT_STATE = f"""
 SELECT owner_id, id AS source_id, asset_info, {CAPTURE_TIME} AS since_ts, seq AS last_seq
 FROM ({USABLE_CHANGES}) QUALIFY seq = max(seq) OVER (PARTITION BY owner_id) AND op <> 'd'"""
 
+STREAM_BALANCE_TOTALS = """
+SELECT currency, "after".status, count(*) AS wallets, coalesce(sum("after".balance), 0) AS total_balance,
+       max("after".balance) AS max_balance
+FROM (SELECT * FROM wallet_changes WHERE op = 'd' OR (op IN ('c', 'u', 'r') AND "after" IS NOT NULL)
+      QUALIFY row_number() OVER (PARTITION BY owner_id, currency ORDER BY ts_ms DESC, seq DESC) = 1)
+WHERE op <> 'd' GROUP BY ALL"""
+
 STREAM_CHANGE_RATES = f"""
 SELECT time_bucket(INTERVAL 15 MINUTE, {CAPTURE_TIME}) - to_minutes(15 * earlier) AS window_start,
        count(*) FILTER (op = 'c') AS creates, count(*) FILTER (op = 'u') AS updates,

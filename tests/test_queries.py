@@ -46,7 +46,8 @@ TYPES = {
         "changed held_throughout is_current redelivered repaired still_valid tradable unusual value_lost"
     ),
     "double": "expected messages_per_second probability seconds",
-    "decimal(18,2)": "balance",
+    "decimal(18,2)": "balance max_balance",
+    "decimal(28,2)": "total_balance",
     "decimal(12,2)": "amount",
     "array<string>": "tags",
 }
