@@ -6,7 +6,7 @@ text, which zstandard uses as raw content, so there is nothing to fit but the ch
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,45 +75,48 @@ class LanguageModel:
         return made
 
 
+def _lowest_excerpts(rows: DataFrame, sizes: Mapping[str, int], count: int) -> Iterator[tuple[str, str]]:
+    """Each language's `count` distinct excerpts with the lowest hashes, in their order.
+
+    Only hashes below a bound are shuffled. Where copies leave too few below it, it is raised for another pass.
+    """
+    cut = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_EXCERPT_CHARS}}}"), 0))
+    excerpts, luck = rows.select("lang", cut.alias("text")), F.xxhash64("text")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(luck, "text"))
+    shares = {lang: 4 * count * _EXCERPT_CHARS / size for lang, size in sizes.items()}
+    while shares:
+        share = F.try_element_at(F.create_map(*(F.lit(part) for entry in shares.items() for part in entry)), "lang")
+        lowest = excerpts.where(luck / 2.0**64 + 0.5 <= share).distinct().withColumn("rank", rank)
+        found = sorted(lowest.where(F.col("rank") <= count).collect(), key=lambda row: row.rank)
+        filled = {row.lang for row in found if row.rank == count}
+        shares = {lang: 100 * share for lang, share in shares.items() if share < 1 and lang not in filled}
+        yield from ((row.lang, row.text) for row in found if row.lang not in shares)
+
+
 def learn_languages(
     labelled: DataFrame, *, dictionary_bytes: int = 1 << 17, max_languages: int = 500, min_margin: float = 0.02
 ) -> LanguageModel:
     """Builds dictionaries from the `text` and `lang` columns. Rows without a language or a letter are not used.
 
-    The sample is bounded: a language's dictionary is at most `dictionary_bytes` of short excerpts, picked by their
-    hash from all of its texts. Copies of a text count once, and the order of rows plays no part. More than
-    `max_languages` labels are an error, which bounds what is sent to the executors.
+    The sample is bounded: a language's dictionary is at most `dictionary_bytes` of short excerpts, the distinct ones
+    with the lowest hashes in all of its texts. Copies of a text thus count once, and the order of rows plays no part.
+    More than `max_languages` labels are an error, which bounds what is sent to the executors.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text"))).limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
-    if not sizes:
-        return LanguageModel({}, min_margin)
-
-    # Texts are thinned first, to some fifty times what a dictionary holds, so that few excerpts are shuffled. A very
-    # long text could be all that a language has, so its excerpts are thinned one by one instead.
-    shares = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, 50 * dictionary_bytes / size)))
-    is_picked = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40) < shares[F.col("lang")]
-    cut = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_EXCERPT_CHARS}}}"), 0))
-    excerpts = (
-        rows.withColumn("is_long", F.octet_length("text") > dictionary_bytes)
-        .where(is_picked | F.col("is_long"))
-        .select("lang", "is_long", cut.alias("text"))
-        .where(is_picked | ~F.col("is_long"))
-        .drop("is_long")
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
-        .where(F.col("rank") <= 2 * dictionary_bytes // _EXCERPT_CHARS + 1)
-    )
     contents = {lang: bytearray(b" " * 8) for lang, _ in sorted(sizes, key=lambda row: (-row[1], row[0]))}
-    for lang, text, _ in sorted(excerpts.collect(), key=lambda row: row.rank):
+    for lang, text in _lowest_excerpts(rows, dict(sizes), 2 * dictionary_bytes // _EXCERPT_CHARS + 1):
         contents[lang] += _letters(text)[1:]
     return LanguageModel({lang: bytes(data[:dictionary_bytes]) for lang, data in contents.items()}, min_margin)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row for each input row, repeated or not: `doc_id` and the fields of `LanguageModel.identify`."""
+    """One row for each input row, repeated or not: `doc_id` and the fields of `LanguageModel.identify`.
+
+    A very long text is compressed whole, in chunks. An empty table stays empty, and other columns play no part.
+    """
     guess = model.identify(documents.sparkSession, F.col("text"))
     return documents.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")

@@ -1,4 +1,6 @@
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from pastward.llm.languages import LanguageModel, identify_languages, learn_languages
 from tests.llm.corpus import by_id, frame, prose, with_ids
@@ -53,3 +55,23 @@ def test_empty_tables_and_too_many_languages(spark, model):
     ).first().best == "und"
     with pytest.raises(ValueError, match="languages"):
         learn_languages(spark.createDataFrame([("a", "x"), ("b", "y")], SCHEMA), max_languages=1)
+
+
+def test_a_flood_of_copies_changes_no_dictionary_and_the_smallest_encoding_wins(spark):
+    syllables = {"aa": ("ka", "lo", "mi", "ne"), "bb": ("sch", "ung", "ei", "ter")}
+    rows = [(prose(seed, 60, own), lang) for lang, own in syllables.items() for seed in range(40)]
+    distinct = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(30_000).select(*map(F.lit, rows[0]))
+    model = learn_languages(distinct, dictionary_bytes=4096)
+    assert learn_languages(distinct.union(copies), dictionary_bytes=4096).dictionaries == model.dictionaries
+    assert list(map(len, model.dictionaries.values())) == [4096, 4096]
+
+    def size(text, lang):
+        content = zstandard.ZstdCompressionDict(model.dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+        content.precompute_compress(level=3)
+        return len(zstandard.ZstdCompressor(dict_data=content, write_content_size=False).compress(f" {text} ".encode()))
+
+    texts = [f"{prose(99, count, syllables['aa'])} {prose(99, 20 - count, syllables['bb'])}" for count in range(1, 20)]
+    for row in identify_languages(frame(spark, texts), model).collect():
+        best, other = sorted(size(texts[row.doc_id], lang) for lang in syllables)
+        assert (size(texts[row.doc_id], row.best), row.margin) == (best, pytest.approx(1 - best / other))
