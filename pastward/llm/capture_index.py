@@ -48,7 +48,8 @@ def url_key(url: Column) -> Column:
     """The URL with its host reversed, such as `org,example)/a?x=1`, so that a site's pages sort together.
 
     It is in lower case, without scheme, user, `www.`, default port and fragment, and has its parameters sorted.
-    A null URL is empty. Characters up to the space become `+`, and only the first 512 are kept.
+    A null URL is empty. Characters up to the space become `+`. Beyond 512, a digest of the whole key stands for
+    the rest, which keeps the lines of the index short and the keys of different URLs apart.
     """
     plain = F.regexp_replace(F.lower(F.trim(F.coalesce(url, F.lit("")))), r"[\x00-\x20]", "+")
     host, port, path, query = (F.regexp_extract(plain, _URL, part) for part in (1, 2, 3, 4))
@@ -59,7 +60,8 @@ def url_key(url: Column) -> Column:
         F.when(path == "", "/").otherwise(path),
         F.when(query == "", "").otherwise(F.concat(F.lit("?"), F.array_join(F.array_sort(F.split(query, "&")), "&"))),
     )
-    return F.substring(key, 1, _LONGEST_KEY)
+    shortened = F.concat(F.substring(key, 1, _LONGEST_KEY), F.lit("#"), F.sha2(key, 256))
+    return F.when(F.length(key) > _LONGEST_KEY, shortened).otherwise(key)
 
 
 def capture_key(url: Column, page_id: Column) -> Column:

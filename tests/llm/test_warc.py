@@ -75,6 +75,13 @@ def test_a_url_finds_all_its_captures_across_blocks_and_a_page_reads_one_block(s
     assert index._block.cache_info().misses <= 2
 
 
+def test_long_urls_with_one_beginning_keep_their_own_keys(spark):
+    start = "http://example.org/" + "a" * 900
+    urls = spark.createDataFrame([(start + end,) for end in ("1", "2", "2#top")], "url string")
+    one, other, same = (key for (key,) in urls.select(url_key(F.col("url"))).collect())
+    assert one != other == same and len(one) < 600
+
+
 def test_url_keys(spark):
     urls = spark.createDataFrame(
         [("https://u@WWW.a.Example.com:8080/X?b=1&a=2#f",), ("example.com",), (None,)], "url string"
