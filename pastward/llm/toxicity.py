@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pastward.llm.arrays import as_lists, find, mix, spread
+from pastward.llm.bitmaps import overlap
 from pastward.llm.segments import Segment, maximal_segments
 from pastward.llm.tasks import Columns, in_slices, map_batches, map_text, text_batches, texts_of
 from pastward.llm.words import PUNCTUATION, Words, split_words
@@ -32,8 +33,7 @@ _DISPERSION = 1.5
 # Chance segments above this score count towards the extreme-value fit.
 _ISLAND_SCORE = 1.0
 _SIGNIFICANT_E_VALUE = 0.05
-# Calibration sees this many of each example's best segments, which bounds its sample. Scoring sees them all.
-_TRIAL_SEGMENTS = 50
+_COPY_SIMILARITY = 0.8
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "e_value": pa.float64()})
 
 
@@ -105,8 +105,26 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Leaves out each text that shares four fifths of its shingles with the `original` of its family."""
+
+    def is_copy(text: str, original: str) -> bool:
+        shingles, bounds = split_words(pa.array([text, original]), PUNCTUATION).shingles(5)
+        own, other = map(np.unique, np.split(shingles, bounds[1:2]))
+        shared = overlap(own, other) if len(other) else 0
+        return shared >= _COPY_SIMILARITY * (len(own) + len(other) - shared)
+
+    for batch in batches:
+        pairs = zip(batch["text"].to_pylist(), batch["original"].to_pylist())
+        kept = batch.filter([original is None or not is_copy(text, original) for text, original in pairs])
+        yield dict(zip(kept.column_names, kept.columns))
+
+
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A bounded sample of labelled texts in folds, with one text for each family of near copies."""
+    """A bounded sample of labelled texts in folds. A verified near copy is no further example.
+
+    Texts with the same smallest shingle hash are a family. It shares a fold, so that no text is tried on its own kin.
+    """
     verdicts = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") == 1).alias("toxic"))
     verdicts = verdicts.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = materialize(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
@@ -120,12 +138,18 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
     rows = texts_of(documents).join(F.broadcast(sample), "doc_id")
     rows = map_batches(rows, families, "family bigint, toxic boolean, text string")
-    rows = rows.groupBy("family", "toxic").agg(F.min("text").alias("text"))
+    earlier = Window.partitionBy("family", "toxic").orderBy("text").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.fillna("", ["text"]).withColumn("original", F.first("text").over(earlier))
+    rows = map_batches(rows, _without_copies, "family bigint, toxic boolean, text string")
     return materialize(rows.select(F.pmod(F.xxhash64("family"), F.lit(_FOLDS)).alias("fold"), "toxic", "text"))
 
 
-def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms, how often each occurs by fold and label, and the like sums over all terms."""
+def _cell_sums() -> Column:
+    return F.array(*(F.zeroifnull(F.sum(F.col("counts")[cell])) for cell in range(2 * _FOLDS))).alias("counts")
+
+
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Each `term` with its `counts` by fold and label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches):
@@ -139,40 +163,66 @@ def _term_counts(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
             yield {"term": terms, "counts": as_lists(counts.astype(np.int32), np.arange(len(terms) + 1) * 2 * _FOLDS)}
 
     counts = map_batches(examples, count, "term bigint, counts array<int>")
-    sums = F.array(*(F.sum(F.col("counts")[cell]) for cell in range(2 * _FOLDS))).alias("counts")
-    counts = materialize(counts.groupBy("term").agg(sums))
-    totals = np.array([total or 0 for total in counts.agg(sums).first().counts]).reshape(_FOLDS, 2)
-    toxic = sum(F.col("counts")[2 * fold + 1] for fold in range(_FOLDS))
-    common = counts.where(toxic > 1).orderBy(toxic.desc(), "term").limit(max_terms).toArrow().sort_by("term")
-    cells = common["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS, 2)
-    return common["term"].to_numpy(), cells, totals
+    return materialize(counts.groupBy("term").agg(_cell_sums()))
 
 
-def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float) -> Lexicon:
-    """Posterior log-odds of the terms whose likelihood-ratio test chance would not pass once in the vocabulary."""
+def _toxic_log_odds(counts: np.ndarray, totals: np.ndarray, vocabulary: int, prior: float) -> np.ndarray:
+    """Posterior log-odds, or 0 for a term whose likelihood-ratio test chance could pass once in the vocabulary."""
     if not totals.all():
-        return Lexicon(terms[:0], np.zeros(0))
+        return np.zeros(len(counts))
     # The prior gives each term the same pseudo-count, shared between the labels in proportion to their size.
     shares = totals / totals.sum()
-    rates = (counts + prior * shares) / (totals + prior * shares * len(terms))
+    rates = (counts + prior * shares) / (totals + prior * shares * vocabulary)
     log_odds = np.log(rates[:, 1] / rates[:, 0])
     expected = counts.sum(axis=1, keepdims=True) * shares
     log_ratio = (counts * np.log(np.maximum(counts, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=1)
-    kept = (log_odds > 1) & (counts[:, 1] > _MOST_REPEATS) & (log_ratio > _DISPERSION * math.log(len(terms) + 2))
-    return Lexicon(terms[kept], log_odds[kept])
+    kept = (log_odds > 1) & (counts[:, 1] > _MOST_REPEATS) & (log_ratio > _DISPERSION * math.log(vocabulary + 2))
+    return np.where(kept, log_odds, 0.0)
+
+
+def _lexicons(counts: DataFrame, prior: float) -> list[Lexicon]:
+    """A lexicon without each fold, and then one from all. Tasks test every term, and send on only those that pass."""
+    tested = sum(F.col("counts")[2 * fold + 1] for fold in range(_FOLDS)) > 1
+    totals, vocabulary = counts.agg(_cell_sums(), F.count_if(tested)).first()
+    seen = 1 - np.eye(_FOLDS + 1, _FOLDS, dtype=np.int64)
+    totals = seen @ np.reshape(totals, (_FOLDS, 2))
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            cells = seen @ batch["counts"].flatten().to_numpy().reshape(-1, _FOLDS, 2)
+            odds = np.array([_toxic_log_odds(cells[:, i], totals[i], vocabulary, prior) for i in range(len(seen))])
+            lexicons, terms = np.nonzero(odds)
+            yield {"lexicon": lexicons, "term": batch["term"].take(terms), "log_odds": odds[lexicons, terms]}
+
+    passed = map_batches(counts.where(tested), test, "lexicon int, term bigint, log_odds double").toArrow()
+    lexicons, terms, log_odds = (column.to_numpy() for column in passed.sort_by("term").columns)
+    return [Lexicon(terms[lexicons == i], log_odds[lexicons == i]) for i in range(len(seen))]
+
+
+def _fit_extremes(model: ToxicityModel, trials: DataFrame) -> ToxicityModel:
+    """Fits the extreme-value law to all high segments of the clean texts."""
+    high = F.filter("scores", lambda score: score > _ISLAND_SCORE)
+    excess = F.aggregate(high, F.lit(0.0), lambda total, score: total + score - _ISLAND_SCORE)
+    sums = (F.zeroifnull(F.sum(each)) for each in (F.size(high), excess, "words"))
+    count, excess, words = trials.where("NOT toxic").agg(*sums).first()
+    # True log-odds decay at a rate of 1, which a handful of chance segments should not overrule.
+    decay = (count + 11) / (excess + 11)
+    return replace(model, decay=decay, rate=(count + 1) * math.exp(decay * _ISLAND_SCORE) / (100 + words))
 
 
-def _calibrate(model: ToxicityModel, trials: list[tuple[bool, int, np.ndarray]]) -> ToxicityModel:
-    """Fits the extreme-value law to clean texts' high segments, then a logistic curve from evidence to label."""
-    clean = [(words, scores) for toxic, words, scores in trials if not toxic]
-    excess = np.concatenate([[1.0], *(scores[scores > _ISLAND_SCORE] - _ISLAND_SCORE for _, scores in clean)])
-    # True log-odds decay at a rate of 1, which a handful of chance segments should not overrule.
-    decay = (len(excess) + 10) / (excess.sum() + 10)
-    rate = len(excess) * math.exp(decay * _ISLAND_SCORE) / (100 + sum(words for words, _ in clean))
-    model = replace(model, decay=decay, rate=rate)
+def _calibrate(model: ToxicityModel, trials: DataFrame) -> ToxicityModel:
+    """Fits a logistic curve from evidence to label. Tasks reduce each example's segments to its three numbers."""
+    law = replace(model, lexicon=None)
 
-    inputs = np.array([model.evidence(words, scores) for _, words, scores in trials])
-    targets, weights = np.array([toxic for toxic, _, _ in trials]), np.zeros(inputs.shape[1])
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            texts = zip(batch["words"].to_pylist(), batch["scores"].to_numpy(zero_copy_only=False))
+            yield {"toxic": batch["toxic"], "evidence": [law.evidence(*text) for text in texts]}
+
+    if not (rows := sorted(map_batches(trials, weigh, "toxic boolean, evidence array<double>").collect())):
+        return model
+    targets, inputs = map(np.array, zip(*rows))
+    weights = np.zeros(inputs.shape[1])
     for _ in range(50):
         fitted = _logistic(inputs @ weights)
         curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 0.1 * np.eye(len(weights))
@@ -181,19 +231,17 @@ def _calibrate(model: ToxicityModel, trials: list[tuple[bool, int, np.ndarray]])
 
 
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_examples: int = 30_000, max_terms: int = 200_000, prior: float = 1.0
+    documents: DataFrame, labels: DataFrame, *, max_examples: int = 30_000, prior: float = 1.0
 ) -> ToxicityModel:
     """Learns from the documents that `labels` (`doc_id`, `toxic`) marks with 1 or another number.
 
-    The sample is bounded: `max_examples` labels are picked by a hash of their id, and the `max_terms` terms most
-    common in toxic texts are tested. `prior` is each term's Dirichlet pseudo-count. Calibration uses scores from
-    lexicons that have not seen the text. Labels with a null are ignored, and of conflicting ones toxic wins.
-    Without examples of both kinds, the model finds no passage.
+    The sample is bounded: `max_examples` labels are picked by a hash of their id. All of their terms are tested, and
+    `prior` is each term's Dirichlet pseudo-count. Calibration uses all of their segments, as scored by lexicons that
+    have not seen the text. Labels with a null are ignored, and of conflicting ones toxic wins. Without examples of
+    both kinds, the model finds no passage.
     """
     examples = _examples(documents, labels, max_examples)
-    terms, counts, totals = _term_counts(examples, max_terms)
-    all_counts, all_totals = counts.sum(axis=1), totals.sum(axis=0)
-    blind = [_lexicon(terms, all_counts - counts[:, fold], all_totals - totals[fold], prior) for fold in range(_FOLDS)]
+    *blind, whole = _lexicons(_term_counts(examples), prior)
     lexicons = documents.sparkSession.sparkContext.broadcast(blind)
 
     def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -201,16 +249,19 @@ def learn_toxicity(
             for fold, lexicon in enumerate(lexicons.value):
                 own = batch.filter(batch["fold"].to_numpy() == fold)
                 found = list(lexicon.segments(own["text"]))
-                best = [sorted(each.score for each in segments)[-_TRIAL_SEGMENTS:] for _, segments in found]
-                yield {"toxic": own["toxic"], "words": [words for words, _ in found], "scores": best}
+                scores = [[each.score for each in segments] for _, segments in found]
+                yield {"toxic": own["toxic"], "words": [words for words, _ in found], "scores": scores}
 
-    trials = map_batches(examples, try_out, "toxic boolean, words bigint, scores array<float>").collect()
-    model = ToxicityModel(_lexicon(terms, all_counts, all_totals, prior))
-    return _calibrate(model, [(toxic, words, np.array(scores)) for toxic, words, scores in trials]) if trials else model
+    trials = materialize(map_batches(examples, try_out, "toxic boolean, words bigint, scores array<double>"))
+    lexicons.unpersist()
+    return _calibrate(_fit_extremes(ToxicityModel(whole), trials), trials)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row for each input row, repeated or not: `doc_id` and the fields of `ToxicityModel.judge`."""
+    """One row for each input row, repeated or not: `doc_id` and the fields of `ToxicityModel.judge`.
+
+    A text of any length is scanned whole. An empty table stays empty, and other columns play no part.
+    """
     verdict = model.judge(documents.sparkSession, F.col("text"))
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 

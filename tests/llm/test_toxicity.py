@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pastward.llm import toxicity
 from pastward.llm.segments import maximal_segments
 from pastward.llm.toxicity import learn_toxicity, remove_toxic, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, with_ids
@@ -68,6 +69,21 @@ def test_repeats_in_a_few_texts_teach_a_word_but_those_of_one_text_do_not(spark)
     assert [found[i].score >= 0.5 for i in range(2)] == [True, False]
 
 
+def test_a_shared_footer_costs_no_example(spark):
+    texts = [f"{prose(i, 100)} {prose(1000, 200)}" for i in range(60)]
+    labels = spark.createDataFrame([(i, 0) for i in range(62)], LABELS)
+    assert toxicity._examples(frame(spark, [*texts, "a b", "a b"]), labels, 100).count() == 61
+
+
+def test_log_odds_and_the_extreme_value_law_are_those_worked_out_by_hand(spark):
+    odds = toxicity._toxic_log_odds(np.array([[1, 40], [90, 12], [0, 4]]), np.array([9000, 1000]), 100, 1.0)
+    assert odds == pytest.approx([np.log((40.1 / 1010) / (1.9 / 9090)), 0, 0])
+    rows = [(False, 900, [0.5] + [3.0] * 89), (True, 50, [30.0])]
+    trials = spark.createDataFrame(rows, "toxic boolean, words bigint, scores array<double>")
+    law = toxicity._fit_extremes(toxicity.ToxicityModel(None), trials)
+    assert (law.decay, law.rate) == pytest.approx((100 / 189, 90 * np.exp(100 / 189) / 1000))
+
+
 def test_every_passage_of_a_very_long_text_is_found(spark, model):
     insult = " ".join(INSULTS)
     row = score_toxicity(
