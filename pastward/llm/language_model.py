@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pastward.llm.arrays import as_lists, bounds_of, find, list_sums, mix
 from pastward.llm.recurrent import CLASSES, MEMBERS, Network, Trainer
-from pastward.llm.tasks import Columns, map_batches, text_batches, texts_of
+from pastward.llm.tasks import Columns, map_batches, map_groups, text_batches, texts_of
 from pastward.llm.words import split_words
 from pastward.session import materialize
 
@@ -30,8 +30,11 @@ _SPELLINGS = (mix(np.arange(3 << 16, dtype=np.uint64)) % np.uint64(_SHARED_UNITS
 _END_TOKEN = 0
 _BASE_SMOOTHING = 0.1
 _TOKENS_IN_HAND = 1 << 22
-# Each document belongs to one round. The first are short, so that the tasks start the long one from the same basin.
+# Each document belongs to one round. The first are short, so that the shards start the long one from the same basin.
 _ROUNDS = ((0, 2, 0.02), (2, 8, 0.01), (8, 32, 0.004))
+_SHARD_TOKENS = 1 << 22
+# Weights are averaged as whole multiples of this, since a sum of floats would depend on its order.
+_WEIGHT_STEP = 2.0**-24
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +141,8 @@ class RecurrentModel:
 
         Its columns are `doc_id`, `n_tokens`, `n_known` (those seen in training), `score`, the base-ten logarithm
         of the whole text's probability, and `base_score`, the same under add-0.1 unigram counts. A null text is
-        empty, and so has just its end. Common tokens are counted in the tasks, and only rare ones by a join.
+        empty, and so has just its end. Common tokens are counted in the tasks, and only rare ones by a join. The state
+        is carried through a text of any length. An empty table stays empty, and other columns play no part.
         """
         scorer = documents.sparkSession.sparkContext.broadcast(self.scorer)
         columns = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
@@ -163,22 +167,35 @@ class RecurrentModel:
         )
 
 
-def _train_round(documents: DataFrame, network: Network, own_tokens: np.ndarray, rate: float, steps: int) -> Network:
-    """Each task trains a copy on its own documents, and the copies are averaged by the tokens that they saw."""
-    start, sizes = documents.sparkSession.sparkContext.broadcast(network.weights), network.sizes
-    unit_count = network.classes * network.members
+def _shards(documents: DataFrame, own_tokens: np.ndarray, unit_count: int, count: int) -> DataFrame:
+    """Each distinct row's `units` as bytes. A hash of the row, its `luck`, gives its `shard` and its place there."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        trainer, tokens = Trainer(Network(start.value, *sizes), rate, steps), 0
-        for held in _in_hand(batches, lambda batch: (_units(own_tokens, _tokens(batch["text"])[0], unit_count),)):
-            trainer.train(units := np.concatenate([units for (units,) in held]))
-            tokens += len(units)
-        if tokens:
-            weights = trainer.network.weights
-            yield {"place": np.arange(len(weights)), "weight": weights, "tokens": np.full(len(weights), tokens)}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            tokens, bounds = _tokens(batch["text"])
+            units = _units(own_tokens, tokens, unit_count)
+            buffers = [None, pa.py_buffer(bounds * units.itemsize), pa.py_buffer(units)]
+            yield {"luck": batch["luck"], "units": pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)}
 
-    copies = map_batches(documents.select("text"), train, "place int, weight float, tokens bigint")
-    mean = copies.groupBy("place").agg(F.expr("sum(double(weight) * tokens) / sum(tokens) AS weight")).toArrow()
+    rows = documents.select(F.xxhash64("text", "doc_id").alias("luck"), "text")
+    encoded = map_batches(rows, encode, "luck bigint, units binary")
+    return encoded.withColumn("shard", F.pmod("luck", F.lit(count))).repartition("shard").distinct()
+
+
+def _train_round(shards: DataFrame, network: Network, rate: float, steps: int) -> Network:
+    """Each shard trains a copy on its own documents, and the copies are averaged."""
+    start, sizes = shards.sparkSession.sparkContext.broadcast(network.weights), network.sizes
+    unit_type = np.min_scalar_type(-network.classes * network.members - 1)
+
+    def train(shard: pa.Table) -> Columns:
+        trainer = Trainer(Network(start.value, *sizes), rate, steps)
+        trainer.train(np.frombuffer(b"".join(shard.sort_by("luck")["units"].to_pylist()), unit_type))
+        weights = np.rint(trainer.network.weights / _WEIGHT_STEP).astype(np.int64)
+        return {"place": np.arange(len(weights)), "weight": weights}
+
+    copies = map_groups(shards, ["shard"], train, "place int, weight bigint")
+    mean = copies.groupBy("place").agg((F.sum("weight") / F.count("*") * _WEIGHT_STEP).alias("weight")).toArrow()
+    start.unpersist()
     return Network(mean.sort_by("place")["weight"].to_numpy().astype(np.float32), *sizes) if len(mean) else network
 
 
@@ -224,6 +241,9 @@ def train_language_model(
 
     The network has `classes` times `members` units, of which 512 are shared. The others go to the end and the
     commonest of the `common_tokens`, one each: 511 words by default. Work a token grows with `classes` plus `members`.
+
+    It learns from shards of about four million tokens, in which a repeated row appears once. A hash of each row says
+    which and in what order, so the model does not depend on how the table is partitioned.
     """
     units = classes * members
     if min(classes, members) < 1 or (own_units := units - _SHARED_UNITS) < 1:
@@ -243,7 +263,9 @@ def train_language_model(
     network = Network.initial(mass, hidden, classes, members)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(_ROUNDS[-1][1]))
     for first, last, rate in _ROUNDS:
-        network = _train_round(documents.where((turn >= first) & (turn < last)), network, own_tokens, rate, steps)
+        count = math.ceil(sums[:, 1].sum() * (last - first) / _ROUNDS[-1][1] / _SHARD_TOKENS) or 1
+        shards = _shards(documents.where((turn >= first) & (turn < last)), own_tokens, units, count)
+        network = _train_round(shards, network, rate, steps)
     order = np.argsort(tokens)
     common = tokens[order], _units(own_tokens, tokens[order], units), counts[order]
     scorer = _Scorer(network.weights, network.sizes, steps, *common, np.log10(mass), np.log10(unseen))

@@ -91,3 +91,9 @@ def test_empty_tables_repeated_rows_and_null_ids(spark):
     rows = model.score(with_ids(spark, [(1, "a b"), (1, "a b"), (None, "a b")])).collect()
     assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == [(3, 0, pytest.approx(0))] * 3
     assert all(-math.inf < row.score < 0 for row in rows)
+
+
+def test_the_model_does_not_depend_on_partitioning(spark):
+    documents = frame(spark, [prose(seed, 80) for seed in range(200)])
+    one, many = (train_language_model(documents.repartition(count)).scorer.weights for count in (1, 16))
+    assert one.tolist() == many.tolist()
