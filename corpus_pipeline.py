@@ -42,8 +42,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Masks credentials, and corrects `n_chars` where a text has changed. No document is removed."""
-    redacted = learn_secrets(starter_findings(spark)).redact(docs, path="source", mask="[SECRET]")
+    """Masks credentials, and corrects `n_chars` where a text has changed. No document is removed.
+
+    A table without `source` is scanned without paths, and one without `n_chars` gains none.
+    """
+    path = "source" if "source" in docs.columns else None
+    redacted = learn_secrets(starter_findings(spark)).redact(docs, path=path, mask="[SECRET]")
+    if "n_chars" not in docs.columns:
+        return redacted
     length = F.when(F.col("text").contains("[SECRET]"), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
 
