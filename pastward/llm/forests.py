@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -37,9 +37,16 @@ def train_forest(examples: DataFrame, features: Sequence[str], trees: int, depth
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
     rows = examples.select(vector.alias("features"), F.col("label").cast("double"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=0).fit(rows)
-    forest.write().save(path := work_folder(examples.sparkSession, "forest"))
+    return trees_of(examples.sparkSession, forest, features)
+
+
+def trees_of(
+    spark: SparkSession, forest: RandomForestClassificationModel, features: Sequence[str]
+) -> list[Split | float]:
+    """A fitted forest's trees, which Spark ML shows to Python only in its saved form."""
+    forest.write().save(path := work_folder(spark, "forest"))
     nodes = defaultdict(dict)
-    for tree, node in examples.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
+    for tree, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
         nodes[tree][node.id] = node
     return [_tree(nodes[tree], features) for tree in sorted(nodes)]
 

@@ -1,21 +1,22 @@
 """Finds credentials in text, in Spark's own functions alone.
 
-Broad patterns propose the whole value assigned to a name with a secret word in it, the password of
-user:password@host, every token with an issuer's prefix, and every long unbroken string that is not a plain word. A
-random forest, trained on labelled findings, then removes the false positives: digests, identifiers, numbers, code and
-placeholders. It sees a candidate's length, its character transitions, how much of it a dictionary covers, the file's
-path and the neighbouring words.
+Broad patterns propose every private key block, the whole value that follows a name with a secret word in it, the
+password of user:password@host, every token with an issuer's prefix, and every long unbroken string that is not a plain
+word. Each pattern is one scan in linear time. A random forest, trained on labelled findings, then removes the false
+positives: digests, identifiers, numbers, code and placeholders. It sees a candidate's length, its character
+transitions, how much of it a dictionary covers, the file's path and the neighbouring words.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pastward.functions.comparison import any_of
 from pastward.llm.forests import Split, forest_sql, train_forest
 from pastward.session import materialize
 
@@ -32,6 +33,9 @@ DICTIONARY = tuple(
 )
 
 _SECRET_WORD = "(?i:key|token|secret|passw(?:or)?d|pass(?:phrase|code|(?![a-z]))|pwd|credential|bearer|auth)"
+_SECRET_STEMS = ("key", "token", "secret", "pass", "pwd", "credential", "bearer", "auth")
+# Where a word begins inside a name: after a separator, at a capital, or after a word that is often joined to it.
+_WORD_START = "(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?i:(?<=api|app|auth|access|secret|private|client)))"
 _ISSUER = "(?<![A-Za-z0-9])(?:AKIA|ASIA|gh[oprsu]_|github_pat_|glpat-|xox[abp]-|[rs]k_live_|sk-|AIza|hf_|npm_|eyJ)"
 
 _INNER = "A-Za-z0-9+/_.\\-"
@@ -43,33 +47,62 @@ _TOKEN = (
 
 _SIGN = r"""(?:\\?["'`])?\]?\h*+(?:=>|:=|={1,3}+|:(?!//))"""
 _SECRET_NAME = rf"(?<![\w.\-])(?=[\w.\-]++{_SIGN})(?<!://)(?>[\w.\-]*?{_SECRET_WORD})[\w.\-]*+(?>{_SIGN})"
+_OPENING = r"(?:[bru]?(?:\"{3}|'{3}|\\?[\"'`]))?+"
 _ASSIGNMENT = (
-    rf"{_SECRET_NAME}\h*+(?:\R\h++(?![\w.\-]++:\s))?+(?:[bru]?(?:\"{{3}}|'{{3}}|\\?[\"'`]))?+"
-    r"(?i:(?:bearer|basic|token)\h++(?=\w))?+"
+    rf"{_SECRET_NAME}\h*+(?:\R\h++(?![\w.\-]++:\s))?+{_OPENING}(?i:(?:bearer|basic|token)\h++(?=\w))?+"
 )
+_ELEMENT = rf"<(?>[\w.\-]*?{_SECRET_WORD})[\w.\-]*+>(?!<)"
+_OPTION = rf"(?<![\w\-])--?(?>[\w\-]*?{_SECRET_WORD}\h)\h*+(?![\-=:]){_OPENING}"
+# In a sentence, anything but a plain word that follows a secret word.
+_MENTION = rf"{_SECRET_WORD}\h++(?:(?:is|was):?\h++)?+(?![\-=:]|\p{{L}}++\p{{P}}?(?!\S)|{_SECRET_NAME}){_OPENING}"
+
+_CONTENT = r"(?<=\w>)[^<\r\n]++(?=</)"
 _QUOTED = "|".join(
-    rf"(?<=\\{quote})[^{quote}\r\n]+(?=\\{quote})|(?<={quote})(?:[^{quote}\\\r\n]|\\.|{quote}{quote}(?=\w))++(?={quote})"
+    rf"(?<=\\{quote})[^{quote}\r\n]+(?=\\{quote})"
+    rf"|(?<=[^\\]{quote})(?:[^{quote}\\\r\n]|\\.|{quote}{quote}(?=\w))++(?={quote})"
     for quote in "\"'`"
 )
-# Without quotes, a value runs to the next blank or secret name, less the punctuation that closes it.
-_BARE = rf"""(?!["'`]|{_SECRET_NAME}\h)(?:(?![.,;"'`]++(?!\S)|[&;,?{{(\[]["']?{_SECRET_NAME})\S)++"""
-
-_USER = r"""(?:://|(?<![^\s"'`(<=])(?!mailto:))[^\s"'`:/(<=]*+:(?!//|\d++/)"""
-_PASSWORD = r"""[^\s"@]++(?:@[^\s"@/?,]*+(?=@))*+(?=@[\w\[])"""
+# Without quotes, a value runs to the next blank or secret name, less the few marks that close it.
+_BARE = rf"""(?!["'`]|{_SECRET_NAME}\h)(?:(?![.,;"'`]{{1,8}}+(?!\S)|[&;,?{{(\[]["']?{_SECRET_NAME})\S)++"""
 
-# What leads up to a candidate, and the candidate. Each pair searches the text that the earlier ones have left.
-_PATTERNS = ((_ASSIGNMENT, f"{_QUOTED}|{_BARE}"), (_USER, _PASSWORD), ("", _TOKEN))
+# The `@` is looked for once from the start of each unbroken run, and only the run's first user is tried.
+_USER = (
+    r"""(?<![^\s"@])(?=[^\s"@]*+@)"""
+    r"""(?>[^\s"@]*?(?:://|(?<![^\s"'`(<=])(?!mailto:))[^\s"'`:/(<=]*+:(?!//|\d++/))"""
+)
+_PASSWORD = r"""[^\s"@]++(?:@[^\s"@/?,]*+(?=@))*+(?=@)"""
+
+# A block runs to its last line. One that was cut off runs as far as its headers and lines of base 64 do.
+_ARMOUR = "-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_LINE = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+|[A-Za-z0-9+/=]++(?![^\r\n\\\"'])"
+_KEY_BLOCK = rf"{_ARMOUR}(?:(?:[^\-]|-(?!----))*+-----END [A-Z0-9 ]++-----|(?:(?:\s|\\[nr])++(?:{_KEY_LINE}))*+)"
+
+# Texts of which a match needs one, what leads up to a candidate, and the candidate. Each pattern searches the text
+# that the earlier ones have left.
+_PATTERNS = (
+    (("private key",), "", _KEY_BLOCK),
+    (_SECRET_STEMS, f"{_ASSIGNMENT}|{_ELEMENT}|{_OPTION}|{_MENTION}", f"{_CONTENT}|{_QUOTED}|{_BARE}"),
+    (("@",), _USER, _PASSWORD),
+    ((), "", _TOKEN),
+)
 _CONTEXT_CHARS = 40
 
 _FLAGS = {
     "issuer_prefix": ("value", _ISSUER + r"[\w\-]{8}"),
     "reference": ("value", r"^(?:\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|\[[A-Z]+\]|%s|[a-z_.]+[(\[](?:[\w\"']*[)\]])?|\W+)$"),
     "plain_words": ("value", r"^(?:[A-Z]?[a-z]++[ ._\-/]?)++$|^[A-Z_]+=?$|^\d{1,4}$"),
-    "password_next": ("before", r"(?i)(?:pass(?:w(?:or)?d|phrase|code)?|pwd)(?:_\w+)?\W*$|://[^\s:/]*:$"),
-    "secret_word_near": ("before", _SECRET_WORD),
-    "secret_word_next": ("before", _SECRET_WORD + r"(?i)(?:s|_\w+)?(?: is)?\W*$"),
+    "key_material": ("value", rf"^{_ARMOUR}(?s:.*?)[A-Za-z0-9+/]{{32}}"),
+    "password_next": (
+        "before", r"(?i)(?:pass(?:w(?:or)?d|phrase|code)|(?<![a-z])pass|pwd)(?:_\w+| is| was)?\W*$|://[^\s:/]*:$"
+    ),
+    "secret_word_near": ("before", rf"{_WORD_START}{_SECRET_WORD}(?![a-z])"),
+    "secret_word_next": ("before", rf"{_WORD_START}{_SECRET_WORD}(?i:s|_\w+| is| was|orization: basic)?\W*$"),
+    "identifier_word_next": (
+        "before", r"(?i)(?:primary|foreign|unique|sort|partition|shard|row|group|cache|public)[_ \-]?keys?\W*$"
+    ),
     "digest_word_next": ("before", r"(?i)(?:commit|sha\d*|md5|checksum|hash|digest|revision|etag|uuid|\bid)\W*$"),
     "assigned": ("before", r"[=:]\W*$"),
+    "option": ("before", r"(?<!\S)--?[\w\-]+[ =][\"']?$"),
     "quoted": ("after", "^[\"'`]"),
     "address_follows": ("after", "^@"),
     "sample_path": ("path", r"(?i)test|example|sample|fixture|mock|docs?/|\.lock$"),
@@ -80,6 +113,8 @@ _SHARES = {
     "capitals": "[A-Z]",
     "separators": "[^A-Za-z0-9]",
     "symbols": f"[^{_INNER}= ]",
+    "blanks": " ",
+    "brackets": r"[(){}\[\]]",
     "letter_digit_transitions": "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])",
     "case_transitions": "[a-z](?=[A-Z])|[A-Z](?=[a-z])",
     "repeats": r"(.)(?=\1)",
@@ -108,26 +143,32 @@ def _part(gap: Column, value: Column, after: Column) -> Column:
     return F.struct(gap.alias("gap"), value.alias("value"), before.alias("before"), after.alias("after"))
 
 
-def _cut(parts: Column, lead: str, value: str) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluates `value` once, where Catalyst would copy it into every place that uses it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cut(parts: Column, hints: Sequence[str], lead: str, value: str) -> Column:
     """Splits the gaps of `parts` further, at each `value` that follows a `lead`. The lead stays in the gap."""
-    pattern = f"({lead})({value})"
 
     def split(part: Column) -> Column:
-        leads, values = (F.regexp_extract_all(part["gap"], F.lit(pattern), group) for group in (1, 2))
-        scans = F.struct(F.split(part["gap"], pattern).alias("gaps"), leads.alias("leads"), values.alias("values"))
+        def stretches(mark: Column) -> Column:
+            """Gaps and values in turn. They are marked with the text's own digest, which it cannot contain."""
+            around = F.concat(F.lit("$1"), mark, F.lit("$2"), mark)
+            return F.split(F.regexp_replace(part["gap"], F.lit(f"({lead})({value})"), around), mark)
 
-        def pieces(scan: Column) -> Column:
-            def piece(gap: Column, place: Column) -> Column:
-                led, found = F.concat(gap, F.get(scan["leads"], place)), F.get(scan["values"], place)
-                new = _part(led, found, F.get(scan["gaps"], place + 1))
-                return F.when(found.isNotNull(), new).otherwise(part.withField("gap", gap))
+        def pieces(found: Column) -> Column:
+            def piece(place: Column) -> Column:
+                rest = F.when(place == 0, part).otherwise(part.withField("gap", found[place]))
+                return F.when(place + 1 == F.size(found), rest).otherwise(_part(*(found[place + i] for i in range(3))))
 
-            return F.transform(scan["gaps"], piece)
+            return F.transform(F.sequence(F.lit(0), F.size(found) - 1, F.lit(2)), piece)
 
-        # An array of one keeps Catalyst from repeating the scans for every piece.
-        return F.when(part["gap"].rlike(pattern), F.flatten(F.transform(F.array(scans), pieces))).otherwise(
-            F.array(part)
-        )
+        cut = _with(_with(F.concat(F.lit("~"), F.md5(part["gap"])), stretches), pieces)
+        if not hints:
+            return cut
+        is_hinted = _with(F.lower(part["gap"]), lambda lower: any_of(map(lower.contains, hints)))
+        return F.when(is_hinted, cut).otherwise(F.array(part))
 
     return F.flatten(F.transform(parts, split))
 
@@ -135,8 +176,8 @@ def _cut(parts: Column, lead: str, value: str) -> Column:
 def _propose(text: Column) -> Column:
     """A text as parts: a `gap`, then a candidate `value` with the text `before` and `after`. The last has no value."""
     parts = F.when(text.isNotNull(), F.array(_part(text, F.lit(None).cast("string"), F.lit(""))))
-    for lead, value in _PATTERNS:
-        parts = _cut(parts, lead, value)
+    for pattern in _PATTERNS:
+        parts = _cut(parts, *pattern)
     return parts
 
 
@@ -177,7 +218,9 @@ class SecretModel:
         """One row for each candidate: `doc_id`, `start` (characters before it), `value`, `score` and `is_secret`.
 
         `path` names a column that says where a text came from. Null texts and those without a candidate give no
-        row, a null path is empty, and repeated rows give their findings once.
+        row, a null path is empty, and repeated rows give their findings once. A text of any length is scanned whole,
+        an empty table gives no row, and other columns play no part. A string of under sixteen characters is proposed
+        only with a secret word, a user or an issuer's prefix before it, as nothing else tells it from a name.
         """
         carried = F.struct("doc_id", F.xxhash64("text", *filter(None, [path])).alias("text_hash"))
         parts = self._scan(documents, carried, path).select("carried.*", F.posexplode("parts").alias("place", "part"))
@@ -207,7 +250,7 @@ def learn_secrets(
     *,
     max_examples: int = 50_000,
     trees: int = 24,
-    depth: int = 7,
+    depth: int = 9,
     dictionary: Sequence[str] = DICTIONARY,
 ) -> SecretModel:
     """Trains on reviewed findings: a `value`, the text `before` and `after` it, its `path`, and `is_secret`.
