@@ -1,23 +1,27 @@
 """Packs pieces of documents into as few training sequences as possible.
 
 The plan is made from the histogram of lengths alone. It says where the n-th piece of each length goes, so Spark
-only has to number the pieces of each length and join them to it.
+only has to number the pieces of each length and join them to it. That is done on a few narrow columns, and whatever
+else a piece carries, such as its token ids, is joined to its place at the end.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pastward.llm.packing_plan import Pattern, plan_patterns
+from pastward.llm.tasks import join_side
+from pastward.operators.skew import shuffle_tasks
 from pastward.session import materialize
 
-# Pieces of one length are numbered in this many slices, as full pieces and copies can be most of the corpus.
-_SLICES = 128
+_SLICES_PER_TASK = 4
 _PLAN_COLUMNS = ("_length", "_first_rank", "_end_rank", "_times", "_first_sequence", "_first_offset")
 
 
@@ -34,6 +38,24 @@ def _placements(patterns: Iterable[Pattern]) -> pa.Table:
     return pa.table({name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(_PLAN_COLUMNS)})
 
 
+def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Adds each piece's `rank` among those of its length, in the order of their hashes.
+
+    Full pieces and copies can be most of the corpus, so each length's range of hashes is cut into as many slices as
+    its share of the pieces calls for. The ranks do not depend on the cuts.
+    """
+    per_slice = sum(histogram.values()) / (_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)) or 1
+    counts = [math.ceil(histogram.get(length, 0) / per_slice) for length in range(max(histogram, default=0) + 1)]
+    slices, luck = F.from_json(F.lit(json.dumps(counts)), "array<int>"), F.xxhash64("doc_id", "piece")
+    rows = rows.withColumn("slice", F.floor((luck / 2.0**64 + 0.5) * slices[F.col("length").cast("int")]))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
+    starts = rows.groupBy("length", "slice").count().select("length", "slice", before.alias("before"))
+    order = Window.partitionBy("length", "slice").orderBy(luck, "doc_id", "piece", "content")
+    # At most a row for each length, and a few for each task.
+    placed = rows.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(starts), ["length", "slice"])
+    return placed.withColumn("rank", F.col("before") + F.col("place"))
+
+
 def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, groups: int = 64, large_share: float = 1 / 6) -> DataFrame:
     """Adds `sequence_id` and `offset` to rows with a `doc_id`, a `piece` and a `length` from 1 to `capacity`.
 
@@ -42,29 +64,22 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, groups: int = 64, la
 
     Every row is placed once, repeated rows and null ids too, and offsets are gapless from 0. Pieces of equal length
     are taken in the order of a hash, so the result does not depend on partitioning and neighbours are mixed. Other
-    columns are kept, except an earlier `sequence_id` or `offset`. Any other length is an error.
+    columns are kept, except an earlier `sequence_id` or `offset`. Any other length is an error, and an empty table
+    stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    piece = F.col("piece")
-    luck = F.xxhash64(piece["doc_id"], piece["piece"])
-    stored = materialize(pieces.select(F.struct(*(pieces[f"`{name}`"] for name in pieces.columns)).alias("piece")))
-    rows = stored.select(piece, piece["length"].alias("length"), F.pmod(luck, F.lit(_SLICES)).alias("slice"))
+    whole = F.struct(pieces["*"]).alias("whole")
+    marks = (F.monotonically_increasing_id().alias("row"), F.xxhash64(whole).alias("content"))
+    stored = materialize(pieces.select(*marks, "doc_id", "piece", "length", whole))
 
-    if not rows.where(~F.coalesce(F.col("length").between(1, capacity), F.lit(False))).isEmpty():
+    lengths = stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length")))
+    if None in (histogram := dict(lengths.count().collect())):
         raise ValueError(f"every length must be from 1 to {capacity}")
-    # At most `capacity` times `_SLICES` rows, however many pieces there are.
-    counts = materialize(rows.groupBy("length", "slice").count())
-    histogram = dict(counts.groupBy("length").agg(F.sum("count")).collect())
     plan = pieces.sparkSession.createDataFrame(_placements(plan_patterns(histogram, capacity, groups, large_share)))
-
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    order = Window.partitionBy("length", "slice").orderBy(luck, piece["doc_id"], piece["piece"], F.xxhash64(piece))
-    ranked = rows.withColumn("place", F.row_number().over(order) - 1)
-    ranked = ranked.join(counts.select("length", "slice", before.alias("before")), ["length", "slice"])
-    ranked = ranked.withColumn("rank", F.col("before") + F.col("place"))
     planned = F.expr("length = _length AND rank >= _first_rank AND rank < _end_rank")
-    return ranked.join(F.broadcast(plan), planned).selectExpr(
-        "piece.*",
+    places = _ranked(stored.drop("whole"), histogram).join(F.broadcast(plan), planned).selectExpr(
+        "row",
         "_first_sequence + (rank - _first_rank) DIV _times AS sequence_id",
         "_first_offset + (rank - _first_rank) % _times * length AS offset",
     )
+    return stored.join(join_side(materialize(places)), "row").select("whole.*", "sequence_id", "offset")

@@ -28,6 +28,22 @@ def test_a_plan_holds_every_piece_once_and_overfills_nothing(histogram, groups):
     assert placed == histogram
 
 
+def _fewest_sequences(lengths, capacity, loads=()):
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    ways = {tuple(sorted((*loads[:i], load + first, *loads[i + 1 :]))) for i, load in enumerate((*loads, 0))}
+    return min(_fewest_sequences(rest, capacity, way) for way in ways if way[-1] <= capacity)
+
+
+def test_plans_are_at_most_one_sequence_above_the_exhaustive_optimum():
+    luck, surplus = random.Random(0), Counter()
+    for _ in range(200):
+        lengths = [luck.randint(1, 45) for _ in range(luck.randint(1, 8))]
+        surplus[_sequences(plan_patterns(Counter(lengths), 60, 64, 1 / 6)) - _fewest_sequences(lengths, 60)] += 1
+    assert set(surplus) <= {0, 1} and surplus[0] >= 190
+
+
 def test_groups_have_equal_cardinality_and_round_up():
     sizes, demand = group_lengths({10: 1, 11: 2, 12: 1, 20: 1, 30: 1}, 3)
     assert (sizes.tolist(), demand.tolist()) == ([11, 12, 30], [2, 2, 2])
