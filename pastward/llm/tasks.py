@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -23,6 +24,9 @@ _SLICE_BYTES = 1 << 21
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MOST_BROADCAST_ROWS = 1_000_000
 
+# What a worker keeps from one task for the next, by the code of the task that asked for it.
+_kept: dict[str, dict] = {}
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Readies a session for the operators' Python code.
@@ -41,6 +45,20 @@ def prepare_workers(spark: SparkSession) -> None:
     environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
 
 
+def _return_free_memory() -> None:
+    """The GNU C library holds on to freed blocks between live ones, and a worker lives as long as its executor."""
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def worker_memory(task: Callable) -> dict:
+    """Holds what successive runs of `task` in one worker share. It is given up as soon as the worker runs another."""
+    if (name := f"{task.__module__}.{task.__qualname__}") not in _kept:
+        _kept.clear()
+        _return_free_memory()
+    return _kept.setdefault(name, {})
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each of about two megabytes or of one longer text."""
     starts = bounds_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy())[:-1]
@@ -72,7 +90,13 @@ def map_batches(
     """Applies `function` to each partition's batches. It yields arrays by name, which become the DDL `columns`."""
     prepare_workers(rows.sparkSession)
     schema = _arrow_schema(columns)
-    return rows.mapInArrow(lambda batches: (_record_batch(made, schema) for made in function(batches)), columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_memory(function)
+        yield from (_record_batch(made, schema) for made in function(batches))
+        _return_free_memory()
+
+    return rows.mapInArrow(run, columns)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
@@ -88,6 +112,7 @@ def map_text(spark: SparkSession, text: Column, function: Callable[[pa.Array], C
     schema = _arrow_schema(columns)
 
     def apply(texts: pa.Array) -> pa.Array:
+        worker_memory(function)
         return _record_batch(function(texts), schema).to_struct_array()
 
     return F.arrow_udf(apply, StructType.fromDDL(columns))(text.cast("string"))

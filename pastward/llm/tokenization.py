@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pastward.llm.arrays import bounds_of, spread
-from pastward.llm.tasks import Columns, map_batches, text_batches, texts_of
+from pastward.llm.tasks import Columns, map_batches, text_batches, texts_of, worker_memory
 from pastward.llm.words import split_words
 
 _ID = np.dtype("<u4")
@@ -37,7 +36,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._whole(_SPACING_PROBE) == b"".join(map(self._whole, _SPACING_PROBE.split()))
-        # Arrays take a tenth of the memory of a dictionary, and a worker keeps them while other jobs run.
+        # Arrays take a tenth of the memory of a dictionary.
         self._words = self._ids = pa.array([], pa.large_binary())
         self._uses = np.zeros(0, np.int32)
 
@@ -82,12 +81,6 @@ class _Encoder:
         return [data[first:last] for first, last in zip(bounds, bounds[1:])]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """A worker's encoder, whose cache serves all of its tasks."""
-    return _Encoder(definition)
-
-
 def cut_pieces(documents: DataFrame, tokenizer_path: str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Each document's ids, followed by `end_id`, in pieces of `capacity` of which the last may be shorter.
 
@@ -98,8 +91,10 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, *, capacity: int = 204
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if (kept := worker_memory(cut)).get("definition") != definition.value:
+            kept.update(definition=definition.value, encoder=_Encoder(definition.value))
         for batch in text_batches(batches):
-            ids, bounds = _encoder(definition.value).encode(batch["text"])
+            ids, bounds = kept["encoder"].encode(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             owners, numbers = spread(-(-totals // capacity))
             lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
