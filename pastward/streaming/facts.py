@@ -166,7 +166,7 @@ def start_live_as_of(
     what came before the feed. `log` keeps the changes so far.
     """
     fact_names = [columns.id, *spec.key, columns.at]
-    answers, logged = columns.timed_table(spark, target), Table(spark, log, cluster_by=spec.key)
+    answers, logged = columns.timed_table(spark, target), Table(spark, log, cluster_by=spec.key, buckets=spec.buckets)
 
     def answer(asked: DataFrame) -> None:
         span = _time_range(asked, columns.at)
