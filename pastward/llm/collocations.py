@@ -27,9 +27,9 @@ def count_phrases(documents: DataFrame, *, min_count: int, max_words: int) -> Da
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
     words = run_words(documents.select(lang, F.col("text").cast("string")), min_count, max_words)
-    run, columns = Window.partitionBy("lang", "run").orderBy("place"), [f"word_{i}" for i in range(max_words)]
+    run, columns = Window.partitionBy("lang", "run", "starts").orderBy("place"), [f"w{i}" for i in range(max_words)]
     leads = {name: F.lead("word", ahead, _PAD).over(run) for ahead, name in enumerate(columns) if ahead}
-    windows = words.withColumns({columns[0]: F.col("word"), **leads}).where("starts")
+    windows = words.withColumns({columns[0]: F.col("word"), **leads}).where("place < starts")
     longest = windows.groupBy("lang", *columns).agg(F.sum("count").alias("count"))
 
     prefixes = longest.rollup("lang", *columns).agg(F.sum("count").alias("count"))

@@ -1,18 +1,19 @@
 """Cuts texts into the runs of words within which a frequent phrase can lie.
 
-No phrase is more frequent than a pair of neighbouring words in it. Cutting a text between the words of every rare pair
-thus loses no occurrence of a frequent phrase, and what is left is short and repeats a lot. Words and pairs are known
-here by hashes, and a collision can only leave a cut unmade.
+No phrase is more frequent than any three neighbouring words in it. Ending a run where those are rare thus loses no
+occurrence of a frequent phrase, and what is left is short and repeats a lot. This is only a screen: it knows words by
+hashes, where a collision can but leave a run longer, and none of its counts is ever reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ _HASHES_IN_HAND = 1 << 22
 _BITS_A_HASH = 32
 _MOST_FILTER_BITS = 1 << 28
 _STARTS_A_RUN = 32
+# The lengths that each pass of the screen counts. The second skips whatever holds a rare pair.
+_PASSES = ((1, 2), (3,))
 
 
 @dataclass(frozen=True)
@@ -55,33 +58,40 @@ class _Batch:
         rows = (np.searchsorted(text_bounds, cuts[:-1], side="right") - 1)[owners]
         return cls(words, rows, words.hashes() ^ batch["seed"].to_numpy().view(np.uint64)[rows], places > 0)
 
-    @property
-    def pair_hashes(self) -> np.ndarray:
-        """The hash of each word together with the one before it."""
-        return mix(np.roll(self.hashes, 1)) + self.hashes
+    def screened(self, filters: Mapping[int, np.ndarray], longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1, the hash of the words from each place on, and whether they may be frequent."""
+        hashes, possible, found = self.hashes, np.ones(len(self.hashes), bool), []
+        for length in range(1, longest + 1):
+            if length > 1:
+                hashes = mix(hashes) + np.roll(self.hashes, 1 - length)
+                possible = possible & np.roll(possible & self.follows, -1)
+            short = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+            if (bitmap := filters.get(length)) is not None:
+                asked = np.flatnonzero(possible)
+                possible[asked] = (bitmap[(short[asked] >> 6) % len(bitmap)] >> (short[asked] & 63)) & 1 > 0
+            found.append((short, possible))
+        return found
 
 
-def _shortened(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+def _frequent_filter(texts: DataFrame, filters: Broadcast, lengths: Sequence[int], min_count: int) -> np.ndarray:
+    """A bitmap with a bit set for every frequent phrase of these lengths. It has 32 MB at most, and then fills up."""
 
-
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def counted(held: list[np.ndarray]) -> Columns:
         return dict(zip(("hash", "count"), np.unique(np.concatenate(held), return_counts=True)))
 
-    held = []
-    for batch in map(_Batch.of, text_batches(batches)):
-        held += [_shortened(batch.hashes), _shortened(batch.pair_hashes[batch.follows])]
-        if sum(map(len, held)) >= _HASHES_IN_HAND:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in map(_Batch.of, text_batches(batches)):
+            found = batch.screened(filters.value, lengths[-1])[lengths[0] - 1 :]
+            held += [hashes[possible] for hashes, possible in found]
+            if sum(map(len, held)) >= _HASHES_IN_HAND:
+                yield counted(held)
+                held = []
+        if held:
             yield counted(held)
-            held = []
-    if held:
-        yield counted(held)
-
 
-def _frequent_filter(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap in which every frequent word and pair has its bit set. It has 32 MB at most, and then fills up."""
-    counts = map_batches(texts.drop("lang"), _count_hashes, "hash bigint, count bigint")
+    # The tasks have summed their own hashes, so Spark need not try to before the shuffle.
+    counts = map_batches(texts.drop("lang"), count, "hash bigint, count bigint").repartition("hash")
     frequent = materialize(counts.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
     size = min(frequent.count() * _BITS_A_HASH, _MOST_FILTER_BITS) // 64 + 1
     cells = frequent.groupBy(F.expr(f"int(hash DIV 64 % {size}) AS cell"))
@@ -91,42 +101,44 @@ def _frequent_filter(texts: DataFrame, min_count: int) -> np.ndarray:
     return bitmap
 
 
-def _may_be_frequent(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    short = _shortened(hashes)
-    return (bitmap[(short >> 6) % len(bitmap)] >> (short & 63)) & 1 > 0
-
-
-def _runs(source: pa.RecordBatch, bitmap: np.ndarray, max_words: int) -> Columns:
+def _runs(source: pa.RecordBatch, filters: Mapping[int, np.ndarray], max_words: int) -> Columns:
     batch = _Batch.of(source)
-    known = _may_be_frequent(bitmap, batch.hashes)
-    linked = batch.follows & known & np.roll(known, 1) & _may_be_frequent(bitmap, batch.pair_hashes)
-    bounds = np.append(np.flatnonzero(~linked), len(linked))
+    word, pair, triple = (possible for _, possible in batch.screened(filters, 3))
+    # A place shares its run with the next if a frequent triple starts there. The run's last place adds its pair.
+    bounds = np.append(np.flatnonzero(~np.roll(triple, 1)), len(triple))
     owners, parts = spread(-(-np.diff(bounds) // _STARTS_A_RUN))
-    firsts = bounds[owners] + parts * _STARTS_A_RUN
-    sizes = np.minimum(bounds[owners + 1] - firsts, _STARTS_A_RUN + max_words - 1)
+    firsts, ends = bounds[owners] + parts * _STARTS_A_RUN, bounds[owners + 1]
+    sizes = np.minimum(ends + pair[ends - 1] - firsts, _STARTS_A_RUN + max_words - 1)
 
     members, places = spread(sizes)
     chosen = firsts[members] + places
     spellings = pa.concat_arrays([batch.words.strings().cast(pa.binary()), pa.array([RARE.encode()])])
-    words = as_lists(spellings.take(np.where(known[chosen], chosen, len(known))), bounds_of(sizes))
-    runs = pa.table({"lang": source["lang"].take(batch.rows[firsts]), "run": pc.binary_join(words, b" ")})
-    counted = runs.group_by(["lang", "run"], use_threads=False).aggregate([([], "count_all")])
-    return {"lang": counted["lang"], "run": counted["run"], "count": counted["count_all"]}
+    words = as_lists(spellings.take(np.where(word[chosen], chosen, len(word))), bounds_of(sizes))
+    runs = {
+        "lang": source["lang"].take(batch.rows[firsts]),
+        "run": pc.binary_join(words, b" "),
+        "starts": np.minimum(ends - firsts, _STARTS_A_RUN),
+    }
+    counted = pa.table(runs).group_by(list(runs), use_threads=False).aggregate([([], "count_all")])
+    return {**{name: counted[name] for name in runs}, "count": counted["count_all"]}
 
 
 def run_words(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """The words of each distinct `run` in rows of `lang` and `text`: `place`, `word`, and the run's `count`.
 
-    Every word of the texts is in one run with `starts` true, a rare one alone and as `RARE`. A long run comes in
-    parts, each of which ends with the next one's first words, so that no phrase of up to `max_words` is cut.
+    Every word of the texts is among the first `starts` of just one run, a rare one alone and as `RARE`. The run's
+    further words are as many as any frequent phrase of up to `max_words` needs. A long run comes in parts.
     """
-    texts = texts.withColumn("seed", F.xxhash64("lang"))
-    bitmap = texts.sparkSession.sparkContext.broadcast(_frequent_filter(texts, min_count))
+    texts, context = texts.withColumn("seed", F.xxhash64("lang")), texts.sparkSession.sparkContext
+    filters = context.broadcast({})
+    for lengths in _PASSES:
+        bitmap, earlier = _frequent_filter(texts, filters, lengths, min_count), filters
+        filters = context.broadcast(earlier.value | dict.fromkeys(lengths, bitmap))
+        earlier.unpersist()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_runs(batch, bitmap.value, max_words) for batch in text_batches(batches))
+        return (_runs(batch, filters.value, max_words) for batch in text_batches(batches))
 
-    runs = map_batches(texts, cut, "lang string, run binary, count bigint")
-    runs = runs.groupBy("lang", "run").agg(F.sum("count").alias("count"))
-    words = runs.select("*", F.posexplode(F.split(F.col("run").cast("string"), " ")).alias("place", "word"))
-    return words.withColumn("starts", F.col("place") < _STARTS_A_RUN)
+    runs = map_batches(texts, cut, "lang string, run binary, starts int, count bigint")
+    runs = runs.groupBy("lang", "run", "starts").agg(F.sum("count").alias("count"))
+    return runs.select("*", F.posexplode(F.split(F.col("run").cast("string"), " ")).alias("place", "word"))
