@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,8 +54,10 @@ def change_probabilities(events: DataFrame, key: str, moment: datetime, horizon:
     if positives in (0, count):
         return profiles.select(key, "changed", F.lit((positives + 1) / (count + 2)).alias("probability"))
     model = LogisticRegression(regParam=_REGULARISATION, maxIter=25).fit(examples)
-    probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
-    return model.transform(profiles).select(key, "changed", probability.alias("probability"))
+    # The fitted model refers to its session, which Spark cannot send to a task once it has observed any metrics.
+    margin = sum(F.col(name) * weight for name, weight in zip(_FEATURES, model.coefficients.toArray().tolist()))
+    probability = F.round(1 / (1 + F.exp(-margin - model.intercept)), _PROBABILITY_DIGITS)
+    return profiles.select(key, "changed", probability.alias("probability"))
 
 
 def hourly_baseline(

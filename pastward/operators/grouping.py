@@ -36,7 +36,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: Sizing | None = None
 ) -> DataFrame:
-    """Joins `rows` to a table with one row per key. Null key columns match each other.
+    """Joins `rows` to a table with one row per key, or a few. Null key columns match each other.
 
     `sized_by` is sampled for hot keys: the rows themselves, or cheaper ones with their distribution. A hot key's rows
     are then salted by their content, and its lookup row is repeated for each salt, so they spread over all tasks.
