@@ -3,186 +3,144 @@
 Every window of an item is a set of word shingles. A stretch of text that holds enough of them must hold one of the
 window's rarest few, so only those are joined to the documents. Each match fixes where the window would lie, and the
 stretch there is compared with it word by word. Words are compared as text, never by hash.
+
+Windows and prefixes are tables, so the benchmark may have any size. The documents are read twice, to count the
+benchmark's shingles and to probe, and only the few words around a shingle that passes a Bloom filter leave their task.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pastward.llm.arrays import as_lists, bounds_of, find, spread
+from pastward.llm.arrays import as_lists, bounds_of, mix, spread
+from pastward.llm.hash_filter import HashFilter
 from pastward.llm.tasks import Columns, join_side, map_batches, text_batches, texts_of
 from pastward.llm.words import PUNCTUATION, Words, split_words
+from pastward.operators.grouping import join_lookup
 from pastward.session import materialize
 
 _SHINGLE_WORDS = 3
-# Three word numbers of this many bits make a shingle's exact key.
-_WORD_BITS = 21
-_CANDIDATES_AT_ONCE = 1 << 18
-_HIT_COLUMNS = (
-    "doc_id bigint, text_hash bigint, n_words bigint, starts array<int>, ends array<int>, items array<string>"
-)
-
-
-def _keys(numbers: np.ndarray, width: int) -> np.ndarray:
-    """The key of the shingle of `width` words at each place along the last axis that has room for one."""
-    places = numbers.shape[-1] - width + 1
-    return sum(numbers[..., step : step + places] << (_WORD_BITS * step) for step in range(width))
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """A block of the benchmark. Words are numbered from 1, and 0 pads the windows of short items."""
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    lengths: np.ndarray
-    item_ids: list[str | None]
-    items: np.ndarray
-    item_bounds: np.ndarray
-    # The distinct shingles' keys, and the index among them of each window's shingles, or -1 past its end.
-    keys: np.ndarray
-    shingles: np.ndarray
-    # How many of its shingles each window needs, and the prefix: a window and an offset in it, by shingle.
-    needed: np.ndarray | None = None
-    prefix: np.ndarray | None = None
-    prefix_bounds: np.ndarray | None = None
-
-    @classmethod
-    def of(cls, items: pa.Table, size: int) -> _Windows:
-        words = split_words(items["text"].combine_chunks(), PUNCTUATION)
-        coded = words.strings().dictionary_encode()
-        if len(coded.dictionary) >= 1 << _WORD_BITS:
-            raise ValueError("a block of the benchmark has too many distinct words; lower block_bytes")
-        numbers = np.concatenate([coded.indices.to_numpy() + 1, np.zeros(size)]).astype(np.int64)
-        owners, offsets = spread(np.where(words.counts >= size, words.counts - size + 1, words.counts > 0))
-        rows = numbers[(words.bounds[owners] + offsets)[:, None] + np.arange(size)]
-        rows[np.arange(size) >= words.counts[owners, None]] = 0
-        rows, window = np.unique(rows, axis=0, return_inverse=True)
-        pairs = np.unique(np.column_stack([window, owners]), axis=0)
-
-        lengths, width = np.count_nonzero(rows, axis=1), min(size, _SHINGLE_WORDS)
-        all_keys = _keys(rows, width)
-        real = np.arange(all_keys.shape[1]) <= np.maximum(lengths - width, 0)[:, None]
-        keys = np.unique(all_keys[real])
-        shingles = np.where(real, np.searchsorted(keys, all_keys), -1)
-        item_bounds = bounds_of(np.bincount(pairs[:, 0], minlength=len(rows)))
-        item_ids = items["item_id"].to_pylist()
-        return cls(coded.dictionary, rows, lengths, item_ids, pairs[:, 1], item_bounds, keys, shingles)
-
-    def with_prefix(self, frequencies: np.ndarray, min_containment: float) -> _Windows:
-        """A window may miss all but `needed` of its shingles, so its prefix is one more than those, rarest first."""
-        counts = np.count_nonzero(self.shingles >= 0, axis=1)
-        needed = np.maximum(np.ceil(min_containment * counts - 1e-9), 1).astype(np.int64)
-        by_rarity = np.argsort(np.where(self.shingles >= 0, frequencies[self.shingles], np.inf), axis=1, kind="stable")
-        windows, ranks = spread(counts - needed + 1)
-        offsets = by_rarity[windows, ranks]
-        shingles = self.shingles[windows, offsets]
-        prefix = np.column_stack([windows, offsets])[np.argsort(shingles, kind="stable")]
-        bounds = bounds_of(np.bincount(shingles, minlength=len(self.keys)))
-        return replace(self, needed=needed, prefix=prefix, prefix_bounds=bounds)
-
-    def number(self, words: Words) -> np.ndarray:
-        """Each word's number, or 0 if no item has it, followed by a window's length of padding."""
-        found = pc.fill_null(pc.index_in(words.strings(), self.vocabulary), -1).to_numpy()
-        return np.concatenate([found + 1, np.zeros(self.words.shape[1], np.int64)])
-
-    def occurrences(self, words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the benchmark's shingles occur in the texts, and which ones."""
-        places, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        known = (numbers > 0).astype(np.int64)
-        for width in np.unique(np.minimum(self.lengths, _SHINGLE_WORDS)).tolist():
-            starts = np.flatnonzero(_keys(known, width) == _keys(np.ones(width, np.int64), width))
-            found = find(self.keys, _keys(numbers, width)[starts])
-            starts, found = starts[found >= 0], found[found >= 0]
-            whole = starts + width <= words.bounds[np.searchsorted(words.bounds, starts, side="right")]
-            places.append(starts[whole])
-            shingles.append(found[whole])
-        return np.concatenate(places), np.concatenate(shingles)
-
-    def matches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The text, the first word and the window of each match, from a bounded number of candidates at a time."""
-        numbers = self.number(words)
-        places, shingles = self.occurrences(words, numbers)
-        partners = np.diff(self.prefix_bounds)[shingles]
-        cuts = np.flatnonzero(np.diff(np.cumsum(partners) // _CANDIDATES_AT_ONCE)) + 1
-        for part in np.split(np.arange(len(places)), cuts):
-            owners, ranks = spread(partners[part])
-            at = places[part[owners]]
-            windows, offsets = self.prefix[self.prefix_bounds[shingles[part[owners]]] + ranks].T
-            texts = np.searchsorted(words.bounds, at, side="right") - 1
-            starts, lengths = at - offsets, self.lengths[windows]
-            long_enough = words.counts[texts] >= lengths
-            in_position = (starts >= words.bounds[texts]) & (starts + lengths <= words.bounds[texts + 1])
-            texts, starts, windows = (each[long_enough & in_position] for each in (texts, starts, windows))
-            contained = self._shared_shingles(numbers, starts, windows) >= self.needed[windows]
-            yield texts[contained], starts[contained], windows[contained]
-
-    def _shared_shingles(self, numbers: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        expected = self.words[windows]
-        size = expected.shape[1]
-        differs = (numbers[starts[:, None] + np.arange(size)] != expected) & (expected > 0)
-        intact = _keys(differs.astype(np.int64), min(size, _SHINGLE_WORDS)) == 0
-        return np.count_nonzero(intact & (self.shingles[windows] >= 0), axis=1)
-
-    def hits(self, texts: pa.Array) -> Columns:
-        words = split_words(texts, PUNCTUATION)
-        # One unused place after each text keeps the stretches of neighbouring texts apart.
-        cover, found = np.zeros(len(words.starts) + len(texts) + 1, np.int64), [set() for _ in range(len(texts))]
-        for owners, starts, windows in self.matches(words):
-            np.add.at(cover, starts + owners, 1)
-            np.add.at(cover, starts + owners + self.lengths[windows], -1)
-            match, ranks = spread(np.diff(self.item_bounds)[windows])
-            pairs = np.unique(owners[match] * len(self.item_ids) + self.items[self.item_bounds[windows[match]] + ranks])
-            for text, item in zip(*np.divmod(pairs, max(len(self.item_ids), 1))):
-                found[text].add(self.item_ids[item])
-        edges = np.flatnonzero(np.diff(np.cumsum(cover) > 0, prepend=False))
-        firsts = words.bounds + np.arange(len(texts) + 1)
-        bounds = np.searchsorted(edges[::2], firsts)
-        shift = np.repeat(firsts[:-1], np.diff(bounds))
-        return {
-            "n_words": words.counts,
-            "starts": as_lists(edges[::2] - shift, bounds),
-            "ends": as_lists(edges[1::2] - shift, bounds),
-            "items": [sorted(ids - {None}) for ids in found],
-        }
-
-
-def _search_block(documents: DataFrame, windows: _Windows, min_containment: float) -> DataFrame:
-    context = documents.sparkSession.sparkContext
-    unordered = context.broadcast(windows)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        block = unordered.value
-        totals = np.zeros(len(block.keys), np.int64)
+_FILTER_PROBES = 3
+_PROBES_AT_ONCE = 1 << 16
+_MOST_BROADCAST_BYTES = 1 << 25
+_DOCUMENT = ("doc_id", "text_hash", "n_words")
+_WINDOW_COLUMNS = "item_id string, passage binary, length int, shingles array<bigint>"
+_PROBE_COLUMNS = "doc_id bigint, text_hash bigint, n_words bigint, hash bigint, place int, context binary"
+
+
+def _shingles(words: Words) -> np.ndarray:
+    """For each width from one word, the hash of the shingle at each place. Only very short items need the narrow."""
+    hashes = [own := words.hashes()]
+    for step in range(1, _SHINGLE_WORDS):
+        hashes.append(mix(hashes[-1]) + np.roll(own, -step))
+    return np.stack(hashes).view(np.int64)
+
+
+def _passages(spellings: pa.Array, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    members, places = spread(sizes)
+    return pc.binary_join(as_lists(spellings.take(firsts[members] + places).cast(pa.binary()), bounds_of(sizes)), b" ")
+
+
+def _windows(benchmark: DataFrame, size: int) -> DataFrame:
+    """Each item's windows: the `passage` of `length` words, and the hashes of its `shingles` in their order."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches):
             words = split_words(batch["text"], PUNCTUATION)
-            np.add.at(totals, block.occurrences(words, block.number(words))[1], 1)
-        yield {"shingle": np.flatnonzero(totals), "count": totals[totals > 0]}
+            owners, offsets = spread(np.where(words.counts >= size, words.counts - size + 1, words.counts > 0))
+            firsts, lengths = words.bounds[owners] + offsets, np.minimum(words.counts[owners], size)
+            widths = np.minimum(lengths, _SHINGLE_WORDS)
+            members, places = spread(counts := lengths - widths + 1)
+            shingles = as_lists(_shingles(words)[widths[members] - 1, firsts[members] + places], bounds_of(counts))
+            passages, items = _passages(words.strings(), firsts, lengths), batch["item_id"].take(owners)
+            yield {"item_id": items, "passage": passages, "length": lengths, "shingles": shingles}
+
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    return map_batches(items, cut, _WINDOW_COLUMNS).distinct()
 
-    counts = map_batches(documents.select("text"), count, "shingle int, count bigint")
-    counts = counts.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
-    frequencies = np.zeros(len(windows.keys) + 1)
-    frequencies[counts["shingle"].to_numpy()] = counts["count"].to_numpy()
-    ordered = context.broadcast(windows.with_prefix(frequencies, min_containment))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _occurrences(words: Words, wanted: HashFilter, widths: Sequence[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The hash, the text and the place in it of each shingle that passes the filter, a bounded number at a time."""
+    shingles = _shingles(words)
+    for width in widths:
+        found = np.flatnonzero(wanted.passing(shingles[width - 1]))
+        for part in np.split(found, range(_PROBES_AT_ONCE, len(found), _PROBES_AT_ONCE)):
+            texts = np.searchsorted(words.bounds, part, side="right") - 1
+            whole = part + width <= words.bounds[texts + 1]
+            yield shingles[width - 1, part[whole]], texts[whole], (part - words.bounds[texts])[whole]
+
+
+def _prefixes(documents: DataFrame, windows: DataFrame, widths: Sequence[int], min_containment: float) -> DataFrame:
+    """A window may miss all but `needed` of its shingles, so its prefix is one more than those, rarest first."""
+    count = F.size("shingles").alias("count")
+    entries = windows.select("passage", "length", count, F.posexplode("shingles").alias("offset", "hash"))
+    wanted = documents.sparkSession.sparkContext.broadcast(HashFilter.of(entries, _FILTER_PROBES))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches):
-            yield {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **ordered.value.hits(batch["text"])}
+            for hashes, _, _ in _occurrences(split_words(batch["text"], PUNCTUATION), wanted.value, widths):
+                yield dict(zip(("hash", "frequency"), np.unique(hashes, return_counts=True)))
+
+    frequencies = map_batches(documents.select("text"), tally, "hash bigint, frequency bigint")
+    frequencies = frequencies.groupBy("hash").agg(F.sum("frequency").alias("frequency"))
+    rank = F.row_number().over(Window.partitionBy("passage").orderBy("frequency", "offset"))
+    needed = F.greatest(F.ceil(min_containment * F.col("count") - 1e-9), F.lit(1))
+    ranked = join_lookup(entries.distinct(), frequencies, ["hash"], "left", sized_by=entries)
+    prefixes = materialize(ranked.withColumns({"rank": rank, "needed": needed}).where("rank <= count - needed + 1"))
+    wanted.unpersist()
+    return prefixes.drop("frequency", "rank")
+
 
-    return map_batches(documents.withColumn("text_hash", F.xxhash64("text")), search, _HIT_COLUMNS)
+def _probes(documents: DataFrame, prefixes: DataFrame, widths: Sequence[int], reach: int) -> DataFrame:
+    """A bare row for each document, and one with the `context` of `reach` words around each likely prefix shingle."""
+    wanted = documents.sparkSession.sparkContext.broadcast(HashFilter.of(prefixes, _FILTER_PROBES))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            words = split_words(batch["text"], PUNCTUATION)
+            own = {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_words": pa.array(words.counts)}
+            yield own | dict.fromkeys(("hash", "place", "context"), pa.nulls(len(batch)))
+            spellings = words.strings()
+            for hashes, texts, places in _occurrences(words, wanted.value, widths):
+                firsts, ends = np.maximum(places - reach, 0), np.minimum(places + reach + 1, words.counts[texts])
+                context = _passages(spellings, words.bounds[texts] + firsts, ends - firsts)
+                found = {"hash": hashes, "place": places, "context": context}
+                yield {name: values.take(texts) for name, values in own.items()} | found
+
+    probes = materialize(map_batches(documents.withColumn("text_hash", F.xxhash64("text")), probe, _PROBE_COLUMNS))
+    wanted.unpersist()
+    return probes
+
+
+def _join_passages(rows: DataFrame, passages: DataFrame, key: str) -> DataFrame:
+    """Joins a stored table of the benchmark: by a broadcast if it is small, and else with the rows' hot keys salted."""
+    size = passages.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= _MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(passages), key)
+    return join_lookup(rows, passages, [key], sized_by=rows)
+
+
+def _matches(probes: DataFrame, prefixes: DataFrame, reach: int) -> DataFrame:
+    """Each document's stretches, from `start` to `end`, that contain a window's `passage`."""
+    candidates = _join_passages(probes.where("hash IS NOT NULL"), prefixes, "hash")
+    placed = candidates.withColumn("start", F.col("place") - F.col("offset"))
+    bounded = placed.where("n_words >= length AND start >= 0 AND start + length <= n_words")
+    stretch = f"slice(split(string(context), ' '), greatest(least(place, {reach}) - offset, 0) + 1, length)"
+    intact = f"i -> slice(pair.stretch, i, {_SHINGLE_WORDS}) = slice(pair.words, i, {_SHINGLE_WORDS})"
+    # An array of one keeps Catalyst from splitting both texts again for every shingle.
+    pair = f"array(struct({stretch} AS stretch, split(string(passage), ' ') AS words))"
+    contained = bounded.where(f"exists({pair}, pair -> size(filter(sequence(1, count), {intact})) >= needed)")
+    return contained.select(*_DOCUMENT, "passage", "start", (F.col("start") + F.col("length")).alias("end"))
 
 
 def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Unites the stretches that several blocks of the benchmark found in a text. Starts and ends come sorted."""
+    """Unites a text's stretches where they touch. Starts and ends come sorted."""
     for batch in batches:
         starts, ends = (batch[name].flatten().to_numpy() for name in ("starts", "ends"))
         owners, places = spread(pc.list_value_length(batch["starts"]).to_numpy())
@@ -193,12 +151,7 @@ def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def find_contamination(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    *,
-    window: int = 10,
-    min_containment: float = 1.0,
-    block_bytes: int = 1 << 21,
+    documents: DataFrame, benchmark: DataFrame, *, window: int = 10, min_containment: float = 1.0
 ) -> DataFrame:
     """For each document, where the items of `benchmark` (`item_id`, `text`) occur in it.
 
@@ -208,29 +161,23 @@ def find_contamination(
 
     The result has `doc_id`, `text_hash`, `n_words`, the sorted `items` that occur, the merged `spans` of words that
     they cover (`start` from 0, exclusive `end`) and `n_hit`, the number of those words. Null and empty texts have no
-    words. Repeated rows give one row. An item without an id marks words but is not listed.
-
-    The benchmark goes to the executors in blocks of about `block_bytes`, each of which reads the documents twice:
-    to count its shingles in all of them, and to search.
+    words, and a very long one is searched whole. Repeated rows give one row. An item without an id marks words but is
+    not listed. An empty table gives no row, an empty benchmark no hit, and other columns play no part.
     """
     if window < 1 or not 0 < min_containment <= 1:
         raise ValueError("window must be positive, and min_containment above 0 and at most 1")
-    documents = texts_of(documents)
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [
-        _search_block(
-            documents, _Windows.of(items.where(block == number).distinct().toArrow(), window), min_containment
-        )
-        for number in range(blocks)
-    ]
-    united = reduce(DataFrame.union, found).withColumn("spans", F.arrays_zip("starts", "ends"))
-    spans = F.array_distinct(F.flatten(F.collect_set("spans")))
-    united = united.groupBy("doc_id", "text_hash", "n_words").agg(
-        F.array_sort(spans["starts"]).alias("starts"),
-        F.array_sort(spans["ends"]).alias("ends"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+    documents, windows = texts_of(documents), materialize(_windows(benchmark, window))
+    widths = windows.agg(F.collect_set(F.least("length", F.lit(_SHINGLE_WORDS)))).first()[0]
+    prefixes = _prefixes(documents, windows, widths, min_containment)
+    probes = _probes(documents, prefixes, widths, window - 1)
+    hits = _join_passages(_matches(probes, prefixes, window - 1), windows.select("passage", "item_id"), "passage")
+
+    everything = hits.unionByName(probes.where("hash IS NULL").select(*_DOCUMENT), allowMissingColumns=True)
+    spans = F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end")))
+    united = everything.groupBy(*_DOCUMENT).agg(
+        F.array_sort(spans["start"]).alias("starts"),
+        F.array_sort(spans["end"]).alias("ends"),
+        F.array_sort(F.collect_set("item_id")).alias("items"),
     )
     columns = "doc_id bigint, text_hash bigint, n_words bigint, items array<string>"
     merged = map_batches(united, _merge_spans, f"{columns}, spans array<struct<start: bigint, end: bigint>>")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pastward.llm.arrays import as_lists, bounds_of, mix, spread
+from pastward.llm.hash_filter import HashFilter
 from pastward.llm.tasks import Columns, map_batches, text_batches
 from pastward.llm.words import Words, split_words
 from pastward.session import materialize
@@ -31,8 +32,6 @@ RARE = "."
 _IS_BREAK = bytes(code in _BREAKS for code in range(256))
 _HASH_BITS = 40
 _HASHES_IN_HAND = 1 << 22
-_BITS_A_HASH = 32
-_MOST_FILTER_BITS = 1 << 28
 _STARTS_A_RUN = 32
 # The lengths that each pass of the screen counts. The second skips whatever holds a rare pair.
 _PASSES = ((1, 2), (3,))
@@ -58,7 +57,7 @@ class _Batch:
         rows = (np.searchsorted(text_bounds, cuts[:-1], side="right") - 1)[owners]
         return cls(words, rows, words.hashes() ^ batch["seed"].to_numpy().view(np.uint64)[rows], places > 0)
 
-    def screened(self, filters: Mapping[int, np.ndarray], longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    def screened(self, filters: Mapping[int, HashFilter], longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1, the hash of the words from each place on, and whether they may be frequent."""
         hashes, possible, found = self.hashes, np.ones(len(self.hashes), bool), []
         for length in range(1, longest + 1):
@@ -66,15 +65,15 @@ class _Batch:
                 hashes = mix(hashes) + np.roll(self.hashes, 1 - length)
                 possible = possible & np.roll(possible & self.follows, -1)
             short = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-            if (bitmap := filters.get(length)) is not None:
+            if length in filters:
                 asked = np.flatnonzero(possible)
-                possible[asked] = (bitmap[(short[asked] >> 6) % len(bitmap)] >> (short[asked] & 63)) & 1 > 0
+                possible[asked] = filters[length].passing(short[asked])
             found.append((short, possible))
         return found
 
 
-def _frequent_filter(texts: DataFrame, filters: Broadcast, lengths: Sequence[int], min_count: int) -> np.ndarray:
-    """A bitmap with a bit set for every frequent phrase of these lengths. It has 32 MB at most, and then fills up."""
+def _frequent_filter(texts: DataFrame, filters: Broadcast, lengths: Sequence[int], min_count: int) -> HashFilter:
+    """A filter that every frequent phrase of these lengths passes."""
 
     def counted(held: list[np.ndarray]) -> Columns:
         return dict(zip(("hash", "count"), np.unique(np.concatenate(held), return_counts=True)))
@@ -92,16 +91,11 @@ def _frequent_filter(texts: DataFrame, filters: Broadcast, lengths: Sequence[int
 
     # The tasks have summed their own hashes, so Spark need not try to before the shuffle.
     counts = map_batches(texts.drop("lang"), count, "hash bigint, count bigint").repartition("hash")
-    frequent = materialize(counts.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
-    size = min(frequent.count() * _BITS_A_HASH, _MOST_FILTER_BITS) // 64 + 1
-    cells = frequent.groupBy(F.expr(f"int(hash DIV 64 % {size}) AS cell"))
-    cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(hash % 64))) AS bits")).toArrow()
-    bitmap = np.zeros(size, np.int64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return bitmap
+    totals = counts.groupBy("hash").agg(F.sum("count").alias("count"))
+    return HashFilter.of(materialize(totals.where(F.col("count") >= min_count)))
 
 
-def _runs(source: pa.RecordBatch, filters: Mapping[int, np.ndarray], max_words: int) -> Columns:
+def _runs(source: pa.RecordBatch, filters: Mapping[int, HashFilter], max_words: int) -> Columns:
     batch = _Batch.of(source)
     word, pair, triple = (possible for _, possible in batch.screened(filters, 3))
     # A place shares its run with the next if a frequent triple starts there. The run's last place adds its pair.
@@ -132,8 +126,8 @@ def run_words(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
     texts, context = texts.withColumn("seed", F.xxhash64("lang")), texts.sparkSession.sparkContext
     filters = context.broadcast({})
     for lengths in _PASSES:
-        bitmap, earlier = _frequent_filter(texts, filters, lengths, min_count), filters
-        filters = context.broadcast(earlier.value | dict.fromkeys(lengths, bitmap))
+        frequent, earlier = _frequent_filter(texts, filters, lengths, min_count), filters
+        filters = context.broadcast(earlier.value | dict.fromkeys(lengths, frequent))
         earlier.unpersist()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pastward.llm import collocations, phrase_runs
+from pastward.llm import collocations, hash_filter
 from pastward.llm.collocations import count_phrases, score_collocations, top_collocations
 from tests.llm.corpus import CLASHING, ODD_TEXTS
 from tests.support import bag, frame, physical_plan
@@ -70,7 +70,7 @@ def test_a_full_filter_changes_no_count_and_one_rollup_gives_all_orders(spark, m
     counts = count_phrases(given, min_count=5, max_words=5)
     plan = physical_plan(counts)
     assert (plan.count("Expand"), plan.count("Generate"), plan.count("Window ")) == (1, 1, 1)
-    monkeypatch.setattr(phrase_runs, "_MOST_FILTER_BITS", 1)
+    monkeypatch.setattr(hash_filter, "_MOST_BITS", 1)
     assert bag(count_phrases(given, min_count=5, max_words=5)) == bag(counts)
 
 

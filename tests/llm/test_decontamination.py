@@ -1,7 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from pastward.llm import decontamination, hash_filter
 from pastward.llm.decontamination import find_contamination, remove_contaminated
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, with_ids, words
 
@@ -38,8 +40,13 @@ def _brute_force(text, containment):
     return len(own), hit, sorted(map(str, items - {None}))
 
 
-@pytest.mark.parametrize(("containment", "block_bytes"), [(1.0, 1 << 21), (1.0, 120), (0.6, 1 << 21)])
-def test_hits_are_those_of_brute_force(spark, containment, block_bytes):
+@pytest.mark.parametrize(("containment", "huge"), [(1.0, False), (1.0, True), (0.6, False)])
+def test_hits_are_those_of_brute_force(spark, slicing_spark, monkeypatch, containment, huge):
+    if huge:
+        # As with a benchmark that overfills the filters and is joined by a salted shuffle.
+        spark = slicing_spark
+        monkeypatch.setattr(hash_filter, "_MOST_BITS", 1)
+        monkeypatch.setattr(decontamination, "_MOST_BROADCAST_BYTES", 0)
     luck, item = random.Random(0), prose(1, 25).split()
     texts = [
         *ODD_TEXTS[:-1],
@@ -55,9 +62,7 @@ def test_hits_are_those_of_brute_force(spark, containment, block_bytes):
         texts.append(
             luck.choice(["", "x ", "short ITEM-here now "]) + ", ".join(part) + luck.choice(["", " one one", " y"])
         )
-    found = find_contamination(
-        frame(spark, texts), _benchmark(spark), min_containment=containment, block_bytes=block_bytes
-    )
+    found = find_contamination(frame(spark, texts), _benchmark(spark), min_containment=containment)
     for doc_id, row in by_id(found).items():
         covered = [word for span in row.spans for word in range(span.start, span.end)]
         assert (row.n_words, set(covered), row["items"]) == _brute_force(texts[doc_id], containment)
@@ -84,6 +89,15 @@ def test_contaminated_rows_go_and_all_others_stay(spark):
     ]
 
 
+def test_the_documents_are_read_twice_however_large_the_benchmark(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    items = [(item, " ".join(f"{'w' * 100}{item}x{i}" for i in range(12))) for item in range(4000)]
+    documents = frame(spark, [f"before {items[77][1]}"]).withColumn("text", counted("text"))
+    (row,) = find_contamination(documents, _benchmark(spark, items)).collect()
+    assert (row.n_hit, row["items"], reads.value) == (12, ["77"], 2)
+
+
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), _benchmark(spark)).collect() == []
     row = find_contamination(frame(spark, ["two words"]), _benchmark(spark, [])).first()
