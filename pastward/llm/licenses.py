@@ -76,6 +76,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     and priority, the earlier rule wins. `score` is 0 without detections and nears 1 with many strong ones.
 
     A null or empty text has no words and no detections, and repeated rows give one row. Only positions are shuffled.
+    A text of any length is scanned whole, an empty table stays empty, and other columns play no part.
     """
     document = ["doc_id", "text_hash"]
     found = _detections(texts_of(documents), rules).repartition(*document).distinct()

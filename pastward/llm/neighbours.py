@@ -166,7 +166,8 @@ def nearest_neighbours(
     Both inputs have `vec_id` and `embedding`. A row with the query's own id is not a candidate. Scores are exact
     sums in double precision, and ties go to the smaller id. A query gets all candidates if there are fewer than `k`.
     Rows without an id, and vectors that are null, zero or hold a null or a non-finite number, take no part. Shorter
-    vectors are padded with zeros, and rows that repeat an id must be copies and count once.
+    vectors are padded with zeros, and rows that repeat an id must be copies and count once. If either table is empty,
+    so is the result. Other columns play no part.
 
     The projections are fitted to `sample_rows` rows, and every row is indexed. Windows are made as wide as `probes`
     of the queries need to find a share `recall` of their true neighbours. Vectors without clusters need wide ones.

@@ -46,7 +46,8 @@ class JaccardJoin:
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer words is one shingle. A null
     or blank text has none and links with nothing. Rows without a `doc_id` take no part. Rows that repeat an id are
     one document, and if their texts differ, the one with the fewest shingles stands for it. A tile holds two blocks
-    of about `block_shingles`, which bounds a task's memory and has no effect on the result.
+    of about `block_shingles`, which bounds a task's memory and has no effect on the result. A text of any length is
+    shingled whole, an empty table stays empty, and other columns play no part.
     """
 
     width: int = 5

@@ -126,7 +126,8 @@ def write_archive(
     The payload is the HTML in UTF-8, and empty if that is null. Of equal payloads of at least `min_revisit_bytes`,
     the one with the smallest id is a response and the others revisit it. A repeated row gives a repeated record,
     a page without an id is always a response, and one without a URL is recorded as `about:blank`. `captured_at` is
-    in UTC. Only the files of tasks that succeeded enter the index, so executors may be lost at any time.
+    in UTC. Only the files of tasks that succeeded enter the index, so executors may be lost at any time. A page of any
+    size is one record, an empty table gives an empty archive, and other columns play no part.
     """
     pages = pages.select(
         F.col("page_id").cast("bigint"),

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from pastward.llm import queries, queries_sql
 from pastward.llm.tokenization import assemble_sequences, tokenizer_file
-from tests.llm.corpus import CLASHING, ODD_TEXTS, frame, prose
+from tests.llm.corpus import CLASHING, ODD_TEXTS, frame, prose, words
 
 COLUMNS = {
     queries.secret_findings: (
@@ -40,10 +40,18 @@ COLUMNS = {
         "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
     ),
     queries.nearest_embeddings: "query_id bigint, rank int, vec_id bigint, score double",
+    queries.source_mix: (
+        "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string, rate double, "
+        "copies bigint"
+    ),
+    queries.phrase_collocations: (
+        "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, score bigint"
+    ),
 }
 STATEMENTS = {
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
     queries.near_duplicate_classes: queries_sql.NEAR_DUPLICATE_CLASSES,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
 }
 
 
@@ -61,6 +69,17 @@ def test_columns_and_exact_results(spark, data_folder, query):
             assert rows == sorted(database.sql(STATEMENTS[query]).fetchall())
 
 
+def test_the_plain_licence_phrases_are_found_wherever_their_words_stand(spark, data_folder):
+    folder, phrases = f"{data_folder}/sf0.01", {"mit": "mit", "apache": "apache", "general public": "gpl"}
+    found = {row.doc_id: row for row in queries.license_scan(spark, folder).collect()}
+    for doc_id, text in queries.load(spark, folder, "documents").select("doc_id", "text").collect():
+        own = words(text)
+        wanted = [([*start.split(), "license"], label) for start, label in phrases.items() if "license" in own]
+        places = {i: label for phrase, label in wanted for i in range(len(own)) if own[i : i + len(phrase)] == phrase}
+        ends, labels = (min(places, default=None), max(places, default=None)), ",".join(sorted(set(places.values())))
+        assert found[doc_id][1:6] == (len(own), len(places), *ends, labels)
+
+
 @pytest.mark.parametrize(
     ("query", "table", "right"),
     [(queries.language_id, "documents", "lang = lang_pred"), (queries.toxicity_scores, "labels", "toxic = predicted")],
