@@ -19,6 +19,8 @@ BROADCAST_KEYS = "spark.pastward.broadcastKeys"
 
 _DEFAULT_BROADCAST_KEYS = 1_000_000
 _MOST_LISTED_KEYS = 1000
+# So many rows hardly ever have few enough keys to be worth the job that would find out.
+_MOST_LISTED_ROWS = 100_000
 
 
 def _struct(names: Sequence[str]) -> str:
@@ -102,6 +104,8 @@ class KeyFilter:
 
     @cached_property
     def _listed(self) -> list[Row] | None:
+        if (self.count or 0) > _MOST_LISTED_ROWS:
+            return None
         most = min(self._limit, _MOST_LISTED_KEYS)
         found = self.keys.distinct().withColumn("_hash", key_hash(self.keys.columns)).take(most + 1)
         return found if len(found) <= most else None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pastward.session import cached
 from pastward.sources.feeds import Feed, KafkaFeed, with_partition
-from pastward.sources.ledger import Ledger, bitmap, bucket, never_applied
+from pastward.sources.ledger import Ledger, bit, never_applied, word
 from pastward.sources.progress import Progress
 from pastward.sources.tables import Table
 
@@ -108,20 +108,14 @@ def _tally(places: DataFrame, ledger: Ledger | None) -> tuple[list[dict], Ledger
     measures = (F.count("*").alias("count"), F.min("seq").alias("first"), F.max("seq").alias("last"))
     if ledger is None:
         return [row.asDict() for row in places.groupBy("partition", "outcome").agg(*measures).collect()], None
-    cells = places.groupBy("partition", "outcome", bucket()).agg(bitmap(F.col("outcome") != _REREAD), *measures)
-    grown, absorbed = ledger.grown()
+    marks, (grown, absorbed) = places.withColumns({"word": word(), "bits": bit()}), ledger.grown()
     if absorbed.parts:
-        cells = cells.unionByName(absorbed.read(places.sparkSession), allowMissingColumns=True)
-    sets = [["partition", "bucket"], ["partition", "outcome"]]
-    both = cells.groupingSets(sets, "partition", "bucket", "outcome").agg(
-        F.bitmap_or_agg("bitmap").alias("bitmap"),
-        F.sum("count").alias("count"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-    )
+        marks = marks.unionByName(absorbed.read(places.sparkSession), allowMissingColumns=True)
+    sets = [["partition", "word"], ["partition", "outcome"]]
+    both = marks.groupingSets(sets, "partition", "word", "outcome").agg(F.bit_or("bits").alias("bits"), *measures)
     tally = F.when(F.col("outcome").isNotNull(), F.struct("partition", "outcome", "count", "first", "last"))
     observed = both.observe(observation := Observation(), F.to_json(F.collect_set(tally)).alias("tallies"))
-    observed.where("bucket IS NOT NULL").select("partition", "bucket", "bitmap").write.parquet(grown.paths[-1])
+    observed.where("word IS NOT NULL").select("partition", "word", "bits").write.parquet(grown.paths[-1])
     return json.loads(observation.get["tallies"]), grown
 
 

@@ -1,7 +1,8 @@
 """An exact record of the offsets that have been applied from a feed, as a Parquet table of bitmaps.
 
 A feed's `seq` may have holes, so the highest one alone cannot tell a reread from a new record that has turned up
-behind it. One bit for each offset can. A row is a `partition`, a `bucket` of 32,768 offsets and their `bitmap`.
+behind it. One bit for each offset can. A row is a `partition`, the number of a `word` of 64 offsets, and its `bits`.
+Words fold in a hash aggregate, which Spark's own four-kilobyte bitmaps cannot, and sparse offsets leave few empty bits.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pastward.sources.folders import Folder
 
-_SCHEMA = "partition int, bucket bigint, bitmap binary"
+_SCHEMA = "partition int, word bigint, bits bigint"
 
 
 def _last_batch(part: str) -> int:
@@ -27,14 +28,14 @@ def batch_count(parts: Sequence[str]) -> int:
     return _last_batch(parts[-1]) if parts else 0
 
 
-def bucket() -> Column:
-    """The bucket of a record's `seq`."""
-    return F.bitmap_bucket_number("seq").alias("bucket")
+def word() -> Column:
+    """The word of a record's `seq`."""
+    return F.shiftright(F.col("seq").cast("bigint"), 6)
 
 
-def bitmap(counted: Column) -> Column:
-    """Aggregates the `counted` records of one bucket."""
-    return F.bitmap_construct_agg(F.when(counted, F.bitmap_bit_position("seq"))).alias("bitmap")
+def bit() -> Column:
+    """A record's own bit in its word."""
+    return F.expr("shiftleft(1L, int(seq & 63))")
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,9 @@ class Ledger:
 
 def never_applied(records: DataFrame, ledgers: Sequence[Ledger], first: int, last: int) -> DataFrame:
     """The records, whose `seq` is from `first` to `last`, that none of the ledgers holds."""
-    position = F.bitmap_bit_position("seq").cast("int")
-    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(position, 3) + 1, 1)), 16, 10).cast("int")
-    is_set = F.bit_get(byte, position % 8) == 1
-    reached = F.col("bucket").between(*(F.bitmap_bucket_number(F.lit(seq)) for seq in (first, last)))
+    same_word = (F.col("partition") == F.col("_partition")) & (word() == F.col("word"))
+    is_set = F.col("bits").bitwiseAND(bit()) != 0
     for ledger in ledgers:
-        applied = ledger.read(records.sparkSession).where(reached).withColumnRenamed("partition", "_partition")
-        same_cell = (F.col("partition") == F.col("_partition")) & (F.bitmap_bucket_number("seq") == F.col("bucket"))
-        # Bitmaps shrink so much on disk that Spark would broadcast far too many of them.
-        records = records.join(applied.hint("merge"), same_cell & is_set, "left_anti")
+        applied = ledger.read(records.sparkSession).where(F.col("word").between(first >> 6, last >> 6))
+        records = records.join(applied.withColumnRenamed("partition", "_partition"), same_word & is_set, "left_anti")
     return records
