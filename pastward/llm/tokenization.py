@@ -75,9 +75,9 @@ class _Encoder:
         return self._ids.take(places)
 
     def _each(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, _ID).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize).tolist()
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        data, starts = np.array(encoding.ids, _ID).tobytes(), [start for start, _ in encoding.offsets]
+        bounds = (np.searchsorted(starts, bounds_of([len(word) + 1 for word in words])) * _ID.itemsize).tolist()
         return [data[first:last] for first, last in zip(bounds, bounds[1:])]
 
 
