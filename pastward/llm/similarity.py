@@ -35,6 +35,8 @@ from pastward.session import materialize
 # The screen counts the shingles whose hash is in the lowest share: this many times what a link may spare.
 _SCREEN_MARGIN = 1.75
 _HUB_TILES_A_BLOCK = 64
+# However short its texts, a block holds about this many sets at most, which bounds the pairs in a tile.
+_BLOCK_SETS = 512
 # A set's role in a cell: a member that links to the hub, any other member, or a visitor from a smaller cell.
 _JOINED, _APART, _GUEST = "joined", "apart", "guest"
 
@@ -60,16 +62,13 @@ class JaccardJoin:
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """For each document: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links lead to."""
-        members, links = self._join(documents, spanning=True)
-        components = connected_components(links).selectExpr("node AS representative", "component")
-        return join_lookup(members, components, ["representative"], "left").select(
-            "doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id")
-        )
+        return self._classes(documents).select("doc_id", "n_shingles", "component_id")
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each `doc_id` with the `representative` of its exact set, and every link (`a` < `b`) of representatives."""
         members, links = self._join(documents, spanning=False)
-        return members, links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        return members.select("doc_id", "n_shingles", "representative"), ordered
 
     def keep_one(self, documents: DataFrame) -> DataFrame:
         """The rows, with all of their columns, except those whose class has a smaller id."""
@@ -94,7 +93,7 @@ class JaccardJoin:
                 hashes, bounds = split_words(batch["text"]).shingles(width)
                 sets = [np.sort(own) for own in np.split(hashes.view(np.int64), bounds[1:-1])]
                 sets = [own[np.concatenate([[True], own[1:] != own[:-1]])[: len(own)]] for own in sets]
-                lowest = [own[: own.searchsorted(highest, "right")] if share else own[:0] for own in sets]
+                lowest = [own[: own.searchsorted(highest, "right")] for own in sets]
                 yield {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(own) for own in sets],
@@ -105,19 +104,17 @@ class JaccardJoin:
         columns = "doc_id bigint, n_shingles bigint, fingerprint binary, shingles array<bigint>"
         return map_batches(documents, shingle, columns)
 
+    def _classes(self, documents: DataFrame) -> DataFrame:
+        members, links = self._join(documents, spanning=True)
+        components = connected_components(links).selectExpr("node AS representative", "component")
+        classed = join_lookup(members, components, ["representative"], "left", sized_by=members)
+        return classed.withColumn("component_id", F.coalesce("component", "representative"))
+
     def _join(self, documents: DataFrame, spanning: bool) -> tuple[DataFrame, DataFrame]:
         documents = texts_of(documents).where("doc_id IS NOT NULL")
-        profile = F.min(F.struct("n_shingles", "fingerprint")).alias("profile")
-        profiles = materialize(self._sets(documents, 0).groupBy("doc_id").agg(profile).select("doc_id", "profile.*"))
-        firsts = profiles.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-        firsts = materialize(firsts.agg(F.min("doc_id").alias("doc_id")))
-        members = join_lookup(profiles, firsts.selectExpr("fingerprint", "doc_id AS first"), ["fingerprint"], "left")
-        members = members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"))
-
-        suspects = join_side(materialize(self._screen(documents, firsts)))
-        sets = self._sets(documents.join(suspects, "doc_id", "left_semi"))
-        sets = sets.join(suspects, ["doc_id", "fingerprint"], "left_semi").drop("fingerprint")
-        sets = materialize(sets.dropDuplicates(["doc_id"]))
+        samples = materialize(self._sets(documents, min(1.0, _SCREEN_MARGIN * (1 - self.threshold))))
+        members = materialize(self._members(samples))
+        sets = self._whole_sets(documents, materialize(self._screen(samples, members)))
         cells, guests = self._cells(sets)
         if not spanning:
             seated = cells.withColumn("role", F.lit(_APART)).unionByName(guests)
@@ -128,17 +125,41 @@ class JaccardJoin:
         seated = cells.join(spokes.selectExpr("b AS doc_id", "a"), "doc_id", "left").withColumn("role", role).drop("a")
         return members, spokes.union(self._compare_blocks(sets, seated.unionByName(guests), True))
 
-    def _screen(self, documents: DataFrame, firsts: DataFrame) -> DataFrame:
+    @staticmethod
+    def _members(samples: DataFrame) -> DataFrame:
+        """For each id: its set's size and fingerprint, whether it is `repeated`, and the set's `representative`."""
+        profile = F.min(F.struct("n_shingles", "fingerprint")).alias("profile")
+        profiles = samples.groupBy("doc_id").agg(profile, (F.count("*") > 1).alias("repeated"))
+        profiles = profiles.select("doc_id", "profile.*", "repeated")
+        firsts = profiles.where("n_shingles > 0").groupBy("fingerprint")
+        firsts = firsts.agg(F.expr("if(count(*) > 1, min(doc_id), NULL) AS representative")).dropna()
+        members = join_lookup(profiles, firsts, ["fingerprint"], "left", sized_by=samples)
+        return members.withColumn("representative", F.coalesce("representative", "doc_id"))
+
+    def _screen(self, samples: DataFrame, members: DataFrame) -> DataFrame:
         """The representatives that might have a link.
 
-        Every document gives the shingles of one range of hashes, so those that only one gives are truly private.
+        Each gives the shingles of one range of hashes, so those that only one gives are truly private. A repeated
+        id always passes, as its count may span several texts.
         """
-        sample = self._sets(documents, min(1.0, _SCREEN_MARGIN * (1 - self.threshold)))
-        sample = sample.select(F.explode("shingles").alias("shingle"), "doc_id")
-        owners = sample.groupBy("shingle").agg(F.expr("if(count(*) = 1, min(doc_id), NULL) AS doc_id"))
+        copies = join_side(members.where("doc_id <> representative").select("doc_id"))
+        postings = samples.join(copies, "doc_id", "left_anti").select(F.explode("shingles").alias("shingle"), "doc_id")
+        owners = postings.groupBy("shingle").agg(F.expr("if(count(*) = 1, min(doc_id), NULL) AS doc_id"))
         private = owners.dropna().groupBy("doc_id").agg(F.count("*").alias("private"))
-        judged = firsts.join(private, "doc_id", "left")
-        return judged.where(f"coalesce(private, 0) <= {self._spare}").select("doc_id", "fingerprint")
+        judged = members.where("doc_id = representative AND n_shingles > 0").join(private, "doc_id", "left")
+        suspects = judged.where(f"repeated OR coalesce(private, 0) <= {self._spare}")
+        return suspects.select("doc_id", "fingerprint", "repeated")
+
+    def _whole_sets(self, documents: DataFrame, suspects: DataFrame) -> DataFrame:
+        """One stored row for each suspect, with all its shingles. Only the sets of repeated ids need regrouping."""
+
+        def sets_of(ids: DataFrame) -> DataFrame:
+            ids = join_side(ids)
+            sets = self._sets(documents.join(ids, "doc_id", "left_semi"))
+            return sets.join(ids, ["doc_id", "fingerprint"], "left_semi").drop("fingerprint")
+
+        sets, repeated = sets_of(suspects.where("NOT repeated")), suspects.where("repeated")
+        return materialize(sets if repeated.isEmpty() else sets.union(sets_of(repeated).dropDuplicates(["doc_id"])))
 
     def _cells(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The hub and size band of each set that shares a prefix shingle, and the same for its visits as a guest."""
@@ -168,17 +189,18 @@ class JaccardJoin:
 
         # Guests go to the larger cell and are pooled there, so its blocks are not repeated for each small neighbour.
         sizes = cells.groupBy("hub").agg(F.struct(F.count("*"), F.min("hub")).alias("standing"))
-        held = join_lookup(cells, sizes, ["hub"]).join(prefixes.select("doc_id", "prefix"), "doc_id")
+        held = join_lookup(cells, sizes, ["hub"], sized_by=cells).join(prefixes.select("doc_id", "prefix"), "doc_id")
         held = held.withColumn("shingle", F.explode("prefix")).drop("prefix")
         hosts = materialize(held.selectExpr("shingle", "hub AS host", "standing AS host_standing").distinct())
-        visits = held.join(hosts, "shingle").where("standing < host_standing")
+        visits = join_lookup(held, hosts, ["shingle"], sized_by=entries).where("standing < host_standing")
         return cells, visits.selectExpr("doc_id", "n_shingles", "host AS hub", "band", f"'{_GUEST}' AS role").distinct()
 
     @staticmethod
     def _blocks(cells: DataFrame, keys: list[str], shingles: float) -> DataFrame:
-        """Adds `part`, which cuts the sets of equal `keys` into blocks of about that many `shingles`."""
-        parts = cells.groupBy(*keys).agg(F.ceil(F.sum("n_shingles") / shingles).alias("parts"))
-        return join_lookup(cells, parts, keys).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts")
+        """Adds `part`, which cuts the sets of equal `keys` into blocks of at most about that many `shingles`."""
+        load = F.greatest(F.sum("n_shingles") / shingles, F.count("*") / _BLOCK_SETS)
+        sized = join_lookup(cells, cells.groupBy(*keys).agg(F.ceil(load).alias("parts")), keys, sized_by=cells)
+        return sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts")
 
     def _compare_with_hubs(self, sets: DataFrame, cells: DataFrame) -> DataFrame:
         # Only the hub is repeated in these tiles, so they can be small and a large family spreads widely.
@@ -210,5 +232,5 @@ class JaccardJoin:
             pairs = ids[np.array(list(found), np.int64).reshape(-1, 2)]
             return {"a": pairs[:, 0], "b": pairs[:, 1]}
 
-        rows = seats.join(sets, "doc_id").withColumn("tile", F.col("tile").cast("string"))
-        return map_groups(rows, ["tile"], compare, "a bigint, b bigint")
+        seats = join_side(materialize(seats.withColumn("tile", F.xxhash64("tile"))))
+        return map_groups(sets.join(seats, "doc_id"), ["tile"], compare, "a bigint, b bigint")

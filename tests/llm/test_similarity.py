@@ -78,5 +78,18 @@ def test_one_of_each_class_stays_with_its_columns(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 1, 3, 4, 5]
 
 
+def test_a_second_text_under_an_id_does_not_hide_the_links_of_the_first(spark):
+    text = prose(1, 200)
+    rows = [(1, text), (1, prose(2, 2000)), (2, f"{text} more"), (3, prose(3, 200)), (4, prose(3, 200))]
+    found = by_id(JaccardJoin().classes(with_ids(spark, rows)))
+    assert {i: row.component_id for i, row in found.items()} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
+def test_salting_hot_copies_and_families_changes_no_class(slicing_spark):
+    texts = [prose(1, 60)] * 150 + [f"{prose(2, 60)} end{i}" for i in range(150)] + [prose(i, 60) for i in range(3, 40)]
+    found = by_id(JaccardJoin().classes(frame(slicing_spark, texts)))
+    assert [found[i].component_id for i in range(len(texts))] == _brute_force(texts, 5, 0.8)[2]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert JaccardJoin().classes(frame(spark, [])).collect() == []
