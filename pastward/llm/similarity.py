@@ -41,6 +41,15 @@ _BLOCK_SETS = 512
 _JOINED, _APART, _GUEST = "joined", "apart", "guest"
 
 
+def _with_digest(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("doc_id", "sha2(string(text), 256) AS digest", "struct(*) AS row")
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """One `row` for each id and digest, the same in every run."""
+    return rows.groupBy("doc_id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
@@ -71,9 +80,21 @@ class JaccardJoin:
         return members.select("doc_id", "n_shingles", "representative"), ordered
 
     def keep_one(self, documents: DataFrame) -> DataFrame:
-        """The rows, with all of their columns, except those whose class has a smaller id."""
-        surplus = self.classes(documents).where("doc_id <> component_id").select("doc_id")
-        return documents.join(join_side(materialize(surplus)), "doc_id", "left_anti").select(documents["*"])
+        """The rows, with all of their columns, except those whose class has a smaller id.
+
+        Rows of equal id and text become one. A row without an id goes only if a row with an id has its very text.
+        """
+        noted = self._classes(documents).where("doc_id <> component_id OR repeated")
+        noted = materialize(noted.selectExpr("doc_id", "doc_id = component_id AS stays"))
+        named, nameless = documents.where("doc_id IS NOT NULL"), documents.where("doc_id IS NULL")
+        kept = named.join(join_side(noted), "doc_id", "left_anti").select(documents["*"])
+        if not (repeated := noted.where("stays")).isEmpty():
+            rows = _with_digest(named).join(join_side(repeated), "doc_id", "left_semi")
+            kept = kept.union(_once(rows).select("row.*"))
+        if not nameless.isEmpty():
+            known = _with_digest(named).select("digest").distinct()
+            kept = kept.union(_once(_with_digest(nameless)).join(known, "digest", "left_anti").select("row.*"))
+        return kept
 
     @property
     def _ratio(self) -> Fraction:

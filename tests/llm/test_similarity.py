@@ -69,13 +69,16 @@ def test_one_of_each_class_stays_with_its_columns(spark):
         (1, on_threshold[0][1]),
         (2, on_threshold[1][1]),
         (None, on_threshold[0][1]),
+        (None, "a text of its own"),
+        (None, "a text of its own"),
         (4, None),
         (5, None),
     ]
     documents = with_ids(spark, rows)
     kept = JaccardJoin(1, 0.9).keep_one(documents)
     assert kept.columns == documents.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 1, 3, 4, 5]
+    expected = [(0, "a text of its own"), on_threshold[0], on_threshold[2], (4, None), (5, None)]
+    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == expected
 
 
 def test_a_second_text_under_an_id_does_not_hide_the_links_of_the_first(spark):
