@@ -108,7 +108,7 @@ def _revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     first = F.min(F.struct(F.col("page_id").alias("refers_to"), F.col("url").alias("refers_to_url")))
     originals = digests.groupBy("sha256").agg(first.alias("first"), F.max("page_id").alias("last"))
     originals = originals.where("last > first.refers_to").select("sha256", "first.*")
-    copies = join_lookup(digests.drop("url"), originals, ["sha256"]).where("page_id > refers_to")
+    copies = join_lookup(digests.drop("url"), originals, ["sha256"], sized_by=digests).where("page_id > refers_to")
     return materialize(copies.distinct())
 
 
@@ -201,6 +201,6 @@ def read_pages(requests: DataFrame, folder: str) -> DataFrame:
         "page_id AS refers_to", "payload_digest", "payload"
     )
     keys = ["refers_to", "payload_digest"]
-    restored = join_lookup(revisits, originals.dropDuplicates(keys), keys)
+    restored = join_lookup(revisits, originals.dropDuplicates(keys), keys, sized_by=revisits)
     pages = records.where("record_type = 'response'").unionByName(restored)
     return pages.selectExpr("page_id", "url", "cast(payload AS string) AS html")

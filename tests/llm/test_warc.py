@@ -107,3 +107,12 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 def test_a_damaged_payload_is_an_error():
     with pytest.raises(ValueError, match="damaged"):
         parse_record(format_record(1, "u", b"body", None, None, "2025-01-02T00:00:00Z").replace(b"body", b"bodx"))
+
+
+def test_a_payload_that_most_pages_share_is_stored_once_and_restored_for_all(slicing_spark, tmp_path):
+    rows = [(i, f"https://example.org/{i}", "<p>gone</p>" if i % 4 else f"<p>{i}</p>") for i in range(200)]
+    pages = slicing_spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    write_archive(pages, f"{tmp_path}/archive", captured_at=datetime(2025, 1, 1))
+    requests = pages.select("page_id", "url")
+    assert read_records(requests, f"{tmp_path}/archive").where("record_type = 'response'").count() == 51
+    assert sorted(map(tuple, read_pages(requests, f"{tmp_path}/archive").collect())) == rows
