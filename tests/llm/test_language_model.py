@@ -3,9 +3,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pastward.llm.language_model import train_language_model
+from pastward.llm.language_model import _tokens, train_language_model
 from pastward.llm.recurrent import END, UNITS, Network
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, spaced_words, with_ids
 
@@ -68,6 +69,44 @@ def test_counts_are_exact_and_word_order_is_learned(spark):
     assert found[0].score > found[0].base_score / 2 and found[0].score > found[1].score + 50
 
 
+def _unit_probabilities(network, units):
+    """The textbook equations of a gated recurrent unit and a two-level softmax, one token at a time."""
+    state, size = np.zeros(network.hidden), network.members
+    for previous, unit in zip([END, *units], units):
+        driven = np.split(network.input @ network.embedding[previous], 3)
+        echoed = np.split(network.recurrent @ state, 3)
+        update = 1 / (1 + np.exp(-driven[0] - echoed[0] - np.linspace(0, 4, network.hidden)))
+        reset = 1 / (1 + np.exp(-driven[1] - echoed[1]))
+        state = update * state + (1 - update) * np.tanh(driven[2] + reset * echoed[2])
+        group, member = divmod(unit, size)
+        classes = np.exp(network.to_class @ [*state, 1])
+        members = np.exp(network.to_member[group * size : (group + 1) * size] @ [*state, 1])
+        yield classes[group] / classes.sum() * members[member] / members.sum()
+
+
+def test_the_score_is_the_product_of_each_token_s_probability(spark):
+    def tokens_of(text):
+        return _tokens(pa.array([text], pa.string()))[0].tolist()
+
+    training = [prose(seed, 60) for seed in range(80)]
+    model = train_language_model(frame(spark, training).coalesce(1), common_tokens=60)
+    counts = Counter(token for text in training for token in tokens_of(text))
+    own = dict(zip(model.scorer.common_tokens.tolist(), model.scorer.common_units.tolist()))
+
+    def share(token):
+        fellows = [count for other, count in counts.items() if other not in own and other % 512 == token % 512]
+        singles, doubles = fellows.count(1) + 1, fellows.count(2) + 1
+        return 1 if token in own else (counts[token] or min(2 * doubles / singles, 0.5)) / (sum(fellows) + singles)
+
+    texts = [training[0], prose(500, 300), "never seen, never SEEN", "", None]
+    found = by_id(model.score(frame(spark, texts).coalesce(1)))
+    network = Network(model.scorer.weights.astype(np.float64), *model.scorer.sizes)
+    for i, tokens in enumerate(map(tokens_of, texts)):
+        units = [own.get(token, UNITS - 512 + token % 512) for token in tokens]
+        factors = [*_unit_probabilities(network, units), *map(share, tokens)]
+        assert found[i].score == pytest.approx(np.log10(factors).sum(), rel=1e-4)
+
+
 def test_more_than_256_classes_sum_to_one():
     network = Network.initial(np.arange(1.0, 901), 4, classes=300, members=3)
     logs, _ = network.window(np.full((1, 900), 7), np.arange(900)[None], np.zeros((4, 900), np.float32))
