@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables, where it
 may find `labels` and `benchmark`. All but the last return the columns of `documents`. Null and empty texts pass every
 filter and are packed as a lone end token, other columns are carried along, and an empty table stays empty. Repeated
-rows share their fate. The operators' docstrings have the details.
+rows are packed once. The operators' docstrings have the details.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
