@@ -18,14 +18,15 @@ from pastward.functions.comparison import any_of
 from pastward.functions.time import from_millis, millis, to_micros, to_millis
 from pastward.operators.constraints import usable
 from pastward.operators.events import changes_only
-from pastward.operators.grouping import Narrowing, join_lookup, last_per_key, narrow_to
+from pastward.operators.grouping import Narrowing, join_lookup, narrow_to
 from pastward.operators.lookups import join_last_event, join_newest_as_of, recent_changes, time_block
 from pastward.session import cached
 from pastward.sources.batches import measure_batch
 from pastward.sources.feeds import Feed
 from pastward.sources.tables import Table
-from pastward.spec import CAPTURE_ORDER, END, START, TableSpec
+from pastward.spec import END, START, TableSpec
 from pastward.streaming.runner import start_batches
+from pastward.streaming.settling import SettlingLog
 
 AT_MS = "at_ms"
 
@@ -97,10 +98,6 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
-def _keep_changes(events: DataFrame, feed: Feed, log: Table) -> None:
-    measure_batch(events, feed, log.progress()).write_to(log, lambda unseen: unseen)
-
-
 def start_enrichment(
     spark: SparkSession,
     *,
@@ -140,13 +137,6 @@ def preceded_by(events: DataFrame, spec: TableSpec) -> Narrowing:
     return narrow
 
 
-def _events_for(facts: DataFrame, span: tuple[int, int], log: Table, spec: TableSpec) -> DataFrame:
-    """The changes of the facts' keys within their `span` of time, and each key's last one before it."""
-    events = log.read(narrow=narrow_to(facts.select(*spec.key)))
-    before = last_per_key(events.where(F.col("ts_ms") < span[0]), spec.key, CAPTURE_ORDER)
-    return events.where(F.col("ts_ms").between(*span)).union(before)
-
-
 def start_live_as_of(
     spark: SparkSession,
     *,
@@ -163,15 +153,15 @@ def start_live_as_of(
     """Answers each fact as it arrives, and again when a change that precedes the fact arrives later.
 
     The answer is the key's last change by capture time, or else the newest version valid in `history`, which holds
-    what came before the feed. `log` keeps the changes so far.
+    what came before the feed. `log` keeps the changes so far, of which recent facts read only the last weeks.
     """
     fact_names = [columns.id, *spec.key, columns.at]
-    answers, logged = columns.timed_table(spark, target), Table(spark, log, cluster_by=spec.key, buckets=spec.buckets)
+    answers, logged = columns.timed_table(spark, target), SettlingLog(spark, log, spec)
 
     def answer(asked: DataFrame) -> None:
         span = _time_range(asked, columns.at)
         with (
-            cached(_events_for(asked, span, logged, spec)) as events,
+            cached(logged.events_for(asked, columns.at, span)) as events,
             cached(_versions_for(asked, span, history, spec)) as versions,
             cached(join_last_event(asked, columns.at, events, spec)) as joined,
         ):
@@ -183,7 +173,7 @@ def start_live_as_of(
 
     def handle(rows: DataFrame) -> None:
         events = usable(_side(rows, "change"), spec)
-        _keep_changes(events, changes, logged)
+        logged.append(events, changes)
         asked = _unanswered(_side(rows, "fact"), answers, columns)
         if answers.exists():
             # Every commit of an answer has the same fact, so the commits can be filtered before they are combined.
@@ -235,7 +225,7 @@ def start_recent_change_alerts(
         arrived = _side(rows, "fact").dropna()
         events = changes_only(_side(rows, "change")).select("partition", "seq", *spec.key, "ts_ms")
         known_facts.write(columns.timed(arrived.distinct()))
-        _keep_changes(events, changes, known_changes)
+        measure_batch(events, changes, known_changes.progress()).write_to(known_changes, lambda unseen: unseen)
         reached = events.select(*spec.key, F.explode(F.array(event_block, event_block + 1)).alias("_cell"))
         recount(reached.union(arrived.select(*spec.key, fact_block)))
 
