@@ -125,7 +125,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     assert {i: kept[i].text for i in clean} == clean
     assert kept[401].text.endswith('token = "[SECRET]"') and kept[401].n_chars == len(kept[401].text)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert pieces.where("piece = 0").count() == len(expected) + 1
+    assert dict(pieces.where("piece = 0").groupBy("doc_id").count().collect()) == dict.fromkeys(expected, 1)
 
 
 def test_the_sequences_can_be_assembled_from_the_last_stage_alone(spark, tmp_path):
