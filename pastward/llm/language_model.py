@@ -22,6 +22,7 @@ from pastward.llm.arrays import as_lists, bounds_of, find, list_sums, mix
 from pastward.llm.recurrent import CLASSES, MEMBERS, Network, Trainer
 from pastward.llm.tasks import Columns, map_batches, map_groups, text_batches, texts_of
 from pastward.llm.words import split_words
+from pastward.operators.skew import SALT, HotKeys
 from pastward.session import materialize
 
 _SHARED_UNITS = 512
@@ -151,7 +152,7 @@ class RecurrentModel:
 
         log_unseen = self.scorer.log_unseen[-_SHARED_UNITS:].tolist()
         unseen = F.lit(log_unseen)[F.pmod("token", F.lit(_SHARED_UNITS)).cast("int")]
-        seen = scored.select("row", F.explode("rare").alias("token")).join(self.vocabulary, "token")
+        seen = self._with_counts(scored.select("row", F.explode("rare").alias("token")))
         gains = seen.groupBy("row").agg(
             F.count("*").alias("known_gain"),
             F.sum(F.log10(F.col("count") / _BASE_SMOOTHING + 1)).alias("base_gain"),
@@ -166,6 +167,12 @@ class RecurrentModel:
             (F.col("score") + F.col("score_gain")).alias("score"),
         )
 
+    def _with_counts(self, rare: DataFrame) -> DataFrame:
+        """The rows whose `token` was seen, with its `count`. One that was rare in training may fill other texts."""
+        if hot := HotKeys.of(rare, ["token"]):
+            return hot.salted(rare).join(hot.replicated(self.vocabulary), ["token", SALT]).drop(SALT)
+        return rare.join(self.vocabulary, "token")
+
 
 def _shards(documents: DataFrame, own_tokens: np.ndarray, unit_count: int, count: int) -> DataFrame:
     """Each distinct row's `units` as bytes. A hash of the row, its `luck`, gives its `shard` and its place there."""

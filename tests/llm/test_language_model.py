@@ -5,10 +5,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pastward.llm.language_model import _tokens, train_language_model
 from pastward.llm.recurrent import END, UNITS, Network
+from pastward.session import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, spaced_words, with_ids
+from tests.support import setting
 
 
 @pytest.fixture
@@ -132,6 +135,23 @@ def test_empty_tables_repeated_rows_and_null_ids(spark):
     assert all(-math.inf < row.score < 0 for row in rows)
 
 
+def test_tokens_that_are_rare_in_training_and_fill_the_scored_texts_spread_over_the_tasks(spark, slicing_spark):
+    training = ["common common common seldom", *(prose(seed, 30) for seed in range(20))]
+    texts = [f"seldom unseen seldom {prose(seed, 3)}" for seed in range(600)]
+    plain, salted = (train_language_model(frame(each, training), common_tokens=3) for each in (spark, slicing_spark))
+    expected, found = by_id(plain.score(frame(spark, texts))), by_id(salted.score(frame(slicing_spark, texts)))
+    assert len(found) == len(texts) and all(tuple(found[i]) == pytest.approx(tuple(expected[i])) for i in expected)
+
+    token = int(_tokens(pa.array(["seldom"]))[0][0])
+    rare = slicing_spark.range(4000).select(F.col("id").alias("row"), F.lit(token).alias("token"))
+    with (
+        setting(slicing_spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(slicing_spark, "spark.sql.adaptive.enabled", False),
+    ):
+        loads = Counter(salted._with_counts(materialize(rare)).select(F.spark_partition_id()).collect())
+    assert loads.total() == 4000 and max(loads.values()) < 4000 / 3
+
+
 def test_the_model_does_not_depend_on_partitioning(spark):
     documents = frame(spark, [prose(seed, 80) for seed in range(200)])
     one, many = (train_language_model(documents.repartition(count)).scorer.weights for count in (1, 16))
