@@ -21,6 +21,8 @@ _DEFAULT_BROADCAST_KEYS = 1_000_000
 _MOST_LISTED_KEYS = 1000
 # So many rows hardly ever have few enough keys to be worth the job that would find out.
 _MOST_LISTED_ROWS = 100_000
+# With so many keys for each bucket, hardly any bucket is without one.
+_KEYS_THAT_FILL_A_BUCKET = 4
 
 
 def _struct(names: Sequence[str]) -> str:
@@ -72,19 +74,27 @@ class KeyFilter:
     """A narrowing that keeps the rows of a large table whose key has the hash of a row of `keys`.
 
     The number of distinct keys decides only how much is read and how it is joined. Up to a thousand are named in the
-    filter, which prunes a table's buckets and lets Parquet skip by Bloom filters and page ranges. More are joined by
-    their hashes, which are broadcast if they are few enough. `count` is an upper bound on their number, and saves
-    measuring them if it is low enough. Where they are measured, the range of each integer column is filtered too.
+    filter, which lets Parquet skip by Bloom filters and page ranges. More are joined by their hashes, which are
+    broadcast if they are few enough. `count` is an upper bound on their number, and saves measuring them if it is low
+    enough. Where they are measured, the range of each integer column is filtered too.
     """
 
     keys: DataFrame
     count: int | None = None
 
     def buckets(self, columns: Sequence[str], buckets: int) -> list[int] | None:
-        """The buckets that can hold the keys, in a table that is bucketed by `columns`. None stands for all."""
-        if list(columns) != self.keys.columns or self._listed is None:
+        """The buckets that can hold the keys, in a table that is bucketed by `columns`. None stands for all.
+
+        For keys that are too many to name, Spark finds the buckets, so that at most a number for each is collected.
+        """
+        if list(columns) != self.keys.columns:
+            return None
+        if self._listed is not None:
+            return sorted({key["_hash"] % buckets for key in self._listed})
+        if buckets * _KEYS_THAT_FILL_A_BUCKET <= self._most_listed:
             return None
-        return sorted({key["_hash"] % buckets for key in self._listed})
+        found = self.keys.select(F.pmod(key_hash(columns), F.lit(buckets))).distinct()
+        return sorted(bucket for (bucket,) in found.collect())
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         conditions, count = self._conditions
@@ -102,13 +112,16 @@ class KeyFilter:
     def _limit(self) -> int:
         return int(self.keys.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS)))
 
+    @property
+    def _most_listed(self) -> int:
+        return min(self._limit, _MOST_LISTED_KEYS)
+
     @cached_property
     def _listed(self) -> list[Row] | None:
         if (self.count or 0) > _MOST_LISTED_ROWS:
             return None
-        most = min(self._limit, _MOST_LISTED_KEYS)
-        found = self.keys.distinct().withColumn("_hash", key_hash(self.keys.columns)).take(most + 1)
-        return found if len(found) <= most else None
+        found = self.keys.distinct().withColumn("_hash", key_hash(self.keys.columns)).take(self._most_listed + 1)
+        return found if len(found) <= self._most_listed else None
 
     @cached_property
     def _conditions(self) -> tuple[list[str], int]:

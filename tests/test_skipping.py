@@ -6,7 +6,7 @@ from pastward.jobs import ingest
 from pastward.jobs.loading import merge_changes
 from pastward.jobs.reporting import publish_by_time
 from pastward.operators.buckets import bucket_count
-from pastward.operators.grouping import narrow_to
+from pastward.operators.grouping import BROADCAST_KEYS, narrow_to
 from pastward.operators.history import apply_changes
 from pastward.operators.lookups import as_of
 from pastward.plans.datasets import ASSETS
@@ -52,6 +52,16 @@ def test_a_batch_of_ten_owners_opens_only_their_buckets(spark, tmp_path, monkeyp
     assert history.read().exceptAll(expected).isEmpty() and history.read().count() == OWNERS + 20
 
 
+def test_keys_that_are_too_many_to_name_still_open_only_their_buckets(spark, tmp_path):
+    history = history_table(spark, str(tmp_path), replace(ASSETS, buckets=100))
+    history.replace(versions(spark))
+    owners = spark.range(36).selectExpr("int(5000 * (id % 12)) AS owner_id")
+    with setting(spark, BROADCAST_KEYS, 5):
+        found = read_current(history, None, narrow_to(owners))
+    assert scan_metric(found, "numFiles") <= 12
+    assert bag(found.select("owner_id")) == bag(owners.distinct())
+
+
 def test_bloom_filters_pass_over_files_whose_range_holds_an_absent_key(spark, tmp_path):
     absent = narrow_to(spark.range(1, 2 * OWNERS, 40_000).selectExpr("id + 20000 AS owner_id"))
     scanned = {}
