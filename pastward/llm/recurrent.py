@@ -19,21 +19,20 @@ UNITS = CLASSES * MEMBERS
 END = 0
 
 _SCORED_TOGETHER = 512
+# Within this of zero, no probability of a softmax overflows or vanishes in single precision.
+_LOGIT_REACH = 40
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    """In place."""
-    values *= 0.5
-    np.tanh(values, out=values)
+    """In place. An exponential that overflows gives the right limit, zero."""
+    np.exp(np.negative(values, out=values), out=values)
     values += 1
-    values *= 0.5
-    return values
+    return np.divide(1, values, out=values)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Over the first axis, in place. The floor keeps every logarithm finite."""
-    logits -= logits.max(axis=0)
-    np.exp(np.maximum(logits, -30, out=logits), out=logits)
+    """Over the first axis, in place. States lie between -1 and 1 and biases near zero, so no shift is needed."""
+    np.exp(logits.clip(-_LOGIT_REACH, _LOGIT_REACH, out=logits), out=logits)
     logits *= 1 / logits.sum(axis=0)
     return logits
 
@@ -64,10 +63,12 @@ class Network:
         network.embedding[:] = random.normal(0, 0.3, network.embedding.shape)
         network.input[:] = random.normal(0, hidden**-0.5, network.input.shape)
         network.recurrent[:] = random.normal(0, 0.5 * hidden**-0.5, network.recurrent.shape)
-        network.to_class[:, -1] = np.log(counts.reshape(classes, members).sum(axis=1))
-        network.to_member[:, -1] = np.log(counts)
+        class_counts = counts.reshape(classes, members).sum(axis=1)
+        network.to_class[:, -1] = np.log(class_counts / counts.sum())
+        network.to_member[:, -1] = np.log(counts / class_counts.repeat(members))
         return network
 
+    @np.errstate(over="ignore")
     def _unroll(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> tuple[np.ndarray, np.ndarray]:
         """A row for each of the (steps, lanes) `inputs` with the state after it and a one, and the last state.
 
@@ -112,7 +113,7 @@ class Network:
         order, parts = self._by_class(targets.ravel())
         classes, members = self._predict(states.take(order, axis=0), parts)
         wanted, places, logs = targets.ravel()[order], np.arange(targets.size), np.empty(targets.size)
-        logs[order] = np.log(classes[wanted // self.members, places] * members[wanted % self.members, places])
+        logs[order] = np.log(classes[wanted // self.members, places]) + np.log(members[wanted % self.members, places])
         return logs.reshape(targets.shape), state
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
