@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pastward.functions.time import to_micros
 from pastward.operators.constraints import in_declared_types
-from pastward.operators.grouping import join_lookup, narrow_to
+from pastward.operators.grouping import join_lookup, narrow_to, sieve_of
 from pastward.operators.intervals import Intervals, join_best_covering
 from pastward.operators.timeline import row_number, scan
 from pastward.session import materialize
@@ -36,15 +37,21 @@ def _unknown_member(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 def _changed_members(members: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:
-    """The new, altered and retired versions. Only the new ones lack a key."""
+    """The new, altered and retired versions. Only the new ones lack a key.
+
+    A version that starts after every stored one can only be new, so it is not shuffled to be compared.
+    """
     identity, old, new = list(spec.primary_key), F.col("_old"), F.col("_new")
     values = [name for name in spec.history_types if name not in identity]
     stored = members.where(F.col(VERSION_KEY) != UNKNOWN_MEMBER)
     stored = stored.select(*identity, VERSION_KEY, F.struct(*values, RETIRED).alias("_old"))
     wanted = history.select(*identity, F.struct(*values, F.lit(False).alias(RETIRED)).alias("_new"))
-    compared = stored.join(wanted, identity, "full")
+    (last_start,) = stored.agg(to_micros(F.max(START))).first()
+    is_later = F.lit(True) if last_start is None else (to_micros(START) > last_start).eqNullSafe(True)
+    later = wanted.where(is_later).select(F.lit(None).cast("bigint").alias(VERSION_KEY), *identity, "_new.*")
+    compared = stored.join(wanted.where(~is_later), identity, "full")
     compared = compared.withColumn("_new", F.coalesce(new, old.withField(RETIRED, F.lit(True))))
-    return compared.where(~new.eqNullSafe(old)).select(VERSION_KEY, *identity, "_new.*")
+    return compared.where(~new.eqNullSafe(old)).select(VERSION_KEY, *identity, "_new.*").union(later)
 
 
 def load_dimension(spark: SparkSession, *, history: DataFrame, spec: TableSpec, dimension: str) -> Table:
@@ -117,6 +124,8 @@ def load_star(
 
     Repeating a load changes nothing, and one that failed can simply be run again.
     """
-    members = load_dimension(spark, history=history, spec=spec, dimension=dimension).read()
+    table = load_dimension(spark, history=history, spec=spec, dimension=dimension)
+    version = table.version()
     loaded = load_facts(spark, facts=facts, columns=columns, spec=spec, dimension=dimension, target=target).read()
+    members = table.read(version, sieve_of(loaded.select(VERSION_KEY)))
     return join_lookup(loaded, members.drop(*spec.history_key), [VERSION_KEY], sized_by=loaded)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -23,6 +23,7 @@ _MOST_LISTED_KEYS = 1000
 _MOST_LISTED_ROWS = 100_000
 # With so many keys for each bucket, hardly any bucket is without one.
 _KEYS_THAT_FILL_A_BUCKET = 4
+_SIEVE_WORDS = 1 << 20
 
 
 def _struct(names: Sequence[str]) -> str:
@@ -65,6 +66,29 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return join_lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def sieve_of(keys: DataFrame) -> Narrowing:
+    """A narrowing that keeps every row with one of the `keys` and few others, and shuffles none of them.
+
+    Each key's hash sets one bit of a bitmap, which is broadcast. Its size is bounded, so that tens of millions of
+    keys only let more other rows through.
+    """
+
+    def place(columns: Sequence[Column | str]) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*columns)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+        return F.shiftright(hashed, 6).bitwiseAND(_SIEVE_WORDS - 1), bit
+
+    def sift(rows: DataFrame) -> DataFrame:
+        # Equal values of different types have different hashes.
+        word, bit = place([F.col(key.name).cast(key.dataType) for key in rows.select(*keys.columns).schema])
+        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        word, bit = place(keys.columns)
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+    return sift
+
+
 def _literal(value: int | str | None) -> str:
     return "NULL" if value is None else f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value)
 

@@ -8,7 +8,7 @@ be open, or be empty. Apart from the keys, the two sides must not share column n
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pastward.functions.arithmetic import bit_positions, floor_div, shift_right
 from pastward.functions.comparison import all_of, ever_valid, valid_at
 from pastward.functions.time import to_micros
 from pastward.operators.grouping import join_lookup, last_per_key
-from pastward.operators.timeline import Scan, latest, running_sum, scan, total
+from pastward.operators.timeline import Scan, latest, running_max, running_sum, scan, total, upcoming
 from pastward.session import materialize
 from pastward.spec import END, START
 
@@ -123,9 +123,72 @@ def join_best_covering(
 ) -> DataFrame:
     """Each fact with the covering interval of its key that is highest in `order`, or with nulls.
 
-    The other covering intervals are never paired with the fact. A key's instants are the leaves of a binary tree;
-    each interval is filed under the few nodes that make up its range, each node keeps its best interval, and an
-    instant takes the best among its ancestors.
+    The other covering intervals are never paired with the fact. Where `order` begins with the start, one sorted pass
+    answers nearly all facts: with the interval that started last, or with none if all have ended. The rest lie in an
+    interval that outlasts a later one, and are searched for among the overlapped intervals alone.
+    """
+    if order[0] != intervals.start:
+        return _search_best_covering(facts, at, intervals, keys, order)
+    swept = materialize(_sweep(facts, at, intervals, keys, order))
+    answered = swept.where("_is_fact AND NOT _unsure").select("_fact.*", "_interval.*")
+    unsure = swept.where("_unsure").select("_fact.*")
+    if unsure.isEmpty():
+        return answered
+    overlapped = replace(intervals, rows=swept.where("NOT _is_fact").select(*keys, "_interval.*"))
+    return answered.unionByName(_search_best_covering(unsure, at, overlapped, keys, order))
+
+
+def _sweep(facts: DataFrame, at: str, intervals: Intervals, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each `_fact` with the last started `_interval` if that covers it, and each `_interval` that the next overlaps.
+
+    A fact is `_unsure` if only earlier intervals cover it.
+    """
+    values = [name for name in intervals.rows.columns if name not in keys]
+    ties = {f"_tie_{number}": name for number, name in enumerate(order[1:])}
+    starts = intervals.non_empty().where(all_of(F.col(name).isNotNull() for name in (*keys, intervals.start)))
+    starts = starts.select(
+        *keys,
+        F.col(intervals.start).alias("_at"),
+        F.lit(False).alias("_is_fact"),
+        *(F.col(name).alias(tie) for tie, name in ties.items()),
+        F.struct(*values).alias("_interval"),
+    )
+    asked = facts.select(
+        *keys,
+        F.col(at).alias("_at"),
+        F.lit(True).alias("_is_fact"),
+        F.hash(*(f"`{name}`" for name, data_type in facts.dtypes if "map<" not in data_type)).alias("_tie"),
+        F.struct("*").alias("_fact"),
+    )
+    moment, is_fact, end = F.col("_at"), F.col("_is_fact"), F.col("_interval")[intervals.end]
+    swept = scan(
+        asked.unionByName(starts, allowMissingColumns=True),
+        keys,
+        ["_at", "_is_fact", *ties, "_tie"],
+        _last=latest("_interval"),
+        _reach=running_max(end),
+        _any_open=running_max(~is_fact & end.isNull()),
+        _next=upcoming(F.when(~is_fact, moment)),
+    )
+    covers = valid_at(moment, f"_last.`{intervals.start}`", f"_last.`{intervals.end}`")
+    unsure = is_fact & ~covers & (F.col("_any_open") | (F.col("_reach") > moment))
+    is_overlapped = F.col("_next").isNotNull() & (end.isNull() | (end > F.col("_next")))
+    return swept.where(is_fact | is_overlapped).select(
+        *keys,
+        "_is_fact",
+        "_fact",
+        F.when(~is_fact | covers, F.col("_last")).alias("_interval"),
+        unsure.eqNullSafe(True).alias("_unsure"),
+    )
+
+
+def _search_best_covering(
+    facts: DataFrame, at: str, intervals: Intervals, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """As `join_best_covering`, for any `order` and any overlaps.
+
+    A key's instants are the leaves of a binary tree; each interval is filed under the few nodes that make up its
+    range, each node keeps its best interval, and an instant takes the best among its ancestors.
     """
     instants, covering = _rank(facts, at, intervals, keys)
     values = [name for name in intervals.rows.columns if name not in keys]

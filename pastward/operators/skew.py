@@ -13,8 +13,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pastward.functions.arithmetic import count_up_to
-
 HOT_KEY_ROWS = "spark.pastward.hotKeyRows"
 SALT = "_salt"
 
@@ -97,11 +95,19 @@ class HotKeys:
         typed = (F.col(key.name).cast(key.dataType) for key in self.table.select(*self.keys).schema)
         return F.coalesce(F.try_element_at(F.expr(f"map({counts})"), F.xxhash64(*typed)), F.lit(1))
 
-    def slice_number(self, order: Sequence[str]) -> Column:
-        """A number that rises in even steps along each hot key's `order`, and is null for other keys."""
+    def sliced(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """Adds the number `name`, which rises in even steps along each hot key's `order`, and is 0 for other keys.
+
+        It is found by binary search. Each step is a projection, which Spark compiles, unlike a fold over an array.
+        """
         place = F.struct(F.xxhash64(*self.keys).alias("_hash"), *order)
         cuts, count = self._cuts(self.table.where(self.is_hot).select(place.alias("place")))
-        return F.when(self.is_hot, count_up_to(cuts, count, place))
+        helper = f"{name}_place"
+        rows = rows.withColumns({helper: F.when(self.is_hot, place), name: F.lit(0)})
+        for bit in reversed(range(count.bit_length())):
+            passed = F.try_element_at(cuts, F.col(name) + (1 << bit)) <= F.col(helper)
+            rows = rows.withColumn(name, F.col(name) + F.when(passed, 1 << bit).otherwise(0))
+        return rows.drop(helper)
 
     def _cuts(self, places: DataFrame) -> tuple[Column, int]:
         """A sorted array of the places that cut the hot rows into even slices, and its size.

@@ -75,6 +75,20 @@ def latest(value: Column | str) -> Scan:
     )
 
 
+def upcoming(value: Column | str) -> Scan:
+    """The first non-null value after the row."""
+    value = as_column(value)
+
+    def next_filled(column: Column, window: WindowSpec) -> Column:
+        return F.call_function("lead", column, F.lit(1), F.lit(None), F.lit(True)).over(window)
+
+    return Scan(
+        summary=lambda position: F.min_by(value, F.when(value.isNotNull(), position)),
+        carry=next_filled,
+        result=lambda carry, window: F.coalesce(next_filled(value, window), carry),
+    )
+
+
 def earliest(value: Column | str) -> Scan:
     """The first non-null value in any of the key's rows."""
     value = as_column(value)
@@ -161,7 +175,7 @@ class Timeline:
         hot = HotKeys.of(rows if sized_by is None else sized_by, keys)
         if not hot:
             return cls(rows, tuple(keys), tuple(order), None)
-        return cls(rows.withColumn(_SLICE, hot.slice_number(order)), tuple(keys), tuple(order), hot.is_hot)
+        return cls(hot.sliced(rows, order, _SLICE), tuple(keys), tuple(order), hot.is_hot)
 
     @property
     def rows(self) -> DataFrame:

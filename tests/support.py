@@ -2,6 +2,7 @@
 
 import json
 import random
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -71,6 +72,21 @@ def scan_metric(result, name):
     return total
 
 
+def rows_shuffled(spark, action):
+    """The number of rows that the jobs of an action write to shuffles, with no join broadcast for its size."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def at(ms):
     return None if ms is None else datetime(1970, 1, 1) + timedelta(milliseconds=ms)
 

@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from pastward.jobs.dimensions import load_star
+from pastward.jobs.dimensions import load_dimension, load_star
 from pastward.plans.datasets import ASSETS, PROBES
-from tests.support import HISTORY, InjectedFailure, at, bag, frame, version
+from tests.support import HISTORY, InjectedFailure, at, bag, frame, rows_shuffled, version
 
 FACTS = [*[(1, 7, at(15))] * 2, (2, 7, at(25)), (3, 8, at(15)), (4, 9, at(15)), (5, None, None), (6, 7, at(5))]
 
@@ -38,3 +38,19 @@ def test_keys_stay_and_only_changed_facts_are_repointed(box, fail_next_commit):
     assert box.rows("dimension", "version_key", "retired") == Counter((key, key == 2) for key in range(5))
     versions = dimension.version(), target.version()
     assert (load(later, FACTS), (dimension.version(), target.version())) == (second, versions)
+
+
+def test_later_versions_are_shuffled_only_to_be_numbered_and_members_only_if_a_fact_points_to_them(box):
+    paths = {"dimension": box.table("dimension").path, "target": box.table("target").path}
+    versions = [version(n, 7, 10 * n, f"item {n}", 10 * n + 10) for n in range(3000)]
+    history = frame(box.spark, HISTORY, versions)
+
+    def load(rows):
+        load_dimension(box.spark, history=rows, spec=ASSETS, dimension=paths["dimension"])
+
+    load(frame(box.spark, HISTORY, versions[:100]))
+    assert rows_shuffled(box.spark, lambda: load(history)) < 4000
+    facts = frame(box.spark, "probe_id bigint, owner_id bigint, probe_ts timestamp_ntz", FACTS[:3])
+    star = load_star(box.spark, history=history, facts=facts, columns=PROBES, spec=ASSETS, **paths)
+    assert rows_shuffled(box.spark, lambda: star.select("*").collect()) < 100
+    assert bag(star, "probe_id", "version_key", "asset_info") == Counter([(1, 2, "item 1"), (2, 3, "item 2")])

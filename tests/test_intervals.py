@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from pastward.operators.intervals import Intervals, join_best_covering, join_calendar, join_covering, join_overlapping
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, rows_shuffled
 
 KEYS = [17, 17, 17, 1, 2, 3, 4, None]
 FACTS = "fact int, key int, asked timestamp_ntz"
@@ -69,6 +69,26 @@ def test_join_best_covering(either_spark, facts):
     assert bag(joined, "fact", "span") == expected
 
 
+def test_join_best_covering_in_an_order_that_does_not_begin_with_the_start(spark, facts):
+    spans = random_spans(300, seed=3)
+    expected = Counter(
+        (fact, max((span[0] for span in covering(spans, key, asked)), default=None)) for fact, key, asked in facts
+    )
+    joined = join_best_covering(frame(spark, FACTS, facts), "asked", intervals(spark, spans), ["key"], ["span"])
+    assert bag(joined, "fact", "span") == expected
+
+
+def test_join_best_covering_shuffles_intervals_that_do_not_overlap_once(spark):
+    spans = intervals(spark, [(n, n % 10, at(n), at(n + 10)) for n in range(5000)] + [(-1, 10, at(0), None)])
+    facts, found = frame(spark, FACTS, [(n, n % 10, at(n + 5)) for n in range(500)] + [(-1, 10, at(9))]), Counter()
+
+    def join():
+        found.update(bag(join_best_covering(facts, "asked", spans, ["key"], ["span_start", "span"]), "fact", "span"))
+
+    assert rows_shuffled(spark, join) < 6000
+    assert found == Counter((n, n) for n in range(-1, 500))
+
+
 def test_join_overlapping(either_spark):
     left, right = random_spans(200, seed=4), random_spans(200, seed=5)
     same_key = [(a, b) for a in left for b in right if a[1] is not None and a[1] == b[1]]
