@@ -162,6 +162,7 @@ class Timeline:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _is_hot: Column | None
+    _in_ranges: bool = False
 
     @classmethod
     def of(
@@ -194,6 +195,8 @@ class Timeline:
         results = {name: scan.result(F.col(f"_carry_of_{name}"), window) for name, scan in scans.items()}
         # One row per slice, and `HotKeys` makes at most a few slices per shuffle task, whatever the data.
         joined = self._rows.join(F.broadcast(carries), same_slice, "left")
+        if self._in_ranges:
+            joined = joined.repartitionByRange(_SLICE)
         return replace(self, _rows=joined.withColumns(results).drop(*carries.columns))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
@@ -213,3 +216,9 @@ def scan(
 ) -> DataFrame:
     """`rows` with one more column for each scan over the keys' timelines."""
     return Timeline.of(rows, keys, order, sized_by).scan(**scans).rows
+
+
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """`rows` with their place in `order`, from 1. The one shuffle leaves each task a consecutive range, in order."""
+    timeline = replace(Timeline.of(rows.withColumn("_all", F.lit(0)), ["_all"], order), _in_ranges=True)
+    return timeline.scan(**{name: row_number()}).rows.drop("_all")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,16 @@ from pastward.functions.comparison import any_of, first_match
 from pastward.functions.json import MEMBERS, evaluate_once, exactly, has_value, parse_object
 from pastward.spec import Field, TableSpec
 
+# JSON values that need no parser: texts without escapes, and integers too short to overflow. A text's group keeps the
+# opening quote, so that only null gives an empty group.
+_PLAIN_VALUES = {
+    "string": r'("[^"\\\x00-\x1f]{0,4096}+)"',
+    "boolean": "(true|false)",
+    "int": "(0|-?[1-9][0-9]{0,8}+)",
+    "bigint": "(0|-?[1-9][0-9]{0,17}+)",
+}
+_SEPARATOR = "\x01"
+
 
 def _wire_fields(spec: TableSpec) -> tuple[Field, ...]:
     return (Field("op"), *spec.fields, Field("ts_ms", "bigint"))
@@ -20,21 +33,44 @@ def encode(spec: TableSpec) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
+def _plain_pieces(fields: Sequence[Field]) -> Column:
+    """The text of each member of a message in `encode`'s layout with plain values. Others get no text for `op`."""
+    if not all(field.type in _PLAIN_VALUES and re.fullmatch(r"\w+", field.on_wire, re.ASCII) for field in fields):
+        return F.lit(None).cast("array<string>")
+    members = ",".join(f'"{field.on_wire}":(?:{_PLAIN_VALUES[field.type]}|null)' for field in fields)
+    groups = _SEPARATOR.join(f"${number}" for number in range(1, len(fields) + 1))
+    # The second alternative swallows any other text, which leaves every group empty.
+    joined = F.regexp_replace("value", rf"(?s)\A(?:\{{{members}\}}\z|.*)", groups)
+    return F.split(joined, _SEPARATOR)
+
+
+def _plain_value(piece: Column, data_type: str) -> Column:
+    return F.when(piece != "", F.substr(piece, F.lit(2)) if data_type == "string" else piece.cast(data_type))
+
+
 def decode(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Adds to each message of a batch or stream its event columns and `reject_reason`.
 
-    Decoding is strict: no unknown members and no conversions. A rejected message has null event columns.
+    Decoding is strict: no unknown members and no conversions. A rejected message has null event columns. A message
+    in the plain form that producers write is cut up by one pattern, and only the others are parsed as JSON.
     """
     fields = _wire_fields(spec)
     members = {field.name: F.try_element_at("_members", F.lit(field.on_wire)) for field in fields}
-    parsed = parse_object(messages, "value", MEMBERS, "_members")
-    typed = evaluate_once(parsed, **{field.name: exactly(members[field.name], field.type) for field in fields})
+    pieces = [F.get("_pieces", place) for place in range(len(fields))]
+    is_plain = (pieces[0] != "").eqNullSafe(True)
+    cut = evaluate_once(messages, _pieces=_plain_pieces(fields))
+    parsed = parse_object(cut.withColumn("_text", F.when(~is_plain, F.col("value"))), "_text", MEMBERS, "_members")
+    values = {field.name: exactly(members[field.name], field.type) for field in fields}
+    for field, piece in zip(fields, pieces):
+        if field.type in _PLAIN_VALUES:
+            values[field.name] = F.when(is_plain, _plain_value(piece, field.type)).otherwise(values[field.name])
+    typed = evaluate_once(parsed, **values)
 
     known_members = sum(member.isNotNull().cast("int") for member in members.values())
     reason = first_match(
         [
-            (F.col("_members").isNull(), "bad_json"),
-            (F.size("_members") > known_members, "unknown_member"),
+            (~is_plain & F.col("_members").isNull(), "bad_json"),
+            (~is_plain & (F.size("_members") > known_members), "unknown_member"),
             (any_of(F.col(name).isNull() & has_value(member) for name, member in members.items()), "wrong_type"),
             (any_of(F.col(name).isNull() for name in ("op", *spec.key, "ts_ms")), "missing_field"),
         ]

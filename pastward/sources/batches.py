@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pastward.session import cached
-from pastward.sources.feeds import Feed, KafkaFeed, with_partition
+from pastward.sources.feeds import Feed, FolderFeed, KafkaFeed, with_partition
 from pastward.sources.ledger import Ledger, bit, never_applied, word
 from pastward.sources.progress import Progress
 from pastward.sources.tables import Table
@@ -70,11 +70,18 @@ class Batch:
         elif not table.exists():
             table.create(select(self.records))
 
-    def publish_to(self, topic: Feed, key: Sequence[str], select: Selection) -> None:
-        """Publishes `select` of the records that the topic has not seen."""
+    def publish_to(self, topic: Feed, key: Sequence[str], select: Selection, is_sorted: bool = False) -> None:
+        """Publishes `select` of the records that the topic has not seen.
+
+        `is_sorted` says that `select` leaves each task a consecutive range of `seq`, in order.
+        """
         held = topic.progress(self.records.sparkSession)
         if not held.covers(self.progress):
-            topic.publish(select(self.records.where(held.unseen(self.feed))), key, self.progress)
+            messages = select(self.records.where(held.unseen(self.feed)))
+            if is_sorted and isinstance(topic, FolderFeed):
+                topic.publish_sorted(messages, self.progress)
+            else:
+                topic.publish(messages, key, self.progress)
 
 
 def _name(feed: Feed | str) -> str:
@@ -104,18 +111,19 @@ def _tally(places: DataFrame, ledger: Ledger | None) -> tuple[list[dict], Ledger
     """The `count` and the `first` and `last` seq for each `partition` and `outcome`, and the ledger with the new ones.
 
     The job that writes the bitmaps yields the tallies as observed metrics. As a set, they cannot count a task twice.
+    Only the new words are shuffled; the parts that the ledger takes in are copied as they are.
     """
     measures = (F.count("*").alias("count"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+    tallies = places.groupBy("partition", "outcome").agg(*measures)
     if ledger is None:
-        return [row.asDict() for row in places.groupBy("partition", "outcome").agg(*measures).collect()], None
-    marks, (grown, absorbed) = places.withColumns({"word": word(), "bits": bit()}), ledger.grown()
-    if absorbed.parts:
-        marks = marks.unionByName(absorbed.read(places.sparkSession), allowMissingColumns=True)
-    sets = [["partition", "word"], ["partition", "outcome"]]
-    both = marks.groupingSets(sets, "partition", "word", "outcome").agg(F.bit_or("bits").alias("bits"), *measures)
+        return [row.asDict() for row in tallies.collect()], None
+    grown, absorbed = ledger.grown()
     tally = F.when(F.col("outcome").isNotNull(), F.struct("partition", "outcome", "count", "first", "last"))
+    words = places.groupBy("partition", word().alias("word")).agg(F.bit_or(bit()).alias("bits"))
+    both = words.unionByName(tallies, allowMissingColumns=True)
     observed = both.observe(observation := Observation(), F.to_json(F.collect_set(tally)).alias("tallies"))
-    observed.where("word IS NOT NULL").select("partition", "word", "bits").write.parquet(grown.paths[-1])
+    marks = observed.where("word IS NOT NULL").select("partition", "word", "bits")
+    (marks.union(absorbed.read(places.sparkSession)) if absorbed.parts else marks).write.parquet(grown.paths[-1])
     return json.loads(observation.get["tallies"]), grown
 
 
@@ -142,7 +150,7 @@ def _measure(records: DataFrame, new: DataFrame, source: Feed | str, after: Prog
 def measure_batch(records: DataFrame, feed: Feed | str, after: Progress) -> Batch:
     """The `new_records` beyond `after`, which is the progress of the destination that is written last.
 
-    One pass counts them, notes their offsets and looks for rereads. Only a reread takes a second, to be checked.
+    One action counts them, notes their offsets and looks for rereads. Only a reread takes a second, to be checked.
     """
     records = with_partition(records)
     return _measure(records, records.where(after.unseen(_name(feed))), feed, after)

@@ -90,9 +90,13 @@ class FolderFeed:
 
     def publish(self, messages: DataFrame, key: Sequence[str], progress: Progress = Progress()) -> None:
         """Adds messages that keep their `seq`. The files hold consecutive ranges of it, so every key is in order."""
+        self.publish_sorted(messages.repartitionByRange("seq").sortWithinPartitions("seq"), progress)
+
+    def publish_sorted(self, messages: DataFrame, progress: Progress = Progress()) -> None:
+        """As `publish`, for messages of which each task already holds a consecutive range, in order."""
         if "appended_at" not in messages.columns:
             messages = messages.withColumn("appended_at", utc_now())
-        self.append(messages.repartitionByRange("seq").sortWithinPartitions("seq"), progress)
+        self.append(messages, progress)
 
 
 @dataclass(frozen=True)

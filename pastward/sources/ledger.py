@@ -3,6 +3,7 @@
 A feed's `seq` may have holes, so the highest one alone cannot tell a reread from a new record that has turned up
 behind it. One bit for each offset can. A row is a `partition`, the number of a `word` of 64 offsets, and its `bits`.
 Words fold in a hash aggregate, which Spark's own four-kilobyte bitmaps cannot, and sparse offsets leave few empty bits.
+A word that several batches reach into has a row for each.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pastward.operators.envelopes import accepted, read_envelopes
 from pastward.operators.events import snapshot_events
-from pastward.operators.timeline import row_number, scan
+from pastward.operators.timeline import number_in_order
 from pastward.operators.wire import encode
 from pastward.session import materialize
 from pastward.sources.batches import Batch, measure_batch, open_batch
@@ -74,11 +74,10 @@ def start_snapshot_producer(
         published = sum(sum(counts.values()) for counts in topic.progress(spark).counts.values())
 
         def messages(events: DataFrame) -> DataFrame:
-            rows = events.select(F.lit(0).alias("_topic"), "partition", "seq", *spec.key, encode(spec).alias("value"))
-            numbered = scan(rows, ["_topic"], ["partition", "seq"], _number=row_number())
-            return numbered.select((F.col("_number") + published).alias("seq"), *spec.key, "value")
+            rows = number_in_order(events.select("partition", "seq", *spec.content), ["partition", "seq"], "_number")
+            return rows.select((F.col("_number") + published).alias("seq"), *spec.key, encode(spec).alias("value"))
 
-        batch.publish_to(topic, spec.key, messages)
+        batch.publish_to(topic, spec.key, messages, is_sorted=True)
 
     def publish_in_ranges(reads: DataFrame) -> None:
         if not (kept := Table(spark, f"{checkpoint}/{_SNAPSHOT}")).exists():

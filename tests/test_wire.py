@@ -57,3 +57,19 @@ def test_failing_names_the_message(spark):
     messages = frame(spark, TEXTS, [(1, message("c", 1, 1, "a", 1)), (2, "{}")])
     with pytest.raises(SparkRuntimeException, match="message 2 cannot be decoded: missing_field"):
         decode_or_fail(messages, ASSETS).collect()
+
+
+def test_a_message_in_the_plain_form_decodes_as_the_json_parser_reads_it(spark):
+    numbers = ["0", "-0", "007", "-12", "1.0", "1e3", '"1"', "null", "true", "9" * 18, "9" * 19, str(-(2**63)), ""]
+    texts = ['""', '"null"', '"é😀 $1"', r'"a\"b"', r'"\u0001"', '"\x01"', '"\n"', f'"{"x" * 5000}"', "null", "5"]
+    layout = '{{"op":{},"id":{},"ownerId":{},"assetInfo":{},"ts_ms":5}}'.format
+    values = [layout('"c"', number, 1, text) for number in numbers for text in texts]
+    values += [layout(text, 1, number, '"A"') for number in numbers for text in texts]
+    values += [layout('"c"', 1, 1, '"A"') + rest for rest in ("\n", "x", "}", layout('"d"', 1, 1, '"B"'))]
+    values += ["", "\x01" * 4, '"c\x011\x011\x01"A\x015']
+
+    def decoded(prefix):
+        messages = frame(spark, TEXTS, [(seq, prefix + value) for seq, value in enumerate(values)])
+        return bag(decode(messages, ASSETS), "seq", *ASSETS.content, "reject_reason")
+
+    assert decoded("") == decoded(" ")
