@@ -27,9 +27,17 @@ def bucket_count(rows: float, fewest: int) -> int:
     return max(fewest, min(math.ceil(rows / _ROWS_PER_BUCKET), _MOST_BUCKETS))
 
 
+def bucket_part(hot: HotKeys, buckets: int) -> Column:
+    """The part of its bucket that a row lies in. One task writes a part, and there are a few parts for each task."""
+    parts = buckets * math.ceil(_PARTS_PER_TASK * shuffle_tasks(hot.table.sparkSession) / buckets)
+    return F.pmod(key_hash(hot.keys), F.lit(parts))
+
+
+def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(key_hash(keys), F.lit(buckets)).cast("int"))
+
+
 def into_buckets(rows: DataFrame, buckets: int, hot: HotKeys, salt: Sequence[str]) -> DataFrame:
     """Adds each row's `_bucket`, and gives a bucket to few tasks. Hot keys spread by their `salt` columns."""
-    parts = buckets * math.ceil(_PARTS_PER_TASK * shuffle_tasks(rows.sparkSession) / buckets)
     spread = [F.when(hot.is_hot, F.xxhash64(*salt))] if hot else []
-    distributed = rows.repartition(F.pmod(key_hash(hot.keys), F.lit(parts)), *spread)
-    return distributed.withColumn(BUCKET, F.pmod(key_hash(hot.keys), F.lit(buckets)).cast("int"))
+    return with_bucket(rows.repartition(bucket_part(hot, buckets), *spread), hot.keys, buckets)

@@ -7,6 +7,7 @@ version ends at its key's following event, and a whole log folds in one ordered
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,21 +87,33 @@ def changed_rows(
     arriving = usable(events, spec).select(
         *stored_columns(spec, spec.names), from_millis("ts_ms").alias(START), F.col("op").alias(OP_TYPE), "seq"
     )
-    is_stored = F.col("seq").isNull()
+    rows = arriving.unionByName(stored, allowMissingColumns=True)
     places = acted_on(events, spec).select(*stored_columns(spec, spec.key), "seq")
+    if not (hot := HotKeys.of(places, spec.history_key, count)):
+        return _closed_and_opened(rows, spec, hot, settled)
+    # A sliced key needs a second shuffle to bring its versions together, which the other keys are spared.
+    whole = _closed_and_opened(rows.where(~hot.is_hot), spec, replace(hot, sizes={}), settled)
+    return whole.union(_closed_and_opened(rows.where(hot.is_hot), spec, hot, settled))
+
+
+def _closed_and_opened(rows: DataFrame, spec: TableSpec, hot: HotKeys, settled: str | None) -> DataFrame:
+    """The `changed_rows` from events and stored current rows together, of which the latter have no `seq`."""
+    is_stored = F.col("seq").isNull()
     bounded = scan(
-        arriving.unionByName(stored, allowMissingColumns=True),
+        rows,
         spec.history_key,
         ["seq"],
-        HotKeys.of(places, spec.history_key, count),
+        hot,
         _next=following(START),
         _first=earliest(F.when(~is_stored, F.col(START))),
     )
     versions = bounded.where(F.when(is_stored, F.col("_first").isNotNull()).otherwise(F.col(OP_TYPE) != DELETE))
     end = F.when(is_stored, F.col("_first")).otherwise(F.col("_next"))
     values = F.struct(*spec.attributes, end.alias(END), end.isNull().alias(CURRENT), OP_TYPE)
+    # The business key leads, as the rows are in its order already and the files will be too.
+    version_key = dict.fromkeys((*spec.history_key, *spec.primary_key))
     # A stored row has no `seq`, so any new version with its primary key replaces it.
-    last = versions.groupBy(*spec.primary_key).agg(
+    last = versions.groupBy(*version_key).agg(
         F.max_by(values, F.struct("seq")).alias("_last"), F.bool_or(is_stored).alias("_replaces")
     )
     flag = [(~F.col("_last")[CURRENT] & ~F.col("_replaces")).alias(settled)] if settled else []

@@ -15,12 +15,13 @@ from dataclasses import asdict, dataclass, field
 from functools import cached_property, reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pastward.operators.buckets import BUCKET, bucket_count, into_buckets
+from pastward.functions.comparison import any_of
+from pastward.operators.buckets import BUCKET, bucket_count, bucket_part, into_buckets, with_bucket
 from pastward.operators.grouping import KeyFilter, Narrowing
-from pastward.operators.skew import HotKeys, Sizing, distribute
+from pastward.operators.skew import SALT, HotKeys, Sizing, distribute
 from pastward.session import no_rows
 from pastward.sources.folders import Folder
 from pastward.sources.progress import Progress
@@ -178,10 +179,9 @@ class Table:
         """Rewrites the table as of its latest commit into one layer. Commits made meanwhile stay on top of it."""
         layers = self._layers()
         if len(layers) > 1:
-            rows, filled = _without_deleted(self._combine(layers)), [layer for layer in layers if layer.attempt]
             # It adds no commit, so it cannot conflict with the writer.
             whole = dataclasses.replace(layers[-1], first=0, attempt=_new_attempt(), compacted=True)
-            rows, whole = self._distribute(rows, whole, self._scan(filled, whole.columns) if filled else rows)
+            rows, whole = self._restate(layers, whole)
             self._write_files(rows, whole)
             self._publish(whole)
 
@@ -290,6 +290,31 @@ class Table:
         kept = scan(filled[:-1]).alias("older").join(scan(filled[1:]).alias("later"), replaced, "left_anti")
         return kept.union(scan(filled[-1:])).drop("_commit")
 
+    def _restate(self, layers: Sequence[_Layer], whole: _Layer) -> tuple[DataFrame, _Layer]:
+        """The table that the layers make up, distributed for the files of `whole`.
+
+        Where `cluster_by` is part of the key, distributing the layers brings each key's rows together. The replaced
+        ones are then dropped on the spot, which takes one shuffle where a join ahead of it would add two.
+        """
+        filled = [layer for layer in layers if layer.attempt]
+        if len(filled) < 2 or not self.cluster_by or not set(self.cluster_by) <= set(whole.key):
+            rows = _without_deleted(self._combine(layers))
+            return self._distribute(rows, whole, self._scan(filled, whole.columns) if filled else rows)
+        rows = self._scan(filled, whole.columns)
+        hot = HotKeys.of(rows, self.cluster_by)
+        count = bucket_count(hot.rows, self.buckets) if self.buckets else 1
+        part = {"_part": bucket_part(hot, count)} if count > 1 else {}
+        salt = {SALT: F.when(hot.is_hot, F.xxhash64(*whole.key))} if hot else {}
+        placed = rows.withColumns(part | salt).repartition(*(part or self.cluster_by), *salt)
+        same_key = Window.partitionBy(*dict.fromkeys([*self.cluster_by, *whole.key]), *part, *salt)
+        marked = placed.withColumn("_last_commit", F.max("_commit").over(same_key))
+        stays = (F.col("_commit") == F.col("_last_commit")) | any_of(F.col(name).isNull() for name in whole.key)
+        kept = _without_deleted(marked.where(stays).drop("_commit", "_last_commit", *part, *salt))
+        if count == 1:
+            return kept, whole
+        bucketed = dataclasses.replace(whole, bucket_by=list(self.cluster_by), buckets=count)
+        return with_bucket(kept, self.cluster_by, count), bucketed
+
     def _distribute(self, rows: DataFrame, whole: _Layer, sized_by: Sizing) -> tuple[DataFrame, _Layer]:
         if not self.cluster_by:
             return rows, whole
